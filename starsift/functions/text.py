@@ -48,9 +48,14 @@ def is_word(token: Column, stop_words: Collection[str] = STOP_WORDS) -> Column:
     return ~token.isin("", *filter(None, stop_words))
 
 
-def words(text: Column | str) -> Column:
+def words(text: Column | str, split_on_any_space: bool = False) -> Column:
     """The words of a text in order, repeats included."""
-    return F.filter(tokens(text), lambda token: is_word(token))
+    return F.filter(tokens(text, split_on_any_space), lambda token: is_word(token))
+
+
+def clauses(text: Column | str) -> Column:
+    """The stretches of a text between its punctuation marks and line breaks."""
+    return F.split(text, r"[.,;!?\n]+")
 
 
 def distinct_words(text: Column | str) -> Column:

@@ -1,39 +1,62 @@
 """Models that read a review's rating from its text, for the reviews that lack one.
 
-Reviews whose id is divisible by five are held out for testing. Words are hashed into a fixed
-number of features, so the size of a model doesn't depend on the size of the vocabulary.
+Both are naive Bayes over the distinct words of a review. Training is one aggregation and
+scoring is one join, so the model is a table and its vocabulary needs no limit. Reviews whose
+id is divisible by five are held out for testing.
 """
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.ml.regression import LinearRegression
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions import ratings, text
-from starsift.functions.ratings import HIGHEST_STARS, LOWEST_STARS, NEGATIVE, NEUTRAL_STARS
+from starsift.functions.ratings import (
+    HIGHEST_STARS,
+    LOWEST_STARS,
+    NEGATIVE,
+    NEUTRAL_STARS,
+    SENTIMENTS,
+)
 from starsift.operators.columns import with_costly
+from starsift.operators.skew import look_up
 from starsift.operators.words import each_once, with_sentiment
 from starsift.scratch import checkpoint
 
 TRAIN, TEST, UNRATED = "train", "test", "unrated"
 HELD_OUT_ONE_IN = 5
-N_FEATURES = 1 << 16
+
+# Every word starts with this many imagined uses, spread over the labels as all words are.
+# A rare word then says little, where add-one smoothing would tie it to the rarest label.
+_PRIOR_USES = 20
+
+# Weights are summed as whole millionths, so that equal texts score exactly alike.
+_WEIGHT_UNIT = 1e-6
 
 
 def predict_sentiment(reviews: DataFrame) -> DataFrame:
-    """Each review with words: its ``role``, its ``label`` and the naive Bayes guess, ``predicted``."""
-    examples = _examples(reviews, F.when(F.col("rating").isNotNull(), F.col("sentiment")))
-    training = examples.where(_has_role(TRAIN))
-    labels = training.agg(F.sort_array(F.collect_set("label"))).first()[0]
-    if len(labels) < 2:
-        predicted = F.lit(labels[0] if labels else NEGATIVE)
-    else:
-        numbered = training.withColumn("class", F.array_position(F.lit(labels), F.col("label")) - 1)
-        learner = NaiveBayes(labelCol="class", probabilityCol="", rawPredictionCol="")
-        examples = learner.fit(numbered).transform(examples)
-        predicted = F.get(F.lit(labels), F.col("prediction").cast("int"))
-    return examples.select("review_id", "role", "label", predicted.alias("predicted"))
+    """Each review with words: its ``role``, its ``label`` and the likeliest label, ``predicted``."""
+    label = F.when(F.col("rating").isNotNull(), F.col("sentiment"))
+    scored, odds = _score(_examples(reviews, label), SENTIMENTS)
+    ranked = [F.struct(log_odds.alias("odds"), F.lit(s).alias("label")) for s, log_odds in odds]
+    predicted = F.array_max(F.array(*ranked)).label if odds else F.lit(NEGATIVE)
+    return scored.select("review_id", "role", "label", predicted.alias("predicted"))
+
+
+def predict_stars(reviews: DataFrame) -> DataFrame:
+    """Each review with words: its ``role``, its ``stars`` and their expected value given the text."""
+    scale = range(LOWEST_STARS, HIGHEST_STARS + 1)
+    scored, odds = _score(_examples(reviews, ratings.stars(F.col("rating"))), scale)
+    expected = F.lit(float(NEUTRAL_STARS))
+    if odds:
+        scored = scored.withColumn("peak", F.array_max(F.array(*(o for _, o in odds))))
+        chances = {stars: F.exp(log_odds - F.col("peak")) for stars, log_odds in odds}
+        expected = sum(stars * chance for stars, chance in chances.items()) / sum(chances.values())
+    on_scale = F.least(F.greatest(expected, F.lit(LOWEST_STARS)), F.lit(HIGHEST_STARS))
+    return scored.select(
+        "review_id", "role", F.col("label").alias("stars"), on_scale.alias("predicted_stars")
+    )
 
 
 def sentiment_quality(predictions: DataFrame) -> DataFrame:
@@ -42,26 +65,7 @@ def sentiment_quality(predictions: DataFrame) -> DataFrame:
     return predictions.where(_has_role(TEST)).agg(
         F.count("*").alias("n_test"),
         F.avg(correct).alias("accuracy"),
-        *(F.avg(F.when(F.col("label") == s, correct)).alias(f"recall_{s}") for s in ratings.SENTIMENTS),
-    )
-
-
-def predict_stars(reviews: DataFrame) -> DataFrame:
-    """Each review with words: its ``role``, its ``stars`` and a ridge regression's estimate."""
-    examples = _examples(reviews, ratings.stars(F.col("rating")))
-    examples = Normalizer(inputCol="features", outputCol="unit").transform(examples)
-    training = examples.where(_has_role(TRAIN))
-    n_training = training.count()
-    if n_training == 0:
-        predicted = F.lit(float(NEUTRAL_STARS))
-    else:
-        learner = LinearRegression(
-            featuresCol="unit", regParam=2 / n_training, standardization=False, maxIter=15
-        )
-        examples = learner.fit(training).transform(examples)
-        predicted = F.least(F.greatest("prediction", F.lit(LOWEST_STARS)), F.lit(HIGHEST_STARS))
-    return examples.select(
-        "review_id", "role", F.col("label").alias("stars"), predicted.alias("predicted_stars")
+        *(F.avg(F.when(F.col("label") == s, correct)).alias(f"recall_{s}") for s in SENTIMENTS),
     )
 
 
@@ -87,7 +91,37 @@ def _examples(reviews: DataFrame, label: Column) -> DataFrame:
         .otherwise(TRAIN)
     )
     labelled = each_once(with_sentiment(reviews).withColumn("label", label), "label", "review_text")
-    worded = with_costly(labelled, words=text.words("review_text")).where(F.size("words") > 0)
-    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=N_FEATURES, binary=True)
-    hashed = hasher.transform(worded)
-    return checkpoint(hashed.select("review_id", role.alias("role"), "label", "features"))
+    worded = with_costly(labelled, words=text.distinct_words("review_text"))
+    return checkpoint(
+        worded.where(F.size("words") > 0).select("review_id", role.alias("role"), "label", "words")
+    )
+
+
+def _score[Label](
+    examples: DataFrame, labels: Sequence[Label]
+) -> tuple[DataFrame, list[tuple[Label, Column]]]:
+    """The scored examples, and the column of log odds of each label that training has seen."""
+    training = examples.where(_has_role(TRAIN))
+    # One row per label.
+    totals = training.groupBy("label").agg(F.count("*"), F.sum(F.size("words"))).collect()
+    sizes = {label: (n_reviews, n_words) for label, n_reviews, n_words in totals}
+    if not sizes:
+        return examples, []
+    all_words = sum(n_words for _, n_words in sizes.values())
+    weights, odds = {}, []
+    for label in filter(sizes.__contains__, labels):
+        n_reviews, n_words = sizes[label]
+        uses = F.count_if(F.col("label") == label) * (all_words / n_words) + _PRIOR_USES
+        weights[f"for_{label}"] = (F.log(uses) / _WEIGHT_UNIT).cast("long")
+        odds.append((label, math.log(n_reviews) + F.zeroifnull(f"for_{label}") * _WEIGHT_UNIT))
+    model = (
+        training.withColumn("word", F.explode("words"))
+        .groupBy("word")
+        .agg(*(weight.alias(name) for name, weight in weights.items()))
+    )
+    scored = (
+        look_up(examples.withColumn("word", F.explode("words")), model, ["word"])
+        .groupBy("review_id", "role", "label")
+        .agg(*(F.sum(name).alias(name) for name in weights))
+    )
+    return scored, odds

@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.operators import centrality, sketches, spelling, vocabulary, word_sets, words
+from starsift.operators import (
+    centrality,
+    sketches,
+    spelling,
+    synonyms,
+    themes,
+    vocabulary,
+    word_sets,
+    words,
+)
 from starsift.queries import inputs
 from starsift.queries.keywords import keywords_capped, keywords_topk, word_counts
 from starsift.queries.sql_parts import RANKED, WORDS
@@ -220,6 +229,16 @@ chains AS (
 SELECT * FROM chains WHERE canonical NOT IN (SELECT word FROM parents)"""
 
 
+def keyword_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that are used alike, so that keyword lists can merge slang, variants and synonyms."""
+    return synonyms.find_synonyms(inputs.reviews(spark, data_dir))
+
+
+def complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recurring themes of negative reviews, such as delivery, and each product's share of them."""
+    return themes.complaint_themes(inputs.reviews(spark, data_dir))
+
+
 def approx_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct words per product, per sentiment and overall, to size lists and state."""
     return sketches.vocabulary_sizes(inputs.reviews(spark, data_dir))
