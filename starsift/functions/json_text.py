@@ -57,4 +57,4 @@ def indented(value: Column, schema: DataType, ascii_only: bool, depth: int = 0)
         filled = F.concat(F.lit("[" + inner), F.array_join(items, "," + inner), F.lit(outer + "]"))
         return F.when(F.size(value) > 0, filled).otherwise("[]")
     options = {"writeNonAsciiCharacterAsCodePoint": str(ascii_only).lower()}
-    return F.regexp_extract(F.to_json(F.array(value), options), r"(?s)\[(.*)\]", 1)
+    return F.btrim(F.to_json(F.array(value), options), F.lit("[]"))

@@ -12,6 +12,7 @@ EXTENSION = ".json"
 # File systems allow 255 bytes per name, so longer names continue in a subfolder.
 _LONGEST_FILE_NAME = 240
 _CONTINUED = "~/~"
+_PLAIN_NAME = rf"\A(?!\.)[-.\p{{Alnum}}]{{1,{_LONGEST_FILE_NAME}}}\z"
 
 
 def percent_decode(text: Column | str) -> Column:
@@ -63,7 +64,8 @@ def escape_name(name: Column | str) -> Column:
     encoded = F.replace(F.url_encode(name), F.lit("+"), F.lit("%20"))
     encoded = F.replace(encoded, F.lit("*"), F.lit("%2A"))
     visible = F.regexp_replace(F.regexp_replace(encoded, r"\A\.|\.(?=_)", "%2E"), r"\A_", "%5F")
-    return F.regexp_replace(visible, rf"\G.{{{_LONGEST_FILE_NAME}}}(?=.)", "$0" + _CONTINUED)
+    escaped = F.regexp_replace(visible, rf"\G.{{{_LONGEST_FILE_NAME}}}(?=.)", "$0" + _CONTINUED)
+    return F.coalesce(F.regexp_substr(name, F.lit(_PLAIN_NAME)), escaped)
 
 
 def product_file(folder: str, product_name: Column | str) -> Column:
@@ -76,6 +78,8 @@ def escaped_path(file_uri: Column | str) -> Column:
     return F.replace(percent_decode(file_uri), F.lit(_CONTINUED), F.lit(""))
 
 
-def product_from_file(file_uri: Column | str) -> Column:
-    """The product that :func:`product_file` named a file after."""
-    return percent_decode(product_from_path(escaped_path(file_uri)))
+def product_from_file(file_uri: Column) -> Column:
+    """The product that :func:`product_file` named a file after, from its URI within the folder."""
+    name = F.left(file_uri, F.length(file_uri) - len(EXTENSION))
+    is_escaped = file_uri.contains("%") | file_uri.contains(_CONTINUED)
+    return F.when(is_escaped, percent_decode(escaped_path(name))).otherwise(name)

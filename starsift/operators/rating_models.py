@@ -20,7 +20,7 @@ from starsift.functions.ratings import (
     SENTIMENTS,
 )
 from starsift.operators.columns import with_costly
-from starsift.operators.skew import look_up
+from starsift.operators.skew import look_up_by_weight
 from starsift.operators.words import each_once, with_sentiment
 from starsift.scratch import checkpoint
 
@@ -117,10 +117,10 @@ def _score[Label](
     model = (
         training.withColumn("word", F.explode("words"))
         .groupBy("word")
-        .agg(*(weight.alias(name) for name, weight in weights.items()))
+        .agg(F.count("*").alias("n"), *(weight.alias(name) for name, weight in weights.items()))
     )
     scored = (
-        look_up(examples.withColumn("word", F.explode("words")), model, ["word"])
+        look_up_by_weight(examples.withColumn("word", F.explode("words")), model, ["word"], "n")
         .groupBy("review_id", "role", "label")
         .agg(*(F.sum(name).alias(name) for name in weights))
     )

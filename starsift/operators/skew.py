@@ -12,6 +12,8 @@ from starsift.scratch import checkpoint
 
 Order = Sequence[Column | str]
 
+MAX_BROADCAST_ROWS = 250_000
+
 
 def top_rows(
     rows: DataFrame, keys: Sequence[str], order: Order, k: int, keep_ties: bool = False
@@ -34,11 +36,34 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, where a key may be hot, to a ``table`` with few rows per key.
 
-    Adaptive execution broadcasts the table if it measures small and splits hot partitions
-    if not. It only splits when both sides come straight from a shuffle, which a table that
-    was just aggregated by ``keys`` doesn't; the rebalance restores that.
+    Adaptive execution broadcasts the table if it measures small, and splits hot partitions if
+    not. It refuses to split when an aggregation before or after the join shares the join's
+    partitioning. Joining on a hash of the keys as well gives the join a shuffle of its own.
+    """
+    rows, table = (side.withColumn("_route", F.xxhash64(*keys)) for side in (rows, table))
+    return rows.join(table, ["_route", *keys], how).drop("_route")
+
+
+def look_up_by_weight(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    weight: str,
+    max_broadcast: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Left-join ``rows`` to a ``table`` whose ``weight`` tells how common each of its keys is.
+
+    A table that is counted to be small is broadcast. Of a larger one only the hot keys are:
+    those with at least 1 / ``max_broadcast`` of the weight, which can't be more than that many.
+    Their rows, usually the bulk, are never shuffled, and the rest has no skew left.
     """
-    return rows.join(table.hint("rebalance"), list(keys), how)
+    table = checkpoint(table)
+    n_keys, total = table.agg(F.count("*"), F.sum(weight)).first()
+    if n_keys <= max_broadcast:
+        return rows.join(F.broadcast(table), list(keys), "left")
+    hot = F.broadcast(table.where(F.col(weight) >= total / max_broadcast))
+    cold_rows = rows.join(hot, list(keys), "left_anti")
+    return rows.join(hot, list(keys)).unionByName(cold_rows.join(table, list(keys), "left"))
 
 
 def with_running_total(

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from starsift.functions import text
 from starsift.functions.ratings import NEGATIVE, POSITIVE, has_sentiment
-from starsift.operators.columns import sum_if
+from starsift.operators.columns import with_costly
 from starsift.operators.keywords import MAX_COUNT, TOP_K
-from starsift.operators.skew import look_up, top_rows
+from starsift.operators.skew import look_up_by_weight, top_rows
 from starsift.operators.words import PRODUCT_SENTIMENT, each_once, occurrences, with_sentiment
 from starsift.scratch import checkpoint
 
@@ -19,9 +19,10 @@ def distinctive(counts: DataFrame, k: int = TOP_K) -> DataFrame:
     # One row per sentiment.
     totals = counts.groupBy("sentiment").agg(F.count_distinct("product_name").alias("n_all"))
     scored = (
-        look_up(counts, reach.join(F.broadcast(totals), "sentiment"), ["sentiment", "word"])
+        look_up_by_weight(counts, reach, ["sentiment", "word"], "n_products")
+        .join(F.broadcast(totals), "sentiment")
+        .where(F.col("n_products") < F.col("n_all"))
         .withColumn("score", F.col("n") * F.log(F.col("n_all") / F.col("n_products")))
-        .where(~F.col("n_products").eqNullSafe(F.col("n_all")))
     )
     order = [F.round("score", 9).desc(), "word"]
     return top_rows(scored, PRODUCT_SENTIMENT, order, k).select(
@@ -47,7 +48,7 @@ def polarity(reviews: DataFrame) -> DataFrame:
 def mismatches(reviews: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Rated reviews whose words' summed log ``lean``, the ``score``, points clearly the other way."""
     review = ["review_id", "product_name", "sentiment"]
-    weights = polarity(reviews).select("word", F.log("lean").alias("weight"))
+    weights = polarity(reviews).selectExpr("word", "n_positive + n_negative AS n", "ln(lean) AS weight")
     uses = (
         each_once(with_sentiment(reviews).where(_takes_sides()), *review[1:], "review_text")
         .select(*review, F.explode(text.tokens("review_text")).alias("word"))
@@ -55,7 +56,7 @@ def mismatches(reviews: DataFrame, threshold: float = 3.0) -> DataFrame:
     )
     against = F.when(has_sentiment(POSITIVE), -F.col("score")).otherwise(F.col("score"))
     return (
-        look_up(uses, weights, ["word"])
+        look_up_by_weight(uses, weights, ["word"], "n")
         .groupBy(*review)
         .agg(F.sum("weight").alias("score"))
         .where(against > threshold)
@@ -118,9 +119,11 @@ def contested(reviews: DataFrame, max_count: int = MAX_COUNT) -> DataFrame:
 
 def evidence(keywords: DataFrame, reviews: DataFrame, per_keyword: int = 3) -> DataFrame:
     """The newest reviews that use each keyword. ``keywords`` must be a top-k selection."""
-    wanted = keywords.groupBy(*PRODUCT_SENTIMENT).agg(F.collect_list("word").alias("wanted"))
+    wanted = keywords.groupBy(*PRODUCT_SENTIMENT).agg(
+        F.collect_list("word").alias("wanted"), F.sum("n").alias("n")
+    )
     distinct = each_once(with_sentiment(reviews), *PRODUCT_SENTIMENT, "collected_at", "review_text")
-    uses = look_up(distinct, wanted, PRODUCT_SENTIMENT).withColumn(
+    uses = look_up_by_weight(distinct, wanted, PRODUCT_SENTIMENT, "n").withColumn(
         "word", F.explode(F.array_intersect(text.tokens("review_text"), "wanted"))
     )
     keyword = [*PRODUCT_SENTIMENT, "word"]
@@ -167,8 +170,7 @@ def _takes_sides() -> Column:
 
 def _adjacent(reviews: DataFrame, sequence: Column) -> DataFrame:
     """One row per ``word`` of each review's sequence, with the one ``before`` it, if any."""
-    labelled = with_sentiment(reviews).select(*PRODUCT_SENTIMENT, sequence.alias("sequence"))
-    # The outer form stops Spark from building the sequence again just to see if it is empty.
-    placed = labelled.select("*", F.posexplode_outer("sequence").alias("place", "word"))
+    labelled = with_costly(with_sentiment(reviews), sequence=sequence)
+    placed = labelled.select("*", F.posexplode("sequence").alias("place", "word"))
     before = F.get("sequence", F.col("place") - 1)
     return placed.select(*PRODUCT_SENTIMENT, before.alias("before"), "word")

@@ -5,7 +5,7 @@ Documents are replaced one by one and none is ever removed, so a stop midway los
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.operators import summaries as summary_ops
@@ -22,7 +22,7 @@ def refresh_store(uploads: DataFrame, summarizer: Summarizer, store: str) -> Dat
     Returns the whole store afterwards, flat, with each summary's ``action``. Summaries that
     are ``kept`` are neither rewritten nor sent to the model.
     """
-    stored = checkpoint(summary_files.flatten(summary_files.read_store(uploads.sparkSession, store)))
+    stored = _snapshot(uploads.sparkSession, store)
     inspected = take_in(uploads, store)
     due = summary_ops.outdating_uploads(upload_ops.newest_per_summary(inspected), stored)
     renewed = summarizer.of_uploads(due, inspected).select(*stored.columns, "action")
@@ -32,15 +32,28 @@ def refresh_store(uploads: DataFrame, summarizer: Summarizer, store: str) -> Dat
 
 
 def repair_summaries(
-    stored: DataFrame, model: Model, store: str, now: datetime | None = None
+    summaries: DataFrame,
+    model: Model,
+    store: str,
+    now: datetime | None = None,
+    only_repaired: bool = False,
 ) -> DataFrame:
-    """Write the ``stored`` summaries to ``store`` with their failed lists asked for again.
+    """Write flat ``summaries`` to ``store``, with their failed lists asked for again.
 
     Returns one row per failed list. Keywords, other lists and the time of summaries that
     weren't repaired stay as they are.
     """
-    summaries = summary_files.flatten(stored)
     retries = checkpoint(summary_ops.retry_failed(summaries, model))
     merged = summary_ops.with_repairs(summaries, retries, summary_ops.clock(now))
-    summary_files.write_to_store(merged, store)
+    summary_files.write_to_store(merged.where("repaired") if only_repaired else merged, store)
     return retries
+
+
+def repair_store(spark: SparkSession, model: Model, store: str) -> DataFrame:
+    """Ask again for the pros and cons in a store that hold only an API error, and rewrite those."""
+    return repair_summaries(_snapshot(spark, store), model, store, only_repaired=True)
+
+
+def _snapshot(spark: SparkSession, store: str) -> DataFrame:
+    """The store's summaries as they are now, safe from the writes that follow."""
+    return checkpoint(summary_files.flatten(summary_files.read_store(spark, store)))

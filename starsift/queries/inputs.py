@@ -21,9 +21,19 @@ def uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.spread(tables.RAW_FILES.load(spark, data_dir))
 
 
+def notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The storage notifications, ready for parsing."""
+    return tables.spread(tables.NOTIFICATIONS.load(spark, data_dir))
+
+
 def stored_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored summaries, flat."""
-    return summary_files.flatten(tables.STORED_SUMMARIES.load(spark, data_dir))
+    return summary_files.flatten(tables.spread(tables.STORED_SUMMARIES.load(spark, data_dir)))
+
+
+def stream(spark: SparkSession, data_dir: str, table: tables.Table) -> DataFrame:
+    """A table as a stream, ready for parsing."""
+    return tables.spread(table.load_stream(spark, data_dir), backlog=table.load(spark, data_dir))
 
 
 def recorded_model(spark: SparkSession, data_dir: str, skip_failures: bool = False) -> RecordedModel:

@@ -27,7 +27,7 @@ def stream_summaries_job(spark: SparkSession, data_dir: str) -> DataFrame:
         partial(inputs.uploads, data_dir=data_dir),
         Summarizer(inputs.recorded_model(spark, data_dir)),
     )
-    written = view.catch_up(NOTIFICATIONS.load_stream(spark, data_dir))
+    written = view.catch_up(inputs.stream(spark, data_dir, NOTIFICATIONS))
     return summaries.as_report(
         written, "summary_path", "product_name", "delivery_id", "upload_id", "n_reviews"
     )
@@ -48,7 +48,7 @@ QUALIFY row_number() OVER (
 def stream_dispatch_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary request per storage event, even if the event is delivered several times."""
     view = EventRequests(new_folder(spark, "requests"))
-    return view.catch_up(NOTIFICATIONS.load_stream(spark, data_dir))
+    return view.catch_up(inputs.stream(spark, data_dir, NOTIFICATIONS))
 
 
 STREAM_DISPATCH_ONCE_SQL = f"""
@@ -60,7 +60,7 @@ FROM started QUALIFY row_number() OVER (PARTITION BY payload ORDER BY received_a
 def stream_trigger_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts of started, skipped and rejected notifications."""
     view = HourlyOutcomes(new_folder(spark, "outcomes"))
-    return view.catch_up(NOTIFICATIONS.load_stream(spark, data_dir))
+    return view.catch_up(inputs.stream(spark, data_dir, NOTIFICATIONS))
 
 
 STREAM_TRIGGER_COUNTERS_SQL = f"""
@@ -75,7 +75,7 @@ FROM deliveries GROUP BY 1"""
 def stream_upload_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rapid notifications for one file grouped into bursts, each of which needs only one summary."""
     view = UploadBursts(new_folder(spark, "bursts"))
-    return view.catch_up(NOTIFICATIONS.load_stream(spark, data_dir))
+    return view.catch_up(inputs.stream(spark, data_dir, NOTIFICATIONS))
 
 
 STREAM_UPLOAD_BURSTS_SQL = f"""
@@ -97,7 +97,7 @@ def stream_trigger_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploads matched with their notifications, to show delays and missed triggers."""
     view = TriggerLag(new_folder(spark, "lag"))
     return view.catch_up(
-        RAW_FILES.load_stream(spark, data_dir), NOTIFICATIONS.load_stream(spark, data_dir)
+        inputs.stream(spark, data_dir, RAW_FILES), inputs.stream(spark, data_dir, NOTIFICATIONS)
     )
 
 
@@ -114,7 +114,7 @@ QUALIFY row_number() OVER (PARTITION BY upload_id ORDER BY received_at, delivery
 def stream_current_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current reviews of every product file, as new uploads overwrite old ones."""
     view = CurrentReviews(new_folder(spark, "current"))
-    return view.catch_up(RAW_FILES.load_stream(spark, data_dir))
+    return view.catch_up(inputs.stream(spark, data_dir, RAW_FILES))
 
 
 STREAM_CURRENT_REVIEWS_SQL = f"""
@@ -128,7 +128,7 @@ QUALIFY rank() OVER (
 def stream_collect_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's distinct reviews, extracted as its pages arrive."""
     view = CollectedReviews(new_folder(spark, "collected"))
-    return view.catch_up(REVIEW_PAGES.load_stream(spark, data_dir))
+    return view.catch_up(inputs.stream(spark, data_dir, REVIEW_PAGES))
 
 
 STREAM_COLLECT_PAGES_SQL = f"WITH {PAGES} SELECT * FROM first_shown"
@@ -137,7 +137,7 @@ STREAM_COLLECT_PAGES_SQL = f"WITH {PAGES} SELECT * FROM first_shown"
 def stream_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyword lists kept current as reviews arrive; a word leaves with its eleventh use."""
     view = CurrentKeywords(new_folder(spark, "keywords"))
-    return view.catch_up(RAW_REVIEWS.load_stream(spark, data_dir))
+    return view.catch_up(inputs.stream(spark, data_dir, RAW_REVIEWS))
 
 
 STREAM_KEYWORDS_SQL = f"""
@@ -150,7 +150,7 @@ FROM counts WHERE n <= 10 GROUP BY ALL"""
 def stream_negative_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for sliding weeks in which at least half of a product's reviews are negative."""
     view = NegativeAlerts(new_folder(spark, "alerts"))
-    return view.catch_up(RAW_REVIEWS.load_stream(spark, data_dir))
+    return view.catch_up(inputs.stream(spark, data_dir, RAW_REVIEWS))
 
 
 STREAM_NEGATIVE_ALERTS_SQL = f"""

@@ -27,7 +27,7 @@ from starsift.queries.sql_parts import (
 from starsift.scratch import new_folder
 from starsift.sources import summary_files
 from starsift.sources.summary_files import KEYWORD_LISTS, LINE_LISTS
-from starsift.sources.tables import MODEL_REPLIES, SCRAPE_RUNS, STORED_SUMMARIES
+from starsift.sources.tables import MODEL_REPLIES, SCRAPE_RUNS
 
 
 def summary_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +139,7 @@ SELECT product_name, summaries.* FROM suppliers JOIN summaries USING (run_id)"""
 def refresh_summaries_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the summaries of newer uploads into the existing store; return the whole store."""
     store = new_folder(spark, "store")
-    summary_files.seed_store(STORED_SUMMARIES.load(spark, data_dir), store)
+    summary_files.seed_store(inputs.stored_summaries(spark, data_dir), store)
     summarizer = Summarizer(inputs.recorded_model(spark, data_dir))
     merged = maintain.refresh_store(inputs.uploads(spark, data_dir), summarizer, store)
     return summaries.as_report(merged, "summary_path", "product_name", "action")
@@ -167,7 +167,7 @@ FROM stored ANTI JOIN renewed USING (summary_path)"""
 def retry_failed_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the stored pros and cons that hold only an API error; return what was tried."""
     retries = maintain.repair_summaries(
-        STORED_SUMMARIES.load(spark, data_dir),
+        inputs.stored_summaries(spark, data_dir),
         inputs.recorded_model(spark, data_dir, skip_failures=True),
         new_folder(spark, "store"),
     )

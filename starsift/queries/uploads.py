@@ -9,7 +9,7 @@ from starsift.plans import dispatch, summarize
 from starsift.queries import inputs
 from starsift.queries.sql_parts import DELIVERIES, OBJECTS, UPLOADS, product_of, rated
 from starsift.scratch import new_folder
-from starsift.sources.tables import NOTIFICATIONS, RAW_FILES
+from starsift.sources.tables import RAW_FILES
 
 
 def object_paths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ FROM stretches GROUP BY bucket_name, object_key, review_text, rating, stretch"""
 
 def notification_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every object that a notification names, including those after its first record."""
-    return notifications.all_records(NOTIFICATIONS.load(spark, data_dir))
+    return notifications.all_records(inputs.notifications(spark, data_dir))
 
 
 NOTIFICATION_RECORDS_SQL = f"""
@@ -105,7 +105,7 @@ FROM announced WHERE bucket_name IS NOT NULL AND object_key IS NOT NULL"""
 
 def notification_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the notifications that can't be dispatched to a dead-letter table; return it."""
-    return dispatch.record_rejects(NOTIFICATIONS.load(spark, data_dir), new_folder(spark, "rejects"))
+    return dispatch.record_rejects(inputs.notifications(spark, data_dir), new_folder(spark, "rejects"))
 
 
 NOTIFICATION_REJECTS_SQL = f"""
@@ -116,7 +116,7 @@ SELECT delivery_id, received_at, reason, payload FROM deliveries WHERE reason IS
 def dispatch_uploads_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn notifications into summary requests; return what became of each delivery."""
     output = new_folder(spark, "dispatched")
-    routed = dispatch.dispatch_uploads(NOTIFICATIONS.load(spark, data_dir), output)
+    routed = dispatch.dispatch_uploads(inputs.notifications(spark, data_dir), output)
     return routed.select("delivery_id", "outcome", *OBJECT, "input_path", "product_name")
 
 
@@ -130,7 +130,7 @@ FROM deliveries"""
 def upload_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploads that no job was started for, and started jobs whose object doesn't exist."""
     return notifications.reconcile(
-        RAW_FILES.load(spark, data_dir), NOTIFICATIONS.load(spark, data_dir)
+        RAW_FILES.load(spark, data_dir), inputs.notifications(spark, data_dir)
     )
 
 

@@ -62,10 +62,12 @@ class UpsertTable:
         schema, folder = self._stored_schema(), self._newest_folder()
         if folder is None:
             return spark.createDataFrame([], schema).limit(0)
+        values = [name for name in schema.names if name not in self.keys]
+        return self._merge(spark.read.schema(schema).parquet(folder), values).select(*schema.names)
+
+    def _merge(self, rows: DataFrame, values: Sequence[str]) -> DataFrame:
         version = F.struct(*self.newest) if len(self.newest) > 1 else self.newest[0]
-        values = [F.max_by(n, version).alias(n) for n in schema.names if n not in self.keys]
-        rows = spark.read.schema(schema).parquet(folder)
-        return rows.groupBy(*self.keys).agg(*values).select(*schema.names)
+        return rows.groupBy(*self.keys).agg(*(F.max_by(name, version).alias(name) for name in values))
 
     def _stored_schema(self) -> StructType:
         return StructType.fromDDL(f"{self.schema}, batch_id bigint")
@@ -76,3 +78,13 @@ class UpsertTable:
     def _newest_folder(self) -> str | None:
         folders = map(self._folder, storage.numbered_folders(self.location))
         return next(filter(storage.is_committed, folders), None)
+
+
+class TotalsTable(UpsertTable):
+    """A table of running sums: each micro-batch appends what it adds to every key."""
+
+    def _merge(self, rows: DataFrame, values: Sequence[str]) -> DataFrame:
+        # A replayed batch leaves exact copies of its rows. One shuffle drops them and sums.
+        once = rows.repartition(*self.keys).distinct()
+        totals = [(F.max if name == "batch_id" else F.sum)(name).alias(name) for name in values]
+        return once.groupBy(*self.keys).agg(*totals)

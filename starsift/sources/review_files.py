@@ -43,20 +43,23 @@ def write(reviews: DataFrame, folder: str, order: Sequence[str]) -> None:
 
 def read_written(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the files that :func:`write` left in ``folder``, in no order."""
-    return _parse(_scan(spark, folder)).select("product_name", *RECORD.names)
+    return _scan(spark, folder).select(_product_name(), *RECORD.names)
 
 
 def read_written_in_order(spark: SparkSession, folder: str) -> DataFrame:
-    """As :func:`read_written`, with each record's place in its file as ``record_no``."""
-    lines = checkpoint(_scan(spark, folder).withColumn("line", F.monotonically_increasing_id()))
-    so_far = Window.partitionBy("file").orderBy("block")
+    """As :func:`read_written`, with each record's place in its file as ``record_no``.
+
+    Row ids are consecutive within a block of a file, so each block only needs a shift.
+    """
+    rows = checkpoint(_scan(spark, folder).withColumn("row_id", F.monotonically_increasing_id()))
+    up_to_block = F.sum("n").over(Window.partitionBy("file").orderBy("block"))
     blocks = (
-        lines.groupBy("file", "block")
-        .agg(F.count("*").alias("n"), F.max("line").alias("last_line"))
-        .select("file", "block", (F.sum("n").over(so_far) - F.col("last_line")).alias("shift"))
+        rows.groupBy("file", "block")
+        .agg(F.count("*").alias("n"), F.max("row_id").alias("last_id"))
+        .select("file", "block", _product_name(), (up_to_block - F.col("last_id")).alias("shift"))
     )
-    return _parse(lines.join(blocks, ["file", "block"], "left")).select(
-        "product_name", (F.col("line") + F.col("shift")).alias("record_no"), *RECORD.names
+    return rows.join(blocks, ["file", "block"], "left").select(
+        "product_name", (F.col("row_id") + F.col("shift")).alias("record_no"), *RECORD.names
     )
 
 
@@ -78,32 +81,29 @@ def read_as_uploads(spark: SparkSession, location: str, bucket_name: str = "loca
 
 
 def _scan(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record, still as text.
+    """One row per record, with its ``file`` and the start of the ``block`` it was read in.
 
     Spark's JSON reader gives a multi-line file to a single task. In our own files every
     record starts a line in the same way, so the text reader can split them at any size.
     """
     location = f"{storage.absolute(folder)}/{paths.REVIEW_FOLDER}"
-    if not storage.exists(location):
-        return spark.createDataFrame([], "file string, block bigint, value string")
+    pieces = spark.read.text(
+        [location] if storage.exists(location) else [],
+        lineSep=_RECORD_START,
+        pathGlobFilter=f"*{paths.EXTENSION}",
+        recursiveFileLookup=True,
+    )
     return (
-        spark.read.text(
-            location,
-            lineSep=_RECORD_START,
-            pathGlobFilter=f"*{paths.EXTENSION}",
-            recursiveFileLookup=True,
+        pieces.where(F.col("value") != "[")
+        .withColumn("record", F.from_json(F.concat(F.lit("{"), "value"), RECORD))
+        .select(
+            F.substring_index("_metadata.file_path", f"/{paths.REVIEW_FOLDER}", -1).alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            ratings.rating("record.star_rating").alias("star_rating"),
+            "record.review_text",
         )
-        .where(F.col("value") != "[")
-        .selectExpr("_metadata.file_path AS file", "_metadata.file_block_start AS block", "value")
     )
 
 
-def _parse(lines: DataFrame) -> DataFrame:
-    parsed = lines.withColumn("record", F.from_json(F.concat(F.lit("{"), "value"), RECORD))
-    return parsed.withColumns(
-        {
-            "product_name": paths.product_from_file("file"),
-            "star_rating": ratings.rating("record.star_rating"),
-            "review_text": F.col("record.review_text"),
-        }
-    )
+def _product_name() -> Column:
+    return paths.product_from_file(F.col("file")).alias("product_name")

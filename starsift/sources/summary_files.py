@@ -61,10 +61,10 @@ def write_to_store(summaries: DataFrame, store: str) -> None:
     named_files.write_documents(with_document(summaries), store, path, F.col("document"))
 
 
-def seed_store(stored: DataFrame, store: str) -> None:
-    """Fill a new store from a table of summaries. A store that was filled before is left alone."""
+def seed_store(summaries: DataFrame, store: str) -> None:
+    """Fill a new store with flat summaries. A store that was filled before is left alone."""
     if not storage.exists(f"{store}/{_SEEDED}"):
-        write_to_store(flatten(stored), store)
+        write_to_store(summaries, store)
         storage.touch(f"{store}/{_SEEDED}")
 
 

@@ -85,11 +85,12 @@ def require_columns(rows: DataFrame, *names: str) -> None:
         raise ValueError(f"The input lacks the columns {missing}; it has {rows.columns}.")
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of an input that has fewer splits than there are cores.
+def spread(rows: DataFrame, backlog: DataFrame | None = None) -> DataFrame:
+    """Give every core a share of a table whose scan would leave most of them idle.
 
-    Worth its shuffle before text processing, which costs far more than moving the text.
-    A large input has enough splits and is left as it is.
+    Worth its shuffle before text processing, which costs far more than moving the text. A large
+    table has enough splits and is left as it is. A stream is judged by a scan of its ``backlog``.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if backlog is None else backlog).rdd.getNumPartitions()
+    return rows.repartition(cores) if 2 * splits < cores else rows

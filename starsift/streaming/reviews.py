@@ -11,6 +11,7 @@ from starsift.operators import uploads as upload_ops
 from starsift.operators.uploads import OBJECT, UPLOAD_ORDER
 from starsift.operators.words import PRODUCT_SENTIMENT, count_words, with_sentiment
 from starsift.plans.summarize import take_in
+from starsift.sources.result_tables import TotalsTable, UpsertTable
 from starsift.streaming.views import LiveView
 
 
@@ -37,7 +38,9 @@ class CurrentReviews(LiveView):
         " product_name string, records array<struct<star_rating: string, review_text: string>>"
     )
     keys = OBJECT
-    newest = UPLOAD_ORDER
+
+    def open_table(self) -> UpsertTable:
+        return UpsertTable(f"{self.output}/table", self.schema, self.keys, newest=UPLOAD_ORDER)
 
     def changes(self, uploads: DataFrame) -> DataFrame:
         return uploads
@@ -52,13 +55,22 @@ class CurrentReviews(LiveView):
 
 
 class CurrentKeywords(LiveView):
-    """Keyword lists per product and sentiment, from a table of running word counts."""
+    """Keyword lists per product and sentiment, from a table of running word counts.
+
+    The counts are as many as the table's rows, so they aren't held in Spark's state as well.
+    """
 
     schema = "product_name string, sentiment string, word string, n bigint"
     keys = (*PRODUCT_SENTIMENT, "word")
 
+    def open_table(self) -> TotalsTable:
+        return TotalsTable(f"{self.output}/table", self.schema, self.keys)
+
     def changes(self, reviews: DataFrame) -> DataFrame:
-        return count_words(reviews)
+        return reviews.select("product_name", "star_rating", "review_text")
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.upsert(count_words(batch), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return keyword_ops.keyword_lists(keyword_ops.capped(self.table.read(spark))).select(

@@ -40,6 +40,9 @@ class LiveSummaries(LiveView):
         self.read_uploads = read_uploads
         self.summarizer = summarizer
 
+    def open_table(self) -> result_tables.UpsertTable:
+        return result_tables.UpsertTable(f"{self.output}/_written", self.schema, self.keys)
+
     def changes(self, notifications: DataFrame) -> DataFrame:
         return notification_ops.route(notifications)
 

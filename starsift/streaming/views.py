@@ -18,11 +18,14 @@ class LiveView(ABC):
 
     schema: str
     keys: tuple[str, ...]
-    newest: tuple[str, ...] = ("batch_id",)
 
     def __init__(self, output: str):
         self.output = storage.absolute(output)
-        self.table = UpsertTable(f"{self.output}/table", self.schema, self.keys, self.newest)
+        self.table = self.open_table()
+
+    def open_table(self) -> UpsertTable:
+        """The stored table, in which a key's row from the latest batch is the current one."""
+        return UpsertTable(f"{self.output}/table", self.schema, self.keys)
 
     @abstractmethod
     def changes(self, *streams: DataFrame) -> DataFrame:

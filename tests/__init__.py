@@ -1,0 +1,6 @@
+import sys
+
+from pyspark import cloudpickle
+
+# The stand-in generators that tests define must reach Python workers from any working folder.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

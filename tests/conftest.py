@@ -3,6 +3,8 @@ import os
 import pytest
 
 from starsift.session import build_session
+from tests.helpers import write_table
+from tests.odd_tables import ODD_TABLES
 
 
 @pytest.fixture(scope="session")
@@ -51,3 +53,12 @@ def configure(spark):
 def many_partitions(configure):
     """Keep all shuffle partitions apart, so that even a few rows are spread as on a cluster."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    """A folder with the tables of boundary cases."""
+    folder = str(tmp_path_factory.mktemp("odd-tables"))
+    for table, content in ODD_TABLES.items():
+        write_table(table, content, table.location(folder))
+    return folder

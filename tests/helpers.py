@@ -1,5 +1,7 @@
 """Comparing results, and building small inputs."""
 
+import contextlib
+import io
 import json
 import math
 import os
@@ -13,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starsift.functions.text import STOP_WORDS
-from starsift.sources.tables import ALL_TABLES
+from starsift.sources.tables import ALL_TABLES, RAW_REVIEWS
 
 
 def rows(frame):
@@ -49,14 +51,31 @@ def assert_matches_sql(frame, sql, data_dir):
     assert_same_rows(_tuples(found), _tuples(expected))
 
 
+def final_plan(frame):
+    """The physical plan that a frame was really run with."""
+    frame.collect()
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
+def apply(spark, function, values, kind="string"):
+    """The result of a column expression for each of the values, in order."""
+    frame = spark.createDataFrame([(value,) for value in values], f"value {kind}")
+    return [row[0] for row in frame.select(function(frame.value)).collect()]
+
+
 def frame_of(spark, table, tuples):
-    return spark.createDataFrame(list(tuples), table.schema)
+    return spark.createDataFrame(_arrow_table(table, tuples), table.schema)
+
+
+def reviews_of(spark, reviews):
+    """The review archive from (product, rating, text)."""
+    return frame_of(spark, RAW_REVIEWS, review_rows(reviews))
 
 
 def write_table(table, tuples, path):
-    schema = to_arrow_schema(StructType.fromDDL(table.schema))
-    records = [dict(zip(schema.names, row, strict=True)) for row in tuples]
-    pq.write_table(pa.Table.from_pylist(records, schema), path)
+    pq.write_table(_arrow_table(table, tuples), path)
 
 
 def at(seconds):
@@ -96,6 +115,12 @@ def plain_words(text):
     return [token for token in tokens if token and token not in STOP_WORDS]
 
 
+def _arrow_table(table, tuples):
+    schema = to_arrow_schema(StructType.fromDDL(table.schema))
+    records = [dict(zip(schema.names, row, strict=True)) for row in tuples]
+    return pa.Table.from_pylist(records, schema)
+
+
 def _same_value(ours, theirs):
     if isinstance(ours, float) and isinstance(theirs, float):
         return math.isclose(ours, theirs, rel_tol=1e-9, abs_tol=1e-12)
