@@ -101,7 +101,9 @@ def _start_tag(selector: Selector) -> str:
 def _balanced_content(tag: str) -> str:
     """Everything up to the end tag that closes an open ``tag``, or to the end if there is none."""
     name = f"(?i:{tag}){_NAME_ENDS}"
-    content = f"(?:[^<]++|<(?!/{name}))*+"
+    whole_tag = f"(?:[A-Za-z]{_REST_OF_TAG})?+"
+    content = f"(?:[^<]++|<(?!/{name}){whole_tag})*+"
     for _ in range(_DEEPEST_NESTING):
-        content = f"(?:[^<]++|<(?!/?{name})|<{name}{content}(?:</{name})?+)*+"
+        nested = f"<{name}(?:{_REST_OF_TAG})?+{content}(?:</{name})?+"
+        content = f"(?:[^<]++|<(?!/?{name}){whole_tag}|{nested})*+"
     return content

@@ -64,5 +64,6 @@ def named_reviews(reviews: DataFrame, output: str) -> DataFrame:
     """The reviews that name a product. The others can have no file, and go to quarantine."""
     require_columns(reviews, "review_id", "product_name", "star_rating", "review_text")
     unnamed = F.col("product_name").isNull() | (F.col("product_name") == "")
-    result_tables.quarantine(reviews.where(unnamed), output, "reviews", "review_id")
+    if not reviews.where(unnamed).isEmpty():
+        result_tables.quarantine(reviews.where(unnamed), output, "reviews", "review_id")
     return reviews.where(~unnamed)

@@ -71,7 +71,7 @@ def read_as_uploads(spark: SparkSession, location: str, bucket_name: str = "loca
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     name = F.substring_index(paths.escaped_path("_metadata.file_path"), "/", -1)
-    return reader.load(storage.absolute(location)).select(
+    return reader.load(storage.literal(location)).select(
         F.xxhash64("path", "modificationTime").alias("upload_id"),
         F.lit(bucket_name).alias("bucket_name"),
         F.concat(F.lit(paths.REVIEW_FOLDER), paths.percent_decode(name)).alias("object_key"),
@@ -88,7 +88,7 @@ def _scan(spark: SparkSession, folder: str) -> DataFrame:
     """
     location = f"{storage.absolute(folder)}/{paths.REVIEW_FOLDER}"
     pieces = spark.read.text(
-        [location] if storage.exists(location) else [],
+        [storage.literal(location)] if storage.exists(location) else [],
         lineSep=_RECORD_START,
         pathGlobFilter=f"*{paths.EXTENSION}",
         recursiveFileLookup=True,

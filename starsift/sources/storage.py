@@ -13,6 +13,11 @@ def absolute(location: str) -> str:
     return f"file:{os.path.abspath(location)}"
 
 
+def literal(location: str) -> str:
+    """A location for Spark's readers, which would take brackets or stars in it for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", absolute(location))
+
+
 def resolve(location: str) -> tuple[FileSystem, str]:
     """The file system of a location and the path within it."""
     scheme, _, rest = absolute(location).partition(":")

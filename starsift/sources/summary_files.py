@@ -73,7 +73,7 @@ def read_store(spark: SparkSession, store: str) -> DataFrame:
     if not storage.exists(store):
         return spark.createDataFrame([], STORED_SUMMARIES.schema)
     documents = spark.read.json(
-        storage.absolute(store),
+        storage.literal(store),
         DOCUMENT,
         multiLine=True,
         pathGlobFilter=f"*{paths.EXTENSION}",
@@ -87,12 +87,13 @@ def read_store(spark: SparkSession, store: str) -> DataFrame:
 def _file_of(summary_path: Column) -> Column:
     usual = summary_path.rlike(_USUAL_PATH)
     bucket = paths.escape_name(F.regexp_extract(summary_path, _USUAL_PATH, 1))
-    name = F.when(usual, F.regexp_extract(summary_path, _USUAL_PATH, 2)).otherwise(summary_path)
+    never_empty = F.concat(F.lit("-"), summary_path)
+    name = F.when(usual, F.regexp_extract(summary_path, _USUAL_PATH, 2)).otherwise(never_empty)
     folder = F.when(usual, bucket).otherwise(_OTHER_PATHS)
     return F.concat_ws("/", folder, paths.product_file(paths.SUMMARY_FOLDER, name))
 
 
 def _summary_path_of(file: Column) -> Column:
-    other = paths.percent_decode(paths.product_from_path(file))
+    other = F.substr(paths.percent_decode(paths.product_from_path(file)), F.lit(2))
     usual = F.concat(F.lit(paths.SCHEME), paths.percent_decode(file))
     return F.when(file.startswith(f"{_OTHER_PATHS}/"), other).otherwise(usual)

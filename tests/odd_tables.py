@@ -59,6 +59,7 @@ _PAYLOADS = [
     (1900.000001, _SOAP),
     (4000, _SOAP),
     (1000, payload("raw-reviews/old/soap.json")),
+    (200, payload("raw-reviews/soap.json", bucket="stage")),
     (7199, payload("raw-reviews/a+b%2Bc.json")),
     (3600.000001, payload("raw-reviews/slow.json")),
     (5, payload("raw-reviews/5%+cr%E8me.json")),

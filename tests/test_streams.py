@@ -80,7 +80,7 @@ def test_summaries_survive_disorder_restarts_and_a_crash(spark, tmp_path, odd_di
     assert rows(documents) == rows(written.select(*documents.columns))
     dead_letters = spark.read.parquet(quarantine_location(store, "deliveries"))
     assert dict(rows(dead_letters.groupBy("reason").count())) == {
-        "missing": 2,
+        "missing": 3,
         "corrupt": 1,
         "unnamed": 1,
         "not_json": 6,
