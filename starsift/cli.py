@@ -133,7 +133,8 @@ def _add_stream_options(command: argparse.ArgumentParser) -> None:
 
 
 def _read(spark: SparkSession, args: Args, option: str) -> DataFrame:
-    return tables.spread(INPUTS[option].read(spark, getattr(args, option)))
+    table = INPUTS[option]
+    return table.spread(table.read(spark, getattr(args, option)))
 
 
 def _stream(spark: SparkSession, args: Args, option: str) -> DataFrame:

@@ -4,7 +4,7 @@ import json
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegralType, StringType, StructType
 
 INDENT = "    "
 
@@ -13,9 +13,10 @@ _STANDARD_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 # A field whose number Spark would print differently: it has a fraction or an exponent, or
 # is -0. A quote right after a word character always closes a string, so text never matches.
 _NUMBER_FIELD = (
-    r'("(?<=\w")\s*+:\s*+)'
+    r'"(?<=\w")\s*+:\s*+'
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-0)"
 )
+_STRING_AND_COMMA = r'\G"(?:[^"\\]+|\\.)*+",'
 
 
 def parse_complete(text: Column, schema: DataType) -> Column:
@@ -36,25 +37,33 @@ def parse_complete(text: Column, schema: DataType) -> Column:
 
 def quote_numbers(text: Column | str) -> Column:
     """Quote the numbers of a JSON text that would not survive being read as strings, like 4.50."""
-    return F.regexp_replace(text, _NUMBER_FIELD, '$1"$2"')
+    return F.regexp_replace(text, _NUMBER_FIELD, '":"$1"')
 
 
 def indented(value: Column, schema: DataType, ascii_only: bool, depth: int = 0) -> Column:
-    """A value as JSON, laid out like ``json.dumps(value, indent=4)``. Structs must not be null."""
-    inner, outer = "\n" + INDENT * (depth + 1), "\n" + INDENT * depth
-
-    def nested(child: Column, child_schema: DataType) -> Column:
-        return indented(child, child_schema, ascii_only, depth + 1)
+    """A value as JSON, laid out like ``json.dumps(value, indent=4)``.
 
+    It may be made of structs that aren't null, lists of strings without nulls, and scalars.
+    """
+    inner, outer = "\n" + INDENT * (depth + 1), "\n" + INDENT * depth
     if isinstance(schema, StructType):
         fields = [
-            F.concat(F.lit(f"{inner}{json.dumps(name)}: "), nested(value[name], field.dataType))
-            for name, field in zip(schema.names, schema)
+            F.concat(
+                F.lit(f"{inner}{json.dumps(field.name)}: "),
+                indented(value[field.name], field.dataType, ascii_only, depth + 1),
+            )
+            for field in schema
         ]
         return F.concat(F.lit("{"), F.concat_ws(",", *fields), F.lit(outer + "}"))
     if isinstance(schema, ArrayType):
-        items = F.transform(value, lambda item: nested(item, schema.elementType))
-        filled = F.concat(F.lit("[" + inner), F.array_join(items, "," + inner), F.lit(outer + "]"))
+        lines = F.regexp_replace(_elements(value, ascii_only), _STRING_AND_COMMA, "$0" + inner)
+        filled = F.concat(F.lit("[" + inner), lines, F.lit(outer + "]"))
         return F.when(F.size(value) > 0, filled).otherwise("[]")
+    if isinstance(schema, IntegralType):
+        return F.coalesce(value.cast("string"), F.lit("null"))
+    return _elements(F.array(value), ascii_only)
+
+
+def _elements(array: Column, ascii_only: bool) -> Column:
     options = {"writeNonAsciiCharacterAsCodePoint": str(ascii_only).lower()}
-    return F.btrim(F.to_json(F.array(value), options), F.lit("[]"))
+    return F.btrim(F.to_json(array, options), F.lit("[]"))

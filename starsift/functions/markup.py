@@ -9,6 +9,7 @@ import re
 from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -18,10 +19,13 @@ _DEEPEST_NESTING = 16
 
 _NAME_ENDS = r"(?=[\s/>])"
 _ATTRIBUTE = r"""[\s/]*+[^\s/>=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
-_REST_OF_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
+_REST_OF_TAG = r"""(?>[^>=]*)(?:=\s*(?:"[^"]*"|'[^']*'|)[^>=]*)*+>"""
 _ANY_TAG = rf"<(?:/?[A-Za-z]{_REST_OF_TAG}|[!?][^>]*+>)"
 _HIDDEN = rf"(?s)<(?:!--.*?(?:-->|\z)|(?i:(script|style){_NAME_ENDS}.*?(?:</\1\s*+>|\z)))"
 
+# An empty comment. It takes the place of removed markup, so that the text around stays apart.
+_GAP = "<!>"
+
 
 @dataclass(frozen=True)
 class Selector:
@@ -34,7 +38,7 @@ class Selector:
 
 def visible(page: Column | str) -> Column:
     """A page with comments, scripts and styles blanked out. The other functions expect this."""
-    return F.regexp_replace(page, _HIDDEN, "<!>")
+    return F.regexp_replace(page, _HIDDEN, _GAP)
 
 
 def contents(fragment: Column | str, selector: Selector) -> Column:
@@ -61,24 +65,25 @@ def attribute(start_tag: Column | str, name: str) -> Column:
     return F.get(F.regexp_extract_all(start_tag, F.lit(pattern)), 0)
 
 
-def text_pieces(content: Column | str) -> Column:
-    """The stretches of text between an element's tags, with ``br`` as a line feed."""
-    return F.split(F.regexp_replace(content, f"<(?i:br){_NAME_ENDS}{_REST_OF_TAG}", "\n"), _ANY_TAG)
+def without_tags(content: Column | str) -> Column:
+    """An element's content ready for :func:`decode`: ``br`` as a line feed, no other tags."""
+    with_line_feeds = F.regexp_replace(content, f"<(?i:br){_NAME_ENDS}{_REST_OF_TAG}", "\n")
+    return F.regexp_replace(with_line_feeds, _ANY_TAG, _GAP)
 
 
-def decode(pieces: Column) -> Column:
-    """Join stretches of text, decoding entities such as ``&amp;`` once.
+def decode(text: Column) -> Column:
+    """Plain text from markup without tags, with entities such as ``&amp;`` decoded once.
 
     Only the few texts that hold an ampersand are sent to Python, which knows all entities.
     """
-    joined = F.array_join(pieces, "")
     unescape = F.arrow_udf(_unescape, StringType())
-    return F.coalesce(unescape(F.when(joined.contains("&"), pieces)), joined)
+    return F.coalesce(unescape(F.when(text.contains("&"), text)), F.replace(text, F.lit(_GAP)))
 
 
 def _unescape(texts: pa.Array) -> pa.Array:
-    decoded = [pieces and "".join(map(html.unescape, pieces)) for pieces in texts.to_pylist()]
-    return pa.array(decoded, pa.string())
+    stretches = (text.split(_GAP) for text in texts.drop_null().to_pylist())
+    decoded = pa.array(("".join(map(html.unescape, parts)) for parts in stretches), texts.type)
+    return pc.replace_with_mask(texts, texts.is_valid(), decoded)
 
 
 def _up_to_attribute(name: str) -> str:
@@ -102,8 +107,8 @@ def _balanced_content(tag: str) -> str:
     """Everything up to the end tag that closes an open ``tag``, or to the end if there is none."""
     name = f"(?i:{tag}){_NAME_ENDS}"
     whole_tag = f"(?:[A-Za-z]{_REST_OF_TAG})?+"
-    content = f"(?:[^<]++|<(?!/{name}){whole_tag})*+"
+    content = f"(?:[^<]+|<(?!/{name}){whole_tag})*+"
     for _ in range(_DEEPEST_NESTING):
         nested = f"<{name}(?:{_REST_OF_TAG})?+{content}(?:</{name})?+"
-        content = f"(?:[^<]++|<(?!/?{name}){whole_tag}|{nested})*+"
+        content = f"(?:<(?!/?{name}){whole_tag}[^<]*|[^<]+|{nested})*+"
     return content

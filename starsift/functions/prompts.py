@@ -53,8 +53,8 @@ def category(sentiment: Column) -> Column:
 
 
 def join_keywords(keywords: Column | str) -> Column:
-    """A keyword list as one string, the way a prompt shows it."""
-    return F.array_join(keywords, KEYWORD_SEPARATOR)
+    """A keyword list as one string, the way a prompt shows it; '' for a null list."""
+    return F.concat_ws(KEYWORD_SEPARATOR, keywords)
 
 
 def prompt(category: Column | str, keywords: Column | str) -> Column:

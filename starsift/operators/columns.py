@@ -29,3 +29,11 @@ def with_elements(
 def sum_if(condition: Column, value: Column | str) -> Column:
     """The sum of ``value`` over the rows that meet a condition; 0 if none does."""
     return F.sum(F.when(condition, F.col(value) if isinstance(value, str) else value).otherwise(0))
+
+
+def rounded_order(score: Column, decimals: int = 9) -> Column:
+    """A sort key under which scores that agree in ``decimals`` places tie.
+
+    Spark's ``round`` gives the same order, but takes every value through a decimal string.
+    """
+    return F.floor(score * 10**decimals + 0.5)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starsift.functions import prompts
 from starsift.operators import keywords as keyword_ops
 from starsift.operators.columns import with_elements
-from starsift.operators.skew import latest, look_up
+from starsift.operators.skew import latest
 from starsift.scratch import checkpoint
 
 REQUEST = ("product_name", "category")
@@ -25,7 +25,7 @@ class Model(Protocol):
         """Swap each request's ``prompt`` for ``call_id``, ``response_text`` and ``error_message``.
 
         Requests also have ``product_name`` and ``category``; further columns pass through.
-        A failed call has a null ``response_text``.
+        A failed call has a null ``response_text``. A null prompt must cause no call.
         """
 
 
@@ -44,7 +44,7 @@ class RecordedModel:
         last_calls = latest(calls, REQUEST, ["called_at", "call_id"]).select(
             *REQUEST, "call_id", "response_text", "error_message"
         )
-        return look_up(requests.drop("prompt"), last_calls, REQUEST)
+        return requests.drop("prompt").join(last_calls, list(REQUEST), "left")
 
 
 @dataclass(frozen=True)
@@ -80,9 +80,9 @@ class LiveModel:
                     .append_column("error_message", pa.array((r[1] for r in results), pa.string()))
                 )
 
-    def _call(self, prompt: str) -> tuple[bytes | None, bytes | None]:
+    def _call(self, prompt: str | None) -> tuple[bytes | None, bytes | None]:
         try:
-            reply = self.generate(prompt)
+            reply = None if prompt is None else self.generate(prompt)
             return (None if reply is None else reply.encode(errors="replace")), None
         except Exception as error:
             return None, str(error).encode(errors="replace")

@@ -64,13 +64,8 @@ def select_keywords(
 
 
 def keyword_lists(keywords: DataFrame, keys: Sequence[str] = PRODUCT_SENTIMENT) -> DataFrame:
-    """Each group's words as one sorted array, ``keywords``.
-
-    This is the only place where a list becomes a single value, because prompts and summary
-    documents are single values. It holds distinct words, never reviews, and
-    ``KeywordRules.max_keywords`` bounds it.
-    """
-    return keywords.groupBy(*keys).agg(F.sort_array(F.collect_list("word")).alias("keywords"))
+    """Each group's words as one sorted array, ``keywords``."""
+    return keywords.groupBy(*keys).agg(_sorted_list(F.col("word")).alias("keywords"))
 
 
 def keywords_by_sentiment(
@@ -80,11 +75,14 @@ def keywords_by_sentiment(
 
     ``subjects`` has one row per ``key``; one whose reviews yield no keyword gets empty lists.
     """
-    lists = keyword_lists(select_keywords(reviews, key, rules), [key, "sentiment"])
-    by_sentiment = F.map_from_entries(F.collect_list(F.struct("sentiment", "keywords")))
-    found = subjects.join(lists.groupBy(key).agg(by_sentiment.alias("_lists")), key, "left")
-    columns = {f"{s}_keywords": F.coalesce(F.col("_lists")[s], F.array()) for s in SENTIMENTS}
-    return found.withColumns(columns).drop("_lists")
+    members = {f"{s}_keywords": F.when(has_sentiment(s), F.col("word")) for s in SENTIMENTS}
+    lists = (
+        select_keywords(reviews, key, rules)
+        .groupBy(key)
+        .agg(*(_sorted_list(word).alias(name) for name, word in members.items()))
+    )
+    found = subjects.join(lists, key, "left")
+    return found.withColumns({name: F.coalesce(name, F.array()) for name in members})
 
 
 def with_category(rows: DataFrame) -> DataFrame:
@@ -134,3 +132,11 @@ def compare_rules(counts: DataFrame, max_count: int = MAX_COUNT, k: int = TOP_K)
             (F.sum(n * n_top) / all_uses).alias("top_share"),
         )
     )
+
+
+def _sorted_list(word: Column) -> Column:
+    """A group's keywords as a single value, which prompts and summary documents have to be.
+
+    It holds distinct words, never reviews, and ``KeywordRules.max_keywords`` bounds it.
+    """
+    return F.sort_array(F.collect_list(word))

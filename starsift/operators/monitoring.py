@@ -9,8 +9,9 @@ from starsift.operators import keywords as keyword_ops
 from starsift.operators import summaries as summary_ops
 from starsift.operators import uploads as upload_ops
 from starsift.operators.columns import with_costly, with_elements
-from starsift.operators.skew import look_up, top_rows, with_previous
+from starsift.operators.skew import latest, look_up, top_rows, with_previous
 from starsift.operators.uploads import UPLOAD_ORDER
+from starsift.operators.words import count_words
 from starsift.scratch import checkpoint
 
 
@@ -23,7 +24,7 @@ def freshness(stored: DataFrame, uploads: DataFrame) -> DataFrame:
     )
     is_pending = F.coalesce(F.col("uploaded_at") > F.col("summarized_at"), F.lit(True))
     sources = (
-        look_up(upload_ops.headers(upload_ops.inspect(uploads)), written, ["summary_path"])
+        look_up(upload_ops.usable(upload_ops.inspect(uploads)), written, ["summary_path"])
         .groupBy("summary_path")
         .agg(
             F.max("uploaded_at").alias("last_uploaded_at"),
@@ -47,18 +48,14 @@ def freshness(stored: DataFrame, uploads: DataFrame) -> DataFrame:
 def keyword_drift(stored: DataFrame, uploads: DataFrame) -> DataFrame:
     """Per stored summary and sentiment, its keywords against those of the newest upload."""
     usable = upload_ops.usable(upload_ops.inspect(uploads))
-    summarised = look_up(usable, stored.select("summary_path"), ["summary_path"], "left_semi")
-    newest = top_rows(summarised, ["summary_path"], [F.desc(n) for n in UPLOAD_ORDER], 1)
-    newest = checkpoint(newest.select("summary_path", "records"))
-    keywords = keyword_ops.select_keywords(upload_ops.review_records(newest), "summary_path")
-    keys = ["summary_path", "sentiment"]
-    old_lists = F.create_map(*(c for s in SENTIMENTS for c in (F.lit(s), f"{s}_keywords")))
-    old, new = F.array_distinct(text.present("old")), text.present("keywords")
+    newest = latest(usable, ["summary_path"], UPLOAD_ORDER).join(stored, "summary_path", "left_semi")
+    current = upload_ops.with_keywords(checkpoint(newest))
+    old, new = F.array_distinct(text.present("old")), F.col("new")
     n_kept, n_all = F.col("n_kept"), F.col("n_kept") + F.col("n_added") + F.col("n_dropped")
+    keys = ["summary_path", "sentiment"]
     return (
-        stored.join(newest, "summary_path", "left_semi")
-        .select("summary_path", F.explode(old_lists).alias("sentiment", "old"))
-        .join(keyword_ops.keyword_lists(keywords, keys), keys, "left")
+        _by_sentiment(stored, "old")
+        .join(_by_sentiment(current, "new"), keys)
         .withColumn("n_kept", F.size(F.array_intersect(old, new)).cast("long"))
         .select(
             *keys,
@@ -96,14 +93,12 @@ def repeated_calls(uploads: DataFrame) -> DataFrame:
     """Per summary and category, the calls that uploads cause and how many ask nothing new."""
     keys = ["summary_path", "category"]
     usable = upload_ops.usable(upload_ops.inspect(uploads))
-    files = checkpoint(usable.select("summary_path", *UPLOAD_ORDER, "records"))
-    keywords = keyword_ops.select_keywords(upload_ops.review_records(files), "upload_id")
-    calls = (
-        keyword_ops.keyword_lists(keyword_ops.with_category(keywords), ["upload_id", "category"])
-        .withColumn("asked", text.digest(prompts.join_keywords("keywords")))
-        .join(files, "upload_id")
-        .select(*keys, *UPLOAD_ORDER, "asked")
-    )
+    upload = ["upload_id", "uploaded_at", "summary_path"]
+    reviews = upload_ops.review_records(usable.select(*upload, "records").repartition("upload_id"))
+    keywords = keyword_ops.capped(count_words(reviews, [*upload, "sentiment"]))
+    lists = keyword_ops.keyword_lists(keyword_ops.with_category(keywords), [*upload, "category"])
+    asked = text.digest(prompts.join_keywords("keywords")).alias("asked")
+    calls = checkpoint(lists.select(*keys, *UPLOAD_ORDER, asked))
     return (
         with_previous(calls, keys, UPLOAD_ORDER, F.col("asked"), "asked_before")
         .groupBy(*keys)
@@ -139,6 +134,12 @@ def call_health(replies: DataFrame) -> DataFrame:
     )
 
 
+def _by_sentiment(summaries: DataFrame, name: str) -> DataFrame:
+    """Three rows per summary, one per ``sentiment``, with its keyword list as ``name``."""
+    lists = [F.col(f"{sentiment}_keywords").alias(sentiment) for sentiment in SENTIMENTS]
+    return summaries.unpivot("summary_path", lists, "sentiment", name)
+
+
 def _count_terms_in(keywords: str) -> Column:
     return F.size(F.array_intersect(keywords, "terms"))
 

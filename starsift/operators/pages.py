@@ -55,7 +55,7 @@ def containers(pages: DataFrame, layout: PageLayout = DEFAULT_LAYOUT) -> DataFra
         rating_tag=markup.first_tag("container", layout.rating),
     ).withColumns(
         {
-            "pieces": markup.text_pieces("content"),
+            "encoded": markup.without_tags("content"),
             "label": markup.attribute("rating_tag", layout.rating_attribute),
         }
     )
@@ -67,8 +67,8 @@ def containers(pages: DataFrame, layout: PageLayout = DEFAULT_LAYOUT) -> DataFra
         has_text.alias("has_text"),
         has_rating.alias("has_rating"),
         (has_text & has_rating).alias("is_review"),
-        ratings.rating_from_label(markup.decode(F.array("label"))).alias("star_rating"),
-        text.strip(markup.decode(F.col("pieces"))).alias("review_text"),
+        ratings.rating_from_label(markup.decode(F.col("label"))).alias("star_rating"),
+        text.strip(markup.decode(F.col("encoded"))).alias("review_text"),
     )
 
 

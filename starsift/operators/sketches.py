@@ -15,6 +15,9 @@ _LOG_REGISTERS = 13
 # A frequent-items sketch with m counters is off by at most 3.5 / m of all items.
 _COUNTERS_PER_ITEM = 16
 
+# Every scan task yields one such sketch per sentiment, too many for a single task to merge.
+_MERGING_TASKS = 512
+
 # Ranks of the percentile sketch are off by at most 1 / accuracy of all values.
 _PERCENTILE_ACCURACY = 10_000
 
@@ -44,11 +47,16 @@ def heavy_hitters(reviews: DataFrame, one_use_in: int = 1000) -> DataFrame:
     None of them is missed. Counts are off by less than a quarter of that share, so no word
     below half of it is returned.
     """
-    sketch = f"approx_top_k(word, {2 * one_use_in}, {_COUNTERS_PER_ITEM * one_use_in})"
+    counters = F.lit(_COUNTERS_PER_ITEM * one_use_in)
+    sketch = F.call_function("approx_top_k_accumulate", "word", counters)
+    merged = F.call_function("approx_top_k_combine", "sketch", counters)
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(2 * one_use_in))
     return (
         occurrences(reviews)
+        .groupBy("sentiment", (F.spark_partition_id() % _MERGING_TASKS).alias("merger"))
+        .agg(sketch.alias("sketch"), F.count("*").alias("n"))
         .groupBy("sentiment")
-        .agg(F.expr(sketch).alias("top"), F.count("*").alias("total_words"))
+        .agg(top.alias("top"), F.sum("n").alias("total_words"))
         .select("sentiment", F.inline("top").alias("word", "approx_n"), "total_words")
         .where(F.col("approx_n") * one_use_in >= F.col("total_words") * 0.75)
     )

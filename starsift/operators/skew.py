@@ -12,7 +12,10 @@ from starsift.scratch import checkpoint
 
 Order = Sequence[Column | str]
 
-MAX_BROADCAST_ROWS = 250_000
+MAX_BROADCAST_BYTES = 32 << 20
+
+# What a row takes in a hash table beyond its values.
+_BYTES_PER_ROW = 48
 
 
 def top_rows(
@@ -49,19 +52,21 @@ def look_up_by_weight(
     table: DataFrame,
     keys: Sequence[str],
     weight: str,
-    max_broadcast: int = MAX_BROADCAST_ROWS,
+    max_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Left-join ``rows`` to a ``table`` whose ``weight`` tells how common each of its keys is.
 
-    A table that is counted to be small is broadcast. Of a larger one only the hot keys are:
-    those with at least 1 / ``max_broadcast`` of the weight, which can't be more than that many.
-    Their rows, usually the bulk, are never shuffled, and the rest has no skew left.
+    A table that measures at most ``max_bytes`` is broadcast. Of a larger one only the hot rows
+    are: those whose share of the weight is at least their share of ``max_bytes``, so together
+    they always fit. Their matches, usually the bulk, are never shuffled, and the rest has no
+    skew left.
     """
     table = checkpoint(table)
-    n_keys, total = table.agg(F.count("*"), F.sum(weight)).first()
-    if n_keys <= max_broadcast:
+    size = F.octet_length(F.struct(*table.columns).cast("string")) + _BYTES_PER_ROW
+    n_bytes, total = table.agg(F.zeroifnull(F.sum(size)), F.sum(weight)).first()
+    if n_bytes <= max_bytes:
         return rows.join(F.broadcast(table), list(keys), "left")
-    hot = F.broadcast(table.where(F.col(weight) >= total / max_broadcast))
+    hot = F.broadcast(table.where(F.col(weight) / total >= size / max_bytes))
     cold_rows = rows.join(hot, list(keys), "left_anti")
     return rows.join(hot, list(keys)).unionByName(cold_rows.join(table, list(keys), "left"))
 

@@ -12,38 +12,39 @@ from starsift.functions import prompts, text, times
 from starsift.functions.prompts import SENTIMENT_OF
 from starsift.operators import generation
 from starsift.operators.generation import Model
-from starsift.scratch import checkpoint
-from starsift.sources.summary_files import KEYWORD_LISTS, LINE_LISTS, without_nulls
+from starsift.sources.summary_files import KEYWORD_LISTS, LINE_LISTS
 
 INSERTED, REPLACED, KEPT = "inserted", "replaced", "kept"
 
 
 def by_category(summaries: DataFrame, *columns: str) -> DataFrame:
-    """Two rows per summary, one per ``category``, with the given columns and its own ``keywords``.
-
-    If the summaries have been written already, each row also has its ``lines``.
-    """
-    sides = []
-    for category, sentiment in SENTIMENT_OF.items():
-        keywords = text.present(f"{sentiment}_keywords")
-        fields = [F.lit(category).alias("category"), keywords.alias("keywords")]
-        if category.lower() in summaries.columns:
-            fields.append(F.col(category.lower()).alias("lines"))
-        sides.append(F.struct(*fields))
-    return summaries.select(*dict.fromkeys(columns), F.inline(F.array(*sides)))
-
-
-def with_pros_and_cons(subjects: DataFrame, key: str, model: Model) -> DataFrame:
+    """Two rows per summary: the given columns and a ``category``, its ``keywords`` and ``lines``."""
+    sides = [
+        F.struct(
+            F.lit(category).alias("category"),
+            F.coalesce(f"{sentiment}_keywords", F.array()).alias("keywords"),
+            F.col(category.lower()).alias("lines"),
+        )
+        for category, sentiment in SENTIMENT_OF.items()
+    ]
+    return summaries.select(*columns, F.inline(F.array(*sides)))
+
+
+def with_pros_and_cons(subjects: DataFrame, model: Model) -> DataFrame:
     """Add ``pros`` and ``cons`` to rows with keyword lists, asking ``model`` once for each.
 
     A side without keywords causes no call and stays empty; a failed call leaves its error line.
     """
-    subjects = checkpoint(subjects)
-    sides = by_category(subjects, key, "product_name").where(F.size("keywords") > 0)
-    answers = generation.with_lines(model.answer(_as_requests(sides)))
-    joined = subjects.join(_lines_by_category(answers, key), key, "left")
-    lists = {c.lower(): text.present(F.col("_lines")[c]) for c in SENTIMENT_OF}
-    return joined.withColumns(lists).drop("_lines")
+    for category, sentiment in SENTIMENT_OF.items():
+        keywords = F.col(f"{sentiment}_keywords")
+        is_asked = F.size(keywords) > 0
+        prompt = F.when(is_asked, prompts.prompt("category", prompts.join_keywords(keywords)))
+        requests = subjects.withColumn("category", F.lit(category)).withColumn("prompt", prompt)
+        lines = F.when(is_asked, F.col("lines")).otherwise(F.array())
+        subjects = generation.with_lines(model.answer(requests)).select(
+            *subjects.columns, lines.alias(category.lower())
+        )
+    return subjects
 
 
 def clock(now: datetime | None = None) -> Column:
@@ -58,10 +59,10 @@ def stamped(summaries: DataFrame, at: Column) -> DataFrame:
 
 def as_report(summaries: DataFrame, *columns: str) -> DataFrame:
     """The given columns and the five lists as plain text: keywords sorted, lines in order."""
-    return without_nulls(summaries).select(
+    return summaries.select(
         *columns,
         *(prompts.join_keywords(F.sort_array(name)).alias(name) for name in KEYWORD_LISTS),
-        *(prompts.join_lines(name).alias(name) for name in LINE_LISTS),
+        *(prompts.join_lines(text.present(name)).alias(name) for name in LINE_LISTS),
     )
 
 
@@ -91,8 +92,9 @@ def retry_failed(stored: DataFrame, model: Model) -> DataFrame:
     failed = by_category(stored, "summary_path", "product_name").where(
         (F.size("lines") == 1) & prompts.is_error_line(F.get("lines", 0))
     )
-    requests = _as_requests(failed.withColumnRenamed("lines", "old_lines"))
-    return generation.with_lines(model.answer(requests)).select(
+    prompt = prompts.prompt("category", prompts.join_keywords(F.sort_array("keywords")))
+    requests = failed.withColumnRenamed("lines", "old_lines").withColumn("prompt", prompt)
+    return generation.with_lines(model.answer(requests.drop("keywords"))).select(
         "summary_path",
         "category",
         "product_name",
@@ -104,7 +106,8 @@ def retry_failed(stored: DataFrame, model: Model) -> DataFrame:
 
 def with_repairs(stored: DataFrame, retries: DataFrame, at: Column) -> DataFrame:
     """All stored summaries with the repaired lists merged in; ``repaired`` ones get a new time."""
-    repairs = _lines_by_category(retries.where("repaired"), "summary_path")
+    by_side = F.map_from_entries(F.collect_list(F.struct("category", "lines")))
+    repairs = retries.where("repaired").groupBy("summary_path").agg(by_side.alias("_lines"))
     repaired = F.col("_lines").isNotNull()
     lists = {c.lower(): F.coalesce(F.col("_lines")[c], c.lower()) for c in SENTIMENT_OF}
     updated = F.when(repaired, times.iso_utc(at)).otherwise(F.col("last_updated_utc"))
@@ -113,13 +116,3 @@ def with_repairs(stored: DataFrame, retries: DataFrame, at: Column) -> DataFrame
         .withColumns({**lists, "last_updated_utc": updated, "repaired": repaired})
         .drop("_lines")
     )
-
-
-def _as_requests(sides: DataFrame) -> DataFrame:
-    keywords = prompts.join_keywords(F.sort_array("keywords"))
-    return sides.withColumn("prompt", prompts.prompt("category", keywords)).drop("keywords")
-
-
-def _lines_by_category(answers: DataFrame, key: str) -> DataFrame:
-    both = F.map_from_entries(F.collect_list(F.struct("category", "lines")))
-    return answers.groupBy(key).agg(both.alias("_lines"))

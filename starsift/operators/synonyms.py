@@ -2,41 +2,38 @@
 
 A word is described by its neighbours, weighted by local mutual information (Evert, 2005).
 Opposites such as "cheap" and "costly" have the same neighbours, so a neighbour in a positive
-review and the same one in a negative review count as different company.
+review and the same one in a negative review count as different company. Company that a word
+keeps under a single product says nothing, since it is often just that product's name.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.operators import vectors
+from starsift.operators import neighbours
+from starsift.operators.neighbours import Search
 from starsift.operators.skew import look_up
-from starsift.operators.vectors import SearchEffort
 from starsift.operators.words import nearby_words, with_sentiment
 from starsift.scratch import checkpoint
 
-# Synonyms agree on their heaviest contexts, so a light search finds them.
-_EFFORT = SearchEffort(probes=8, leaders=16, shortlist=12)
+# Synonyms agree on their heaviest contexts, so a narrow search finds them. Few words have
+# any, so it takes a large sample to check that.
+_SEARCH = Search(probes=8, leaders=16, shortlist=12, audited_items=200)
+
+# Rare words that were each seen twice beside the same word would otherwise match perfectly.
+_FEWEST_TELLING_CONTEXTS = 5
 
 
 def find_synonyms(
     reviews: DataFrame, k: int = 5, min_similarity: float = 0.8, min_contexts: int = 20
 ) -> DataFrame:
-    """Up to ``k`` synonyms per word, and ``merge_into``: the commonest of them and the word itself.
+    """Up to ``k`` synonyms per word, and ``merge_into``: the commonest of them and the word.
 
     A word takes part once it has been seen beside other words ``min_contexts`` times.
     """
-    rated = with_sentiment(reviews).where(F.col("rating").isNotNull())
-    counts = checkpoint(
-        nearby_words(rated.select("sentiment", "review_text").distinct())
-        .groupBy(
-            F.col("word").alias("item"),
-            F.concat_ws(" ", "sentiment", "side", "other").alias("feature"),
-        )
-        .agg(F.count("*").alias("n"))
-    )
-    words = checkpoint(counts.groupBy("item").agg(F.sum("n").alias("n_item")))
-    profiles = _profiles(counts, words.where(F.col("n_item") >= min_contexts))
-    found = vectors.nearest(profiles, k, _EFFORT).where(F.col("similarity") >= min_similarity)
+    counts = _context_counts(reviews)
+    totals = counts.groupBy("item").agg(F.sum("n").alias("n_item"))
+    words = checkpoint(totals.where(F.col("n_item") >= min_contexts))
+    found = neighbours.nearest(_profiles(counts, words), k, min_similarity, _SEARCH)
     standing = F.struct((-F.col("n_item")).alias("rarity"), F.col("item").alias("word"))
     for end in ("item", "neighbour"):
         ranked = words.select(F.col("item").alias(end), standing.alias(f"{end}_standing"))
@@ -51,14 +48,32 @@ def find_synonyms(
     )
 
 
+def _context_counts(reviews: DataFrame) -> DataFrame:
+    """How often (``n``) a word, the ``item``, has a context, the ``feature``."""
+    rated = with_sentiment(reviews).where(F.col("rating").isNotNull())
+    texts = rated.select(F.xxhash64("product_name").alias("product"), "sentiment", "review_text")
+    pairs = checkpoint(
+        nearby_words(texts)
+        .groupBy("sentiment", "word", "later")
+        .agg(F.count("*").alias("n"), (F.min("product") < F.max("product")).alias("is_general"))
+    )
+    precedes = F.concat_ws(" before ", "sentiment", "later")
+    follows = F.concat_ws(" after ", "sentiment", "word")
+    both_ends = F.stack(F.lit(2), "word", precedes, "later", follows)
+    return pairs.select(both_ends.alias("item", "feature"), "n", "is_general")
+
+
 def _profiles(counts: DataFrame, words: DataFrame) -> DataFrame:
-    """The contexts that each word has repeatedly, and more often than chance would have it."""
-    share = F.sum("n") / counts.agg(F.sum("n")).scalar()
-    contexts = counts.groupBy("feature").agg(share.alias("share"))
-    repeated = look_up(counts.where(F.col("n") > 1), words, ["item"], "inner")
-    information = F.col("n") * F.log(F.col("n") / (F.col("n_item") * F.col("share")))
-    return (
-        look_up(repeated, contexts, ["feature"])
-        .select("item", "feature", information.alias("weight"))
+    """The contexts that each word has under several products, and more often than by chance."""
+    n, n_feature = F.col("n"), F.col("n_feature")
+    general = counts.where("is_general")
+    contexts = general.groupBy("feature").agg(F.sum(n).alias("n_feature"))
+    by_chance = F.col("n_item") * (n_feature / general.agg(F.sum(n)).scalar())
+    telling = checkpoint(
+        look_up(look_up(general, words, ["item"], "inner"), contexts, ["feature"])
+        .withColumns({"weight": n * F.log(n / by_chance), "is_shared": n < n_feature})
         .where(F.col("weight") > 0)
+        .select("item", "feature", "weight", "is_shared")
     )
+    well_known = telling.groupBy("item").count().where(F.col("count") >= _FEWEST_TELLING_CONTEXTS)
+    return look_up(telling, well_known, ["item"], "left_semi")

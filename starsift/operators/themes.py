@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions import prompts
+from starsift.functions import prompts, text
 from starsift.functions.ratings import NEGATIVE, has_sentiment
 from starsift.operators.skew import top_rows
 from starsift.operators.words import each_once, nearby_words, with_sentiment
@@ -33,19 +33,21 @@ class ThemeModel:
     starts: int = 8
     iterations: int = 100
 
-    def fit(self, pairs: DataFrame) -> DataFrame:
-        """Learn themes from counts ``n`` of a ``word`` near an ``other``, in both directions.
+    def fit(self, nearby: DataFrame) -> DataFrame:
+        """Learn themes from the uses of a ``word`` shortly before a ``later`` one.
 
         Returns one row per ``theme_no`` and ``word``: the word's ``weight`` in the theme, and
         its ``affinity``, the share of the word's uses that belong to the theme.
         """
+        pairs = checkpoint(nearby.groupBy("word", "later").agg(F.count("*").alias("n")))
         commonest = (
-            pairs.groupBy("word")
+            pairs.select(F.explode(F.array("word", "later")).alias("word"), "n")
+            .groupBy("word")
             .agg(F.sum("n").alias("n"))
             .orderBy(F.desc("n"), "word")
             .limit(self.vocabulary_size)
         )
-        for end in ("word", "other"):
+        for end in ("word", "later"):
             known = F.broadcast(commonest.select(F.col("word").alias(end)))
             pairs = pairs.join(known, end, "left_semi")
         fits = (
@@ -60,13 +62,17 @@ class ThemeModel:
     def _fit_once(self, pairs: pa.Table) -> pa.Table:
         """Expectation maximisation. ``factors @ factors.T`` are the counts the model expects."""
         start = pairs["start"][0].as_py()
-        words = pairs["word"].unique().sort()
-        first, second = (pc.index_in(pairs[end], words).to_numpy() for end in ("word", "other"))
-        counts = np.zeros((len(words), len(words)))
+        words = pa.chunked_array(pairs["word"].chunks + pairs["later"].chunks).unique().sort()
+        first, second = (pc.index_in(pairs[end], words).to_numpy() for end in ("word", "later"))
+        counts = np.zeros((len(words), len(words)), np.float32)
         counts[first, second] = pairs["n"].to_numpy()
+        counts = counts + counts.T
         factors = np.random.default_rng(start).uniform(0.5, 1.5, (len(words), self.n_themes))
+        ratios = np.empty_like(counts)
         for _ in range(self.iterations):
-            factors = factors * ((counts / (factors @ factors.T)) @ factors) + 1e-9
+            compact = factors.astype(np.float32)
+            np.divide(counts, np.matmul(compact, compact.T.copy(), out=ratios), out=ratios)
+            factors = factors * (ratios @ compact) + 1e-6
             factors /= np.sqrt(factors.sum(axis=0))
         uses = factors * factors.sum(axis=0)
         uses = uses[:, np.argsort(-uses.sum(axis=0), kind="stable")]
@@ -92,23 +98,23 @@ def complaint_themes(reviews: DataFrame, model: ThemeModel = DEFAULT_MODEL) -> D
     Themes are numbered from the largest. Unrated reviews are left out: most aren't complaints.
     """
     rated = with_sentiment(reviews).where(F.col("rating").isNotNull())
-    complaints = each_once(rated.where(has_sentiment(NEGATIVE)), "product_name", "review_text")
-    nearby = nearby_words(complaints)
-    themes = model.fit(checkpoint(nearby.groupBy("word", "other").agg(F.count("*").alias("n"))))
+    negative = rated.where(has_sentiment(NEGATIVE))
+    complaints = checkpoint(each_once(negative, "product_name", "review_text"))
+    themes = model.fit(nearby_words(complaints))
     labels = (
         top_rows(themes, ["theme_no"], [F.desc("weight"), "word"], WORDS_PER_LABEL)
         .groupBy("theme_no")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "word"))).word.alias("words"))
         .select("theme_no", prompts.join_keywords("words").alias("top_words"))
     )
+    tokens = text.tokens("review_text", split_on_any_space=True)
     share = F.col("uses") / F.sum("uses").over(Window.partitionBy("product_name"))
     # The model's size is fixed, so it and its labels can be broadcast.
     return (
-        nearby.groupBy("product_name", "word")
-        .count()
+        complaints.select("product_name", F.explode(tokens).alias("word"))
         .join(F.broadcast(themes), "word")
         .groupBy("product_name", "theme_no")
-        .agg(F.sum(F.col("count") * F.col("affinity")).alias("uses"))
+        .agg(F.sum("affinity").alias("uses"))
         .join(F.broadcast(labels), "theme_no")
         .select("product_name", "theme_no", "top_words", share.alias("share"))
     )

@@ -1,5 +1,7 @@
 """Uploaded review files: their paths, whether they can be summarised, and their records."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,30 +72,29 @@ def read_records(uploads: DataFrame) -> DataFrame:
     )
 
 
-def audit(inspected: DataFrame) -> DataFrame:
-    """Each upload's status, and how many records of a usable one lack a rating or a text."""
+def with_record_counts(inspected: DataFrame) -> DataFrame:
+    """Swap the records of usable uploads for their number, and how many lack a rating or a text."""
     records = F.when(F.col("status") == OK, F.col("records")).otherwise(F.array())
     unrated = F.filter(records, lambda record: ratings.rating(record.star_rating).isNull())
     textless = F.filter(records, lambda record: F.coalesce(record.review_text, F.lit("")) == "")
     counted = {"n_records": records, "n_unrated": unrated, "n_textless": textless}
-    counts = [F.size(kept).cast("long").alias(name) for name, kept in counted.items()]
-    return inspected.select("upload_id", "status", *counts)
-
+    counts = {name: F.size(kept).cast("long") for name, kept in counted.items()}
+    return inspected.withColumns(counts).drop("records")
 
-def headers(inspected: DataFrame) -> DataFrame:
-    """The usable uploads without their records, which ``n_reviews`` counts."""
-    n_reviews = F.size("records").cast("long").alias("n_reviews")
-    return usable(inspected).select("summary_path", "product_name", *UPLOAD_ORDER, n_reviews)
 
+def without_superseded(inspected: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The last usable upload per ``keys``, and all faulty ones."""
+    relevant = inspected.where((F.col("status") == OK) | is_faulty())
+    apart = relevant.withColumn("_faulty_id", F.when(is_faulty(), F.col("upload_id")))
+    return latest(apart, [*keys, "_faulty_id"], UPLOAD_ORDER).drop("_faulty_id")
 
-def newest_per_summary(inspected: DataFrame) -> DataFrame:
-    """The header of the upload that each summary should be made from: the last usable one."""
-    return latest(headers(inspected), ["summary_path"], UPLOAD_ORDER)
 
+def with_keywords(files: DataFrame, rules: KeywordRules = DEFAULT_KEYWORDS) -> DataFrame:
+    """Swap the ``records`` of usable uploads for ``n_reviews`` and the keyword lists they yield.
 
-def with_keywords(
-    chosen: DataFrame, inspected: DataFrame, rules: KeywordRules = DEFAULT_KEYWORDS
-) -> DataFrame:
-    """Add to each ``chosen`` upload its keyword lists, made from its own records alone."""
-    files = inspected.select("upload_id", "records").join(chosen, "upload_id", "left_semi")
-    return keywords_by_sentiment(chosen, review_records(files), "upload_id", rules)
+    A file is a single row, so it is cheaper to move it once than to shuffle its words twice.
+    """
+    n_reviews = F.size("records").cast("long")
+    subjects = files.withColumn("n_reviews", n_reviews).drop("records")
+    reviews = review_records(files.select("upload_id", "records").repartition("upload_id"))
+    return keywords_by_sentiment(subjects, reviews, "upload_id", rules)

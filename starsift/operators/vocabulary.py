@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions import text
 from starsift.functions.ratings import NEGATIVE, POSITIVE, has_sentiment
-from starsift.operators.columns import with_costly
+from starsift.operators.columns import rounded_order, with_costly
 from starsift.operators.keywords import MAX_COUNT, TOP_K
 from starsift.operators.skew import look_up_by_weight, top_rows
 from starsift.operators.words import PRODUCT_SENTIMENT, each_once, occurrences, with_sentiment
@@ -16,15 +16,18 @@ def distinctive(counts: DataFrame, k: int = TOP_K) -> DataFrame:
     """The ``k`` words with the highest TF-IDF ``score`` per product, within each sentiment."""
     counts = checkpoint(counts)
     reach = counts.groupBy("sentiment", "word").agg(F.count("*").alias("n_products"))
+    # Most words belong to a single product, and need not be looked up.
+    shared = reach.where(F.col("n_products") > 1)
     # One row per sentiment.
     totals = counts.groupBy("sentiment").agg(F.count_distinct("product_name").alias("n_all"))
     scored = (
-        look_up_by_weight(counts, reach, ["sentiment", "word"], "n_products")
+        look_up_by_weight(counts, shared, ["sentiment", "word"], "n_products")
+        .fillna({"n_products": 1})
         .join(F.broadcast(totals), "sentiment")
         .where(F.col("n_products") < F.col("n_all"))
         .withColumn("score", F.col("n") * F.log(F.col("n_all") / F.col("n_products")))
     )
-    order = [F.round("score", 9).desc(), "word"]
+    order = [rounded_order(F.col("score")).desc(), "word"]
     return top_rows(scored, PRODUCT_SENTIMENT, order, k).select(
         *PRODUCT_SENTIMENT, "rank", "word", "n", "n_products", "score"
     )

@@ -64,8 +64,11 @@ def frequent_sets(
 
 
 def _count_larger_sets(blocks: DataFrame, level: DataFrame) -> DataFrame:
+    """Hand every block the known sets of its sentiment. All cores share in copying them."""
     every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
-    known = level.select(F.col("sentiment").alias("side"), every_block.alias("block"), "words")
+    known = level.repartition(level.sparkSession.sparkContext.defaultParallelism, "words").select(
+        F.col("sentiment").alias("side"), every_block.alias("block"), "words"
+    )
     paired = blocks.groupBy("sentiment", "block").cogroup(known.groupBy("side", "block"))
     return paired.applyInArrow(_count_in_block, "sentiment string, words string, n bigint")
 

@@ -76,21 +76,16 @@ def count_words(
 
 
 def nearby_words(reviews: DataFrame, reach: int = 2) -> DataFrame:
-    """One row per use of a ``word`` and each ``other`` word at most ``reach`` words away.
+    """One row per use of a ``word`` and each other, ``later`` one at most ``reach`` words on.
 
-    ``side`` is -1 if the other word comes first, else 1. Pairs don't cross clauses.
+    Pairs don't cross clauses.
     """
     clauses = reviews.withColumn("clause", F.explode(text.clauses("review_text")))
     worded = with_costly(clauses, words=text.words("clause", split_on_any_space=True))
-    steps = [step for step in range(-reach, reach + 1) if step]
+    later = F.get("words", F.col("place") + F.col("step"))
     return (
         worded.select("*", F.posexplode("words").alias("place", "word"))
-        .withColumn("step", F.explode(F.lit(steps)))
-        .select(
-            *reviews.drop("review_text").columns,
-            "word",
-            F.get("words", F.col("place") + F.col("step")).alias("other"),
-            F.signum("step").cast("int").alias("side"),
-        )
-        .where(F.col("word") != F.col("other"))
+        .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(reach))))
+        .select(*reviews.drop("review_text").columns, "word", later.alias("later"))
+        .where(F.col("word") != F.col("later"))
     )

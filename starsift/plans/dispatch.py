@@ -26,7 +26,7 @@ def record_rejects(notifications: DataFrame, output: str) -> DataFrame:
     """Bring only the dead-letter table up to date, and return all of it."""
     rejects = notification_ops.rejects(notification_ops.route(notifications)).distinct()
     _keep_dead_letters(rejects, output)
-    location = result_tables.quarantine_location(output, "deliveries")
+    location = storage.literal(result_tables.quarantine_location(output, "deliveries"))
     return notifications.sparkSession.read.schema(rejects.schema).parquet(location)
 
 

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.operators import summaries as summary_ops
-from starsift.operators import uploads as upload_ops
 from starsift.operators.generation import Model
-from starsift.plans.summarize import Summarizer, take_in
+from starsift.plans.summarize import Summarizer, newest_files
 from starsift.scratch import checkpoint
 from starsift.sources import summary_files
 
@@ -23,9 +22,8 @@ def refresh_store(uploads: DataFrame, summarizer: Summarizer, store: str) -> Dat
     are ``kept`` are neither rewritten nor sent to the model.
     """
     stored = _snapshot(uploads.sparkSession, store)
-    inspected = take_in(uploads, store)
-    due = summary_ops.outdating_uploads(upload_ops.newest_per_summary(inspected), stored)
-    renewed = summarizer.of_uploads(due, inspected).select(*stored.columns, "action")
+    due = summary_ops.outdating_uploads(newest_files(uploads, ["summary_path"], store), stored)
+    renewed = summarizer.of_uploads(due).select(*stored.columns, "action")
     summary_files.write_to_store(renewed, store)
     kept = stored.join(renewed, "summary_path", "left_anti")
     return renewed.unionByName(kept.withColumn("action", F.lit(summary_ops.KEPT)))
@@ -55,5 +53,9 @@ def repair_store(spark: SparkSession, model: Model, store: str) -> DataFrame:
 
 
 def _snapshot(spark: SparkSession, store: str) -> DataFrame:
-    """The store's summaries as they are now, safe from the writes that follow."""
-    return checkpoint(summary_files.flatten(summary_files.read_store(spark, store)))
+    """The store's summaries as they are now, safe from the writes that follow.
+
+    A scan gives each task only a few dozen files, so the rows are gathered into full partitions.
+    """
+    stored = summary_files.flatten(summary_files.read_store(spark, store))
+    return checkpoint(stored.repartition("summary_path"))

@@ -1,5 +1,6 @@
 """Jobs that write summaries: from uploaded files, from the review archive or from pages."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -31,27 +32,33 @@ class Summarizer:
     def of_products(self, products: DataFrame, reviews: DataFrame) -> DataFrame:
         """One flat summary for each row of ``products``, from that product's reviews."""
         subjects = keywords_by_sentiment(products, reviews, "product_name", self.rules)
-        return self._finish(subjects, "product_name", summary_ops.clock(self.now))
+        return self._finish(subjects, summary_ops.clock(self.now))
 
-    def of_uploads(self, chosen: DataFrame, inspected: DataFrame) -> DataFrame:
-        """One flat summary for each ``chosen`` upload header, from that upload's records."""
-        subjects = upload_ops.with_keywords(chosen, inspected, self.rules)
+    def of_uploads(self, files: DataFrame) -> DataFrame:
+        """One flat summary for each usable upload, from that upload's ``records`` alone."""
+        subjects = upload_ops.with_keywords(files, self.rules)
         # With clocks apart, a summary could look older than its file and be redone forever.
         at = F.greatest(summary_ops.clock(self.now), "uploaded_at")
-        return self._finish(subjects, "upload_id", at)
+        return self._finish(subjects, at)
 
-    def _finish(self, subjects: DataFrame, key: str, at: Column) -> DataFrame:
-        written = summary_ops.with_pros_and_cons(subjects, key, self.model)
+    def _finish(self, subjects: DataFrame, at: Column) -> DataFrame:
+        written = summary_ops.with_pros_and_cons(subjects, self.model)
         return checkpoint(summary_ops.stamped(written, at))
 
 
-def take_in(uploads: DataFrame, output: str) -> DataFrame:
-    """Parse every upload once, quarantine the corrupt and unnamed ones, and return all inspected."""
-    inspected = checkpoint(upload_ops.inspect(uploads))
+def take_in(inspected: DataFrame, output: str) -> DataFrame:
+    """Have inspected uploads parsed once, quarantine the faulty ones, and return them all."""
+    inspected = checkpoint(inspected)
     result_tables.quarantine(upload_ops.faulty(inspected), output, "uploads", "upload_id")
     return inspected
 
 
+def newest_files(uploads: DataFrame, keys: Sequence[str], output: str) -> DataFrame:
+    """The last usable upload per ``keys`` with its records. Faulty uploads go to quarantine."""
+    relevant = upload_ops.without_superseded(upload_ops.inspect(uploads), keys)
+    return upload_ops.usable(take_in(relevant, output))
+
+
 def summarize_files(
     uploads: DataFrame, summarizer: Summarizer, store: str, input_path: str | None = None
 ) -> DataFrame:
@@ -61,8 +68,7 @@ def summarize_files(
     """
     if input_path is not None:
         uploads = uploads.where(paths.object_path(*upload_ops.OBJECT) == input_path)
-    inspected = take_in(uploads, store)
-    summaries = summarizer.of_uploads(upload_ops.newest_per_summary(inspected), inspected)
+    summaries = summarizer.of_uploads(newest_files(uploads, ["summary_path"], store))
     summary_files.write_to_store(summaries, store)
     return summaries
 
@@ -92,8 +98,9 @@ def summarize_pages(
     manifest = _unfinished_manifest(output)
     if manifest is None:
         manifest = _new_manifest(output)
-        collect.collect_reviews(runs, pages, output, layout).files.write.parquet(manifest)
-    files = spark.read.schema(_MANIFEST).parquet(manifest)
+        collection = collect.collect_reviews(runs, pages, output, layout)
+        result_tables.write_committed(collection.files, manifest)
+    files = spark.read.schema(_MANIFEST).parquet(storage.literal(manifest))
     reviews = look_up(review_files.read_written(spark, output), files, ["product_name"], "left_semi")
     summaries = summarizer.of_products(files, reviews)
     summary_files.write_by_product(summaries, output)

@@ -119,7 +119,7 @@ def write_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the review archive as one JSON file per product; return what is read back."""
     output = new_folder(spark, "exported")
     collect.export_reviews(RAW_REVIEWS.load(spark, data_dir), output)
-    return review_files.read_written_in_order(spark, output)
+    return review_files.read_written(spark, output)
 
 
 WRITE_REVIEW_FILES_SQL = f"""

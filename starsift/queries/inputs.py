@@ -8,34 +8,38 @@ from starsift.sources import summary_files, tables
 
 def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review archive, ready for work on its texts."""
-    return tables.spread(tables.RAW_REVIEWS.load(spark, data_dir))
+    return _spread(spark, data_dir, tables.RAW_REVIEWS)
 
 
 def pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored pages, ready for parsing."""
-    return tables.spread(tables.REVIEW_PAGES.load(spark, data_dir))
+    return _spread(spark, data_dir, tables.REVIEW_PAGES)
 
 
 def uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploaded files, ready for parsing."""
-    return tables.spread(tables.RAW_FILES.load(spark, data_dir))
+    return _spread(spark, data_dir, tables.RAW_FILES)
 
 
 def notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The storage notifications, ready for parsing."""
-    return tables.spread(tables.NOTIFICATIONS.load(spark, data_dir))
+    return _spread(spark, data_dir, tables.NOTIFICATIONS)
 
 
 def stored_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored summaries, flat."""
-    return summary_files.flatten(tables.spread(tables.STORED_SUMMARIES.load(spark, data_dir)))
+    return summary_files.flatten(_spread(spark, data_dir, tables.STORED_SUMMARIES))
 
 
 def stream(spark: SparkSession, data_dir: str, table: tables.Table) -> DataFrame:
     """A table as a stream, ready for parsing."""
-    return tables.spread(table.load_stream(spark, data_dir), backlog=table.load(spark, data_dir))
+    return table.spread(table.load_stream(spark, data_dir), backlog=table.load(spark, data_dir))
 
 
 def recorded_model(spark: SparkSession, data_dir: str, skip_failures: bool = False) -> RecordedModel:
     """A model that answers from the log of replies."""
     return RecordedModel(tables.MODEL_REPLIES.load(spark, data_dir), skip_failures)
+
+
+def _spread(spark: SparkSession, data_dir: str, table: tables.Table) -> DataFrame:
+    return table.spread(table.load(spark, data_dir))

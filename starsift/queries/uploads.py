@@ -37,8 +37,9 @@ WITH {UPLOADS} SELECT upload_id, record_no, product_name, star_rating, review_te
 
 def file_intake_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each upload can be summarised, with record counts; faulty ones are quarantined."""
-    inspected = summarize.take_in(inputs.uploads(spark, data_dir), new_folder(spark, "intake"))
-    return uploads.audit(inspected)
+    counted = uploads.with_record_counts(uploads.inspect(inputs.uploads(spark, data_dir)))
+    audited = summarize.take_in(counted, new_folder(spark, "intake"))
+    return audited.select("upload_id", "status", "n_records", "n_unrated", "n_textless")
 
 
 FILE_INTAKE_AUDIT_SQL = f"""

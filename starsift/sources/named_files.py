@@ -13,11 +13,13 @@ from functools import cached_property
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.functions.paths import EXTENSION
 from starsift.sources import storage
 
 _COPY_BYTES = 8 << 20
@@ -41,6 +43,17 @@ class Framing:
         yield self.closing
 
 
+def scan(spark: SparkSession, folder: str, source_format: str, **options: str) -> DataFrame:
+    """Read all JSON files below ``folder`` with one of Spark's sources; none if it is missing."""
+    return spark.read.load(
+        [storage.literal(folder)] if storage.exists(folder) else [],
+        source_format,
+        pathGlobFilter=f"*{EXTENSION}",
+        recursiveFileLookup=True,
+        **options,
+    )
+
+
 def write_documents(rows: DataFrame, folder: str, path: Column, text: Column) -> None:
     """Write each row's ``text`` as the file ``path`` below ``folder``."""
     documents = rows.select(path.alias("path"), text.cast("binary").alias("content"))
@@ -79,7 +92,8 @@ def write_grouped(
 
         def write_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ends = []
-            for target, group in itertools.groupby(_rows(batches), itemgetter(0)):
+            joined = (_join_per_file(batch, framing.separator) for batch in batches)
+            for target, group in itertools.groupby(_rows(joined), itemgetter(0)):
                 if len(ends) == 2:
                     staging.publish(*ends.pop())
                 ends.append((staging.write(framing.around(row[1:] for row in group)), target))
@@ -156,6 +170,14 @@ class _Staging:
         return path
 
 
+def _join_per_file(entries: pa.RecordBatch, separator: bytes) -> pa.RecordBatch:
+    """Join the neighbouring entries of each file, so that Python never handles single ones."""
+    files, content = pc.run_end_encode(entries["path"]), entries["content"]
+    lists = pa.ListArray.from_arrays([0, *files.run_ends.to_pylist()], content)
+    joined = pc.binary_join(lists, pa.scalar(separator, content.type))
+    return pa.record_batch({"path": files.values, "content": joined})
+
+
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         yield from zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns))

@@ -1,5 +1,6 @@
 """Parquet tables that jobs keep adding to. Writes only append, and repeating one does no harm."""
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -7,14 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starsift.operators.skew import latest
 from starsift.sources import storage
 
 
+def write_committed(rows: DataFrame, location: str) -> None:
+    """Write a new table, and mark it as complete even where the cluster has turned that off."""
+    marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    marked.parquet(location)
+
+
 def append_new(rows: DataFrame, location: str, keys: Sequence[str]) -> None:
     """Append the rows whose ``keys`` the table at ``location`` doesn't hold yet."""
     location = storage.absolute(location)
     if storage.exists(location):
-        known = rows.sparkSession.read.schema(rows.select(*keys).schema).parquet(location)
+        reader = rows.sparkSession.read.schema(rows.select(*keys).schema)
+        known = reader.parquet(storage.literal(location))
         rows = rows.join(known, list(keys), "left_anti").select(*rows.columns)
     rows.write.mode("append").parquet(location)
 
@@ -33,58 +42,67 @@ def quarantine(rows: DataFrame, output: str, name: str, key: str) -> None:
 class UpsertTable:
     """A table with one current row per key, fed by a stream.
 
-    Each micro-batch appends its changed rows, and readers take the greatest ``newest`` of
-    every key. So a write costs only as much as its changes, and a replayed batch is harmless.
-    To keep reads cheap too, every ``batches_per_folder`` batches the current rows move on to
-    a new numbered folder. Lower numbers are never read again and can be expired at leisure.
+    Each micro-batch writes its changed rows to a folder of its own, which counts only once it
+    is complete, and readers take the greatest ``newest`` of every key. So a write costs only as
+    much as its changes. To keep reads cheap too, every ``batches_per_generation`` batches the
+    current rows start a new numbered generation. Lower numbers can be expired at leisure.
     """
 
     location: str
     schema: str
     keys: tuple[str, ...]
     newest: tuple[str, ...] = ("batch_id",)
-    batches_per_folder: int = 50
+    batches_per_generation: int = 50
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current row of every key."""
-        return self._current(spark).drop("batch_id")
+        _, batches = self._newest_generation()
+        rows = self._scan(spark, batches)
+        return (self._merge(rows) if len(batches) > 1 else rows).drop("batch_id")
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Record one micro-batch. It fits ``foreachBatch`` as it is."""
+        """Record a micro-batch with at most one row per key. It fits ``foreachBatch`` as it is."""
+        generation, batches = self._newest_generation()
+        if batch_id in batches:
+            # A replayed batch is stored already, but must still run to move its stream's state on.
+            changes.write.format("noop").mode("append").save()
+            return
         rows = changes.withColumn("batch_id", F.lit(batch_id).cast("long"))
         rows = rows.select(*self._stored_schema().names)
-        folder = self._folder(batch_id // self.batches_per_folder)
-        if self._newest_folder() not in (None, folder):
-            rows = rows.unionByName(self._current(changes.sparkSession))
-        rows.write.mode("append").parquet(folder)
-
-    def _current(self, spark: SparkSession) -> DataFrame:
-        schema, folder = self._stored_schema(), self._newest_folder()
-        if folder is None:
-            return spark.createDataFrame([], schema).limit(0)
-        values = [name for name in schema.names if name not in self.keys]
-        return self._merge(spark.read.schema(schema).parquet(folder), values).select(*schema.names)
-
-    def _merge(self, rows: DataFrame, values: Sequence[str]) -> DataFrame:
-        version = F.struct(*self.newest) if len(self.newest) > 1 else self.newest[0]
-        return rows.groupBy(*self.keys).agg(*(F.max_by(name, version).alias(name) for name in values))
+        if len(batches) >= self.batches_per_generation:
+            generation += 1
+            rows = self._merge(rows.union(self._scan(changes.sparkSession, batches)))
+        folder = f"{self._folder(generation)}/{batch_id}-{uuid.uuid4().hex}"
+        write_committed(rows, folder)
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return latest(rows, self.keys, self.newest)
+
+    def _scan(self, spark: SparkSession, batches: dict[int, str]) -> DataFrame:
+        folders = map(storage.literal, batches.values())
+        return spark.read.schema(self._stored_schema()).parquet(*folders)
 
     def _stored_schema(self) -> StructType:
         return StructType.fromDDL(f"{self.schema}, batch_id bigint")
 
-    def _folder(self, number: int) -> str:
-        return f"{storage.absolute(self.location)}/{number}"
+    def _folder(self, generation: int) -> str:
+        return f"{storage.absolute(self.location)}/{generation}"
 
-    def _newest_folder(self) -> str | None:
-        folders = map(self._folder, storage.numbered_folders(self.location))
-        return next(filter(storage.is_committed, folders), None)
+    def _newest_generation(self) -> tuple[int, dict[int, str]]:
+        """The number of the last generation with a complete batch, and its batches' folders."""
+        for generation in storage.numbered_folders(self.location):
+            folder = self._folder(generation)
+            if names := storage.committed_folders(folder):
+                return generation, {int(n.partition("-")[0]): f"{folder}/{n}" for n in names}
+        return 0, {}
 
 
 class TotalsTable(UpsertTable):
-    """A table of running sums: each micro-batch appends what it adds to every key."""
-
-    def _merge(self, rows: DataFrame, values: Sequence[str]) -> DataFrame:
-        # A replayed batch leaves exact copies of its rows. One shuffle drops them and sums.
-        once = rows.repartition(*self.keys).distinct()
-        totals = [(F.max if name == "batch_id" else F.sum)(name).alias(name) for name in values]
-        return once.groupBy(*self.keys).agg(*totals)
+    """A table of running sums: each micro-batch writes what it adds to every key."""
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        summed = [name for name in rows.columns if name not in (*self.keys, "batch_id")]
+        totals = rows.groupBy(*self.keys).agg(
+            F.max("batch_id").alias("batch_id"), *(F.sum(name).alias(name) for name in summed)
+        )
+        return totals.select(*rows.columns)

@@ -4,9 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
-from starsift.functions import json_text, paths, ratings
+from starsift.functions import json_text, paths
 from starsift.functions.json_text import INDENT
 from starsift.scratch import checkpoint
 from starsift.sources import named_files, storage
@@ -14,6 +14,9 @@ from starsift.sources import named_files, storage
 # Ratings are read as text, because files hold numbers, strings and worse in that field.
 RECORD = StructType().add("star_rating", StringType()).add("review_text", StringType())
 
+MAX_WHOLE_FILE_BYTES = 8 << 20
+
+_WRITTEN_RECORD = StructType().add("star_rating", IntegerType()).add("review_text", StringType())
 _ARRAY = named_files.Framing(f"[\n{INDENT}".encode(), f",\n{INDENT}".encode(), b"\n]")
 _RECORD_START = f"\n{INDENT}{{"
 
@@ -28,39 +31,38 @@ def records(body: Column | str) -> Column:
 def write(reviews: DataFrame, folder: str, order: Sequence[str]) -> None:
     """Replace the files of the products in ``reviews``, with records sorted by ``order``.
 
-    ``reviews`` needs a non-empty ``product_name``, ``star_rating`` and ``review_text``.
+    ``reviews`` needs a non-empty ``product_name``, an integer ``star_rating`` and ``review_text``.
     """
+    record = F.struct(*_WRITTEN_RECORD.names)
     named_files.write_grouped(
         reviews,
         folder,
         key="product_name",
         order=order,
         path=paths.product_file(paths.REVIEW_FOLDER, "product_name"),
-        text=json_text.indented(F.struct(*RECORD.names), RECORD, ascii_only=False, depth=1),
+        text=json_text.indented(record, _WRITTEN_RECORD, ascii_only=False, depth=1),
         framing=_ARRAY,
     )
 
 
-def read_written(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of the files that :func:`write` left in ``folder``, in no order."""
-    return _scan(spark, folder).select(_product_name(), *RECORD.names)
-
-
-def read_written_in_order(spark: SparkSession, folder: str) -> DataFrame:
-    """As :func:`read_written`, with each record's place in its file as ``record_no``.
+def read_written(
+    spark: SparkSession, folder: str, max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES
+) -> DataFrame:
+    """The records of the files that :func:`write` left in ``folder``, numbered by ``record_no``.
 
-    Row ids are consecutive within a block of a file, so each block only needs a shift.
+    A small file is parsed in one piece. A large one is shared among many tasks.
     """
-    rows = checkpoint(_scan(spark, folder).withColumn("row_id", F.monotonically_increasing_id()))
-    up_to_block = F.sum("n").over(Window.partitionBy("file").orderBy("block"))
-    blocks = (
-        rows.groupBy("file", "block")
-        .agg(F.count("*").alias("n"), F.max("row_id").alias("last_id"))
-        .select("file", "block", _product_name(), (up_to_block - F.col("last_id")).alias("shift"))
-    )
-    return rows.join(blocks, ["file", "block"], "left").select(
-        "product_name", (F.col("row_id") + F.col("shift")).alias("record_no"), *RECORD.names
-    )
+    location = f"{storage.absolute(folder)}/{paths.REVIEW_FOLDER}"
+    is_large = F.col("_metadata.file_size") > max_whole_file_bytes
+    files = named_files.scan(spark, location, "binaryFile")
+    parsed = F.from_json(F.col("content").cast("string"), ArrayType(_WRITTEN_RECORD))
+    small = files.where(~is_large).select(_product_name(), parsed.alias("records"))
+    found = small.select("product_name", F.posexplode("records").alias("place", "record"))
+    if not files.where(is_large).isEmpty():
+        pieces = named_files.scan(spark, location, "text", lineSep=_RECORD_START)
+        found = found.unionByName(_records_of_split_files(pieces.where(is_large)))
+    record_no = F.col("place").cast("long") + 1
+    return found.select("product_name", record_no.alias("record_no"), "record.*")
 
 
 def read_as_uploads(spark: SparkSession, location: str, bucket_name: str = "local") -> DataFrame:
@@ -80,30 +82,32 @@ def read_as_uploads(spark: SparkSession, location: str, bucket_name: str = "loca
     )
 
 
-def _scan(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record, with its ``file`` and the start of the ``block`` it was read in.
+def _records_of_split_files(pieces: DataFrame) -> DataFrame:
+    """Each ``record`` with its ``place`` from 0, given files cut at the start of every record.
 
     Spark's JSON reader gives a multi-line file to a single task. In our own files every
     record starts a line in the same way, so the text reader can split them at any size.
+    Row ids are consecutive within such a block of a file, so each block only needs a shift.
     """
-    location = f"{storage.absolute(folder)}/{paths.REVIEW_FOLDER}"
-    pieces = spark.read.text(
-        [storage.literal(location)] if storage.exists(location) else [],
-        lineSep=_RECORD_START,
-        pathGlobFilter=f"*{paths.EXTENSION}",
-        recursiveFileLookup=True,
-    )
-    return (
-        pieces.where(F.col("value") != "[")
-        .withColumn("record", F.from_json(F.concat(F.lit("{"), "value"), RECORD))
-        .select(
-            F.substring_index("_metadata.file_path", f"/{paths.REVIEW_FOLDER}", -1).alias("file"),
+    block = ["product_name", "block"]
+    rows = checkpoint(
+        pieces.where(F.col("value") != "[").select(
+            _product_name(),
             F.col("_metadata.file_block_start").alias("block"),
-            ratings.rating("record.star_rating").alias("star_rating"),
-            "record.review_text",
+            F.from_json(F.concat(F.lit("{"), "value"), _WRITTEN_RECORD).alias("record"),
+            F.monotonically_increasing_id().alias("row_id"),
         )
     )
+    last_place = F.sum("n").over(Window.partitionBy("product_name").orderBy("block")) - 1
+    shifts = (
+        rows.groupBy(*block)
+        .agg(F.count("*").alias("n"), F.max("row_id").alias("last_id"))
+        .select(*block, (last_place - F.col("last_id")).alias("shift"))
+    )
+    place = F.col("row_id") + F.col("shift")
+    return rows.join(shifts, block, "left").select("product_name", place.alias("place"), "record")
 
 
 def _product_name() -> Column:
-    return paths.product_from_file(F.col("file")).alias("product_name")
+    file = F.substring_index("_metadata.file_path", f"/{paths.REVIEW_FOLDER}", -1)
+    return paths.product_from_file(file).alias("product_name")

@@ -46,6 +46,15 @@ def touch(location: str) -> None:
 
 def numbered_folders(location: str) -> list[int]:
     """The numbers that name subfolders of a location, highest first."""
+    return sorted((int(name) for name in _names_in(location) if name.isdigit()), reverse=True)
+
+
+def committed_folders(location: str) -> list[str]:
+    """The names of the subfolders of a location that hold a finished Spark write."""
+    return [name for name in _names_in(location) if is_committed(f"{location}/{name}")]
+
+
+def _names_in(location: str) -> list[str]:
     system, path = resolve(location)
     entries = system.get_file_info(FileSelector(path, allow_not_found=True))
-    return sorted((int(e.base_name) for e in entries if e.base_name.isdigit()), reverse=True)
+    return [entry.base_name for entry in entries]

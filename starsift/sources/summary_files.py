@@ -11,7 +11,6 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from starsift.functions import json_text, paths, text
 from starsift.sources import named_files, storage
-from starsift.sources.tables import STORED_SUMMARIES
 
 KEYWORD_LISTS = ("positive_keywords", "negative_keywords", "neutral_keywords")
 LINE_LISTS = ("pros", "cons")
@@ -36,17 +35,16 @@ def flatten(stored: DataFrame) -> DataFrame:
     return stored.select("*", *(f"{section}.*" for section in SECTIONS)).drop(*SECTIONS)
 
 
-def without_nulls(summaries: DataFrame) -> DataFrame:
-    """Flat summaries with absent lists made empty and null entries dropped."""
-    return summaries.withColumns({name: text.present(name) for name in KEYWORD_LISTS + LINE_LISTS})
-
-
 def with_document(summaries: DataFrame) -> DataFrame:
-    """Add ``document``, the JSON text of each flat summary: indented, and in ASCII only."""
+    """Add ``document``, the JSON text of each flat summary: indented, and in ASCII only.
+
+    Absent lists are written as empty ones, and null entries are dropped.
+    """
+    lists = {name: text.present(name) for name in KEYWORD_LISTS + LINE_LISTS}
     sections = [F.struct(*names).alias(section) for section, names in SECTIONS.items()]
     nested = F.struct("product_name", "last_updated_utc", *sections)
     document = json_text.indented(nested, DOCUMENT, ascii_only=True)
-    return without_nulls(summaries).withColumn("document", document)
+    return summaries.withColumns(lists).withColumn("document", document)
 
 
 def write_by_product(summaries: DataFrame, folder: str) -> None:
@@ -70,17 +68,12 @@ def seed_store(summaries: DataFrame, store: str) -> None:
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
     """The documents of a store, as rows of the table of stored summaries."""
-    if not storage.exists(store):
-        return spark.createDataFrame([], STORED_SUMMARIES.schema)
-    documents = spark.read.json(
-        storage.literal(store),
-        DOCUMENT,
-        multiLine=True,
-        pathGlobFilter=f"*{paths.EXTENSION}",
-        recursiveFileLookup=True,
-    ).withColumn("file", F.substring_index(paths.escaped_path("_metadata.file_path"), "/", -3))
-    return documents.where(F.col("file").contains(f"/{paths.SUMMARY_FOLDER}")).select(
-        _summary_path_of(F.col("file")).alias("summary_path"), *DOCUMENT.names
+    return (
+        named_files.scan(spark, store, "binaryFile")
+        .withColumn("file", F.substring_index(paths.escaped_path("_metadata.file_path"), "/", -3))
+        .where(F.col("file").contains(f"/{paths.SUMMARY_FOLDER}"))
+        .withColumn("document", F.from_json(F.col("content").cast("string"), DOCUMENT))
+        .select(_summary_path_of(F.col("file")).alias("summary_path"), "document.*")
     )
 
 

@@ -10,7 +10,7 @@ from starsift.operators import pages as page_ops
 from starsift.operators import uploads as upload_ops
 from starsift.operators.uploads import OBJECT, UPLOAD_ORDER
 from starsift.operators.words import PRODUCT_SENTIMENT, count_words, with_sentiment
-from starsift.plans.summarize import take_in
+from starsift.plans.summarize import newest_files
 from starsift.sources.result_tables import TotalsTable, UpsertTable
 from starsift.streaming.views import LiveView
 
@@ -46,7 +46,7 @@ class CurrentReviews(LiveView):
         return uploads
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(upload_ops.usable(take_in(batch, self.output)), batch_id)
+        self.table.upsert(newest_files(batch, self.keys, self.output), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return with_sentiment(upload_ops.review_records(self.table.read(spark))).select(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators import notifications as notification_ops
 from starsift.operators import uploads as upload_ops
-from starsift.operators.notifications import DELIVERY_ORDER
+from starsift.operators.notifications import DELIVERY_ORDER, OUTCOMES
 from starsift.operators.skew import latest, look_up
 from starsift.operators.uploads import OBJECT
 from starsift.plans.summarize import Summarizer
@@ -23,6 +23,7 @@ class LiveSummaries(LiveView):
 
     The notifications are streamed, not the files, since a file stream would not deliver an
     overwritten file again. ``read_uploads`` is called for every batch to see the newest uploads.
+    Each progress report counts its batch's rows by outcome, as the observed metric ``deliveries``.
     """
 
     schema = (
@@ -44,15 +45,17 @@ class LiveSummaries(LiveView):
         return result_tables.UpsertTable(f"{self.output}/_written", self.schema, self.keys)
 
     def changes(self, notifications: DataFrame) -> DataFrame:
-        return notification_ops.route(notifications)
+        counters = [F.count_if(F.col("outcome") == o).alias(f"n_{o}") for o in OUTCOMES]
+        return notification_ops.route(notifications).observe("deliveries", *counters)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         routed = checkpoint(batch.distinct())
         reads, inspected = self._read_objects(notification_ops.started(routed))
         self._quarantine(routed, reads, inspected)
-        usable = look_up(reads, upload_ops.headers(inspected), ["upload_id"], "inner")
+        files = upload_ops.usable(inspected)
+        usable = look_up(reads, files.select("upload_id", *self.keys), ["upload_id"], "inner")
         winners = checkpoint(self._not_superseded(latest(usable, self.keys, DELIVERY_ORDER)))
-        summaries = self.summarizer.of_uploads(winners, inspected)
+        summaries = self.summarizer.of_uploads(winners.drop(*self.keys).join(files, "upload_id"))
         # Documents first: if the table isn't reached, the replayed batch writes them again.
         summary_files.write_to_store(summaries, self.output)
         self.table.upsert(summaries, batch_id)
@@ -63,7 +66,10 @@ class LiveSummaries(LiveView):
         announced = look_up(uploads, deliveries.select(*OBJECT).distinct(), OBJECT, "left_semi")
         events = notification_ops.timeline(announced, deliveries)
         reads = checkpoint(notification_ops.upload_at_delivery(events).drop(*OBJECT))
-        found = look_up(uploads, reads.select("upload_id").distinct(), ["upload_id"], "left_semi")
+        # Ids grow with time, so this range lets the scan skip the bodies of older uploads.
+        first, last = reads.agg(F.min("upload_id"), F.max("upload_id")).first()
+        recent = uploads.where(F.col("upload_id").between(first, last))
+        found = recent.join(reads.select("upload_id").distinct(), "upload_id", "left_semi")
         return reads, checkpoint(upload_ops.inspect(found))
 
     def _quarantine(self, routed: DataFrame, reads: DataFrame, inspected: DataFrame) -> None:

@@ -9,6 +9,7 @@ from starsift.operators.notifications import DELIVERY_ORDER, OUTCOMES
 from starsift.operators.skew import look_up
 from starsift.operators.uploads import OBJECT
 from starsift.scratch import checkpoint
+from starsift.sources import storage
 from starsift.streaming.views import LiveView
 
 
@@ -124,7 +125,7 @@ class TriggerLag(LiveView):
         periods = (first // self.slots_per_partition, last // self.slots_per_partition)
         log = (
             batch.sparkSession.read.schema(batch.schema)
-            .parquet(location)
+            .parquet(storage.literal(location))
             .where(F.col("period").between(*periods) & F.col("slot").between(first, last))
         )
         nearby = look_up(log, _affected_slots(batch), [*OBJECT, "slot", "is_delivery"], "left_semi")

@@ -5,6 +5,8 @@ import json
 import pytest
 
 from starsift import cli
+from starsift.queries import inputs
+from starsift.sources import summary_files
 from tests.helpers import file_body
 
 OFFLINE = "--generator starsift.operators.offline_model:list_keywords"
@@ -21,16 +23,22 @@ COMMANDS = {
     f"backfill {REVIEWS} {RECORDED} --stop-list {{data}}/stop_words.parquet wide": "summaries/soap.json",
     f"chain {PAGES} {OFFLINE}": "summaries/soap.json",
     f"refresh {UPLOADS} {RECORDED} --seed {{data}}/stored_summaries.parquet": "lake/summaries/empty.json",
-    f"repair {RECORDED}": ".",
     f"watch-summaries {NOTIFICATIONS} {UPLOADS} {RECORDED}": "stage/summaries/soap.json",
-    f"watch-lag {NOTIFICATIONS} {UPLOADS} --max-files 1": "table/0/_SUCCESS",
+    f"watch-lag {NOTIFICATIONS} {UPLOADS} --max-files 1": "table/0/0-*/_SUCCESS",
 }
 
 
 @pytest.mark.parametrize("command", COMMANDS, ids=lambda command: command.split()[0])
 def test_command_writes_its_output(spark, tmp_path, odd_dir, command):
     cli.main([*command.format(data=odd_dir).split(), "--output", str(tmp_path)], spark)
-    assert (tmp_path / COMMANDS[command]).exists()
+    assert len(list(tmp_path.glob(COMMANDS[command]))) == 1
+
+
+def test_repair_replaces_an_error_line_in_the_store(spark, tmp_path, odd_dir):
+    summary_files.seed_store(inputs.stored_summaries(spark, odd_dir), str(tmp_path))
+    cli.main(f"repair {RECORDED} --output {tmp_path}".format(data=odd_dir).split(), spark)
+    document = json.loads((tmp_path / "lake/summaries/soap.json").read_text())
+    assert document["summary"]["cons"] == ["Leaks"]
 
 
 def test_one_file_is_summarised_with_keyword_options(spark, tmp_path):

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from starsift.operators import sketches
+from starsift.operators import neighbours, sketches
 from starsift.queries import keywords, products, vocabulary
 from starsift.sources.tables import RAW_REVIEWS
 from tests.helpers import plain_words, reviews_of, rows
@@ -97,6 +97,17 @@ def test_similar_products_have_true_cosines_and_are_nearly_the_best(spark, data_
     assert sum(row[2] for row in found) >= 0.95 * best
 
 
+def test_a_search_that_starts_too_narrow_widens_itself(spark):
+    weights = np.random.default_rng(0).random((40, 6)) ** 3
+    entries = [(f"p{i}", f"w{j}", float(w), True) for (i, j), w in np.ndenumerate(weights)]
+    frame = spark.createDataFrame(entries, ["item", "feature", "weight", "is_shared"])
+    search = neighbours.Search(probes=2, leaders=5, shortlist=3, audited_items=40, min_quality=1)
+    unit = weights / np.linalg.norm(weights, axis=1, keepdims=True)
+    closest = (unit @ unit.T - np.eye(40)).argmax(axis=1)
+    found = neighbours.nearest(frame, 1, search=search).select("item", "neighbour")
+    assert dict(rows(found)) == {f"p{i}": f"p{j}" for i, j in enumerate(closest)}
+
+
 def test_product_clusters_are_settled_and_tight(spark, data_dir):
     vectors = unit_vectors(data_dir, min_share=1 / 50)
     found = rows(products.product_clusters(spark, data_dir))

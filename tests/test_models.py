@@ -92,9 +92,11 @@ def test_planted_themes_and_their_shares_are_found(spark):
 def test_planted_synonyms_are_found_and_opposites_kept_apart(spark):
     pick = random.Random(5)
     reviews = [
-        ("p", rating, ". ".join(remark(pick, theme, rating == "5") for theme in THEMES))
-        for rating in "15" * 700
+        (f"p{n // 2}", rating, ". ".join(remark(pick, theme, rating == "5") for theme in THEMES))
+        for n, rating in enumerate("15" * 700)
     ]
+    # Unrelated words that have nothing in common but one popular product's name.
+    reviews += [("hit", "5", f"brandname {word}") for word in ("monday", "uncle", "green") * 200]
     found = rows(synonyms.find_synonyms(reviews_of(spark, reviews + WITHOUT_WORDS)))
     groups = [words.split() for theme in THEMES.values() for words in theme]
     expected = {(a, b) for group in groups for a in group for b in group if a != b}

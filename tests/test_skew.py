@@ -46,10 +46,10 @@ def test_top_rows_are_limited_before_the_shuffle(events):
     assert plan.index("Exchange") < plan.index("row_number(), 3, Partial")
 
 
-@pytest.mark.parametrize("max_broadcast", [5, 1000])
-def test_look_up_by_weight_is_a_left_join(events, max_broadcast):
+@pytest.mark.parametrize("max_bytes", [1, 300, 100_000])
+def test_look_up_by_weight_is_a_left_join(events, max_bytes):
     table = events.groupBy("key").count().where("key <> 'key1'")
-    found = skew.look_up_by_weight(events, table, ["key"], "count", max_broadcast)
+    found = skew.look_up_by_weight(events, table, ["key"], "count", max_bytes)
     assert rows(found) == rows(events.join(table, "key", "left"))
 
 

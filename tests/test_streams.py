@@ -113,6 +113,8 @@ def test_a_running_stream_reads_an_overwritten_file_again(spark, tmp_path):
         query.processAllAvailable()
     finally:
         query.stop()
+    counted = [report.observedMetrics.get("deliveries") for report in query.recentProgress]
+    assert [tuple(counts) for counts in counted if counts] == [(2, 0, 0), (1, 0, 0)]
     assert "wangi" not in (folder / "soap.json").read_text()
     assert "lembut" in (folder / "soap.json").read_text()
     assert (folder / "tea.json").read_text() == tea
