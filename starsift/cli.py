@@ -171,7 +171,8 @@ def _dispatch(spark: SparkSession, args: Args) -> None:
 
 
 def _backfill(spark: SparkSession, args: Args) -> None:
-    summarize.summarize_archive(_read(spark, args, "reviews"), _summarizer(spark, args), args.output)
+    reviews = tables.RAW_REVIEWS.read(spark, args.reviews)
+    summarize.summarize_archive(reviews, _summarizer(spark, args), args.output)
 
 
 def _chain(spark: SparkSession, args: Args) -> None:

@@ -68,6 +68,15 @@ def keyword_lists(keywords: DataFrame, keys: Sequence[str] = PRODUCT_SENTIMENT)
     return keywords.groupBy(*keys).agg(_sorted_list(F.col("word")).alias("keywords"))
 
 
+def joined_lists(keywords: DataFrame) -> DataFrame:
+    """Per product and sentiment, ``n_keywords`` and the sorted ``keywords`` as one string."""
+    return keyword_lists(keywords).select(
+        *PRODUCT_SENTIMENT,
+        F.size("keywords").cast("long").alias("n_keywords"),
+        prompts.join_keywords("keywords").alias("keywords"),
+    )
+
+
 def keywords_by_sentiment(
     subjects: DataFrame, reviews: DataFrame, key: str, rules: KeywordRules = DEFAULT_KEYWORDS
 ) -> DataFrame:

@@ -20,6 +20,11 @@ def first_occurrences(reviews: DataFrame) -> DataFrame:
     )
 
 
+def count_per_product(reviews: DataFrame) -> DataFrame:
+    """Every product with its number of rows, ``n_reviews``."""
+    return reviews.groupBy("product_name").agg(F.count("*").alias("n_reviews"))
+
+
 def scorecard(reviews: DataFrame) -> DataFrame:
     """Per product, its reviews by sentiment and the mean of the ratings on the five-star scale."""
     has_words = F.exists(text.tokens("review_text"), lambda token: text.is_word(token))

@@ -13,10 +13,12 @@ from starsift.operators import uploads as upload_ops
 from starsift.operators.generation import Model
 from starsift.operators.keywords import DEFAULT_KEYWORDS, KeywordRules, keywords_by_sentiment
 from starsift.operators.pages import DEFAULT_LAYOUT, PageLayout
+from starsift.operators.reviews import count_per_product
 from starsift.operators.skew import look_up
 from starsift.plans import collect
 from starsift.scratch import checkpoint
 from starsift.sources import result_tables, review_files, storage, summary_files
+from starsift.sources.tables import RAW_REVIEWS
 
 _MANIFEST = "product_name string, run_id bigint, n_reviews bigint"
 
@@ -76,8 +78,7 @@ def summarize_files(
 def summarize_archive(reviews: DataFrame, summarizer: Summarizer, output: str) -> DataFrame:
     """Summarise every product of the review archive into ``output``, and return the summaries."""
     named = collect.named_reviews(reviews, output)
-    products = named.groupBy("product_name").agg(F.count("*").alias("n_reviews"))
-    summaries = summarizer.of_products(products, named)
+    summaries = summarizer.of_products(count_per_product(named), RAW_REVIEWS.spread(named))
     summary_files.write_by_product(summaries, output)
     return summaries
 

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.functions import text
+from starsift.functions import prompts, text
 from starsift.operators import keywords, words
+from starsift.operators.reviews import count_per_product
 from starsift.operators.words import WordRules
 from starsift.queries import inputs
-from starsift.queries.sql_parts import PROMPT_WORDS, RANKED, WORDS, counted, rated
+from starsift.queries.sql_parts import PROMPT_WORDS, RANKED, WORDS, counted, listed, rated
+from starsift.sources.summary_files import KEYWORD_LISTS
 from starsift.sources.tables import RAW_REVIEWS, STOP_LISTS
 
 
@@ -74,6 +76,30 @@ def keywords_capped(spark: SparkSession, data_dir: str) -> DataFrame:
 KEYWORDS_CAPPED_SQL = f"WITH {WORDS} SELECT * FROM counts WHERE n <= 10"
 
 
+def keyword_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyword list of each product and sentiment, neutral ones included."""
+    return keywords.joined_lists(keywords_capped(spark, data_dir))
+
+
+KEYWORD_SETS_SQL = f"""
+WITH {WORDS}
+SELECT product_name, sentiment, count(*) AS n_keywords,
+    string_agg(word, ', ' ORDER BY word) AS keywords
+FROM counts WHERE n <= 10 GROUP BY ALL"""
+
+
+def keywords_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's three keyword lists side by side: a summary's inputs, without a model."""
+    products = count_per_product(RAW_REVIEWS.load(spark, data_dir))
+    reviews = inputs.reviews(spark, data_dir)
+    lists = keywords.keywords_by_sentiment(products, reviews, "product_name")
+    return lists.withColumns({name: prompts.join_keywords(name) for name in KEYWORD_LISTS})
+
+
+KEYWORDS_WIDE_SQL = f"""
+WITH {listed("raw_reviews", "product_name")} SELECT * EXCLUDE (name) FROM subjects"""
+
+
 def keywords_topk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most used words per product and sentiment."""
     top = keywords.most_frequent(word_counts(spark, data_dir))

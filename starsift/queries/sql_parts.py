@@ -48,20 +48,26 @@ words AS (SELECT * FROM tokens WHERE word NOT IN ('', {_STOP_LIST})),
 counts AS (SELECT {key}, sentiment, word, count(*) AS n FROM words GROUP BY ALL)"""
 
 
-def summarised(source: str, key: str) -> str:
-    """Defines ``summaries``, one per ``key`` of ``source``, answered from the recorded replies."""
+def listed(source: str, key: str) -> str:
+    """Defines ``subjects``: per ``key`` of ``source``, its product's ``name`` and keyword lists."""
     lists = ", ".join(
         f"coalesce((SELECT keywords FROM lists l WHERE l.{key} = s.{key} AND sentiment = '{name}'),"
         f" '') AS {name}_keywords"
         for name in ("positive", "negative", "neutral")
     )
-    return f"""{counted(source, key)}, {ANSWERS},
+    return f"""{counted(source, key)},
 lists AS (
     SELECT {key}, sentiment, string_agg(word, ', ' ORDER BY word) AS keywords
     FROM counts WHERE n <= 10 GROUP BY ALL),
 subjects AS (
     SELECT s.*, {lists}
-    FROM (SELECT {key}, min(product_name) AS name, count(*) AS n_reviews FROM rated GROUP BY 1) s),
+    FROM (
+        SELECT {key}, min(product_name) AS name, count(*) AS n_reviews FROM rated GROUP BY 1) s)"""
+
+
+def summarised(source: str, key: str) -> str:
+    """Defines ``summaries``, one per ``key`` of ``source``, answered from the recorded replies."""
+    return f"""{listed(source, key)}, {ANSWERS},
 summaries AS (
     SELECT s.* EXCLUDE (name),
         if(positive_keywords = '', NULL, coalesce(p.text, '{ERROR_PREFIX}no reply')) AS pros,

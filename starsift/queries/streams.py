@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift.operators import summaries
 from starsift.plans.summarize import Summarizer
 from starsift.queries import inputs
+from starsift.queries.keywords import KEYWORD_SETS_SQL
 from starsift.queries.sql_parts import DELIVERIES, PAGES, UPLOADS, WORDS, rated, summarised
 from starsift.scratch import new_folder
 from starsift.sources.tables import NOTIFICATIONS, RAW_FILES, RAW_REVIEWS, REVIEW_PAGES
@@ -140,11 +141,7 @@ def stream_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return view.catch_up(inputs.stream(spark, data_dir, RAW_REVIEWS))
 
 
-STREAM_KEYWORDS_SQL = f"""
-WITH {WORDS}
-SELECT product_name, sentiment, count(*) AS n_keywords,
-    string_agg(word, ', ' ORDER BY word) AS keywords
-FROM counts WHERE n <= 10 GROUP BY ALL"""
+STREAM_KEYWORDS_SQL = KEYWORD_SETS_SQL
 
 
 def stream_negative_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

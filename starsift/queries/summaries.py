@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from starsift.functions import prompts
 from starsift.functions.prompts import ERROR_PREFIX, PROMPT_TEMPLATE
-from starsift.operators import generation, layering, summaries
+from starsift.operators import generation, layering, summaries, uploads
 from starsift.operators.generation import REQUEST, LiveModel
 from starsift.operators.offline_model import list_keywords
+from starsift.operators.skew import latest
 from starsift.plans import maintain, summarize
 from starsift.plans.summarize import Summarizer
 from starsift.queries import inputs
@@ -24,10 +25,10 @@ from starsift.queries.sql_parts import (
     present,
     summarised,
 )
-from starsift.scratch import new_folder
+from starsift.scratch import checkpoint, new_folder
 from starsift.sources import summary_files
 from starsift.sources.summary_files import KEYWORD_LISTS, LINE_LISTS
-from starsift.sources.tables import MODEL_REPLIES, SCRAPE_RUNS
+from starsift.sources.tables import MODEL_REPLIES, RAW_REVIEWS, SCRAPE_RUNS
 
 
 def summary_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +95,7 @@ def layered_summaries(
 def summarize_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a summary for every product of the review archive; return them."""
     written = summarize.summarize_archive(
-        inputs.reviews(spark, data_dir),
+        RAW_REVIEWS.load(spark, data_dir),
         Summarizer(inputs.recorded_model(spark, data_dir)),
         new_folder(spark, "backfill"),
     )
@@ -105,6 +106,16 @@ SUMMARIZE_REVIEWS_JOB_SQL = f"""
 WITH {summarised("raw_reviews", "product_name")} SELECT * FROM summaries WHERE product_name <> ''"""
 
 
+def summary_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run: the JSON document that each product's newest upload would get, as of its time."""
+    usable = uploads.usable(uploads.inspect(inputs.uploads(spark, data_dir)))
+    newest = checkpoint(latest(usable, ["summary_path"], uploads.UPLOAD_ORDER))
+    model = inputs.recorded_model(spark, data_dir)
+    written = summaries.with_pros_and_cons(uploads.with_keywords(newest), model)
+    documents = summary_files.with_document(summaries.stamped(written, F.col("uploaded_at")))
+    return documents.select("summary_path", "upload_id", "document")
+
+
 def summarize_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a summary from the newest usable upload of every product; return them."""
     written = summarize.summarize_files(

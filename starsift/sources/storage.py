@@ -1,16 +1,21 @@
 """Direct access to the file system behind a Spark location, for what Spark's writers can't do."""
 
-import os
 import re
 
 from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
+from pyspark.sql import SparkSession
 
 
 def absolute(location: str) -> str:
-    """A location that means the same in every process: plain paths become ``file:`` locations."""
+    """A location that means the same in every process.
+
+    A plain path lies on the cluster's default file system, as it does for Spark's readers.
+    """
     if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:/", location):
         return location.rstrip("/")
-    return f"file:{os.path.abspath(location)}"
+    context = SparkSession.active().sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(path).toString()
 
 
 def literal(location: str) -> str:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.functions import prompts
 from starsift.functions.ratings import NEGATIVE, has_sentiment
 from starsift.operators import keywords as keyword_ops
 from starsift.operators import pages as page_ops
@@ -73,11 +72,7 @@ class CurrentKeywords(LiveView):
         self.table.upsert(count_words(batch), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return keyword_ops.keyword_lists(keyword_ops.capped(self.table.read(spark))).select(
-            *PRODUCT_SENTIMENT,
-            F.size("keywords").cast("long").alias("n_keywords"),
-            prompts.join_keywords("keywords").alias("keywords"),
-        )
+        return keyword_ops.joined_lists(keyword_ops.capped(self.table.read(spark)))
 
 
 class NegativeAlerts(LiveView):

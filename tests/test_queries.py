@@ -1,9 +1,10 @@
-"""Every query whose result SQL can state, against that SQL in DuckDB."""
+"""Every query against its SQL in DuckDB, where SQL can state its result, and on empty tables."""
 
 import pytest
 
 from starsift.queries.catalog import all_queries, sql_of
-from tests.helpers import assert_matches_sql
+from starsift.sources.tables import ALL_TABLES
+from tests.helpers import assert_matches_sql, write_table
 
 with_each_query = pytest.mark.parametrize(
     "query", [pytest.param(query, id=name) for name, query in all_queries().items() if sql_of(query)]
@@ -19,3 +20,16 @@ def test_query_matches_its_sql_on_the_sample_tables(spark, data_root, query):
 @with_each_query
 def test_query_matches_its_sql_on_boundary_cases(spark, odd_dir, query):
     assert_matches_sql(query(spark, odd_dir), sql_of(query), odd_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_dir(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("empty-tables"))
+    for table in ALL_TABLES:
+        write_table(table, [], table.location(folder))
+    return folder
+
+
+@pytest.mark.parametrize("name", all_queries())
+def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
+    assert all_queries()[name](spark, empty_dir).collect() == []
