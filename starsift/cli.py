@@ -111,7 +111,7 @@ def _gist(documented: object) -> str:
 
 def _add_model_options(command: argparse.ArgumentParser) -> None:
     source = command.add_mutually_exclusive_group(required=True)
-    source.add_argument("--generator", metavar="MODULE:FUNCTION", help="turns a prompt into a reply")
+    source.add_argument("--generator", metavar="MODULE:FUNCTION", help="answers a prompt")
     source.add_argument("--replies", help="location of model_replies, to answer from the log")
     command.add_argument("--tasks", type=int, help="tasks that call the generator at once")
     command.add_argument("--threads", type=int, default=1, help="calls under way in each task")
@@ -128,13 +128,12 @@ def _add_summary_options(command: argparse.ArgumentParser) -> None:
 
 
 def _add_stream_options(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--every", help="keep running, with a batch per interval such as '1 minute'")
+    command.add_argument("--every", help="keep running, at an interval such as '1 minute'")
     command.add_argument("--max-files", type=int, help="most input files per batch")
 
 
 def _read(spark: SparkSession, args: Args, option: str) -> DataFrame:
-    table = INPUTS[option]
-    return table.spread(table.read(spark, getattr(args, option)))
+    return tables.spread(INPUTS[option].read(spark, getattr(args, option)))
 
 
 def _stream(spark: SparkSession, args: Args, option: str) -> DataFrame:
@@ -171,7 +170,7 @@ def _dispatch(spark: SparkSession, args: Args) -> None:
 
 
 def _backfill(spark: SparkSession, args: Args) -> None:
-    reviews = tables.RAW_REVIEWS.read(spark, args.reviews)
+    reviews = _read(spark, args, "reviews")
     summarize.summarize_archive(reviews, _summarizer(spark, args), args.output)
 
 

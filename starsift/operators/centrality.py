@@ -65,7 +65,8 @@ def _score_bucket(edges: pa.Table) -> pa.Table:
     for _ in range(ITERATIONS):
         score = BASE_SCORE + DAMPING * np.bincount(target, score[source] * share)
     words = ends.drop_columns("weight").take(first_row)
-    return words.append_column("n_neighbours", [np.bincount(source)]).append_column("score", [score])
+    words = words.append_column("n_neighbours", [np.bincount(source)])
+    return words.append_column("score", [score])
 
 
 def _iterate_with_joins(edges: DataFrame) -> DataFrame:

@@ -89,7 +89,7 @@ class LiveModel:
 
 
 def requests(keywords: DataFrame) -> DataFrame:
-    """One request per product and category that has keywords, with ``n_keywords`` and ``prompt``."""
+    """One request per product and category with keywords: ``n_keywords`` and the ``prompt``."""
     lists = keyword_ops.keyword_lists(keyword_ops.with_category(keywords), REQUEST)
     return lists.select(
         *REQUEST,

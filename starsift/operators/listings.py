@@ -1,7 +1,7 @@
 """Products that share word-for-word reviews, grouped as connected components."""
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,6 +14,9 @@ from starsift.scratch import checkpoint
 MIN_SHARED_CHARS = 40
 MAX_LINKS_IN_MEMORY = 250_000
 
+# A node's hash and name.
+_Hashed = tuple[int, str]
+
 
 def linked_groups(
     reviews: DataFrame,
@@ -60,17 +63,17 @@ def components(links: DataFrame, max_links_in_memory: int = MAX_LINKS_IN_MEMORY)
     """Every ``node`` of the links (``a``, ``b``), with a ``label`` that its component shares.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): each step renames every node to
-    the member of its neighbourhood with the least hash. That keeps components apart and whole
-    and shrinks even a long chain by a constant factor. Once the remaining links are counted
-    to be few, one union-find settles them.
+    the one with the least hash among those known to be connected to it. That keeps components
+    apart and whole, and shrinks even a long chain by a constant factor. Tasks follow chains
+    through ``max_links_in_memory`` of their links at a time, which saves most of the steps.
     """
     links, renamings = checkpoint(links), []
     for step in itertools.count():
-        if links.count() <= max_links_in_memory:
-            break
-        renamings.append(checkpoint(_least_hashed_neighbour(links, step)))
+        renamings.append(checkpoint(_least_hashed_relative(links, step, max_links_in_memory)))
         links = checkpoint(_distinct_links(_rename(links, renamings[-1], "a", "b")))
-    labels = checkpoint(links.coalesce(1).mapInArrow(_union_find, "node string, label string"))
+        if links.isEmpty():
+            break
+    labels = renamings.pop()
     for renaming in reversed(renamings):
         labels = checkpoint(_rename(renaming, labels, "label"))
     return labels
@@ -81,13 +84,20 @@ def _distinct_links(rows: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _least_hashed_neighbour(links: DataFrame, step: int) -> DataFrame:
-    nearby = F.stack(F.lit(4), *itertools.chain(*itertools.product("ab", repeat=2)))
-    drawn = F.struct(F.xxhash64(F.lit(step), "near"), "near")
+def _least_hashed_relative(links: DataFrame, step: int, chunk_size: int) -> DataFrame:
+    def label_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = (
+            ((a_hash, a), (b_hash, b))
+            for batch in batches
+            for a, b, a_hash, b_hash in zip(*batch.to_pydict().values())
+        )
+        return map(_union_find, itertools.batched(pairs, chunk_size))
+
     return (
-        links.select(nearby.alias("node", "near"))
+        links.select("a", "b", *(F.xxhash64(F.lit(step), end) for end in "ab"))
+        .mapInArrow(label_chunks, "node string, hash bigint, label string")
         .groupBy("node")
-        .agg(F.min(drawn).near.alias("label"))
+        .agg(F.min(F.struct("hash", "label")).label.alias("label"))
     )
 
 
@@ -98,19 +108,18 @@ def _rename(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
     return rows
 
 
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent: dict[str, str] = {}
+def _union_find(pairs: Iterable[tuple[_Hashed, _Hashed]]) -> pa.RecordBatch:
+    """Each node of the pairs, with the least node that these pairs connect it to."""
+    parent: dict[_Hashed, _Hashed] = {}
 
-    def root(node: str) -> str:
+    def root(node: _Hashed) -> _Hashed:
         while parent.setdefault(node, node) != node:
             parent[node] = parent[parent[node]]
             node = parent[node]
         return node
 
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            low, high = sorted((root(a), root(b)))
-            parent[high] = low
-    if parent:
-        nodes = list(parent)
-        yield pa.record_batch({"node": nodes, "label": [root(node) for node in nodes]})
+    for a, b in pairs:
+        low, high = sorted((root(a), root(b)))
+        parent[high] = low
+    hashes, labels = zip(*map(root, list(parent)))
+    return pa.record_batch({"node": [name for _, name in parent], "hash": hashes, "label": labels})

@@ -16,7 +16,7 @@ from starsift.scratch import checkpoint
 
 
 def freshness(stored: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Per summary path, whether the summary is ``missing``, an ``orphan``, ``stale`` or ``fresh``."""
+    """Whether each summary is ``missing``, an ``orphan``, ``stale`` or ``fresh``."""
     written = stored.select(
         "summary_path",
         times.parse_iso_utc(F.col("last_updated_utc")).alias("summarized_at"),
@@ -48,8 +48,8 @@ def freshness(stored: DataFrame, uploads: DataFrame) -> DataFrame:
 def keyword_drift(stored: DataFrame, uploads: DataFrame) -> DataFrame:
     """Per stored summary and sentiment, its keywords against those of the newest upload."""
     usable = upload_ops.usable(upload_ops.inspect(uploads))
-    newest = latest(usable, ["summary_path"], UPLOAD_ORDER).join(stored, "summary_path", "left_semi")
-    current = upload_ops.with_keywords(checkpoint(newest))
+    newest = latest(usable, ["summary_path"], UPLOAD_ORDER)
+    current = upload_ops.with_keywords(checkpoint(newest.join(stored, "summary_path", "left_semi")))
     old, new = F.array_distinct(text.present("old")), F.col("new")
     n_kept, n_all = F.col("n_kept"), F.col("n_kept") + F.col("n_added") + F.col("n_dropped")
     keys = ["summary_path", "sentiment"]
@@ -111,7 +111,7 @@ def repeated_calls(uploads: DataFrame) -> DataFrame:
 
 
 def call_health(replies: DataFrame) -> DataFrame:
-    """Per UTC day and category: calls, failures, the commonest error and exact latency percentiles."""
+    """Per UTC day and category: calls, failures, the commonest error and latency percentiles."""
     day = ["call_date", "category"]
     failed = F.col("response_text").isNull()
     facts = {

@@ -108,7 +108,7 @@ def reconcile(uploads: DataFrame, notifications: DataFrame) -> DataFrame:
 
 
 def timeline(uploads: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Uploads and started deliveries as one series of events: object, ``at``, ``is_delivery``, ``id``.
+    """Uploads and deliveries as one series of events: object, ``at``, ``is_delivery``, ``id``.
 
     In that order an upload comes before a delivery of the same instant. Matching neighbours
     in this series avoids joining all of an object's uploads with all of its deliveries.

@@ -36,7 +36,7 @@ _WEIGHT_UNIT = 1e-6
 
 
 def predict_sentiment(reviews: DataFrame) -> DataFrame:
-    """Each review with words: its ``role``, its ``label`` and the likeliest label, ``predicted``."""
+    """Each review with words: its ``role``, its ``label`` and the ``predicted`` one."""
     label = F.when(F.col("rating").isNotNull(), F.col("sentiment"))
     scored, odds = _score(_examples(reviews, label), SENTIMENTS)
     ranked = [F.struct(log_odds.alias("odds"), F.lit(s).alias("label")) for s, log_odds in odds]
@@ -45,7 +45,7 @@ def predict_sentiment(reviews: DataFrame) -> DataFrame:
 
 
 def predict_stars(reviews: DataFrame) -> DataFrame:
-    """Each review with words: its ``role``, its ``stars`` and their expected value given the text."""
+    """Each review with words: its ``role``, its ``stars`` and their expected value."""
     scale = range(LOWEST_STARS, HIGHEST_STARS + 1)
     scored, odds = _score(_examples(reviews, ratings.stars(F.col("rating"))), scale)
     expected = F.lit(float(NEUTRAL_STARS))

@@ -42,7 +42,7 @@ def scorecard(reviews: DataFrame) -> DataFrame:
 
 
 def monthly_trend(reviews: DataFrame) -> DataFrame:
-    """Per product and UTC month, the share of negative reviews: then, a month earlier and so far."""
+    """Per product and UTC month, the negative share: then, a month earlier and so far."""
     months = Window.partitionBy("product_name").orderBy("month_start")
     share = F.col("n_negative") / F.col("n_reviews")
     follows_on = F.lag("month_start").over(months) == F.add_months("month_start", -1)

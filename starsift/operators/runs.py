@@ -13,7 +13,7 @@ UNKNOWN_PRODUCT = "unknown-product-"
 
 
 def with_product(runs: DataFrame) -> DataFrame:
-    """Add ``product_name``, ``is_fallback`` and ``shop`` from a URL like ``/SHOP/PRODUCT/review``."""
+    """Add ``product_name``, ``is_fallback`` and ``shop`` from a URL like /SHOP/PRODUCT/review."""
     slug = paths.url_segment("url", 2)
     fallback = F.concat(F.lit(UNKNOWN_PRODUCT), times.compact_utc("started_at"))
     return runs.withColumns(

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from starsift.scratch import checkpoint
 
@@ -14,8 +15,11 @@ Order = Sequence[Column | str]
 
 MAX_BROADCAST_BYTES = 32 << 20
 
-# What a row takes in a hash table beyond its values.
-_BYTES_PER_ROW = 48
+# Hot rows are sent out twice, and a few ten thousand of them already match most rows.
+_HOT_ROW_BYTES = 4 << 20
+
+# What a row, and each of its fields, takes in a hash table apart from texts and lists.
+_BYTES_PER_ROW, _BYTES_PER_FIELD = 32, 8
 
 
 def top_rows(
@@ -57,16 +61,16 @@ def look_up_by_weight(
     """Left-join ``rows`` to a ``table`` whose ``weight`` tells how common each of its keys is.
 
     A table that measures at most ``max_bytes`` is broadcast. Of a larger one only the hot rows
-    are: those whose share of the weight is at least their share of ``max_bytes``, so together
-    they always fit. Their matches, usually the bulk, are never shuffled, and the rest has no
-    skew left.
+    are: those whose share of the weight is at least their share of a fixed budget of bytes, so
+    together they always fit it. Their matches, usually the bulk, are never shuffled, and the
+    rest has no skew left.
     """
     table = checkpoint(table)
-    size = F.octet_length(F.struct(*table.columns).cast("string")) + _BYTES_PER_ROW
+    size = _row_bytes(table)
     n_bytes, total = table.agg(F.zeroifnull(F.sum(size)), F.sum(weight)).first()
     if n_bytes <= max_bytes:
         return rows.join(F.broadcast(table), list(keys), "left")
-    hot = F.broadcast(table.where(F.col(weight) / total >= size / max_bytes))
+    hot = F.broadcast(table.where(F.col(weight) / total >= size / min(max_bytes, _HOT_ROW_BYTES)))
     cold_rows = rows.join(hot, list(keys), "left_anti")
     return rows.join(hot, list(keys)).unionByName(cold_rows.join(table, list(keys), "left"))
 
@@ -82,7 +86,24 @@ def with_running_total(
 
 def with_position(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
     """Add each row's place in its group, from 1."""
-    return with_running_total(rows, keys, order, F.lit(1), name)
+    pieces = _in_pieces(rows, keys, order).sortWithinPartitions(*keys, *order)
+    return number_as_stored(pieces, keys, "_piece", name).select(*rows.columns, name)
+
+
+def number_as_stored(rows: DataFrame, keys: Sequence[str], piece: str, name: str) -> DataFrame:
+    """Number each group's rows from 1, if they lie in order within each ``piece`` of the group.
+
+    Row ids are consecutive within such a piece, so every piece only needs a shift.
+    """
+    stored = checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
+    last_place = F.sum("_size").over(Window.partitionBy(*keys).orderBy(piece))
+    shifts = (
+        stored.groupBy(*keys, piece)
+        .agg(F.count("*").alias("_size"), F.max("_row").alias("_last_row"))
+        .select(*keys, piece, "_size", (last_place - F.col("_last_row")).alias("_shift"))
+    )
+    shifted = look_up_by_weight(stored, shifts, [*keys, piece], "_size")
+    return shifted.select(*rows.columns, (F.col("_row") + F.col("_shift")).alias(name))
 
 
 def with_previous(
@@ -101,6 +122,17 @@ def with_next(
     return found.select(*rows.columns, F.coalesce("_in_piece", "_before_piece").value.alias(name))
 
 
+def _row_bytes(table: DataFrame) -> Column:
+    varying = [field.name for field in table.schema if not isinstance(field.dataType, NumericType)]
+    fixed = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(table.columns))
+    return sum((F.zeroifnull(F.octet_length(F.col(n).cast("string"))) for n in varying), fixed)
+
+
+def _in_pieces(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Cut the ordered rows into even, numbered pieces, right through large groups."""
+    return rows.repartitionByRange(*keys, *order).withColumn("_piece", F.spark_partition_id())
+
+
 def _placed(order: Sequence[str], value: Column) -> Column:
     return F.when(value.isNotNull(), F.struct(*order, value.alias("value")))
 
@@ -114,13 +146,10 @@ def _with_earlier(
 ) -> DataFrame:
     """Aggregate each row's predecessors, as ``_in_piece`` and ``_before_piece``.
 
-    Range partitioning cuts the ordered rows into even pieces, right through large groups.
     A window covers the predecessors within a piece. Those in earlier pieces come as one
     total per group and piece. Keys must not be null, and ``order`` must have no ties.
     """
-    pieces = checkpoint(
-        rows.repartitionByRange(*keys, *order).withColumn("_piece", F.spark_partition_id())
-    )
+    pieces = checkpoint(_in_pieces(rows, keys, order))
     earlier_pieces = Window.partitionBy(*keys).orderBy("_piece")
     earlier_rows = Window.partitionBy(*keys, "_piece").orderBy(*order)
     before = (Window.unboundedPreceding, -1)

@@ -18,7 +18,7 @@ INSERTED, REPLACED, KEPT = "inserted", "replaced", "kept"
 
 
 def by_category(summaries: DataFrame, *columns: str) -> DataFrame:
-    """Two rows per summary: the given columns and a ``category``, its ``keywords`` and ``lines``."""
+    """Two rows per summary: the given columns, a ``category``, its ``keywords`` and ``lines``."""
     sides = [
         F.struct(
             F.lit(category).alias("category"),

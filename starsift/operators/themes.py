@@ -50,14 +50,14 @@ class ThemeModel:
         for end in ("word", "later"):
             known = F.broadcast(commonest.select(F.col("word").alias(end)))
             pairs = pairs.join(known, end, "left_semi")
-        fits = (
+        fits = checkpoint(
             pairs.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(self.starts - 1))))
             .repartitionById(self.starts, "start")
             .groupBy("start")
             .applyInArrow(lambda table: self._fit_once(table), _FIT)
         )
-        best = top_rows(fits, [], [F.desc("likelihood"), "start"], 1, keep_ties=True)
-        return checkpoint(best.select("theme_no", "word", "weight", "affinity"))
+        best = fits.agg(F.max_by("start", F.struct("likelihood", "start"))).first()[0]
+        return fits.where(F.col("start") == best).select("theme_no", "word", "weight", "affinity")
 
     def _fit_once(self, pairs: pa.Table) -> pa.Table:
         """Expectation maximisation. ``factors @ factors.T`` are the counts the model expects."""
@@ -93,7 +93,7 @@ DEFAULT_MODEL = ThemeModel()
 
 
 def complaint_themes(reviews: DataFrame, model: ThemeModel = DEFAULT_MODEL) -> DataFrame:
-    """Per product and theme, the theme's ``top_words`` and its ``share`` of the product's complaints.
+    """Each theme's ``top_words``, and its ``share`` of every product's complaints.
 
     Themes are numbered from the largest. Unrated reviews are left out: most aren't complaints.
     """

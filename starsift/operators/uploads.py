@@ -40,7 +40,8 @@ def inspect(uploads: DataFrame) -> DataFrame:
         .when(F.col("records").isNotNull() | F.col("body").rlike(r"\A[ \t\n\r]*+\z"), EMPTY)
         .otherwise(CORRUPT)
     )
-    return parsed.withColumn("status", status).withColumn("body", F.when(is_faulty(), F.col("body")))
+    judged = parsed.withColumn("status", status)
+    return judged.withColumn("body", F.when(is_faulty(), F.col("body")))
 
 
 def is_faulty() -> Column:
@@ -55,7 +56,7 @@ def usable(inspected: DataFrame) -> DataFrame:
 
 def faulty(inspected: DataFrame) -> DataFrame:
     """The inspected uploads that belong in quarantine, with their body and status."""
-    return inspected.where(is_faulty()).select("upload_id", *OBJECT, "uploaded_at", "status", "body")
+    return inspected.where(is_faulty()).select(*OBJECT, *UPLOAD_ORDER, "status", "body")
 
 
 def review_records(inspected: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def distinctive(counts: DataFrame, k: int = TOP_K) -> DataFrame:
 
 
 def polarity(reviews: DataFrame) -> DataFrame:
-    """Per word, its smoothed rate in rated positive reviews over that in negative ones: ``lean``."""
+    """Each word's ``lean``: its smoothed rate in positive over that in rated negative reviews."""
     sides = checkpoint(
         occurrences(reviews)
         .where(_takes_sides())
@@ -49,9 +49,11 @@ def polarity(reviews: DataFrame) -> DataFrame:
 
 
 def mismatches(reviews: DataFrame, threshold: float = 3.0) -> DataFrame:
-    """Rated reviews whose words' summed log ``lean``, the ``score``, points clearly the other way."""
+    """Rated reviews whose ``score``, their words' summed log ``lean``, points the other way."""
     review = ["review_id", "product_name", "sentiment"]
-    weights = polarity(reviews).selectExpr("word", "n_positive + n_negative AS n", "ln(lean) AS weight")
+    weights = polarity(reviews).selectExpr(
+        "word", "n_positive + n_negative AS n", "ln(lean) AS weight"
+    )
     uses = (
         each_once(with_sentiment(reviews).where(_takes_sides()), *review[1:], "review_text")
         .select(*review, F.explode(text.tokens("review_text")).alias("word"))

@@ -31,19 +31,16 @@ def frequent_sets(
     max_size: int = 3,
     words_per_block: int = WORDS_PER_BLOCK,
 ) -> DataFrame:
-    """Per sentiment, the sets of two or more words that reach both thresholds, with their support."""
+    """Per sentiment, the sets of two or more words whose support reaches both thresholds."""
     baskets = checkpoint(
         each_once(with_sentiment(reviews), "sentiment", "review_text").select(
             "review_id", "sentiment", text.distinct_words("review_text").alias("basket")
         )
     )
     n_blocks = F.greatest(F.ceil(F.sum(F.array_size("basket")) / words_per_block), F.lit(1))
+    sizes = [F.count("*").alias("total"), n_blocks.alias("n_blocks")]
     # One row per sentiment.
-    totals = F.broadcast(
-        checkpoint(
-            baskets.groupBy("sentiment").agg(F.count("*").alias("total"), n_blocks.alias("n_blocks"))
-        )
-    )
+    totals = F.broadcast(checkpoint(baskets.groupBy("sentiment").agg(*sizes)))
 
     def frequent(counts: DataFrame) -> DataFrame:
         summed = counts.groupBy("sentiment", "words").agg(F.sum("n").alias("n_reviews"))
@@ -60,7 +57,8 @@ def frequent_sets(
         level = frequent(_count_larger_sets(blocks, level))
         levels.append(level.withColumn("size", F.lit(size)))
     support = (F.col("n_reviews") / F.col("total")).alias("support")
-    return reduce(DataFrame.union, levels).select("sentiment", "words", "size", "n_reviews", support)
+    found = reduce(DataFrame.union, levels)
+    return found.select("sentiment", "words", "size", "n_reviews", support)
 
 
 def _count_larger_sets(blocks: DataFrame, level: DataFrame) -> DataFrame:

@@ -1 +1 @@
-"""Batch jobs: operators composed with their outputs. Any job can simply be run again after a stop."""
+"""Batch jobs: operators composed with their outputs. Any job can be run again after a stop."""

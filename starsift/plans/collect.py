@@ -54,7 +54,7 @@ def empty_runs_location(output: str) -> str:
 
 
 def export_reviews(reviews: DataFrame, output: str) -> None:
-    """Write the archive's reviews as one file per product, in order of arrival, repeats included."""
+    """Write the archive as one file per product, in order of arrival, repeats included."""
     named = named_reviews(reviews, output)
     rated = named.withColumn("star_rating", ratings.rating("star_rating"))
     review_files.write(rated, output, order=["review_id"])

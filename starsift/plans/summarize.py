@@ -18,7 +18,6 @@ from starsift.operators.skew import look_up
 from starsift.plans import collect
 from starsift.scratch import checkpoint
 from starsift.sources import result_tables, review_files, storage, summary_files
-from starsift.sources.tables import RAW_REVIEWS
 
 _MANIFEST = "product_name string, run_id bigint, n_reviews bigint"
 
@@ -78,7 +77,7 @@ def summarize_files(
 def summarize_archive(reviews: DataFrame, summarizer: Summarizer, output: str) -> DataFrame:
     """Summarise every product of the review archive into ``output``, and return the summaries."""
     named = collect.named_reviews(reviews, output)
-    summaries = summarizer.of_products(count_per_product(named), RAW_REVIEWS.spread(named))
+    summaries = summarizer.of_products(count_per_product(named), named)
     summary_files.write_by_product(summaries, output)
     return summaries
 
@@ -102,7 +101,8 @@ def summarize_pages(
         collection = collect.collect_reviews(runs, pages, output, layout)
         result_tables.write_committed(collection.files, manifest)
     files = spark.read.schema(_MANIFEST).parquet(storage.literal(manifest))
-    reviews = look_up(review_files.read_written(spark, output), files, ["product_name"], "left_semi")
+    written = review_files.read_written(spark, output)
+    reviews = look_up(written, files, ["product_name"], "left_semi")
     summaries = summarizer.of_products(files, reviews)
     summary_files.write_by_product(summaries, output)
     storage.touch(f"{manifest}/_summarized")

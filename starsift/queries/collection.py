@@ -103,7 +103,7 @@ FROM seen_pages LEFT JOIN containers USING (run_id, page_no) GROUP BY 1"""
 
 
 def collect_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write one deduplicated review file per product from the stored pages; return their reviews."""
+    """Write one deduplicated review file per product from the pages; return their reviews."""
     collection = collect.collect_reviews(
         SCRAPE_RUNS.load(spark, data_dir),
         inputs.pages(spark, data_dir),

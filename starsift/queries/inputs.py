@@ -33,13 +33,15 @@ def stored_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream(spark: SparkSession, data_dir: str, table: tables.Table) -> DataFrame:
     """A table as a stream, ready for parsing."""
-    return table.spread(table.load_stream(spark, data_dir), backlog=table.load(spark, data_dir))
+    return tables.spread(table.load_stream(spark, data_dir), backlog=table.load(spark, data_dir))
 
 
-def recorded_model(spark: SparkSession, data_dir: str, skip_failures: bool = False) -> RecordedModel:
+def recorded_model(
+    spark: SparkSession, data_dir: str, skip_failures: bool = False
+) -> RecordedModel:
     """A model that answers from the log of replies."""
     return RecordedModel(tables.MODEL_REPLIES.load(spark, data_dir), skip_failures)
 
 
 def _spread(spark: SparkSession, data_dir: str, table: tables.Table) -> DataFrame:
-    return table.spread(table.load(spark, data_dir))
+    return tables.spread(table.load(spark, data_dir))

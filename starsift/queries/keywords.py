@@ -55,7 +55,9 @@ def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 WORD_COUNTS_SQL = f"WITH {WORDS} SELECT * FROM counts"
 
 
-def custom_stopword_counts(spark: SparkSession, data_dir: str, list_name: str = "wide") -> DataFrame:
+def custom_stopword_counts(
+    spark: SparkSession, data_dir: str, list_name: str = "wide"
+) -> DataFrame:
     """Word counts with one of the caller's stop lists in place of the built-in one."""
     stop_list = STOP_LISTS.load(spark, data_dir).where(F.col("list_name") == list_name)
     return words.count_words(inputs.reviews(spark, data_dir), rules=WordRules(stop_list))

@@ -152,7 +152,8 @@ COLLECTED = f"""{RUNS}, {PAGES},
 suppliers AS (
     SELECT run_id, product_name FROM runs
     WHERE product_name <> '' AND run_id IN (SELECT run_id FROM shown)
-    QUALIFY row_number() OVER (PARTITION BY product_name ORDER BY started_at DESC, run_id DESC) = 1),
+    QUALIFY row_number() OVER (
+        PARTITION BY product_name ORDER BY started_at DESC, run_id DESC) = 1),
 collected AS (
     SELECT product_name,
         row_number() OVER (PARTITION BY run_id ORDER BY page_no, position)::INTEGER AS review_no,
@@ -208,7 +209,8 @@ payloads AS (
     SELECT *, if(json_type(document) = 'OBJECT', document, NULL) AS event,
         if(json_type(event, '$.Records') = 'ARRAY', json_extract(event, '$.Records[*]'), [])
             AS elements
-    FROM (SELECT DISTINCT *, if(json_valid(payload), payload, NULL) AS document FROM notifications)),
+    FROM (
+        SELECT DISTINCT *, if(json_valid(payload), payload, NULL) AS document FROM notifications)),
 announced AS (
     SELECT delivery_id, record_no, element ->> '$.s3.bucket.name' AS bucket_name,
         element ->> '$.s3.object.key' AS raw_key,

@@ -8,7 +8,7 @@ from starsift.operators import summaries
 from starsift.plans.summarize import Summarizer
 from starsift.queries import inputs
 from starsift.queries.keywords import KEYWORD_SETS_SQL
-from starsift.queries.sql_parts import DELIVERIES, PAGES, UPLOADS, WORDS, rated, summarised
+from starsift.queries.sql_parts import DELIVERIES, PAGES, UPLOADS, rated, summarised
 from starsift.scratch import new_folder
 from starsift.sources.tables import NOTIFICATIONS, RAW_FILES, RAW_REVIEWS, REVIEW_PAGES
 from starsift.streaming.reviews import (
@@ -22,7 +22,7 @@ from starsift.streaming.triggers import EventRequests, HourlyOutcomes, TriggerLa
 
 
 def stream_summaries_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite a product's summary whenever a notification announces its file; return the last ones."""
+    """Rewrite a product's summary whenever its file is announced; return the last ones."""
     view = LiveSummaries(
         new_folder(spark, "store"),
         partial(inputs.uploads, data_dir=data_dir),
@@ -55,7 +55,8 @@ def stream_dispatch_once(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_DISPATCH_ONCE_SQL = f"""
 WITH {DELIVERIES}
 SELECT delivery_id, received_at, input_path, count(*) OVER (PARTITION BY payload) AS n_deliveries
-FROM started QUALIFY row_number() OVER (PARTITION BY payload ORDER BY received_at, delivery_id) = 1"""
+FROM started
+QUALIFY row_number() OVER (PARTITION BY payload ORDER BY received_at, delivery_id) = 1"""
 
 
 def stream_trigger_counters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +75,7 @@ FROM deliveries GROUP BY 1"""
 
 
 def stream_upload_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rapid notifications for one file grouped into bursts, each of which needs only one summary."""
+    """Rapid notifications for one file grouped into bursts, which need one summary each."""
     view = UploadBursts(new_folder(spark, "bursts"))
     return view.catch_up(inputs.stream(spark, data_dir, NOTIFICATIONS))
 

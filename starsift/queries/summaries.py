@@ -28,7 +28,7 @@ from starsift.queries.sql_parts import (
 from starsift.scratch import checkpoint, new_folder
 from starsift.sources import summary_files
 from starsift.sources.summary_files import KEYWORD_LISTS, LINE_LISTS
-from starsift.sources.tables import MODEL_REPLIES, RAW_REVIEWS, SCRAPE_RUNS
+from starsift.sources.tables import MODEL_REPLIES, RAW_REVIEWS, SCRAPE_RUNS, spread
 
 
 def summary_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +46,9 @@ FROM prompt_words GROUP BY 1, 2"""
 
 def reply_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged reply as summary lines; a failed call gives an error line."""
-    replies = MODEL_REPLIES.load(spark, data_dir).select("call_id", "response_text", "error_message")
-    return generation.line_rows(replies.distinct(), "call_id")
+    replies = MODEL_REPLIES.load(spark, data_dir)
+    calls = replies.select("call_id", "response_text", "error_message").distinct()
+    return generation.line_rows(calls, "call_id")
 
 
 REPLY_LINES_SQL = f"""
@@ -88,14 +89,15 @@ def generate_pros_cons(
 def layered_summaries(
     spark: SparkSession, data_dir: str, generate: Callable[[str], str] = list_keywords
 ) -> DataFrame:
-    """Pros and cons of keyword lists too long for one prompt: summarised in batches, then merged."""
+    """Pros and cons of keyword lists too long for one prompt: made in batches, then merged."""
     return layering.summarize_in_layers(keywords_capped(spark, data_dir), LiveModel(generate))
 
 
 def summarize_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a summary for every product of the review archive; return them."""
+    checked = RAW_REVIEWS.read(spark, RAW_REVIEWS.location(data_dir))
     written = summarize.summarize_archive(
-        RAW_REVIEWS.load(spark, data_dir),
+        spread(checked),
         Summarizer(inputs.recorded_model(spark, data_dir)),
         new_folder(spark, "backfill"),
     )

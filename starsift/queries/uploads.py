@@ -51,7 +51,7 @@ FROM uploads u LEFT JOIN rated USING (upload_id) GROUP BY 1, 2"""
 
 
 def upload_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reviews that each upload adds, removes or rates differently from the file it overwrote."""
+    """The reviews that each upload adds, removes or rates differently from the one before."""
     return history.change_counts(inputs.uploads(spark, data_dir))
 
 
@@ -106,7 +106,8 @@ FROM announced WHERE bucket_name IS NOT NULL AND object_key IS NOT NULL"""
 
 def notification_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the notifications that can't be dispatched to a dead-letter table; return it."""
-    return dispatch.record_rejects(inputs.notifications(spark, data_dir), new_folder(spark, "rejects"))
+    output = new_folder(spark, "rejects")
+    return dispatch.record_rejects(inputs.notifications(spark, data_dir), output)
 
 
 NOTIFICATION_REJECTS_SQL = f"""

@@ -166,7 +166,8 @@ FREQUENT_WORD_SETS_SQL = f"""
 WITH {WORDS},
 totals AS (SELECT sentiment, count(DISTINCT review_id) AS total FROM rated GROUP BY 1),
 singles AS (
-    SELECT * FROM (SELECT DISTINCT sentiment, review_id, word FROM words) JOIN totals USING (sentiment)
+    SELECT * FROM (SELECT DISTINCT sentiment, review_id, word FROM words)
+    JOIN totals USING (sentiment)
     QUALIFY count(*) OVER (PARTITION BY sentiment, word) >= greatest(5, total / 200)),
 pairs AS (
     SELECT a.sentiment, a.total, review_id, a.word || ' ' || b.word AS words, b.word AS last
@@ -216,7 +217,8 @@ def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 SPELLING_GROUPS_SQL = f"""
 WITH RECURSIVE {WORDS},
 plain AS MATERIALIZED (
-    SELECT word, count(*) AS n FROM words WHERE regexp_full_match(word, '[a-z]{{5,20}}') GROUP BY 1),
+    SELECT word, count(*) AS n FROM words
+    WHERE regexp_full_match(word, '[a-z]{{5,20}}') GROUP BY 1),
 ends AS (SELECT *, unnest([left(word, 2) || '-', '-' || right(word, 2)]) AS intact_end FROM plain),
 parents AS MATERIALIZED (
     SELECT a.word, first(b.word ORDER BY b.n DESC, b.word) AS parent

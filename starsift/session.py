@@ -9,15 +9,27 @@ RECOMMENDED_SETTINGS = {
     "spark.app.name": "starsift",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Hot partitions of a join are split, even at the price of another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Checkpoints are small, quick to write, and removed once nothing refers to them.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A task counts far more words than Spark's small first-level hash map holds, and collects
+    # far more than the 128 keyword lists after which Spark would start sorting.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
+    # Every batch of a stream runs the same stages, so their compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, overridden by ``settings``."""
-    return SparkSession.builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
+    return SparkSession.builder.config(map=chosen).getOrCreate()

@@ -17,7 +17,6 @@ import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starsift.functions.paths import EXTENSION
 from starsift.sources import storage
@@ -76,7 +75,7 @@ def write_grouped(
     text: Column,
     framing: Framing,
 ) -> None:
-    """Write one file per ``key``, at its ``path`` below ``folder``: its rows' ``text`` in ``order``.
+    """Write each ``key``'s rows of ``text``, in ``order``, as the file ``path`` below ``folder``.
 
     Rows are range-partitioned, so many tasks share the sorting and printing of a large file.
     Files inside one partition are finished there. The two at its ends may go on in the

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from starsift.functions import json_text, paths
 from starsift.functions.json_text import INDENT
-from starsift.scratch import checkpoint
+from starsift.operators.columns import with_elements
+from starsift.operators.skew import number_as_stored
 from starsift.sources import named_files, storage
 
 # Ratings are read as text, because files hold numbers, strings and worse in that field.
@@ -57,12 +58,11 @@ def read_written(
     files = named_files.scan(spark, location, "binaryFile")
     parsed = F.from_json(F.col("content").cast("string"), ArrayType(_WRITTEN_RECORD))
     small = files.where(~is_large).select(_product_name(), parsed.alias("records"))
-    found = small.select("product_name", F.posexplode("records").alias("place", "record"))
+    found = with_elements(small, "records", "record_no", "record").drop("records")
     if not files.where(is_large).isEmpty():
         pieces = named_files.scan(spark, location, "text", lineSep=_RECORD_START)
         found = found.unionByName(_records_of_split_files(pieces.where(is_large)))
-    record_no = F.col("place").cast("long") + 1
-    return found.select("product_name", record_no.alias("record_no"), "record.*")
+    return found.select("product_name", F.col("record_no").cast("long"), "record.*")
 
 
 def read_as_uploads(spark: SparkSession, location: str, bucket_name: str = "local") -> DataFrame:
@@ -83,29 +83,17 @@ def read_as_uploads(spark: SparkSession, location: str, bucket_name: str = "loca
 
 
 def _records_of_split_files(pieces: DataFrame) -> DataFrame:
-    """Each ``record`` with its ``place`` from 0, given files cut at the start of every record.
+    """Each ``record`` with its ``record_no``, given files cut at the start of every record.
 
     Spark's JSON reader gives a multi-line file to a single task. In our own files every
     record starts a line in the same way, so the text reader can split them at any size.
-    Row ids are consecutive within such a block of a file, so each block only needs a shift.
     """
-    block = ["product_name", "block"]
-    rows = checkpoint(
-        pieces.where(F.col("value") != "[").select(
-            _product_name(),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.from_json(F.concat(F.lit("{"), "value"), _WRITTEN_RECORD).alias("record"),
-            F.monotonically_increasing_id().alias("row_id"),
-        )
+    rows = pieces.where(F.col("value") != "[").select(
+        _product_name(),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.from_json(F.concat(F.lit("{"), "value"), _WRITTEN_RECORD).alias("record"),
     )
-    last_place = F.sum("n").over(Window.partitionBy("product_name").orderBy("block")) - 1
-    shifts = (
-        rows.groupBy(*block)
-        .agg(F.count("*").alias("n"), F.max("row_id").alias("last_id"))
-        .select(*block, (last_place - F.col("last_id")).alias("shift"))
-    )
-    place = F.col("row_id") + F.col("shift")
-    return rows.join(shifts, block, "left").select("product_name", place.alias("place"), "record")
+    return number_as_stored(rows, ["product_name"], "block", "record_no").drop("block")
 
 
 def _product_name() -> Column:

@@ -24,7 +24,9 @@ DOCUMENT = StructType(
     ]
 )
 
-_USUAL_PATH = rf"\A{paths.SCHEME}([^/]+)/{paths.SUMMARY_FOLDER}([^/]+){re.escape(paths.EXTENSION)}\z"
+_USUAL_PATH = (
+    rf"\A{paths.SCHEME}([^/]+)/{paths.SUMMARY_FOLDER}([^/]+){re.escape(paths.EXTENSION)}\z"
+)
 # Holds the documents whose path has another form. No bucket's escaped name contains an "@".
 _OTHER_PATHS = "@other"
 _SEEDED = "_seeded"

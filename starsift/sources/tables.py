@@ -6,17 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Neighbouring rows often share a product, and aggregate better if they stay together.
+_ROWS_DEALT_AT_ONCE = 64
+
 
 @dataclass(frozen=True)
 class Table:
-    """An input table. A location is one Parquet file or a folder of them.
-
-    ``even_key`` is a SQL expression whose values are never hot, for :meth:`spread`.
-    """
+    """An input table. A location is one Parquet file or a folder of them."""
 
     name: str
     schema: str
-    even_key: str
 
     def location(self, data_dir: str) -> str:
         """Where the table lies in a folder that holds all tables."""
@@ -42,47 +41,25 @@ class Table:
         """Stream the table from a folder that holds all tables."""
         return self.read_stream(spark, self.location(data_dir))
 
-    def spread(self, rows: DataFrame, backlog: DataFrame | None = None) -> DataFrame:
-        """Give every core a share of the table's ``rows`` if their scan leaves half of them idle.
-
-        Worth its shuffle before text processing, which costs far more than moving the text. A
-        large table has enough splits and is left as it is. A stream is judged by its ``backlog``.
-        """
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        splits = (rows if backlog is None else backlog).rdd.getNumPartitions()
-        return rows.repartition(cores, F.expr(self.even_key)) if 2 * splits <= cores else rows
-
 
 RAW_REVIEWS = Table(
     "raw_reviews",
     "review_id bigint, product_name string, collected_at timestamp, star_rating string,"
     " review_text string",
-    # A product's reviews arrive together, and counting works best if they stay together.
-    even_key="review_id DIV 256",
 )
 RAW_FILES = Table(
     "raw_files",
     "upload_id bigint, bucket_name string, object_key string, uploaded_at timestamp, body string",
-    even_key="upload_id",
-)
-NOTIFICATIONS = Table(
-    "notifications",
-    "delivery_id bigint, received_at timestamp, payload string",
-    even_key="delivery_id",
-)
-SCRAPE_RUNS = Table(
-    "scrape_runs", "run_id bigint, url string, started_at timestamp", even_key="run_id"
 )
+NOTIFICATIONS = Table("notifications", "delivery_id bigint, received_at timestamp, payload string")
+SCRAPE_RUNS = Table("scrape_runs", "run_id bigint, url string, started_at timestamp")
 REVIEW_PAGES = Table(
-    "review_pages",
-    "run_id bigint, page_no bigint, fetched_at timestamp, html string",
-    even_key="xxhash64(run_id, page_no)",
+    "review_pages", "run_id bigint, page_no bigint, fetched_at timestamp, html string"
 )
 MODEL_REPLIES = Table(
     "model_replies",
     "call_id bigint, product_name string, category string, called_at timestamp, latency_ms int,"
     " response_text string, error_message string",
-    even_key="call_id",
 )
 STORED_SUMMARIES = Table(
     "stored_summaries",
@@ -90,9 +67,8 @@ STORED_SUMMARIES = Table(
     " generation_inputs struct<positive_keywords: array<string>,"
     " negative_keywords: array<string>, neutral_keywords: array<string>>,"
     " summary struct<pros: array<string>, cons: array<string>>",
-    even_key="summary_path",
 )
-STOP_LISTS = Table("stop_words", "list_name string, word string", even_key="word")
+STOP_LISTS = Table("stop_words", "list_name string, word string")
 
 ALL_TABLES = (
     RAW_REVIEWS,
@@ -111,3 +87,17 @@ def require_columns(rows: DataFrame, *names: str) -> None:
     missing = [name for name in names if name not in rows.columns]
     if missing:
         raise ValueError(f"The input lacks the columns {missing}; it has {rows.columns}.")
+
+
+def spread(rows: DataFrame, backlog: DataFrame | None = None) -> DataFrame:
+    """Deal the rows of a Parquet scan out to all cores, if it would leave half of them idle.
+
+    Worth its shuffle before text processing, which costs far more than moving the text. A large
+    table has enough splits and is left as it is. A stream is judged by a scan of its ``backlog``.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if backlog is None else backlog).rdd.getNumPartitions()
+    if 2 * splits > cores:
+        return rows
+    turn = F.floor(F.col("_metadata.row_index") / _ROWS_DEALT_AT_ONCE) % cores
+    return rows.repartitionById(cores, turn.cast("int"))

@@ -11,6 +11,7 @@ from starsift.operators.uploads import OBJECT, UPLOAD_ORDER
 from starsift.operators.words import PRODUCT_SENTIMENT, count_words, with_sentiment
 from starsift.plans.summarize import newest_files
 from starsift.sources.result_tables import TotalsTable, UpsertTable
+from starsift.streaming.copies import without_copies
 from starsift.streaming.views import LiveView
 
 
@@ -90,10 +91,9 @@ class NegativeAlerts(LiveView):
 
     def changes(self, reviews: DataFrame) -> DataFrame:
         week = F.window("collected_at", "7 days", "1 day")
+        labelled = with_sentiment(reviews).select("review_id", "collected_at", *PRODUCT_SENTIMENT)
         return (
-            with_sentiment(reviews)
-            .select("review_id", "collected_at", *PRODUCT_SENTIMENT)
-            .dropDuplicates(["review_id"])
+            without_copies(labelled, "review_id")
             .groupBy("product_name", week.start.alias("window_start"))
             .agg(
                 F.count("*").alias("n_reviews"),

@@ -10,6 +10,7 @@ from starsift.operators.skew import look_up
 from starsift.operators.uploads import OBJECT
 from starsift.scratch import checkpoint
 from starsift.sources import storage
+from starsift.streaming.copies import without_copies
 from starsift.streaming.views import LiveView
 
 
@@ -27,7 +28,9 @@ class EventRequests(LiveView):
         return (
             _started_once(identified)
             .groupBy("event_id", "input_path")
-            .agg(F.min(F.struct(*DELIVERY_ORDER)).alias("first"), F.count("*").alias("n_deliveries"))
+            .agg(
+                F.min(F.struct(*DELIVERY_ORDER)).alias("first"), F.count("*").alias("n_deliveries")
+            )
             .select("*", "first.*")
         )
 
@@ -42,10 +45,9 @@ class HourlyOutcomes(LiveView):
     keys = ("hour_start",)
 
     def changes(self, notifications: DataFrame) -> DataFrame:
+        outcomes = notification_ops.route(notifications).select(*DELIVERY_ORDER, "outcome")
         return (
-            notification_ops.route(notifications)
-            .select(*DELIVERY_ORDER, "outcome")
-            .dropDuplicates(["delivery_id"])
+            without_copies(outcomes, "delivery_id")
             .groupBy(F.window("received_at", "1 hour").start.alias("hour_start"))
             .agg(*(F.count_if(F.col("outcome") == o).alias(f"n_{o}") for o in OUTCOMES))
         )
@@ -146,6 +148,5 @@ def _affected_slots(batch: DataFrame) -> DataFrame:
 
 def _started_once(notifications: DataFrame) -> DataFrame:
     deliveries = notification_ops.started(notification_ops.route(notifications))
-    return deliveries.select(*notifications.drop("payload").columns, "input_path").dropDuplicates(
-        ["delivery_id"]
-    )
+    facts = deliveries.select(*notifications.drop("payload").columns, "input_path")
+    return without_copies(facts, "delivery_id")

@@ -11,7 +11,8 @@ from tests.odd_tables import ODD_TABLES
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # As on a cluster, a task that fails is tried again.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "8g",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",

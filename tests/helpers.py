@@ -85,7 +85,7 @@ def at(seconds):
 
 def review_rows(reviews):
     """Rows of the review archive from (product, rating, text)."""
-    return [(n, product, at(n), rating, text) for n, (product, rating, text) in enumerate(reviews, 1)]
+    return [(n, product, at(n), *review) for n, (product, *review) in enumerate(reviews, 1)]
 
 
 def file_body(*reviews):
@@ -100,7 +100,8 @@ def payload(*keys, bucket="lake", **extra):
 def article(label, content):
     return (
         f'<article class="css-15m2bcr"><div data-testid="icnStarRating" aria-label="{label}"></div>'
-        f'<p data-unify="Typography"><span data-testid="lblItemUlasan">{content}</span></p></article>'
+        f'<p data-unify="Typography"><span data-testid="lblItemUlasan">{content}</span></p>'
+        "</article>"
     )
 
 
@@ -128,7 +129,7 @@ def _same_value(ours, theirs):
 
 
 def _columns(table):
-    return [(f.name, "timestamp" if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]
+    return [(f.name, "instant" if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]
 
 
 def _tuples(table):

@@ -8,6 +8,7 @@ DAY = 86_400
 SHARED = "barang sampai dengan selamat dan sesuai pesanan"
 NAMES = ["soap", "Soap", "a b+c", ""]
 
+_MANY_WORDS = [a + b + c for a in "klmnopq" for b in "aeiouy" for c in "rstvwx"]
 _REVIEWS = review_rows(
     [
         ("soap", "5", "Wangi enak, wangi segar!"),
@@ -20,8 +21,8 @@ _REVIEWS = review_rows(
         ("soap", None, "\xa0mantap\x1f"),
         ("soap", "5", "mantap"),
         ("wordless", "5", "yang dan itu 123"),
-        ("capped", "+5", " ".join(["bagus"] * 11 + ["murah"] * 10 + ["baguss", "bagusss", "baguss"])),
-        ("capped", "99", "  ".join(a + b + c for a in "klmnopq" for b in "aeiouy" for c in "rstvwx")),
+        ("capped", "+5", " ".join(["bagus"] * 11 + ["murah"] * 10 + ["baguss bagusss baguss"])),
+        ("capped", "99", "  ".join(_MANY_WORDS)),
         *((name, "2", SHARED) for name in NAMES),
         *(("late", "1" if n % 2 else "5", f"kurir telat {'x' * n}") for n in range(10)),
     ]
@@ -108,10 +109,10 @@ _REPLIES = [
 
 _FAILED = [ERROR_PREFIX + "429"]
 _SUMMARIES = [
-    ("lake", "soap", "2025-03-03T00:05:00", (["wangi", None, "z", "z"], None, []), (_FAILED, _FAILED)),
-    ("lake", "a b+c", "2025-03-03T00:59:58.999999", None, (_FAILED, [None, *_FAILED])),
-    ("lake", "slow", "2025-02-30T00:00:00", ([], ["lambat"], None), None),
-    ("lake", "empty", None, (["ok", "both"], ["bad", "both"], []), (["", "OK, bad both x"], [None])),
+    ("soap", "2025-03-03T00:05:00", (["wangi", None, "z", "z"], None, []), (_FAILED, _FAILED)),
+    ("a b+c", "2025-03-03T00:59:58.999999", None, (_FAILED, [None, *_FAILED])),
+    ("slow", "2025-02-30T00:00:00", ([], ["lambat"], None), None),
+    ("empty", None, (["ok", "both"], ["bad", "both"], []), (["", "OK, bad both x"], [None])),
 ]
 
 ODD_TABLES = {
@@ -122,7 +123,7 @@ ODD_TABLES = {
     tables.REVIEW_PAGES: [(run, no, at(DAY - no), html) for run, no, html in _PAGES + _PAGES[1:4]],
     tables.MODEL_REPLIES: _REPLIES + _REPLIES[1:4],
     tables.STORED_SUMMARIES: [
-        (f"s3://{bucket}/summaries/{name}.json", name, *rest) for bucket, name, *rest in _SUMMARIES
+        (f"s3://lake/summaries/{name}.json", name, *rest) for name, *rest in _SUMMARIES
     ],
     tables.STOP_LISTS: [("wide", w) for w in ("wangi", "wangi", "Enak", "", None)] + [("x", "ok")],
 }

@@ -15,14 +15,16 @@ PAGES = "--runs {data}/scrape_runs.parquet --pages {data}/review_pages.parquet"
 REVIEWS = "--reviews {data}/raw_reviews.parquet"
 UPLOADS = "--uploads {data}/raw_files.parquet"
 NOTIFICATIONS = "--notifications {data}/notifications.parquet"
+STOP_LIST = "--stop-list {data}/stop_words.parquet wide"
+SEED = "--seed {data}/stored_summaries.parquet"
 
 COMMANDS = {
     f"collect {PAGES}": "raw-reviews/soap.json",
     f"export {REVIEWS}": "raw-reviews/a%20b%2Bc.json",
     f"dispatch {NOTIFICATIONS}": "requests/_SUCCESS",
-    f"backfill {REVIEWS} {RECORDED} --stop-list {{data}}/stop_words.parquet wide": "summaries/soap.json",
+    f"backfill {REVIEWS} {RECORDED} {STOP_LIST}": "summaries/soap.json",
     f"chain {PAGES} {OFFLINE}": "summaries/soap.json",
-    f"refresh {UPLOADS} {RECORDED} --seed {{data}}/stored_summaries.parquet": "lake/summaries/empty.json",
+    f"refresh {UPLOADS} {RECORDED} {SEED}": "lake/summaries/empty.json",
     f"watch-summaries {NOTIFICATIONS} {UPLOADS} {RECORDED}": "stage/summaries/soap.json",
     f"watch-lag {NOTIFICATIONS} {UPLOADS} --max-files 1": "table/0/0-*/_SUCCESS",
 }
@@ -44,7 +46,8 @@ def test_repair_replaces_an_error_line_in_the_store(spark, tmp_path, odd_dir):
 def test_one_file_is_summarised_with_keyword_options(spark, tmp_path):
     (tmp_path / "soap.json").write_text(file_body((5, "wangi " * 11 + "awet")))
     options = f"{OFFLINE} --max-count 0 --max-keywords 1"
-    cli.main(f"summarize --files {tmp_path}/soap.json --output {tmp_path}/out {options}".split(), spark)
+    command = f"summarize --files {tmp_path}/soap.json --output {tmp_path}/out {options}"
+    cli.main(command.split(), spark)
     document = json.loads((tmp_path / "out/local/summaries/soap.json").read_text())
     assert document["summary"] == {"pros": ["Buyers mention: wangi"], "cons": []}
 

@@ -31,7 +31,9 @@ def unit_vectors(data_dir, min_share=0.0):
     uses = {name: words for name, words in uses.items() if words}
     reach = Counter(word for words in uses.values() for word in words)
     rarity = {w: math.log(len(uses) / n) for w, n in reach.items() if n / len(uses) >= min_share}
-    weights = {name: np.array([words[w] * r for w, r in rarity.items()]) for name, words in uses.items()}
+    weights = {
+        name: np.array([words[w] * r for w, r in rarity.items()]) for name, words in uses.items()
+    }
     return {name: v / np.linalg.norm(v) for name, v in weights.items() if v.any()}
 
 
@@ -51,7 +53,7 @@ def assert_heavy_hitters(found, exact):
         total = words.total()
         returned = {word: n for s, word, n, t in found if s == sentiment and t == total}
         assert {word for word, n in words.items() if n >= total / 1000} <= returned.keys()
-        assert all(abs(n - words[word]) <= total / 2000 <= words[word] for word, n in returned.items())
+        assert all(abs(n - words[w]) <= total / 2000 <= words[w] for w, n in returned.items())
 
 
 def test_heavy_hitters_keep_their_bounds(spark, data_dir, counts):
@@ -74,7 +76,8 @@ def test_prompt_size_percentiles_are_near_their_rank(spark, data_dir, counts):
         if n <= 10:
             lists[sentiment, product].append(word)
     found = rows(vocabulary.approx_prompt_sizes(spark, data_dir))
-    assert [row[:2] for row in found] == [(c, p) for c in ("Cons", "Pros") for p in (50, 90, 99, 100)]
+    keys = [(category, pct) for category in ("Cons", "Pros") for pct in (50, 90, 99, 100)]
+    assert [row[:2] for row in found] == keys
     for category, pct, n_requests, chars in found:
         side = {"Pros": "positive", "Cons": "negative"}[category]
         sizes = sorted(len(", ".join(words)) for (s, _), words in lists.items() if s == side)
@@ -111,7 +114,8 @@ def test_a_search_that_starts_too_narrow_widens_itself(spark):
 def test_product_clusters_are_settled_and_tight(spark, data_dir):
     vectors = unit_vectors(data_dir, min_share=1 / 50)
     found = rows(products.product_clusters(spark, data_dir))
-    assert [row[:2] for row in found] == sorted((p, np.count_nonzero(v)) for p, v in vectors.items())
+    sizes = sorted((product, np.count_nonzero(vector)) for product, vector in vectors.items())
+    assert [row[:2] for row in found] == sizes
     points = np.array([vectors[row[0]] for row in found])
     numbers, own = np.unique([row[2] for row in found], return_inverse=True)
     assert set(numbers) <= set(range(12))

@@ -43,7 +43,9 @@ def test_strip_agrees_with_python(spark):
 
 
 def test_words_agree_with_plain_python(spark):
-    texts = strings_of("Yg2", "dan", "Café", "don't", " ", " ", "\n", "\x0b", "\xa0", "İ", "K", "ok")
+    texts = strings_of(
+        "Yg2", "dan", "Café", "don't", " ", " ", "\n", "\x0b", "\xa0", "İ", "K", "ok"
+    )
     assert apply(spark, text.words, texts) == [plain_words(t) for t in texts]
 
 

@@ -22,7 +22,8 @@ def keep_everything(prompt):
 def layered(spark, lists):
     keywords = [(name, "positive", word, 1) for name, words in lists.items() for word in words]
     keywords = spark.createDataFrame(keywords + [("calm", "neutral", "biasa", 1)], KEYWORDS)
-    found = layering.summarize_in_layers(keywords, LiveModel(keep_everything), batch_size=2, fan_in=3)
+    model = LiveModel(keep_everything)
+    found = layering.summarize_in_layers(keywords, model, batch_size=2, fan_in=3)
     return {row[0]: row[2:] for row in rows(found)}
 
 

@@ -18,13 +18,15 @@ def test_centrality_is_the_same_when_large_graphs_are_iterated_with_joins(spark,
     assert_matches_sql(scores, KEYWORD_CENTRALITY_SQL, odd_dir)
 
 
-@pytest.mark.parametrize("max_links_in_memory", [0, 40, 10_000])
+@pytest.mark.parametrize("max_links_in_memory", [1, 40, 10_000])
 def test_long_chains_and_popular_texts_link_products(spark, max_links_in_memory):
     chain = random.Random(1).sample([f"chain{n:03}" for n in range(150)], 150)
     reviews = [(name, "5", f"{n:040}") for n in range(149) for name in chain[n : n + 2]]
     reviews += [(f"star{n:02}", None, "😀" * 40) for n in range(60)] * 2
     reviews += [(name, "5", text) for name in ("x", "y") for text in ("😀" * 39, None)]
-    found = listings.linked_groups(reviews_of(spark, reviews), max_links_in_memory=max_links_in_memory)
+    found = listings.linked_groups(
+        reviews_of(spark, reviews), max_links_in_memory=max_links_in_memory
+    )
     expected = [(name, "chain000", 150) for name in sorted(chain)]
     expected += [(f"star{n:02}", "star00", 60) for n in range(60)] + [("x", "x", 1), ("y", "y", 1)]
     assert rows(found) == expected
@@ -32,7 +34,8 @@ def test_long_chains_and_popular_texts_link_products(spark, max_links_in_memory)
 
 def test_spellings_agree_with_comparing_all_words(spark):
     pick = random.Random(2)
-    counts = {"".join(pick.choices("ab", k=pick.randint(5, 8))): pick.randint(1, 40) for _ in range(250)}
+    words = ("".join(pick.choices("ab", k=pick.randint(5, 8))) for _ in range(250))
+    counts = {word: pick.randint(1, 40) for word in words}
     counts |= {"z" * length: 2 ** (20 - length) for length in range(5, 21)}
 
     def close(a, b):
@@ -42,11 +45,12 @@ def test_spellings_agree_with_comparing_all_words(spark):
         return any(long[:i] + long[i + 1 :] == short for i in range(len(long)))
 
     def resolve(word, hops=0):
-        parents = [(-n, other) for other, n in counts.items() if n >= 2 * counts[word] and close(word, other)]
+        parents = [(-n, w) for w, n in counts.items() if n >= 2 * counts[word] and close(word, w)]
         return resolve(min(parents)[1], hops + 1) if parents else (word, hops)
 
     left_out = [("zzzz", 10**6), ("z" * 21, 1), ("abab\n", 10**6)]
-    found = spelling.usual_spellings(spark.createDataFrame([*counts.items(), *left_out], "word string, n long"))
+    frame = spark.createDataFrame([*counts.items(), *left_out], "word string, n long")
+    found = spelling.usual_spellings(frame)
     assert_same_rows(rows(found), [(word, n, *resolve(word)) for word, n in counts.items()])
 
 
@@ -62,9 +66,13 @@ def test_word_sets_agree_with_listing_all_combinations(spark, words_per_block):
         for words in itertools.combinations(sorted(set(plain_words(text))), size)
     )
     expected = [
-        ("positive", words, words.count(" ") + 1, n, n / 301) for words, n in counts.items() if n >= 7
+        ("positive", words, words.count(" ") + 1, n, n / 301)
+        for words, n in counts.items()
+        if n >= 7
     ]
     reviews = reviews_of(spark, [("p", "5", text) for text in texts] + [("p", "3", None)])
-    found = word_sets.frequent_sets(reviews.union(reviews), one_review_in=50, words_per_block=words_per_block)
+    found = word_sets.frequent_sets(
+        reviews.union(reviews), one_review_in=50, words_per_block=words_per_block
+    )
     assert {row[2] for row in expected} == {2, 3}
     assert_same_rows(rows(found), expected)

@@ -49,7 +49,7 @@ def documents(folder):
 
 def inodes(folder):
     """A rewritten file is a new file, so these tell which ones were touched."""
-    return {path.name: (path.stat().st_ino, path.stat().st_mtime_ns) for path in folder.rglob("*.json")}
+    return {p.name: (p.stat().st_ino, p.stat().st_mtime_ns) for p in folder.rglob("*.json")}
 
 
 def quarantined(spark, output, name, *columns):
@@ -57,7 +57,9 @@ def quarantined(spark, output, name, *columns):
 
 
 def uploads_of(spark, *files):
-    content = [(n, "lake", f"raw-reviews/{key}", at(n), body) for n, (key, body) in enumerate(files, 1)]
+    content = [
+        (n, "lake", f"raw-reviews/{key}", at(n), body) for n, (key, body) in enumerate(files, 1)
+    ]
     return frame_of(spark, tables.RAW_FILES, content)
 
 
@@ -100,7 +102,8 @@ def test_dispatch_records_each_delivery_once_across_runs(spark, tmp_path):
     requests = spark.read.parquet(dispatch.requests_location(str(tmp_path)))
     path = "s3://lake/raw-reviews/a b.json"
     assert rows(requests.select("delivery_id", "input_path")) == [(1, path), (4, path)]
-    assert quarantined(spark, tmp_path, "deliveries", "reason", "payload") == [("not_json", "not json")]
+    dead_letters = quarantined(spark, tmp_path, "deliveries", "reason", "payload")
+    assert dead_letters == [("not_json", "not json")]
 
 
 def test_summarize_files_writes_documents_and_quarantines_faulty_uploads(spark, tmp_path, calls):
@@ -141,9 +144,8 @@ def test_summarizing_one_path_leaves_other_products_alone(spark, tmp_path, calls
 
 
 def test_backfill_quarantines_unnamed_rows_and_follows_the_keyword_rules(spark, tmp_path, calls):
-    reviews = reviews_of(
-        spark, [("a", "5", "yang " * 12 + "b\nb c skip skip skip"), ("a", None, "x"), ("", "5", "y")]
-    )
+    text = "yang " * 12 + "b\nb c skip skip skip"
+    reviews = reviews_of(spark, [("a", "5", text), ("a", None, "x"), ("", "5", "y")])
     stop_list = spark.createDataFrame([("skip",)], "word string")
     rules = KeywordRules(WordRules(stop_list, True, True), max_count=None, max_keywords=2)
     summarize.summarize_archive(reviews, Summarizer(calls.model, rules), str(tmp_path))
@@ -188,7 +190,10 @@ def seed(spark, store, *summaries):
 
 
 def test_refresh_asks_and_writes_only_for_newer_uploads(spark, tmp_path, calls):
-    stored = [("fresh", "2025-04-01T00:00:00", ["old"], []), ("stale", "2024-12-01T00:00:00", [], [])]
+    stored = [
+        ("fresh", "2025-04-01T00:00:00", ["old"], []),
+        ("stale", "2024-12-01T00:00:00", [], []),
+    ]
     seed(spark, tmp_path, *stored)
     untouched = inodes(tmp_path)["fresh.json"]
     names = ("fresh", "stale", "new")

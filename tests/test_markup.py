@@ -117,8 +117,9 @@ def test_generated_pages_give_back_what_was_put_in(spark):
             plain, stars = "".join(pick.choices("ab <>&'\"\né", k=pick.randrange(12))), page_no % 6
             rating = element("div", "", data_testid="icnStarRating", aria_label=f"bintang {stars}")
             words = element("span", decorated(plain), data_testid="lblItemUlasan")
-            parts = [rating, *(element("p", c, data_unify="Typography") for c in (words, "kemarin"))]
+            paragraphs = [element("p", c, data_unify="Typography") for c in (words, "kemarin")]
             classes = pick.choice(["css-15m2bcr", "a css-15m2bcr", "css-15m2bcr\nb"])
-            documents[-1] += element("article", "".join(pick.sample(parts, 3)), **{"class": classes})
+            content = "".join(pick.sample([rating, *paragraphs], 3))
+            documents[-1] += element("article", content, **{"class": classes})
             expected.append((page_no, position, stars, plain.strip()))
     assert extracted(spark, *documents) == expected

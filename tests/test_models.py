@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,7 +31,8 @@ def test_sentiment_beats_guessing_on_held_out_reviews(spark, data_root):
     predictions = products.sentiment_classifier(spark, f"{data_root}/sf0.01")
     held_out = [row for row in predictions.collect() if row.role == "test"]
     quality = rating_models.sentiment_quality(predictions).first()
-    assert quality.accuracy == pytest.approx(sum(r.label == r.predicted for r in held_out) / len(held_out))
+    n_correct = sum(row.label == row.predicted for row in held_out)
+    assert quality.accuracy == pytest.approx(n_correct / len(held_out))
     assert quality.accuracy > sum(row.label == "positive" for row in held_out) / len(held_out)
     assert (quality.recall_positive + quality.recall_neutral + quality.recall_negative) / 3 >= 0.55
 
@@ -75,7 +77,7 @@ def test_planted_themes_and_their_shares_are_found(spark):
     pick = random.Random(4)
     mixes = {"slow": [8, 1, 1], "dear": [0, 10, 0], "even": [3, 3, 4]}
     reviews = [
-        (product, "1", ", ".join(remark(pick, t, False) for t, n in zip(THEMES, mix) for _ in range(n)))
+        (product, "1", ", ".join(remark(pick, t, False) for t in np.repeat(list(THEMES), mix)))
         for product, mix in mixes.items()
         for _ in range(20)
     ]
@@ -86,7 +88,7 @@ def test_planted_themes_and_their_shares_are_found(spark):
         label = set(top_words.split(", ")[:6])
         [theme] = [t for t, words in THEMES.items() if label <= set(" ".join(words).split())]
         shares[product][theme] = 10 * share
-    assert shares == {p: pytest.approx(dict(zip(THEMES, mix)), abs=0.01) for p, mix in mixes.items()}
+    assert shares == {p: pytest.approx(dict(zip(THEMES, m)), abs=0.01) for p, m in mixes.items()}
 
 
 def test_planted_synonyms_are_found_and_opposites_kept_apart(spark):

@@ -3,12 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from starsift.operators import pages, uploads
 from starsift.queries import keywords, products, summaries
 from starsift.queries.uploads import upload_reconciliation
-from starsift.sources.tables import RAW_FILES, REVIEW_PAGES
-from tests.helpers import final_plan
+from starsift.sources.tables import RAW_FILES, RAW_REVIEWS, REVIEW_PAGES, spread
+from tests.helpers import final_plan, review_rows, rows, write_table
 
 
 @pytest.fixture
@@ -70,3 +71,13 @@ def test_pages_are_parsed_where_they_are_read(spark, data_dir):
 )
 def test_large_columns_are_read_only_when_needed(spark, data_dir, query, unread):
     assert f"{unread}:string" not in final_plan(query(spark, data_dir))
+
+
+def test_a_small_table_is_dealt_out_evenly_even_if_all_rows_are_copies(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    write_table(RAW_REVIEWS, review_rows([("soap", "5", "wangi")]) * 640 * cores, tmp_path / "t")
+    reviews = spread(RAW_REVIEWS.read(spark, str(tmp_path / "t")))
+    assert reviews.schema.names == RAW_REVIEWS.read(spark, str(tmp_path / "t")).schema.names
+    shares = reviews.where("product_name = 'soap'").groupBy(F.spark_partition_id()).count()
+    assert [n for _, n in rows(shares)] == [640] * cores
+    assert "EqualTo(product_name,soap)" in final_plan(shares)

@@ -7,7 +7,8 @@ from starsift.sources.tables import ALL_TABLES
 from tests.helpers import assert_matches_sql, write_table
 
 with_each_query = pytest.mark.parametrize(
-    "query", [pytest.param(query, id=name) for name, query in all_queries().items() if sql_of(query)]
+    "query",
+    [pytest.param(query, id=name) for name, query in all_queries().items() if sql_of(query)],
 )
 
 

@@ -75,8 +75,10 @@ def test_summaries_survive_disorder_restarts_and_a_crash(spark, tmp_path, odd_di
     view = LiveSummaries(store, lambda session: RAW_FILES.load(session, odd_dir), summarizer)
     written = run_roughly(spark, view, tmp_path / "in", NOTIFICATIONS)
     columns = ("summary_path", "product_name", "delivery_id", "upload_id", "n_reviews")
-    assert_matches_sql(summaries.as_report(written, *columns), streams.STREAM_SUMMARIES_JOB_SQL, odd_dir)
-    documents = summary_files.flatten(summary_files.read_store(spark, store)).drop("last_updated_utc")
+    report = summaries.as_report(written, *columns)
+    assert_matches_sql(report, streams.STREAM_SUMMARIES_JOB_SQL, odd_dir)
+    stored = summary_files.read_store(spark, store)
+    documents = summary_files.flatten(stored).drop("last_updated_utc")
     assert rows(documents) == rows(written.select(*documents.columns))
     dead_letters = spark.read.parquet(quarantine_location(store, "deliveries"))
     assert dict(rows(dead_letters.groupBy("reason").count())) == {
