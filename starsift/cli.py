@@ -10,19 +10,25 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.functions import prompts
 from starsift.functions.text import STOP_WORDS
 from starsift.operators.generation import LiveModel, Model, RecordedModel
 from starsift.operators.keywords import MAX_COUNT, KeywordRules
 from starsift.operators.words import WordRules
 from starsift.plans import collect, dispatch, maintain, summarize
-from starsift.queries.catalog import all_queries
+from starsift.queries.catalog import Query, all_queries
 from starsift.session import build_session
 from starsift.sources import review_files, summary_files, tables
 from starsift.streaming import reviews as review_streams
 from starsift.streaming import triggers
 from starsift.streaming.summaries import LiveSummaries
+from starsift.streaming.views import LiveView
+
+logger = logging.getLogger(__name__)
 
 Args = argparse.Namespace
+Parser = argparse.ArgumentParser
+AddCommand = Callable[..., Parser]
 
 # The option that names each input table's location.
 INPUTS = {
@@ -33,16 +39,16 @@ INPUTS = {
     "pages": tables.REVIEW_PAGES,
 }
 
-# The result tables that a stream can keep current, and the inputs of each.
+# The result tables that a stream can keep current: their class, content and inputs.
 VIEWS = {
-    "requests": (triggers.EventRequests, "notifications"),
-    "outcomes": (triggers.HourlyOutcomes, "notifications"),
-    "bursts": (triggers.UploadBursts, "notifications"),
-    "lag": (triggers.TriggerLag, "uploads", "notifications"),
-    "pages": (review_streams.CollectedReviews, "pages"),
-    "uploads": (review_streams.CurrentReviews, "uploads"),
-    "keywords": (review_streams.CurrentKeywords, "reviews"),
-    "alerts": (review_streams.NegativeAlerts, "reviews"),
+    "requests": (triggers.EventRequests, "one request per storage event", "notifications"),
+    "outcomes": (triggers.HourlyOutcomes, "hourly counts of deliveries", "notifications"),
+    "bursts": (triggers.UploadBursts, "the bursts of notifications per file", "notifications"),
+    "lag": (triggers.TriggerLag, "each upload's notification delay", "uploads", "notifications"),
+    "pages": (review_streams.CollectedReviews, "each run's distinct reviews", "pages"),
+    "uploads": (review_streams.CurrentReviews, "the reviews of every file", "uploads"),
+    "keywords": (review_streams.CurrentKeywords, "word counts and keyword lists", "reviews"),
+    "alerts": (review_streams.NegativeAlerts, "alerts for mostly negative weeks", "reviews"),
 }
 
 
@@ -51,19 +57,19 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("starsift").setLevel(logging.INFO)
-    args.run(spark or build_session(dict(pair.split("=", 1) for pair in args.conf)), args)
+    args.run(spark or build_session(dict(args.conf)), args)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser() -> Parser:
     """The commands and their options."""
-    parser = argparse.ArgumentParser(prog="starsift", description=__doc__)
+    parser = Parser(prog="starsift", description=__doc__)
     parser.add_argument(
-        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+        "--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE"
     )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def job(name: str, run: Callable, about: object, *inputs: str) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=_gist(about), description=_gist(about))
+    def add_command(name: str, run: Callable, about: str, *inputs: str) -> Parser:
+        command = commands.add_parser(name, help=about, description=about)
         for option in inputs:
             table = INPUTS[option].name
             command.add_argument(f"--{option}", required=True, help=f"location of {table}")
@@ -71,53 +77,69 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    job("collect", _collect, collect.collect_reviews, "runs", "pages")
-    job("export", _export, collect.export_reviews, "reviews")
-    job("dispatch", _dispatch, dispatch.dispatch_uploads, "notifications")
-    _add_summary_options(job("backfill", _backfill, summarize.summarize_archive, "reviews"))
-    _add_summary_options(job("chain", _chain, summarize.summarize_pages, "runs", "pages"))
-    _add_model_options(job("repair", _repair, maintain.repair_store))
+    _add_jobs(add_command)
+    _add_streams(add_command)
+    _add_queries(commands.add_parser("query", help="Run a report on a folder with all tables."))
+    return parser
+
 
-    command = job("summarize", _summarize, summarize.summarize_files)
+def _add_jobs(add: AddCommand) -> None:
+    add("collect", _collect, "Write review files from stored pages.", "runs", "pages")
+    add("export", _export, "Write review files from the archive.", "reviews")
+    add("dispatch", _dispatch, "Turn notifications into summary requests.", "notifications")
+
+    command = add("summarize", _summarize, "Summarise the newest usable upload of each product.")
     source = command.add_mutually_exclusive_group(required=True)
     source.add_argument("--uploads", help="location of raw_files")
     source.add_argument("--files", help="a JSON review file, or a folder of them")
     command.add_argument("--input-path", help="only this object, as s3://BUCKET/KEY")
+    command.add_argument("--dispatched", help="only the objects requested in this dispatch output")
+    _add_summary_options(command)
+
+    command = add("backfill", _backfill, "Summarise every product of the archive.", "reviews")
+    _add_summary_options(command)
+
+    command = add("chain", _chain, "Collect review files, then summarise them.", "runs", "pages")
     _add_summary_options(command)
 
-    command = job("refresh", _refresh, maintain.refresh_store, "uploads")
+    command = add("refresh", _refresh, "Summarise uploads newer than their summary.", "uploads")
     command.add_argument("--seed", help="location of stored_summaries, to start a new store from")
     _add_summary_options(command)
 
-    command = job("watch-summaries", _watch_summaries, LiveSummaries, "notifications", "uploads")
+    _add_model_options(add("repair", _repair, "Ask again for pros and cons whose call failed."))
+
+
+def _add_streams(add: AddCommand) -> None:
+    about = "Rewrite a summary whenever its file is announced."
+    command = add("watch-summaries", _watch_summaries, about, "notifications", "uploads")
     _add_summary_options(command)
     _add_stream_options(command)
-    for name, (view, *inputs) in VIEWS.items():
-        _add_stream_options(job(f"watch-{name}", partial(_watch, name), view, *inputs))
+    for name, (view, content, *inputs) in VIEWS.items():
+        run = partial(_watch, view, inputs)
+        _add_stream_options(add(f"watch-{name}", run, f"Keep {content} current.", *inputs))
 
-    query = commands.add_parser("query", help="Run a report on a folder that holds all tables.")
-    names = query.add_subparsers(required=True, metavar="NAME")
-    for name, function in all_queries().items():
-        command = names.add_parser(name, help=_gist(function), description=_gist(function))
+
+def _add_queries(parent: Parser) -> None:
+    names = parent.add_subparsers(required=True, metavar="NAME")
+    for name, query in all_queries().items():
+        about = inspect.getdoc(query).replace("``", "")
+        command = names.add_parser(name, help=about, description=about)
         command.add_argument("--data", required=True, help="the folder of the input tables")
         command.add_argument("--output", help="a new Parquet folder; without it, rows are shown")
-        command.set_defaults(run=partial(_query, function))
-    return parser
-
+        command.set_defaults(run=partial(_query, query))
 
-def _gist(documented: object) -> str:
-    return inspect.getdoc(documented).splitlines()[0].replace("``", "")
 
-
-def _add_model_options(command: argparse.ArgumentParser) -> None:
+def _add_model_options(command: Parser) -> None:
     source = command.add_mutually_exclusive_group(required=True)
-    source.add_argument("--generator", metavar="MODULE:FUNCTION", help="answers a prompt")
+    source.add_argument(
+        "--generator", type=_generator, metavar="MODULE:FUNCTION", help="answers a prompt"
+    )
     source.add_argument("--replies", help="location of model_replies, to answer from the log")
     command.add_argument("--tasks", type=int, help="tasks that call the generator at once")
     command.add_argument("--threads", type=int, default=1, help="calls under way in each task")
 
 
-def _add_summary_options(command: argparse.ArgumentParser) -> None:
+def _add_summary_options(command: Parser) -> None:
     _add_model_options(command)
     add = command.add_argument
     add("--max-count", type=int, default=MAX_COUNT, help="most uses a keyword may have; 0 for any")
@@ -127,11 +149,28 @@ def _add_summary_options(command: argparse.ArgumentParser) -> None:
     add("--stop-list", nargs=2, metavar=("LOCATION", "NAME"), help="a list of stop_words to use")
 
 
-def _add_stream_options(command: argparse.ArgumentParser) -> None:
+def _add_stream_options(command: Parser) -> None:
     command.add_argument("--every", help="keep running, at an interval such as '1 minute'")
     command.add_argument("--max-files", type=int, help="most input files per batch")
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
+    return key, value
+
+
+def _generator(name: str) -> Callable[[str], str]:
+    try:
+        generate = pkgutil.resolve_name(name)
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+    if not callable(generate):
+        raise argparse.ArgumentTypeError(f"{name} is not a function")
+    return generate
+
+
 def _read(spark: SparkSession, args: Args, option: str) -> DataFrame:
     return tables.spread(INPUTS[option].read(spark, getattr(args, option)))
 
@@ -143,7 +182,7 @@ def _stream(spark: SparkSession, args: Args, option: str) -> DataFrame:
 
 def _model(spark: SparkSession, args: Args, skip_failures: bool = False) -> Model:
     if args.generator:
-        return LiveModel(pkgutil.resolve_name(args.generator), args.tasks, args.threads)
+        return LiveModel(args.generator, args.tasks, args.threads)
     return RecordedModel(tables.MODEL_REPLIES.read(spark, args.replies), skip_failures)
 
 
@@ -157,26 +196,30 @@ def _summarizer(spark: SparkSession, args: Args) -> summarize.Summarizer:
     return summarize.Summarizer(_model(spark, args), rules)
 
 
-def _collect(spark: SparkSession, args: Args) -> None:
-    collect.collect_reviews(_read(spark, args, "runs"), _read(spark, args, "pages"), args.output)
+def _log_counts(rows: DataFrame, what: str, column: str) -> None:
+    """Log how many rows have each of a column's few values."""
+    logger.info("%s by %s: %s", what, column, dict(sorted(rows.groupBy(column).count().collect())))
 
 
-def _export(spark: SparkSession, args: Args) -> None:
-    collect.export_reviews(_read(spark, args, "reviews"), args.output)
+def _log_summaries(summaries: DataFrame) -> None:
+    has_failed = prompts.has_failed("pros") | prompts.has_failed("cons")
+    counts = summaries.agg(F.count("*"), F.count_if(has_failed)).first()
+    logger.info("%d summaries, %d of them with a failed model call", *counts)
 
 
-def _dispatch(spark: SparkSession, args: Args) -> None:
-    dispatch.dispatch_uploads(_read(spark, args, "notifications"), args.output)
+def _collect(spark: SparkSession, args: Args) -> None:
+    runs, pages = _read(spark, args, "runs"), _read(spark, args, "pages")
+    collection = collect.collect_reviews(runs, pages, args.output)
+    logger.info("%d review files", collection.files.count())
 
 
-def _backfill(spark: SparkSession, args: Args) -> None:
-    reviews = _read(spark, args, "reviews")
-    summarize.summarize_archive(reviews, _summarizer(spark, args), args.output)
+def _export(spark: SparkSession, args: Args) -> None:
+    collect.export_reviews(tables.RAW_REVIEWS.read(spark, args.reviews), args.output)
 
 
-def _chain(spark: SparkSession, args: Args) -> None:
-    runs, pages = _read(spark, args, "runs"), _read(spark, args, "pages")
-    summarize.summarize_pages(runs, pages, _summarizer(spark, args), args.output)
+def _dispatch(spark: SparkSession, args: Args) -> None:
+    routed = dispatch.dispatch_uploads(_read(spark, args, "notifications"), args.output)
+    _log_counts(routed, "Deliveries", "outcome")
 
 
 def _summarize(spark: SparkSession, args: Args) -> None:
@@ -184,33 +227,51 @@ def _summarize(spark: SparkSession, args: Args) -> None:
         uploads = review_files.read_as_uploads(spark, args.files)
     else:
         uploads = _read(spark, args, "uploads")
-    summarize.summarize_files(uploads, _summarizer(spark, args), args.output, args.input_path)
+    if args.dispatched:
+        uploads = dispatch.requested(uploads, args.dispatched)
+    summarizer = _summarizer(spark, args)
+    _log_summaries(summarize.summarize_files(uploads, summarizer, args.output, args.input_path))
+
+
+def _backfill(spark: SparkSession, args: Args) -> None:
+    reviews = _read(spark, args, "reviews")
+    _log_summaries(summarize.summarize_archive(reviews, _summarizer(spark, args), args.output))
+
+
+def _chain(spark: SparkSession, args: Args) -> None:
+    runs, pages = _read(spark, args, "runs"), _read(spark, args, "pages")
+    _log_summaries(summarize.summarize_pages(runs, pages, _summarizer(spark, args), args.output))
 
 
 def _refresh(spark: SparkSession, args: Args) -> None:
     if args.seed:
         stored = tables.STORED_SUMMARIES.read(spark, args.seed)
         summary_files.seed_store(summary_files.flatten(stored), args.output)
-    maintain.refresh_store(_read(spark, args, "uploads"), _summarizer(spark, args), args.output)
+    uploads = _read(spark, args, "uploads")
+    merged = maintain.refresh_store(uploads, _summarizer(spark, args), args.output)
+    _log_counts(merged, "Summaries", "action")
+    _log_summaries(merged)
 
 
 def _repair(spark: SparkSession, args: Args) -> None:
-    maintain.repair_store(spark, _model(spark, args, skip_failures=True), args.output)
+    retries = maintain.repair_store(spark, _model(spark, args, skip_failures=True), args.output)
+    _log_counts(retries, "Failed lists", "repaired")
 
 
 def _watch_summaries(spark: SparkSession, args: Args) -> None:
     read_uploads = partial(_read, args=args, option="uploads")
     view = LiveSummaries(args.output, read_uploads, _summarizer(spark, args))
     view.start(_stream(spark, args, "notifications"), every=args.every).awaitTermination()
+    _log_summaries(view.read(spark))
 
 
-def _watch(name: str, spark: SparkSession, args: Args) -> None:
-    view, *inputs = VIEWS[name]
-    streams = [_stream(spark, args, option) for option in inputs]
-    view(args.output).start(*streams, every=args.every).awaitTermination()
+def _watch(kind: type[LiveView], inputs: Sequence[str], spark: SparkSession, args: Args) -> None:
+    view, streams = kind(args.output), [_stream(spark, args, option) for option in inputs]
+    view.start(*streams, every=args.every).awaitTermination()
+    view.read(spark).show(truncate=60)
 
 
-def _query(query: Callable, spark: SparkSession, args: Args) -> None:
+def _query(query: Query, spark: SparkSession, args: Args) -> None:
     result = query(spark, args.data)
     if args.output:
         result.write.parquet(args.output)

@@ -80,6 +80,11 @@ def is_error_line(line: Column) -> Column:
     return line.startswith(ERROR_PREFIX)
 
 
+def has_failed(lines: Column | str) -> Column:
+    """Whether a list of pros or cons is nothing but the line of a failed call."""
+    return (F.size(lines) == 1) & is_error_line(F.get(lines, 0))
+
+
 def join_lines(lines: Column | str) -> Column:
     """Summary lines as one text; null if there are none."""
     return F.when(F.size(lines) > 0, F.array_join(lines, "\n"))

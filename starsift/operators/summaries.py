@@ -89,9 +89,7 @@ def retry_failed(stored: DataFrame, model: Model) -> DataFrame:
 
     One row per such list, with ``repaired`` and its ``lines``: the new ones, or else the old.
     """
-    failed = by_category(stored, "summary_path", "product_name").where(
-        (F.size("lines") == 1) & prompts.is_error_line(F.get("lines", 0))
-    )
+    failed = by_category(stored, "summary_path", "product_name").where(prompts.has_failed("lines"))
     prompt = prompts.prompt("category", prompts.join_keywords(F.sort_array("keywords")))
     requests = failed.withColumnRenamed("lines", "old_lines").withColumn("prompt", prompt)
     return generation.with_lines(model.answer(requests.drop("keywords"))).select(

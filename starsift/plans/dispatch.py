@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+from starsift.functions import paths
 from starsift.operators import notifications as notification_ops
+from starsift.operators.skew import look_up
+from starsift.operators.uploads import OBJECT
 from starsift.scratch import checkpoint
 from starsift.sources import result_tables, storage
 
@@ -30,6 +33,14 @@ def record_rejects(notifications: DataFrame, output: str) -> DataFrame:
     return notifications.sparkSession.read.schema(rejects.schema).parquet(location)
 
 
+def requested(uploads: DataFrame, output: str) -> DataFrame:
+    """The uploads of the objects that :func:`dispatch_uploads` has requested in ``output``."""
+    requests = uploads.sparkSession.read.parquet(storage.literal(requests_location(output)))
+    located = uploads.withColumn("input_path", paths.object_path(*OBJECT))
+    found = look_up(located, requests.select("input_path").distinct(), ["input_path"], "left_semi")
+    return found.select(*uploads.columns)
+
+
 def requests_location(output: str) -> str:
     """The table of summary requests."""
     return f"{storage.absolute(output)}/requests"

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.functions import prompts
 from starsift.operators import summaries as summary_ops
 from starsift.operators.generation import Model
 from starsift.plans.summarize import Summarizer, newest_files
@@ -18,11 +19,12 @@ from starsift.sources import summary_files
 def refresh_store(uploads: DataFrame, summarizer: Summarizer, store: str) -> DataFrame:
     """Summarise the uploads that are newer than their stored summary, or have none.
 
-    Returns the whole store afterwards, flat, with each summary's ``action``. Summaries that
-    are ``kept`` are neither rewritten nor sent to the model.
+    Returns the flat summary of every product with a usable upload, and its ``action``. Those
+    that are ``kept`` are neither rewritten nor sent to the model. No others are even read.
     """
-    stored = _snapshot(uploads.sparkSession, store)
-    due = summary_ops.outdating_uploads(newest_files(uploads, ["summary_path"], store), stored)
+    files = newest_files(uploads, ["summary_path"], store)
+    stored = _snapshot(summary_files.fetch(files, store))
+    due = summary_ops.outdating_uploads(files, stored)
     renewed = summarizer.of_uploads(due).select(*stored.columns, "action")
     summary_files.write_to_store(renewed, store)
     kept = stored.join(renewed, "summary_path", "left_anti")
@@ -49,13 +51,12 @@ def repair_summaries(
 
 def repair_store(spark: SparkSession, model: Model, store: str) -> DataFrame:
     """Ask again for the pros and cons in a store that hold only an API error, and rewrite those."""
-    return repair_summaries(_snapshot(spark, store), model, store, only_repaired=True)
+    # A scan gives each task only a few dozen files, so the rows are gathered first.
+    stored = summary_files.read_store(spark, store).repartition("summary_path")
+    has_failed = prompts.has_failed("summary.pros") | prompts.has_failed("summary.cons")
+    return repair_summaries(_snapshot(stored.where(has_failed)), model, store, only_repaired=True)
 
 
-def _snapshot(spark: SparkSession, store: str) -> DataFrame:
-    """The store's summaries as they are now, safe from the writes that follow.
-
-    A scan gives each task only a few dozen files, so the rows are gathered into full partitions.
-    """
-    stored = summary_files.flatten(summary_files.read_store(spark, store))
-    return checkpoint(stored.repartition("summary_path"))
+def _snapshot(stored: DataFrame) -> DataFrame:
+    """Stored summaries as they are now, flat and safe from the writes that follow."""
+    return checkpoint(summary_files.flatten(stored))

@@ -151,11 +151,13 @@ SELECT product_name, summaries.* FROM suppliers JOIN summaries USING (run_id)"""
 
 def refresh_summaries_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the summaries of newer uploads into the existing store; return the whole store."""
-    store = new_folder(spark, "store")
-    summary_files.seed_store(inputs.stored_summaries(spark, data_dir), store)
+    store, stored = new_folder(spark, "store"), inputs.stored_summaries(spark, data_dir)
+    summary_files.seed_store(stored, store)
     summarizer = Summarizer(inputs.recorded_model(spark, data_dir))
-    merged = maintain.refresh_store(inputs.uploads(spark, data_dir), summarizer, store)
-    return summaries.as_report(merged, "summary_path", "product_name", "action")
+    uploaded = maintain.refresh_store(inputs.uploads(spark, data_dir), summarizer, store)
+    others = summary_files.fetch(stored.join(uploaded, "summary_path", "left_anti"), store)
+    kept = summary_files.flatten(others).withColumn("action", F.lit(summaries.KEPT))
+    return summaries.as_report(uploaded.unionByName(kept), "summary_path", "product_name", "action")
 
 
 _STORED_AS_TEXT = ", ".join(

@@ -1,4 +1,4 @@
-"""Writing files under names that come from the data, from all executors at once.
+"""Files under names that come from the data, written and read by all executors at once.
 
 Spark's own writers choose file names themselves. Here each task writes to a staging folder
 and renames the finished file into place, so readers see the old file or the new one and
@@ -17,11 +17,13 @@ import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from starsift.functions.paths import EXTENSION
 from starsift.sources import storage
 
 _COPY_BYTES = 8 << 20
+_FILES_PER_BATCH = 256
 
 
 @dataclass(frozen=True)
@@ -53,6 +55,27 @@ def scan(spark: SparkSession, folder: str, source_format: str, **options: str) -
     )
 
 
+def with_content(rows: DataFrame, folder: str, path: Column) -> DataFrame:
+    """Add the bytes of each row's file ``path`` below ``folder`` as ``content``; null if missing.
+
+    Unlike :func:`scan` this lists no folder, so the other files cost nothing.
+    """
+    location = storage.absolute(folder)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = storage.resolve(location)
+        for batch in batches:
+            for few in pa.table(batch).to_batches(_FILES_PER_BATCH):
+                content = [_read(system, f"{root}/{name}") for name in few["path"].to_pylist()]
+                yield few.append_column("content", pa.array(content, pa.binary()))
+
+    # Names are tiny beside their files, so their size would be given far too few tasks.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    named = rows.withColumn("path", path).repartition(cores, "path")
+    schema = StructType([*named.schema, StructField("content", BinaryType())])
+    return named.mapInArrow(read, schema).drop("path")
+
+
 def write_documents(rows: DataFrame, folder: str, path: Column, text: Column) -> None:
     """Write each row's ``text`` as the file ``path`` below ``folder``."""
     documents = rows.select(path.alias("path"), text.cast("binary").alias("content"))
@@ -169,6 +192,14 @@ class _Staging:
         return path
 
 
+def _read(system: FileSystem, path: str) -> bytes | None:
+    try:
+        with system.open_input_file(path) as source:
+            return source.readall()
+    except FileNotFoundError:
+        return None
+
+
 def _join_per_file(entries: pa.RecordBatch, separator: bytes) -> pa.RecordBatch:
     """Join the neighbouring entries of each file, so that Python never handles single ones."""
     files, content = pc.run_end_encode(entries["path"]), entries["content"]

@@ -69,16 +69,27 @@ def seed_store(summaries: DataFrame, store: str) -> None:
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
-    """The documents of a store, as rows of the table of stored summaries."""
-    return (
+    """All documents of a store, as rows of the table of stored summaries."""
+    return _parsed(
         named_files.scan(spark, store, "binaryFile")
         .withColumn("file", F.substring_index(paths.escaped_path("_metadata.file_path"), "/", -3))
         .where(F.col("file").contains(f"/{paths.SUMMARY_FOLDER}"))
-        .withColumn("document", F.from_json(F.col("content").cast("string"), DOCUMENT))
-        .select(_summary_path_of(F.col("file")).alias("summary_path"), "document.*")
+        .withColumn("summary_path", _summary_path_of(F.col("file")))
     )
 
 
+def fetch(wanted: DataFrame, store: str) -> DataFrame:
+    """As :func:`read_store`, but only the documents with a ``summary_path`` in ``wanted``."""
+    path = F.col("summary_path")
+    files = named_files.with_content(wanted.select(path), store, _file_of(path))
+    return _parsed(files.where(F.col("content").isNotNull()))
+
+
+def _parsed(files: DataFrame) -> DataFrame:
+    document = F.from_json(F.col("content").cast("string"), DOCUMENT)
+    return files.withColumn("document", document).select("summary_path", "document.*")
+
+
 def _file_of(summary_path: Column) -> Column:
     usual = summary_path.rlike(_USUAL_PATH)
     bucket = paths.escape_name(F.regexp_extract(summary_path, _USUAL_PATH, 1))

@@ -1,5 +1,7 @@
 """Streams over pages, uploads and archived reviews."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,12 +17,14 @@ from starsift.streaming.copies import without_copies
 from starsift.streaming.views import LiveView
 
 
+@dataclass
 class CollectedReviews(LiveView):
     """Each run's distinct reviews. A page that comes late takes over the texts it showed first."""
 
     schema = "run_id bigint, page_no bigint, position int, star_rating int, review_text string"
     keys = ("run_id", "review_text")
-    layout = page_ops.DEFAULT_LAYOUT
+
+    layout: page_ops.PageLayout = page_ops.DEFAULT_LAYOUT
 
     def changes(self, pages: DataFrame) -> DataFrame:
         return page_ops.first_sightings(page_ops.containers(pages, self.layout))
@@ -39,7 +43,8 @@ class CurrentReviews(LiveView):
     )
     keys = OBJECT
 
-    def open_table(self) -> UpsertTable:
+    @property
+    def table(self) -> UpsertTable:
         return UpsertTable(f"{self.output}/table", self.schema, self.keys, newest=UPLOAD_ORDER)
 
     def changes(self, uploads: DataFrame) -> DataFrame:
@@ -63,7 +68,8 @@ class CurrentKeywords(LiveView):
     schema = "product_name string, sentiment string, word string, n bigint"
     keys = (*PRODUCT_SENTIMENT, "word")
 
-    def open_table(self) -> TotalsTable:
+    @property
+    def table(self) -> TotalsTable:
         return TotalsTable(f"{self.output}/table", self.schema, self.keys)
 
     def changes(self, reviews: DataFrame) -> DataFrame:
@@ -76,6 +82,7 @@ class CurrentKeywords(LiveView):
         return keyword_ops.joined_lists(keyword_ops.capped(self.table.read(spark)))
 
 
+@dataclass
 class NegativeAlerts(LiveView):
     """Sliding weeks in which a product has ``min_reviews`` reviews, at least half of them negative.
 
@@ -87,7 +94,8 @@ class NegativeAlerts(LiveView):
         " is_raised boolean"
     )
     keys = ("product_name", "window_start")
-    min_reviews = 10
+
+    min_reviews: int = 10
 
     def changes(self, reviews: DataFrame) -> DataFrame:
         week = F.window("collected_at", "7 days", "1 day")

@@ -1,6 +1,7 @@
 """The stream that rewrites a product's summary whenever its review file is announced."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from starsift.streaming.views import LiveView
 MISSING = "missing"
 
 
+@dataclass
 class LiveSummaries(LiveView):
     """Keeps the summary store ``output`` current, and a table of what each summary was made from.
 
@@ -34,14 +36,11 @@ class LiveSummaries(LiveView):
     )
     keys = ("summary_path",)
 
-    def __init__(
-        self, output: str, read_uploads: Callable[[SparkSession], DataFrame], summarizer: Summarizer
-    ):
-        super().__init__(output)
-        self.read_uploads = read_uploads
-        self.summarizer = summarizer
+    read_uploads: Callable[[SparkSession], DataFrame]
+    summarizer: Summarizer
 
-    def open_table(self) -> result_tables.UpsertTable:
+    @property
+    def table(self) -> result_tables.UpsertTable:
         return result_tables.UpsertTable(f"{self.output}/_written", self.schema, self.keys)
 
     def changes(self, notifications: DataFrame) -> DataFrame:

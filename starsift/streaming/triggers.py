@@ -1,5 +1,7 @@
 """Streams over storage notifications."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -53,6 +55,7 @@ class HourlyOutcomes(LiveView):
         )
 
 
+@dataclass
 class UploadBursts(LiveView):
     """Runs of deliveries for one file with at most ``gap`` seconds between them.
 
@@ -65,7 +68,8 @@ class UploadBursts(LiveView):
         "input_path string, slot bigint, first_at timestamp, last_at timestamp, n_deliveries bigint"
     )
     keys = ("input_path", "slot")
-    gap = 10 * times.MINUTE
+
+    gap: int = 10 * times.MINUTE
 
     def changes(self, notifications: DataFrame) -> DataFrame:
         return (
@@ -95,6 +99,7 @@ class UploadBursts(LiveView):
         )
 
 
+@dataclass
 class TriggerLag(LiveView):
     """For each uploaded review file, the first delivery within ``patience`` seconds and its delay.
 
@@ -105,8 +110,9 @@ class TriggerLag(LiveView):
 
     schema = "upload_id bigint, delivery_id bigint, lag_ms bigint"
     keys = ("upload_id",)
-    patience = times.HOUR
-    slots_per_partition = 30 * 24
+
+    patience: int = times.HOUR
+    slots_per_partition: int = 30 * 24
 
     def changes(self, uploads: DataFrame, notifications: DataFrame) -> DataFrame:
         events = notification_ops.timeline(

@@ -1,6 +1,8 @@
 """The common shape of the streams that keep one result table current."""
 
 from abc import ABC, abstractmethod
+from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,20 +12,24 @@ from starsift.sources.result_tables import UpsertTable
 from starsift.streaming import runner
 
 
+@dataclass
 class LiveView(ABC):
     """A result that a stream keeps current in its own ``output`` folder.
 
-    Subclasses declare the stored table and say which of its rows a stream changes.
+    Subclasses declare the stored table and say which of its rows a stream changes. Their
+    parameters shape what is stored, so a folder must be resumed with the same ones.
     """
 
-    schema: str
-    keys: tuple[str, ...]
+    schema: ClassVar[str]
+    keys: ClassVar[tuple[str, ...]]
 
-    def __init__(self, output: str):
-        self.output = storage.absolute(output)
-        self.table = self.open_table()
+    output: str
 
-    def open_table(self) -> UpsertTable:
+    def __post_init__(self) -> None:
+        self.output = storage.absolute(self.output)
+
+    @property
+    def table(self) -> UpsertTable:
         """The stored table, in which a key's row from the latest batch is the current one."""
         return UpsertTable(f"{self.output}/table", self.schema, self.keys)
 

@@ -6,8 +6,8 @@ import pytest
 
 from starsift import cli
 from starsift.queries import inputs
-from starsift.sources import summary_files
-from tests.helpers import file_body
+from starsift.sources import summary_files, tables
+from tests.helpers import at, file_body, payload, write_table
 
 OFFLINE = "--generator starsift.operators.offline_model:list_keywords"
 RECORDED = "--replies {data}/model_replies.parquet"
@@ -55,3 +55,39 @@ def test_one_file_is_summarised_with_keyword_options(spark, tmp_path):
 def test_a_query_is_shown(spark, odd_dir, capsys):
     cli.main(["query", "url_product", "--data", odd_dir], spark)
     assert "unknown-product-20250303000003" in capsys.readouterr().out
+
+
+def test_only_dispatched_objects_are_summarised_and_failures_are_reported(spark, tmp_path, caplog):
+    keys = [f"raw-reviews/{name}.json" for name in ("soap", "tea")]
+    uploads = [(n, "lake", key, at(0), file_body((5, "wangi"))) for n, key in enumerate(keys)]
+    contents = {
+        tables.RAW_FILES: uploads,
+        tables.NOTIFICATIONS: [(1, at(1), payload(keys[0])), (2, at(1), "{}")],
+        tables.MODEL_REPLIES: [],
+    }
+    for table, content in contents.items():
+        write_table(table, content, table.location(str(tmp_path)))
+    for command in (
+        f"dispatch {NOTIFICATIONS} --output {{data}}/queue",
+        f"summarize {UPLOADS} {RECORDED} --dispatched {{data}}/queue --output {{data}}/store",
+    ):
+        cli.main(command.format(data=tmp_path).split(), spark)
+    assert [path.name for path in tmp_path.rglob("*.json")] == ["soap.json"]
+    assert caplog.messages == [
+        "Deliveries by outcome: {'rejected': 1, 'started': 1}",
+        "1 summaries, 1 of them with a failed model call",
+    ]
+
+
+@pytest.mark.parametrize(
+    ("command", "complaint"),
+    [
+        ("--conf oops repair", "expected KEY=VALUE"),
+        ("repair --generator nowhere:generate", "No module named 'nowhere'"),
+        ("repair --generator json", "json is not a function"),
+    ],
+)
+def test_a_wrong_option_is_explained_before_spark_starts(capsys, command, complaint):
+    with pytest.raises(SystemExit):
+        cli.main(command.split())
+    assert complaint in capsys.readouterr().err

@@ -132,3 +132,12 @@ def test_later_reviews_withdraw_an_alert_and_a_keyword(spark, tmp_path):
         source = RAW_REVIEWS.load_stream(spark, str(tmp_path))
         seen.append((alerts.catch_up(source).count(), keywords.catch_up(source).count()))
     assert seen == [(7, 2), (0, 1)]
+
+
+def test_a_batch_that_announces_no_review_file_writes_no_summary(spark, tmp_path, odd_dir):
+    deliver(tmp_path, NOTIFICATIONS, [(1, at(9000), payload("summaries/soap.json"))])
+    summarizer = Summarizer(inputs.recorded_model(spark, odd_dir))
+    store = tmp_path / "store [1]"
+    view = LiveSummaries(str(store), lambda session: RAW_FILES.load(session, odd_dir), summarizer)
+    assert view.catch_up(NOTIFICATIONS.load_stream(spark, str(tmp_path))).isEmpty()
+    assert list(store.rglob("*.json")) == []
