@@ -13,26 +13,29 @@ _STANDARD_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 # A field whose number Spark would print differently: it has a fraction or an exponent, or
 # is -0. A quote right after a word character always closes a string, so text never matches.
 _NUMBER_FIELD = (
-    r'"(?<=\w")\s*+:\s*+'
+    r'"(?<=\w")[ \t\n\r]*+:[ \t\n\r]*+'
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-0)"
 )
 _STRING_AND_COMMA = r'\G"(?:[^"\\]+|\\.)*+",'
 
 
 def parse_complete(text: Column, schema: DataType) -> Column:
-    """Parse a text that is exactly one standard JSON value; null for any other text.
+    """Parse a text that is exactly one standard JSON value of that schema; else null.
 
-    ``from_json`` alone stops after the first value and keeps what it read before an error.
-    So the text is put in an envelope, which only comes out whole if nothing was wrong with it.
+    ``from_json`` alone stops after the first value, and passes over some errors. So the text is
+    put in an envelope that notes errors, and whose seal is only reached after exactly one value.
     """
-    envelope = StructType().add("value", ArrayType(schema)).add("seal", StringType())
+    envelope = StructType().add("value", ArrayType(schema))
+    envelope.add("seal", StringType()).add("error", StringType())
     seal = F.octet_length(text).cast("string")
     sealed = F.concat(F.lit('{"value":['), text, F.lit('],"seal":"'), seal, F.lit('"}'))
-    opened = F.transform(
-        F.array(F.from_json(sealed, envelope, _STANDARD_ONLY)),
-        lambda found: F.when((found.seal == seal) & (F.size(found.value) == 1), found.value[0]),
-    )
-    return opened[0]
+
+    def unwrap(found: Column) -> Column:
+        is_intact = found.error.isNull() & (found.seal == seal) & (F.size(found.value) == 1)
+        return F.when(is_intact, found.value[0])
+
+    options = {**_STANDARD_ONLY, "columnNameOfCorruptRecord": "error"}
+    return F.transform(F.array(F.from_json(sealed, envelope, options)), unwrap)[0]
 
 
 def quote_numbers(text: Column | str) -> Column:
@@ -40,6 +43,14 @@ def quote_numbers(text: Column | str) -> Column:
     return F.regexp_replace(text, _NUMBER_FIELD, '":"$1"')
 
 
+def mark_quoted_objects(text: Column | str) -> Column:
+    """Put a space before the brace that starts a string in an array of a JSON text.
+
+    Read as strings, only the elements that really are objects then start with a brace.
+    """
+    return F.regexp_replace(text, r'[\[,]\s*+"(?=\{|\\u007[bB])', "$0 ")
+
+
 def indented(value: Column, schema: DataType, ascii_only: bool, depth: int = 0) -> Column:
     """A value as JSON, laid out like ``json.dumps(value, indent=4)``.
 

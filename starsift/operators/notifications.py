@@ -1,6 +1,6 @@
 """Storage notifications: which objects they announce, and which of those need a summary."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
@@ -23,9 +23,7 @@ def route(notifications: DataFrame) -> DataFrame:
     A ``rejected`` delivery gets a ``reason``. The others get ``bucket_name`` and the decoded
     ``object_key``, and a ``started`` one also ``input_path`` and ``product_name``.
     """
-    parsed = with_costly(
-        _with_event(notifications), s3=F.from_json(F.get("event.Records", 0), RECORD).s3
-    )
+    parsed = with_costly(_with_event(notifications), s3=_s3_of(F.get("event.Records", 0)))
     reason = (
         F.when(F.col("event").isNull(), "not_json")
         .when(F.coalesce(F.array_size("event.Records"), F.lit(0)) == 0, "no_records")
@@ -66,7 +64,7 @@ def all_records(notifications: DataFrame) -> DataFrame:
     """Every object that a delivery names, also in the records that :func:`route` passes over."""
     records = with_elements(_with_event(notifications), "event.Records", "record_no", "record")
     return (
-        with_costly(records, s3=F.from_json("record", RECORD).s3)
+        with_costly(records, s3=_s3_of(F.col("record")))
         .where(F.col("s3.bucket.name").isNotNull() & F.col("s3.object.key").isNotNull())
         .select(
             "delivery_id",
@@ -141,4 +139,11 @@ def delivery_after_upload(events: DataFrame, within_seconds: int) -> DataFrame:
 
 
 def _with_event(notifications: DataFrame) -> DataFrame:
-    return with_costly(notifications, event=json_text.parse_complete(F.col("payload"), PAYLOAD))
+    """Add the parsed payload as ``event``; null unless it is one complete JSON object."""
+    is_object = json_text.parse_complete(F.col("payload"), StructType()).isNotNull()
+    event = F.from_json(json_text.mark_quoted_objects("payload"), PAYLOAD)
+    return with_costly(notifications, event=F.when(is_object, event))
+
+
+def _s3_of(record: Column) -> Column:
+    return F.from_json(F.when(record.startswith("{"), record), RECORD).s3

@@ -1,5 +1,7 @@
 """Small tables of boundary cases. All of it is made up, and much is broken on purpose."""
 
+import json
+
 from starsift.functions.prompts import ERROR_PREFIX
 from starsift.sources import tables
 from tests.helpers import at, file_body, page, payload, review_rows
@@ -75,6 +77,8 @@ _PAYLOADS = [
     (9, '{"Records": [{"s3": {"bucket": "lake", "object": {"key": "k"}}}]}'),
     (9, '{"Records": [{"s3": {"object": ["k"], "bucket": {"name": "lake"}}}]}'),
     (9, payload(None)),
+    (9, payload("logs/a").replace('{"s3"', '{"twice": 1, "twice": 2, "s3"')),
+    (9, json.dumps({"Records": [json.dumps(json.loads(_SOAP)["Records"][0])]})),
 ]
 
 _URLS = [

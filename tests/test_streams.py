@@ -87,7 +87,7 @@ def test_summaries_survive_disorder_restarts_and_a_crash(spark, tmp_path, odd_di
         "unnamed": 1,
         "not_json": 6,
         "no_records": 7,
-        "no_bucket": 2,
+        "no_bucket": 3,
         "no_key": 2,
     }
 
