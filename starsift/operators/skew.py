@@ -28,7 +28,7 @@ def top_rows(
     """The first ``k`` rows of each group, with their ``rank`` from 1.
 
     Spark applies such a limit in every task before the shuffle, so a large group arrives
-    as ``k`` rows per task.
+    as ``k`` rows per task. It does so up to ``spark.sql.optimizer.windowGroupLimitThreshold``.
     """
     rank = F.rank() if keep_ties else F.row_number()
     ranked = rows.withColumn("rank", rank.over(Window.partitionBy(*keys).orderBy(*order)))

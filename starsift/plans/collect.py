@@ -57,7 +57,9 @@ def export_reviews(reviews: DataFrame, output: str) -> None:
     """Write the archive as one file per product, in order of arrival, repeats included."""
     named = named_reviews(reviews, output)
     rated = named.withColumn("star_rating", ratings.rating("star_rating"))
-    review_files.write(rated, output, order=["review_id"])
+    # Copies are alike, so their order is free; telling them apart lets tasks share a flood of them.
+    told_apart = rated.withColumn("split", F.spark_partition_id())
+    review_files.write(told_apart, output, order=["review_id", "split"])
 
 
 def named_reviews(reviews: DataFrame, output: str) -> DataFrame:

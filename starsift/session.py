@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Even long top lists are cut in every task before they are shuffled.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "100000",
     # Checkpoints are small, quick to write, and removed once nothing refers to them.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.checkpoint.compress": "true",

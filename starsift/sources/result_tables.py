@@ -63,6 +63,11 @@ class UpsertTable:
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Record a micro-batch with at most one row per key. It fits ``foreachBatch`` as it is."""
         generation, batches = self._newest_generation()
+        if batch_id < max(batches, default=0):
+            raise ValueError(
+                f"{self.location} is already past batch {batch_id}."
+                " A stream that starts afresh needs a new output folder."
+            )
         if batch_id in batches:
             # A replayed batch is stored already, but must still run to move its stream's state on.
             changes.write.format("noop").mode("append").save()

@@ -6,6 +6,9 @@ from starsift.session import build_session
 from tests.helpers import write_table
 from tests.odd_tables import ODD_TABLES
 
+# Tests run many plans on few rows, so quick compiling pays more than well-optimised code.
+QUICK_JVM = "-XX:+UseParallelGC -Xms2g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,6 +17,7 @@ def spark(tmp_path_factory):
             # As on a cluster, a task that fails is tried again.
             "spark.master": "local[*,2]",
             "spark.driver.memory": "8g",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

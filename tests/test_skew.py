@@ -5,6 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starsift.operators import skew
+from starsift.scratch import checkpoint
 from tests.helpers import final_plan, rows
 
 
@@ -41,9 +42,10 @@ def test_previous_and_next_values_are_found_across_partitions(events):
     assert rows(skew.with_next(*arguments)) == rows(events.withColumn("found", after))
 
 
-def test_top_rows_are_limited_before_the_shuffle(events):
-    plan = final_plan(skew.top_rows(events, ["key"], ["id"], 3))
-    assert plan.index("Exchange") < plan.index("row_number(), 3, Partial")
+@pytest.mark.parametrize("k", [3, 5000])
+def test_top_rows_are_limited_before_the_shuffle(events, k):
+    plan = final_plan(skew.top_rows(checkpoint(events), ["key"], ["id"], k))
+    assert plan.index("Exchange") < plan.index(f"row_number(), {k}, Partial")
 
 
 @pytest.mark.parametrize("max_bytes", [1, 300, 100_000])
