@@ -71,9 +71,9 @@ def _profiles(counts: DataFrame, words: DataFrame) -> DataFrame:
     by_chance = F.col("n_item") * (n_feature / general.agg(F.sum(n)).scalar())
     telling = checkpoint(
         look_up(look_up(general, words, ["item"], "inner"), contexts, ["feature"])
-        .withColumns({"weight": n * F.log(n / by_chance), "is_shared": n < n_feature})
+        .withColumns({"weight": n * F.log(n / by_chance), "n_elsewhere": n_feature - n})
         .where(F.col("weight") > 0)
-        .select("item", "feature", "weight", "is_shared")
+        .select("item", "feature", "weight", "n_elsewhere")
     )
     well_known = telling.groupBy("item").count().where(F.col("count") >= _FEWEST_TELLING_CONTEXTS)
     return look_up(telling, well_known, ["item"], "left_semi")

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from starsift.operators import neighbours, sketches
+from starsift.operators.vectors import tf_idf
 from starsift.queries import keywords, products, vocabulary
 from starsift.sources.tables import RAW_REVIEWS
 from tests.helpers import plain_words, reviews_of, rows
@@ -102,8 +103,8 @@ def test_similar_products_have_true_cosines_and_are_nearly_the_best(spark, data_
 
 def test_a_search_that_starts_too_narrow_widens_itself(spark):
     weights = np.random.default_rng(0).random((40, 6)) ** 3
-    entries = [(f"p{i}", f"w{j}", float(w), True) for (i, j), w in np.ndenumerate(weights)]
-    frame = spark.createDataFrame(entries, ["item", "feature", "weight", "is_shared"])
+    entries = [(f"p{i}", f"w{j}", float(w), 39) for (i, j), w in np.ndenumerate(weights)]
+    frame = spark.createDataFrame(entries, ["item", "feature", "weight", "n_elsewhere"])
     search = neighbours.Search(probes=2, leaders=5, shortlist=3, audited_items=40, min_quality=1)
     unit = weights / np.linalg.norm(weights, axis=1, keepdims=True)
     closest = (unit @ unit.T - np.eye(40)).argmax(axis=1)
@@ -111,6 +112,20 @@ def test_a_search_that_starts_too_narrow_widens_itself(spark):
     assert dict(rows(found)) == {f"p{i}": f"p{j}" for i, j in enumerate(closest)}
 
 
+def test_a_hub_that_leads_in_no_feature_is_found_without_widening(spark):
+    # Items have ten words each and share at most one: a cosine of 0.1, against 0.3 with the hub.
+    counts = [
+        (f"p{n}", f"w{place}-{(n // 11 * place + n) % 11}", 1)
+        for n in range(121)
+        for place in range(10)
+    ]
+    counts += [("hub", word, 1) for word in {row[1] for row in counts}]
+    weights = tf_idf(spark.createDataFrame(counts, "item string, feature string, n long"))
+    search = neighbours.Search(leaders=3, shortlist=2, hubs=1, min_quality=0)
+    found = dict(rows(neighbours.nearest(weights, 1, search=search).select("item", "neighbour")))
+    assert {found[f"p{n}"] for n in range(121)} == {"hub"}
+
+
 def test_product_clusters_are_settled_and_tight(spark, data_dir):
     vectors = unit_vectors(data_dir, min_share=1 / 50)
     found = rows(products.product_clusters(spark, data_dir))
