@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift.sources import storage
+
 SETTING = "spark.checkpoint.dir"
 
 
@@ -35,6 +37,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame, label: str = "table") -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: smaller, and read only as far as a query needs it."""
+    location = new_folder(rows.sparkSession, label)
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(storage.literal(location))
+
+
 def _local_folder(master: str) -> str:
     if not re.fullmatch(r"local(\[.*\])?", master):
         raise ValueError(f"Set {SETTING} to a folder that all executors of {master} can reach.")
