@@ -6,6 +6,7 @@ and look-alike values therefore don't matter.
 
 import html
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -14,9 +15,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-# How many elements of one name may be open inside each other.
-_DEEPEST_NESTING = 16
-
 _NAME_ENDS = r"(?=[\s/>])"
 _ATTRIBUTE = r"""[\s/]*+[^\s/>=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
 _REST_OF_TAG = r"""(?>[^>=]*)(?:=\s*(?:"[^"]*"|'[^']*'|)[^>=]*)*+>"""
@@ -42,9 +40,21 @@ def visible(page: Column | str) -> Column:
 
 
 def contents(fragment: Column | str, selector: Selector) -> Column:
-    """The inner HTML of every matching element, in document order."""
-    pattern = f"{_start_tag(selector)}(?=({_balanced_content(selector.tag)}))"
-    return F.regexp_extract_all(fragment, F.lit(pattern))
+    """The inner HTML of every matching element, in document order, however deeply it nests.
+
+    An element that is never closed reaches to the end of the fragment.
+    """
+    tag = selector.tag
+    up_to_own_name = f"{_start_tag(selector)}(?=({_other_markup(tag)}(?:<(?i:{tag}))?))"
+
+    def nests(content: Column) -> Column:
+        return F.lower(F.right(content, F.lit(len(tag) + 1))) == f"<{tag.lower()}"
+
+    # Mostly the next tag of an element's name is its end tag, and there is nothing to count.
+    def completed(found: Column) -> Column:
+        return F.when(F.exists(found, nests), _by_depth(fragment, selector)).otherwise(found)
+
+    return _let(F.regexp_extract_all(fragment, F.lit(up_to_own_name)), completed)
 
 
 def first_content(fragment: Column | str, outer: Selector, inner: Selector) -> Column:
@@ -103,12 +113,35 @@ def _start_tag(selector: Selector) -> str:
     )
 
 
-def _balanced_content(tag: str) -> str:
-    """Everything up to the end tag that closes an open ``tag``, or to the end if there is none."""
-    name = f"(?i:{tag}){_NAME_ENDS}"
-    whole_tag = f"(?:[A-Za-z]{_REST_OF_TAG})?+"
-    content = f"(?:[^<]+|<(?!/{name}){whole_tag})*+"
-    for _ in range(_DEEPEST_NESTING):
-        nested = f"<{name}(?:{_REST_OF_TAG})?+{content}(?:</{name})?+"
-        content = f"(?:<(?!/?{name}){whole_tag}[^<]*|[^<]+|{nested})*+"
-    return content
+def _other_markup(tag: str) -> str:
+    """Everything up to the next start or end tag of this name."""
+    return f"(?:[^<]+|<(?!/?(?i:{tag}){_NAME_ENDS})(?:[A-Za-z]{_REST_OF_TAG})?+)*+"
+
+
+def _by_depth(fragment: Column | str, selector: Selector) -> Column:
+    """:func:`contents`, by cutting before every tag of the name and counting the open ones."""
+    name, start_tag = f"(?i:{selector.tag}){_NAME_ENDS}", rf"\A{_start_tag(selector)}"
+    piece = f"(?:<{name}(?:{_REST_OF_TAG})?+|</{name})?+{_other_markup(selector.tag)}"
+
+    def state(depth: Column, length: Column) -> Column:
+        return F.struct(depth.alias("depth"), length.alias("length"))
+
+    def advance(so_far: Column, following: Column) -> Column:
+        step = F.when(so_far.depth == 0, 0).when(following.startswith("</"), -1).otherwise(1)
+        return state(so_far.depth + step, so_far.length + (so_far.depth + step > 0).cast("int"))
+
+    def elements(pieces: Column) -> Column:
+        def element(first: Column, index: Column) -> Column:
+            later = F.slice(pieces, index + 2, F.size(pieces))
+            length = F.aggregate(later, state(F.lit(1), F.lit(1)), advance).length
+            whole = F.array_join(F.slice(pieces, index + 1, length), "")
+            return F.when(first.rlike(start_tag), F.regexp_replace(whole, start_tag, ""))
+
+        return F.filter(F.transform(pieces, element), F.isnotnull)
+
+    return _let(F.regexp_extract_all(fragment, F.lit(piece), 0), elements)
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is mentioned."""
+    return F.transform(F.array(value), use)[0]

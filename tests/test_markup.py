@@ -123,3 +123,15 @@ def test_generated_pages_give_back_what_was_put_in(spark):
             documents[-1] += element("article", content, **{"class": classes})
             expected.append((page_no, position, stars, plain.strip()))
     assert extracted(spark, *documents) == expected
+
+
+def test_an_element_is_read_whole_however_deeply_it_nests(spark):
+    deep = "head " + "<span>" * 200 + "x" + "</span>" * 200 + " tail"
+    wrapped = article("bintang 3", deep).replace("><div", f">{'<article>' * 40}<div", 1)
+    wrapped = wrapped.replace("</div>", f"</div>{'</article>' * 40}")
+    unclosed = article("bintang 2", "a <span>b").replace("</span>", "")
+    assert extracted(spark, article("bintang 5", deep) + wrapped + unclosed) == [
+        (1, 1, 5, "head x tail"),
+        (1, 2, 3, "head x tail"),
+        (1, 3, 2, "a b"),
+    ]
