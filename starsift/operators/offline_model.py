@@ -1,23 +1,33 @@
 """A text generator that needs no service, for dry runs and for sizing jobs.
 
-It writes no prose: it lists the keywords it is given, and shortens lists that it is asked
-to merge. Any ``generate(prompt) -> str`` that calls a real model can take its place.
+It writes no prose. It names keywords from all over the list that it is given, or the lists that
+it is to merge, and accounts for the others by their number and a checksum, so its answer is short
+and yet depends on every keyword. Any ``generate(prompt) -> str`` can take its place.
 """
 
+import itertools
+import re
+import zlib
+
 from starsift.functions.prompts import KEYWORD_SEPARATOR
 
-BULLETS = 5
+NAMED_KEYWORDS = 20
 KEYWORDS_PER_BULLET = 4
 
 
 def list_keywords(prompt: str) -> str:
     """Answer a request or a merge request with a short bulleted list."""
     heading, material = prompt.rpartition("---")[0].split("---", 1)
-    if "KEYWORDS:" in heading:
-        words = [" ".join(w.split()) for w in material.split(KEYWORD_SEPARATOR) if w.strip()]
-        starts = range(0, min(len(words), BULLETS * KEYWORDS_PER_BULLET), KEYWORDS_PER_BULLET)
-        groups = (", ".join(words[start : start + KEYWORDS_PER_BULLET]) for start in starts)
-        bullets = [f"* Buyers mention: {group}" for group in groups]
-    else:
-        bullets = list(dict.fromkeys(filter(None, map(str.strip, material.splitlines()))))
-    return "\n".join(bullets[:BULLETS]) or "* Buyers mention nothing specific"
+    lists, n_unnamed = [material], 0
+    if "KEYWORDS:" not in heading:
+        lists = re.findall(r"Buyers mention: (.*)", material)
+        n_unnamed = sum(map(int, re.findall(r"And (\d+) more", material)))
+    entries = KEYWORD_SEPARATOR.join(lists).split(KEYWORD_SEPARATOR)
+    words = [" ".join(entry.split()) for entry in entries if entry.strip()]
+    n_named = min(len(words), NAMED_KEYWORDS)
+    named = [words[place * (len(words) - 1) // max(n_named - 1, 1)] for place in range(n_named)]
+    groups = itertools.batched(named, KEYWORDS_PER_BULLET)
+    bullets = [f"* Buyers mention: {KEYWORD_SEPARATOR.join(group)}" for group in groups]
+    if n_more := n_unnamed + len(words) - n_named:
+        bullets.append(f"* And {n_more} more (checksum {zlib.crc32(material.encode()):08x})")
+    return "\n".join(bullets) or "* Buyers mention nothing specific"
