@@ -1,6 +1,7 @@
-"""Strict JSON parsing and indented JSON printing, both inside the JVM."""
+"""Strict JSON parsing and indented JSON printing, inside the JVM wherever it can."""
 
 import json
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql.types import ArrayType, DataType, IntegralType, StringType, Str
 
 INDENT = "    "
 
+_DEPTH_PER_LAYER = 200
 _STANDARD_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # A field whose number Spark would print differently: it has a fraction or an exponent, or
@@ -38,6 +40,35 @@ def parse_complete(text: Column, schema: DataType) -> Column:
     return F.transform(F.array(F.from_json(sealed, envelope, options)), unwrap)[0]
 
 
+def load_without_limits(text: str) -> object:
+    """Parse standard JSON in Python, with numbers as they are written; raise ValueError if broken.
+
+    Spark refuses very long strings, names and numbers and very deep nesting. Here values nested
+    hundreds deep are checked on their own and read as null, so no depth overflows the stack.
+    """
+
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not standard JSON.")
+
+    load = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=refuse).decode
+    try:
+        return load(text)
+    except RecursionError:
+        depth, layers = 0, [[]]
+    for token in re.findall(r'''(?s)"(?:[^"\\]++|\\.)*+"?|[^][{}"]++|.''', text):
+        if token in ("[", "{") and (depth := depth + 1) % _DEPTH_PER_LAYER == 0:
+            layers.append([])
+        layers[-1].append(token)
+        if token in ("]", "}"):
+            if depth % _DEPTH_PER_LAYER == 0 and len(layers) > 1:
+                load("".join(layers.pop()))
+                layers[-1].append(" null ")
+            depth -= 1
+    if depth:
+        raise ValueError("The brackets don't match.")
+    return load("".join(layers[0]))
+
+
 def quote_numbers(text: Column | str) -> Column:
     """Quote the numbers of a JSON text that would not survive being read as strings, like 4.50."""
     return F.regexp_replace(text, _NUMBER_FIELD, '":"$1"')

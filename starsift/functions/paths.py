@@ -73,13 +73,17 @@ def product_file(folder: str, product_name: Column | str) -> Column:
     return F.concat(F.lit(folder), escape_name(product_name), F.lit(EXTENSION))
 
 
-def escaped_path(file_uri: Column | str) -> Column:
-    """The path behind a URI that Spark reports, with each escaped name in one piece again."""
-    return F.replace(percent_decode(file_uri), F.lit(_CONTINUED), F.lit(""))
+def unescape_name(escaped: Column | str) -> Column:
+    """The inverse of :func:`escape_name`."""
+    return percent_decode(joined_names(escaped))
 
 
-def product_from_file(file_uri: Column) -> Column:
-    """The product that :func:`product_file` named a file after, from its URI within the folder."""
-    name = F.left(file_uri, F.length(file_uri) - len(EXTENSION))
-    is_escaped = file_uri.contains("%") | file_uri.contains(_CONTINUED)
-    return F.when(is_escaped, percent_decode(escaped_path(name))).otherwise(name)
+def joined_names(path: Column | str) -> Column:
+    """A path of escaped names, with each of the long ones in one piece again."""
+    return F.replace(path, F.lit(_CONTINUED), F.lit(""))
+
+
+def product_from_file(path: Column | str) -> Column:
+    """The product that :func:`product_file` named a file after."""
+    name = F.substring_index(joined_names(path), "/", -1)
+    return percent_decode(F.left(name, F.length(name) - len(EXTENSION)))

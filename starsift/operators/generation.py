@@ -1,26 +1,32 @@
 """Getting pros and cons from a language model, live or from a log of its replies."""
 
-from collections.abc import Callable, Iterator
+import math
+import threading
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
-from typing import Protocol
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions import prompts
 from starsift.operators import keywords as keyword_ops
 from starsift.operators.columns import with_elements
-from starsift.operators.skew import latest
-from starsift.scratch import checkpoint
+from starsift.operators.skew import latest, only_matching
+from starsift.scratch import checkpoint, new_folder
+from starsift.sources import storage
 
 REQUEST = ("product_name", "category")
 
+_REPLY = ("response_text", "error_message")
 
-class Model(Protocol):
+
+class Model(ABC):
     """Anything that can answer requests."""
 
+    @abstractmethod
     def answer(self, requests: DataFrame) -> DataFrame:
         """Swap each request's ``prompt`` for ``call_id``, ``response_text`` and ``error_message``.
 
@@ -28,9 +34,21 @@ class Model(Protocol):
         A failed call has a null ``response_text``. A null prompt must cause no call.
         """
 
+    def with_answers(self, subjects: DataFrame, asked: Mapping[str, Column]) -> DataFrame:
+        """Add the lines that answer each category's prompt, named as the category in lower case."""
+        for category, prompt in asked.items():
+            requests = subjects.withColumns({"category": F.lit(category), "prompt": prompt})
+            lines = prompts.reply_lines(*_REPLY).alias(category.lower())
+            subjects = self.answer(requests).select(*subjects.columns, lines)
+        return subjects
+
+    def for_products(self, products: DataFrame) -> "Model":
+        """The same model, told that it will only be asked about these ``product_name`` values."""
+        return self
+
 
 @dataclass(frozen=True)
-class RecordedModel:
+class RecordedModel(Model):
     """Answers each request with the latest logged call for its product and category."""
 
     replies: DataFrame
@@ -38,51 +56,101 @@ class RecordedModel:
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """See :meth:`Model.answer`."""
+        return requests.drop("prompt").join(self._last_calls(), list(REQUEST), "left")
+
+    def with_answers(self, subjects: DataFrame, asked: Mapping[str, Column]) -> DataFrame:
+        """See :meth:`Model.with_answers`. The log is read and joined once for all categories."""
+        by_category = F.collect_list(F.struct("category", F.struct(*_REPLY)))
+        logged = self._last_calls().groupBy("product_name")
+        replies = logged.agg(F.map_from_entries(by_category).alias("_replies"))
+        lines = {
+            category.lower(): prompts.reply_lines(*(F.col("_replies")[category][n] for n in _REPLY))
+            for category in asked
+        }
+        answered = subjects.join(replies, "product_name", "left").withColumns(lines)
+        return answered.select(*subjects.columns, *lines)
+
+    def for_products(self, products: DataFrame) -> Model:
+        """See :meth:`Model.for_products`. The calls for other products are never ranked."""
+        return replace(self, replies=only_matching(self.replies, products, "product_name"))
+
+    def _last_calls(self) -> DataFrame:
         calls = self.replies
         if self.skip_failures:
             calls = calls.where(F.col("response_text").isNotNull())
-        last_calls = latest(calls, REQUEST, ["called_at", "call_id"]).select(
-            *REQUEST, "call_id", "response_text", "error_message"
-        )
-        return requests.drop("prompt").join(last_calls, list(REQUEST), "left")
+        return latest(calls, REQUEST, ["called_at", "call_id"]).select(*REQUEST, "call_id", *_REPLY)
 
 
 @dataclass(frozen=True)
-class LiveModel:
+class LiveModel(Model):
     """Calls ``generate(prompt)`` on the executors, once per request.
 
-    At most ``tasks`` times ``threads_per_task`` calls are under way at a time; ``tasks``
-    defaults to the cluster's cores. Answers are checkpointed at once, so only a task that
-    fails midway repeats calls. An exception becomes that request's ``error_message``.
+    A task makes about ``calls_per_task`` calls at most, and its answers are stored at once, so a
+    lost executor repeats no more than that. With ``tasks``, only so many run at a time, each with
+    ``threads_per_task`` calls under way; without, every core runs one. An exception, or no reply
+    within ``timeout_seconds``, becomes that request's ``error_message``.
     """
 
     generate: Callable[[str], str]
     tasks: int | None = None
     threads_per_task: int = 1
+    calls_per_task: int = 250
+    timeout_seconds: float = 300
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """See :meth:`Model.answer`."""
-        tasks = self.tasks or requests.sparkSession.sparkContext.defaultParallelism
-        no_text = F.lit(None).cast("string")
-        shape = requests.drop("prompt").withColumns(
-            {"response_text": no_text, "error_message": no_text}
-        )
-        answers = requests.repartition(tasks).mapInArrow(self._answer_batches, shape.schema)
-        return checkpoint(answers).withColumn("call_id", F.lit(None).cast("long"))
+        requests = checkpoint(requests)
+        at_once = self.tasks or requests.sparkSession.sparkContext.defaultParallelism
+        n_tasks = max(at_once, math.ceil(requests.count() / self.calls_per_task))
+        # Each partition deals its rows out in turn, starting with a task of its own.
+        turn = F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
+        dealt = requests.withColumn("_task", F.pmod(turn, F.lit(n_tasks)).cast("int"))
+        if self.tasks is None or n_tasks == at_once:
+            answers = checkpoint(self._ask(dealt, n_tasks))
+        else:
+            answers = self._ask_in_waves(dealt, math.ceil(n_tasks / at_once))
+        return answers.withColumn("call_id", F.lit(None).cast("long"))
+
+    def _ask_in_waves(self, dealt: DataFrame, n_waves: int) -> DataFrame:
+        """Spark can't limit how many tasks of a stage run at once, so each wave is a job."""
+        spark, folder = dealt.sparkSession, new_folder(dealt.sparkSession, "calls")
+        waves = dealt.withColumn("wave", F.floor(F.col("_task") / self.tasks))
+        waves.repartition("wave").write.partitionBy("wave").parquet(f"{folder}/requests")
+        waves = spark.read.parquet(storage.literal(f"{folder}/requests"))
+        for wave in range(n_waves):
+            answers = self._ask(waves.where(F.col("wave") == wave).drop("wave"), self.tasks)
+            answers.write.mode("append").parquet(f"{folder}/answers")
+        return spark.read.parquet(storage.literal(f"{folder}/answers"))
+
+    def _ask(self, dealt: DataFrame, n_tasks: int) -> DataFrame:
+        requests = dealt.repartitionById(n_tasks, F.col("_task") % n_tasks).drop("_task")
+        no_reply = dict.fromkeys(_REPLY, F.lit(None).cast("string"))
+        shape = requests.drop("prompt").withColumns(no_reply)
+        return requests.mapInArrow(self._answer_batches, shape.schema)
 
     def _answer_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(self.threads_per_task) as pool:
             for batch in batches:
-                results = list(pool.map(self._call, batch["prompt"].to_pylist()))
+                results = list(pool.map(self._call_in_time, batch["prompt"].to_pylist()))
                 yield (
                     batch.drop_columns("prompt")
                     .append_column("response_text", pa.array((r[0] for r in results), pa.string()))
                     .append_column("error_message", pa.array((r[1] for r in results), pa.string()))
                 )
 
-    def _call(self, prompt: str | None) -> tuple[bytes | None, bytes | None]:
+    def _call_in_time(self, prompt: str | None) -> tuple[bytes | None, bytes | None]:
+        """A call can't be interrupted, so one that hangs is left behind in a thread of its own."""
+        if prompt is None:
+            return None, None
+        results = [(None, f"no reply within {self.timeout_seconds:g} seconds".encode())]
+        caller = threading.Thread(target=lambda: results.append(self._call(prompt)), daemon=True)
+        caller.start()
+        caller.join(self.timeout_seconds)
+        return results[-1]
+
+    def _call(self, prompt: str) -> tuple[bytes | None, bytes | None]:
         try:
-            reply = None if prompt is None else self.generate(prompt)
+            reply = self.generate(prompt)
             return (None if reply is None else reply.encode(errors="replace")), None
         except Exception as error:
             return None, str(error).encode(errors="replace")

@@ -1,6 +1,6 @@
 """Choosing the keywords that summaries are written from."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -63,9 +63,11 @@ def select_keywords(
     return chosen
 
 
-def keyword_lists(keywords: DataFrame, keys: Sequence[str] = PRODUCT_SENTIMENT) -> DataFrame:
+def keyword_lists(
+    keywords: DataFrame, keys: Sequence[str] = PRODUCT_SENTIMENT, may_be_hot: bool = True
+) -> DataFrame:
     """Each group's words as one sorted array, ``keywords``."""
-    return keywords.groupBy(*keys).agg(_sorted_list(F.col("word")).alias("keywords"))
+    return _sorted_lists(keywords, keys, {"keywords": F.col("word")}, may_be_hot)
 
 
 def joined_lists(keywords: DataFrame) -> DataFrame:
@@ -78,18 +80,18 @@ def joined_lists(keywords: DataFrame) -> DataFrame:
 
 
 def keywords_by_sentiment(
-    subjects: DataFrame, reviews: DataFrame, key: str, rules: KeywordRules = DEFAULT_KEYWORDS
+    subjects: DataFrame,
+    reviews: DataFrame,
+    key: str,
+    rules: KeywordRules = DEFAULT_KEYWORDS,
+    may_be_hot: bool = True,
 ) -> DataFrame:
     """Add ``positive_keywords``, ``negative_keywords`` and ``neutral_keywords`` to ``subjects``.
 
     ``subjects`` has one row per ``key``; one whose reviews yield no keyword gets empty lists.
     """
     members = {f"{s}_keywords": F.when(has_sentiment(s), F.col("word")) for s in SENTIMENTS}
-    lists = (
-        select_keywords(reviews, key, rules)
-        .groupBy(key)
-        .agg(*(_sorted_list(word).alias(name) for name, word in members.items()))
-    )
+    lists = _sorted_lists(select_keywords(reviews, key, rules), [key], members, may_be_hot)
     found = subjects.join(lists, key, "left")
     return found.withColumns({name: F.coalesce(name, F.array()) for name in members})
 
@@ -143,9 +145,21 @@ def compare_rules(counts: DataFrame, max_count: int = MAX_COUNT, k: int = TOP_K)
     )
 
 
-def _sorted_list(word: Column) -> Column:
-    """A group's keywords as a single value, which prompts and summary documents have to be.
+def _sorted_lists(
+    keywords: DataFrame, keys: Sequence[str], members: Mapping[str, Column], may_be_hot: bool
+) -> DataFrame:
+    """Each group's keywords as single values, which prompts and summary documents have to be.
 
-    It holds distinct words, never reviews, and ``KeywordRules.max_keywords`` bounds it.
+    Where a group may be hot, the words of each initial are sorted by a task of their own, and the
+    group's task only strings those pieces together. The words of one file need no such care.
     """
-    return F.sort_array(F.collect_list(word))
+    lists = [F.sort_array(F.collect_list(word)).alias(name) for name, word in members.items()]
+    if not may_be_hot:
+        return keywords.groupBy(*keys).agg(*lists)
+    return (
+        keywords.groupBy(*keys, F.substring("word", 1, 1).alias("initial"))
+        .agg(*lists)
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct("initial", *members))).alias("pieces"))
+        .select(*keys, *(F.flatten(F.col("pieces")[name]).alias(name) for name in members))
+    )

@@ -96,7 +96,9 @@ def repeated_calls(uploads: DataFrame) -> DataFrame:
     upload = ["upload_id", "uploaded_at", "summary_path"]
     reviews = upload_ops.review_records(usable.select(*upload, "records").repartition("upload_id"))
     keywords = keyword_ops.capped(count_words(reviews, [*upload, "sentiment"]))
-    lists = keyword_ops.keyword_lists(keyword_ops.with_category(keywords), [*upload, "category"])
+    lists = keyword_ops.keyword_lists(
+        keyword_ops.with_category(keywords), [*upload, "category"], may_be_hot=False
+    )
     asked = text.digest(prompts.join_keywords("keywords")).alias("asked")
     calls = checkpoint(lists.select(*keys, *UPLOAD_ORDER, asked))
     return (

@@ -14,6 +14,7 @@ from starsift.scratch import checkpoint
 Order = Sequence[Column | str]
 
 MAX_BROADCAST_BYTES = 32 << 20
+MAX_LISTED_KEYS = 200
 
 # Hot rows are sent out twice, and a few ten thousand of them already match most rows.
 _HOT_ROW_BYTES = 4 << 20
@@ -51,6 +52,18 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(table, ["_route", *keys], how).drop("_route")
 
 
+def only_matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` of a table whose ``key`` is in ``wanted``, reading as little of it as can be.
+
+    A few keys become a filter that lets the scan skip the rest; many are joined.
+    """
+    wanted = wanted.select(key).distinct()
+    values = [row[0] for row in wanted.limit(MAX_LISTED_KEYS + 1).collect()]
+    if len(values) <= MAX_LISTED_KEYS:
+        return rows.where(F.col(key).isin(values))
+    return look_up(rows, wanted, [key], "left_semi").select(*rows.columns)
+
+
 def look_up_by_weight(
     rows: DataFrame,
     table: DataFrame,
@@ -86,24 +99,29 @@ def with_running_total(
 
 def with_position(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
     """Add each row's place in its group, from 1."""
+    return numbered(sorted_pieces(rows, keys, order), keys, name)
+
+
+def sorted_pieces(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """The rows sorted once and kept, in even partitions that cut right through large groups."""
     pieces = _in_pieces(rows, keys, order).sortWithinPartitions(*keys, *order)
-    return number_as_stored(pieces, keys, "_piece", name).select(*rows.columns, name)
+    return checkpoint(pieces.withColumn("_row", F.monotonically_increasing_id()))
 
 
-def number_as_stored(rows: DataFrame, keys: Sequence[str], piece: str, name: str) -> DataFrame:
-    """Number each group's rows from 1, if they lie in order within each ``piece`` of the group.
+def numbered(pieces: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Number each group's rows in :func:`sorted_pieces` from 1.
 
-    Row ids are consecutive within such a piece, so every piece only needs a shift.
+    Row ids are consecutive within a piece, so every piece only needs a shift.
     """
-    stored = checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
-    last_place = F.sum("_size").over(Window.partitionBy(*keys).orderBy(piece))
+    last_place = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_piece"))
     shifts = (
-        stored.groupBy(*keys, piece)
+        pieces.groupBy(*keys, "_piece")
         .agg(F.count("*").alias("_size"), F.max("_row").alias("_last_row"))
-        .select(*keys, piece, "_size", (last_place - F.col("_last_row")).alias("_shift"))
+        .select(*keys, "_piece", "_size", (last_place - F.col("_last_row")).alias("_shift"))
     )
-    shifted = look_up_by_weight(stored, shifts, [*keys, piece], "_size")
-    return shifted.select(*rows.columns, (F.col("_row") + F.col("_shift")).alias(name))
+    shifted = look_up_by_weight(pieces, shifts, [*keys, "_piece"], "_size")
+    place = (F.col("_row") + F.col("_shift")).alias(name)
+    return shifted.select(*pieces.drop("_piece", "_row").columns, place)
 
 
 def with_previous(

@@ -35,16 +35,18 @@ def with_pros_and_cons(subjects: DataFrame, model: Model) -> DataFrame:
 
     A side without keywords causes no call and stays empty; a failed call leaves its error line.
     """
-    for category, sentiment in SENTIMENT_OF.items():
-        keywords = F.col(f"{sentiment}_keywords")
-        is_asked = F.size(keywords) > 0
-        prompt = F.when(is_asked, prompts.prompt("category", prompts.join_keywords(keywords)))
-        requests = subjects.withColumn("category", F.lit(category)).withColumn("prompt", prompt)
-        lines = F.when(is_asked, F.col("lines")).otherwise(F.array())
-        subjects = generation.with_lines(model.answer(requests)).select(
-            *subjects.columns, lines.alias(category.lower())
+    keywords = {c: F.col(f"{sentiment}_keywords") for c, sentiment in SENTIMENT_OF.items()}
+    asked = {
+        category: F.when(
+            F.size(words) > 0, prompts.prompt(F.lit(category), prompts.join_keywords(words))
         )
-    return subjects
+        for category, words in keywords.items()
+    }
+    lines = {
+        category.lower(): F.when(F.size(words) > 0, F.col(category.lower())).otherwise(F.array())
+        for category, words in keywords.items()
+    }
+    return model.with_answers(subjects, asked).withColumns(lines)
 
 
 def clock(now: datetime | None = None) -> Column:

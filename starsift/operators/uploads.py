@@ -6,15 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions import paths, ratings
-from starsift.operators.columns import with_costly, with_elements
+from starsift.operators.columns import with_elements
 from starsift.operators.keywords import DEFAULT_KEYWORDS, KeywordRules, keywords_by_sentiment
 from starsift.operators.skew import latest
-from starsift.sources import review_files
+from starsift.sources import object_store, review_files
 
 OBJECT = ("bucket_name", "object_key")
 UPLOAD_ORDER = ("uploaded_at", "upload_id")
 
 OK, SKIPPED, UNNAMED, EMPTY, CORRUPT = "ok", "skipped", "unnamed", "empty", "corrupt"
+MISSING = "missing"
 
 
 def with_paths(objects: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def inspect(uploads: DataFrame) -> DataFrame:
 
     The ``body`` is kept only where someone will want to look at it: on faulty uploads.
     """
-    parsed = with_costly(with_paths(uploads), records=review_files.records("body"))
+    parsed = review_files.with_records(with_paths(uploads))
     status = (
         F.when(~paths.is_review_key("object_key"), SKIPPED)
         .when(F.col("product_name") == "", UNNAMED)
@@ -44,6 +45,18 @@ def inspect(uploads: DataFrame) -> DataFrame:
     return judged.withColumn("body", F.when(is_faulty(), F.col("body")))
 
 
+def inspect_stored(objects: DataFrame, root: str) -> DataFrame:
+    """As :func:`inspect`, for objects whose bodies lie in storage; those without are ``missing``.
+
+    Each counts as uploaded at its ``received_at``, under an id made from its name and body.
+    """
+    fetched = object_store.with_bodies(objects, root).withColumns(
+        {"upload_id": F.xxhash64(*OBJECT, "body"), "uploaded_at": F.col("received_at")}
+    )
+    status = F.when(F.col("is_stored"), F.col("status")).otherwise(MISSING)
+    return inspect(fetched).withColumn("status", status).drop("is_stored")
+
+
 def is_faulty() -> Column:
     """Whether an inspected upload was meant to be summarised but can't be."""
     return F.col("status").isin(CORRUPT, UNNAMED)
@@ -67,7 +80,7 @@ def review_records(inspected: DataFrame) -> DataFrame:
 
 def read_records(uploads: DataFrame) -> DataFrame:
     """The records of every readable upload, whatever its key, each with its product."""
-    parsed = with_costly(with_paths(uploads), records=review_files.records("body"))
+    parsed = review_files.with_records(with_paths(uploads))
     return review_records(parsed).select(
         "upload_id", "record_no", "product_name", *review_files.RECORD.names
     )
@@ -98,4 +111,4 @@ def with_keywords(files: DataFrame, rules: KeywordRules = DEFAULT_KEYWORDS) -> D
     n_reviews = F.size("records").cast("long")
     subjects = files.withColumn("n_reviews", n_reviews).drop("records")
     reviews = review_records(files.select("upload_id", "records").repartition("upload_id"))
-    return keywords_by_sentiment(subjects, reviews, "upload_id", rules)
+    return keywords_by_sentiment(subjects, reviews, "upload_id", rules, may_be_hot=False)

@@ -9,7 +9,7 @@ from starsift.functions import ratings
 from starsift.operators import pages as page_ops
 from starsift.operators import runs as run_ops
 from starsift.operators.pages import DEFAULT_LAYOUT, PageLayout
-from starsift.operators.skew import look_up, with_position
+from starsift.operators.skew import look_up, numbered, sorted_pieces
 from starsift.scratch import checkpoint
 from starsift.sources import result_tables, review_files, storage
 from starsift.sources.tables import require_columns
@@ -24,8 +24,7 @@ class Collection:
 
     def numbered_reviews(self) -> DataFrame:
         """The reviews with their place in their file, ``review_no``."""
-        numbered = with_position(self.reviews, ["run_id"], ["page_no", "position"], "review_no")
-        return numbered.select(
+        return numbered(self.reviews, ["product_name"], "review_no").select(
             "product_name", F.col("review_no").cast("int"), "run_id", "star_rating", "review_text"
         )
 
@@ -41,8 +40,9 @@ def collect_reviews(
     found = checkpoint(page_ops.first_sightings(page_ops.containers(pages, layout)))
     yields = checkpoint(run_ops.with_yield(runs, found))
     files = run_ops.supplying_runs(yields)
-    reviews = look_up(found, files.drop("n_reviews"), ["run_id"], "inner")
-    review_files.write(reviews, output, order=["page_no", "position"])
+    supplied = look_up(found, files.drop("n_reviews"), ["run_id"], "inner")
+    reviews = sorted_pieces(supplied, ["product_name"], ["page_no", "position"])
+    review_files.write_sorted(reviews, output)
     empty = yields.where(F.col("n_reviews") == 0).select(*runs.columns, "product_name")
     result_tables.append_new(empty, empty_runs_location(output), ["run_id"])
     return Collection(files, reviews)

@@ -1,6 +1,6 @@
 """The job that turns storage notifications into requests for summaries."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starsift.functions import paths
 from starsift.operators import notifications as notification_ops
@@ -35,12 +35,17 @@ def record_rejects(notifications: DataFrame, output: str) -> DataFrame:
 
 def requested(uploads: DataFrame, output: str) -> DataFrame:
     """The uploads of the objects that :func:`dispatch_uploads` has requested in ``output``."""
-    requests = uploads.sparkSession.read.parquet(storage.literal(requests_location(output)))
+    requests = read_requests(uploads.sparkSession, output)
     located = uploads.withColumn("input_path", paths.object_path(*OBJECT))
     found = look_up(located, requests.select("input_path").distinct(), ["input_path"], "left_semi")
     return found.select(*uploads.columns)
 
 
+def read_requests(spark: SparkSession, output: str) -> DataFrame:
+    """The requests that :func:`dispatch_uploads` has recorded in ``output``."""
+    return spark.read.parquet(storage.literal(requests_location(output)))
+
+
 def requests_location(output: str) -> str:
     """The table of summary requests."""
     return f"{storage.absolute(output)}/requests"

@@ -32,29 +32,37 @@ def refresh_store(uploads: DataFrame, summarizer: Summarizer, store: str) -> Dat
 
 
 def repair_summaries(
-    summaries: DataFrame,
-    model: Model,
-    store: str,
-    now: datetime | None = None,
-    only_repaired: bool = False,
+    summaries: DataFrame, model: Model, store: str, now: datetime | None = None
 ) -> DataFrame:
     """Write flat ``summaries`` to ``store``, with their failed lists asked for again.
 
     Returns one row per failed list. Keywords, other lists and the time of summaries that
     weren't repaired stay as they are.
     """
-    retries = checkpoint(summary_ops.retry_failed(summaries, model))
-    merged = summary_ops.with_repairs(summaries, retries, summary_ops.clock(now))
-    summary_files.write_to_store(merged.where("repaired") if only_repaired else merged, store)
+    retries, merged = _retried(summaries, model, now)
+    summary_files.write_to_store(merged, store)
     return retries
 
 
-def repair_store(spark: SparkSession, model: Model, store: str) -> DataFrame:
-    """Ask again for the pros and cons in a store that hold only an API error, and rewrite those."""
-    # A scan gives each task only a few dozen files, so the rows are gathered first.
-    stored = summary_files.read_store(spark, store).repartition("summary_path")
+def repair_store(spark: SparkSession, model: Model, store: str, rescan: bool = False) -> DataFrame:
+    """Ask again for the pros and cons that hold only an API error, and rewrite their files.
+
+    ``store`` may also be the folder of one bucket, as the backfill and the chain write it. The
+    ``summary_path`` in the result is that of the file within it. ``rescan`` lists the folder, to
+    find documents that other programs have added.
+    """
+    files = summary_files.read_files(spark, store, rescan)
+    stored = files.withColumnRenamed("path", "summary_path")
     has_failed = prompts.has_failed("summary.pros") | prompts.has_failed("summary.cons")
-    return repair_summaries(_snapshot(stored.where(has_failed)), model, store, only_repaired=True)
+    retries, merged = _retried(_snapshot(stored.where(has_failed)), model, None)
+    summary_files.write_files(merged.where("repaired"), store, F.col("summary_path"))
+    return retries
+
+
+def _retried(summaries: DataFrame, model: Model, now: datetime | None) -> tuple[DataFrame, ...]:
+    """The new answers for the failed lists, and all summaries with them merged in."""
+    retries = checkpoint(summary_ops.retry_failed(summaries, model))
+    return retries, summary_ops.with_repairs(summaries, retries, summary_ops.clock(now))
 
 
 def _snapshot(stored: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
 """Jobs that write summaries: from uploaded files, from the review archive or from pages."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions import paths
@@ -12,14 +12,15 @@ from starsift.operators import summaries as summary_ops
 from starsift.operators import uploads as upload_ops
 from starsift.operators.generation import Model
 from starsift.operators.keywords import DEFAULT_KEYWORDS, KeywordRules, keywords_by_sentiment
-from starsift.operators.pages import DEFAULT_LAYOUT, PageLayout
+from starsift.operators.pages import DEFAULT_LAYOUT, PAGE, PageLayout
 from starsift.operators.reviews import count_per_product
-from starsift.operators.skew import look_up
+from starsift.operators.runs import with_product
+from starsift.operators.skew import latest, look_up
 from starsift.plans import collect
 from starsift.scratch import checkpoint
 from starsift.sources import result_tables, review_files, storage, summary_files
 
-_MANIFEST = "product_name string, run_id bigint, n_reviews bigint"
+_MANIFEST = "product_name string, run_id bigint, n_reviews bigint, pages_seen bigint"
 
 
 @dataclass(frozen=True)
@@ -42,6 +43,10 @@ class Summarizer:
         at = F.greatest(summary_ops.clock(self.now), "uploaded_at")
         return self._finish(subjects, at)
 
+    def for_products(self, products: DataFrame) -> "Summarizer":
+        """The same summarizer, for when only a few of all products are due."""
+        return replace(self, model=self.model.for_products(products))
+
     def _finish(self, subjects: DataFrame, at: Column) -> DataFrame:
         written = summary_ops.with_pros_and_cons(subjects, self.model)
         return checkpoint(summary_ops.stamped(written, at))
@@ -74,6 +79,26 @@ def summarize_files(
     return summaries
 
 
+def summarize_stored(requests: DataFrame, summarizer: Summarizer, root: str) -> DataFrame:
+    """Summarise the requested objects from their files in the storage ``root``, and return that.
+
+    ``requests`` have an ``input_path``, ``received_at`` and ``delivery_id``; the latest usable one
+    for a summary wins. Summaries go to the folder of their input's bucket, and requests for
+    missing, unnamed or corrupt files to quarantine.
+    """
+    order = ["received_at", "delivery_id"]
+    bucket, key = (F.get(F.split("input_path", "/", 4), place) for place in (2, 3))
+    objects = latest(requests, ["input_path"], order).select(
+        bucket.alias("bucket_name"), key.alias("object_key"), *order
+    )
+    inspected = take_in(upload_ops.inspect_stored(objects, root), root)
+    missing = inspected.where(F.col("status") == upload_ops.MISSING).select("input_path", *order)
+    result_tables.quarantine(missing, root, "requests", "delivery_id", "input_path")
+    summaries = summarizer.of_uploads(latest(upload_ops.usable(inspected), ["summary_path"], order))
+    summary_files.write_to_store(summaries, root)
+    return summaries
+
+
 def summarize_archive(reviews: DataFrame, summarizer: Summarizer, output: str) -> DataFrame:
     """Summarise every product of the review archive into ``output``, and return the summaries."""
     named = collect.named_reviews(reviews, output)
@@ -91,24 +116,49 @@ def summarize_pages(
 ) -> DataFrame:
     """Collect review files from pages, summarise the written files, and return the summaries.
 
-    A numbered manifest records what the first stage wrote. If the newest one hasn't been
-    summarised, the job stopped between the stages and now goes on from those files.
+    A numbered manifest records what the first stage wrote, and only those files are read. If the
+    newest one hasn't been summarised, the job stopped between the stages. It then goes on from
+    those files, and collects only the products that have had further pages since.
     """
     spark = runs.sparkSession
-    manifest = _unfinished_manifest(output)
-    if manifest is None:
-        manifest = _new_manifest(output)
-        collection = collect.collect_reviews(runs, pages, output, layout)
-        result_tables.write_committed(collection.files, manifest)
-    files = spark.read.schema(_MANIFEST).parquet(storage.literal(manifest))
-    written = review_files.read_written(spark, output)
-    reviews = look_up(written, files, ["product_name"], "left_semi")
+    seen = _pages_seen(runs, pages)
+    unfinished = _read_manifest(spark, _unfinished_manifest(output))
+    if unfinished is not None:
+        due = seen.join(unfinished, ["product_name", "pages_seen"], "left_anti")
+        runs = look_up(with_product(runs), due, ["product_name"], "left_semi").select(*runs.columns)
+        pages = look_up(pages, runs.select("run_id"), ["run_id"], "left_semi")
+    files = collect.collect_reviews(runs, pages, output, layout).files.join(seen, "product_name")
+    if unfinished is not None:
+        files = files.unionByName(unfinished.join(files, "product_name", "left_anti"))
+    manifest = _new_manifest(output)
+    result_tables.write_committed(files, manifest)
+
+    files = _read_manifest(spark, manifest).drop("pages_seen")
+    reviews = review_files.read_written(spark, output, products=files)
     summaries = summarizer.of_products(files, reviews)
     summary_files.write_by_product(summaries, output)
     storage.touch(f"{manifest}/_summarized")
     return summaries
 
 
+def _pages_seen(runs: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per product, a number that changes when one of its runs gets another page."""
+    named = with_product(runs).select("run_id", "product_name")
+    return (
+        pages.select(*PAGE)
+        .distinct()
+        .groupBy("run_id")
+        .agg(F.bit_xor(F.xxhash64(*PAGE)).alias("pages_seen"))
+        .join(named, "run_id")
+        .groupBy("product_name")
+        .agg(F.bit_xor("pages_seen").alias("pages_seen"))
+    )
+
+
+def _read_manifest(spark: SparkSession, location: str | None) -> DataFrame | None:
+    return location and spark.read.schema(_MANIFEST).parquet(storage.literal(location))
+
+
 def _manifests(output: str) -> tuple[str, int]:
     """The folder of the manifests, and the number of the newest."""
     folder = f"{storage.absolute(output)}/_manifests"

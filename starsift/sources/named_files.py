@@ -3,27 +3,38 @@
 Spark's own writers choose file names themselves. Here each task writes to a staging folder
 and renames the finished file into place, so readers see the old file or the new one and
 never half of one. A repeated task writes the same bytes again; no other file is touched.
+
+Every task also adds its files' names to a Parquet manifest, so that reading them back needs no
+listing. Readers start from a table of paths, and only executors ever open or list a file.
 """
 
 import itertools
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from starsift.functions.paths import EXTENSION
+from starsift.scratch import checkpoint
 from starsift.sources import storage
 
+MANIFESTS = "_files"
+
 _COPY_BYTES = 8 << 20
-_FILES_PER_BATCH = 256
+_BYTES_PER_BATCH, _BYTES_PER_ROW = 16 << 20, 256
+
+# The folders in which jobs keep their own records, beside the files that they write.
+_BOOKKEEPING = r"(\A|/)_(files|manifests|progress|quarantine|reports|staging-\w+|written)\z"
 
 
 @dataclass(frozen=True)
@@ -44,107 +55,169 @@ class Framing:
         yield self.closing
 
 
-def scan(spark: SparkSession, folder: str, source_format: str, **options: str) -> DataFrame:
-    """Read all JSON files below ``folder`` with one of Spark's sources; none if it is missing."""
-    return spark.read.load(
-        [storage.literal(folder)] if storage.exists(folder) else [],
-        source_format,
-        pathGlobFilter=f"*{EXTENSION}",
-        recursiveFileLookup=True,
-        **options,
-    )
-
-
-def with_content(rows: DataFrame, folder: str, path: Column) -> DataFrame:
-    """Add the bytes of each row's file ``path`` below ``folder`` as ``content``; null if missing.
-
-    Unlike :func:`scan` this lists no folder, so the other files cost nothing.
-    """
+@dataclass(frozen=True)
+class FileSet:
+    """The files of one ``kind`` that the library has written below a ``folder``."""
+
+    folder: str
+    kind: str
+
+    @property
+    def manifest_path(self) -> str:
+        """Where the manifest lies within the folder."""
+        return f"{MANIFESTS}/{self.kind}"
+
+    def has_manifest(self) -> bool:
+        """Whether any such file was ever written here."""
+        return storage.exists(f"{storage.absolute(self.folder)}/{self.manifest_path}")
+
+    def manifest(self, spark: SparkSession) -> DataFrame:
+        """The ``path`` of every file that was written, once."""
+        location = storage.literal(f"{storage.absolute(self.folder)}/{self.manifest_path}")
+        locations = [location] if self.has_manifest() else []
+        return spark.read.schema("path string").parquet(*locations).distinct()
+
+    def adopt(self, files: DataFrame) -> None:
+        """Add the ``path`` of files that others have written to the manifest."""
+        location = f"{storage.absolute(self.folder)}/{self.manifest_path}"
+        files.select("path").write.mode("append").parquet(location)
+
+    def write_documents(self, rows: DataFrame, path: Column, text: Column) -> None:
+        """Write each row's ``text`` as the file ``path``."""
+        with _Staging(self) as staging:
+
+            def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for target, content in _rows(batches):
+                    staging.publish(staging.write([content]), target)
+                staging.record_published()
+                return iter(())
+
+            _entries(rows, path, text).mapInArrow(write, "unused int").collect()
+
+    def write_sorted(self, rows: DataFrame, path: Column, text: Column, framing: Framing) -> None:
+        """Write the ``text`` of all rows with the same ``path`` as one file.
+
+        The rows must be range-partitioned and sorted, so that many tasks share the sorting and
+        printing of a large file. Files inside one partition are finished there. The two at its ends
+        may go on in the neighbouring partitions; a second stage strings their parts together.
+        """
+        with _Staging(self) as staging:
+
+            def write_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                ends = []
+                joined = (_join_per_file(batch, framing.separator) for batch in batches)
+                for target, group in itertools.groupby(_rows(joined), itemgetter(0)):
+                    if len(ends) == 2:
+                        staging.publish(*ends.pop())
+                    ends.append((staging.write(framing.around(row[1:] for row in group)), target))
+                staging.record_published()
+                part_no = TaskContext.get().partitionId()
+                for part, target in ends:
+                    yield pa.record_batch({"path": [target], "part_no": [part_no], "part": [part]})
+
+            def join_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for target, group in itertools.groupby(_rows(batches), itemgetter(0)):
+                    parts = [part for _, _, part in group]
+                    if len(parts) > 1:
+                        insides = (staging.read_inside(part, framing) for part in parts)
+                        parts = [staging.write(framing.around(insides))]
+                    staging.publish(parts[0], target)
+                staging.record_published()
+                return iter(())
+
+            (
+                _entries(rows, path, text)
+                .mapInArrow(write_parts, "path string, part_no bigint, part string")
+                .repartition(rows.sparkSession.sparkContext.defaultParallelism, "path")
+                .sortWithinPartitions("path", "part_no")
+                .mapInArrow(join_parts, "unused int")
+                .collect()
+            )
+
+
+def visit(
+    rows: DataFrame,
+    folder: str,
+    added: str,
+    look: Callable[[FileSystem, str, dict], Iterable[dict]],
+) -> DataFrame:
+    """Add the columns ``added``, with one row for each that ``look(system, root, row)`` yields."""
     location = storage.absolute(folder)
+    schema = StructType([*rows.schema, *StructType.fromDDL(added)])
+    arrow_schema = to_arrow_schema(schema)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def look_at_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = storage.resolve(location)
-        for batch in batches:
-            for few in pa.table(batch).to_batches(_FILES_PER_BATCH):
-                content = [_read(system, f"{root}/{name}") for name in few["path"].to_pylist()]
-                yield few.append_column("content", pa.array(content, pa.binary()))
+        pending, size = [], 0
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            for found in look(system, root, row):
+                pending.append(row | found)
+                size += _BYTES_PER_ROW + len(found.get("content") or b"")
+                if size >= _BYTES_PER_BATCH:
+                    yield pa.RecordBatch.from_pylist(pending, arrow_schema)
+                    pending, size = [], 0
+        yield pa.RecordBatch.from_pylist(pending, arrow_schema)
 
     # Names are tiny beside their files, so their size would be given far too few tasks.
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    named = rows.withColumn("path", path).repartition(cores, "path")
-    schema = StructType([*named.schema, StructField("content", BinaryType())])
-    return named.mapInArrow(read, schema).drop("path")
+    return rows.repartition(cores).mapInArrow(look_at_all, schema)
 
 
-def write_documents(rows: DataFrame, folder: str, path: Column, text: Column) -> None:
-    """Write each row's ``text`` as the file ``path`` below ``folder``."""
-    documents = rows.select(path.alias("path"), text.cast("binary").alias("content"))
-    with _Staging(folder) as staging:
+def with_content(files: DataFrame, folder: str) -> DataFrame:
+    """Add the bytes of each row's file ``path`` as ``content``; null if there is none."""
 
-        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for target, content in _rows(batches):
-                staging.publish(staging.write([content]), target)
-            return iter(())
+    def look(system: FileSystem, root: str, row: dict) -> Iterator[dict]:
+        yield {"content": read_file(system, f"{root}/{row['path']}")}
 
-        documents.mapInArrow(write, "unused int").count()
+    return visit(files, folder, "content binary", look)
 
 
-def write_grouped(
-    rows: DataFrame,
-    folder: str,
-    key: str,
-    order: Sequence[str],
-    path: Column,
-    text: Column,
-    framing: Framing,
-) -> None:
-    """Write each ``key``'s rows of ``text``, in ``order``, as the file ``path`` below ``folder``.
-
-    Rows are range-partitioned, so many tasks share the sorting and printing of a large file.
-    Files inside one partition are finished there. The two at its ends may go on in the
-    neighbouring partitions; they are left as parts, and a second stage strings their bytes
-    together.
-    """
-    entries = (
-        rows.repartitionByRange(key, *order)
-        .sortWithinPartitions(key, *order)
-        .select(path.alias("path"), text.cast("binary").alias("content"))
-    )
-    with _Staging(folder) as staging:
-
-        def write_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            ends = []
-            joined = (_join_per_file(batch, framing.separator) for batch in batches)
-            for target, group in itertools.groupby(_rows(joined), itemgetter(0)):
-                if len(ends) == 2:
-                    staging.publish(*ends.pop())
-                ends.append((staging.write(framing.around(row[1:] for row in group)), target))
-            part_no = TaskContext.get().partitionId()
-            for part, target in ends:
-                yield pa.record_batch({"path": [target], "part_no": [part_no], "part": [part]})
-
-        def join_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for target, group in itertools.groupby(_rows(batches), itemgetter(0)):
-                parts = (staging.read_inside(part, framing) for _, _, part in group)
-                staging.publish(staging.write(framing.around(parts)), target)
-            return iter(())
-
-        (
-            entries.mapInArrow(write_parts, "path string, part_no bigint, part string")
-            .repartition(rows.sparkSession.sparkContext.defaultParallelism, "path")
-            .sortWithinPartitions("path", "part_no")
-            .mapInArrow(join_parts, "unused int")
-            .count()
-        )
+def with_status(files: DataFrame, folder: str) -> DataFrame:
+    """The rows whose file ``path`` exists, with its ``size`` and when it was ``changed_at``."""
+
+    def look(system: FileSystem, root: str, row: dict) -> Iterator[dict]:
+        info = system.get_file_info(f"{root}/{row['path']}")
+        if info.is_file:
+            yield {"size": info.size, "changed_at": info.mtime}
+
+    return visit(files, folder, "size bigint, changed_at timestamp", look)
+
+
+def listing(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of every file below a folder, hidden ones too, listed by the executors."""
+
+    def look(system: FileSystem, root: str, row: dict) -> Iterator[dict]:
+        selector = FileSelector(f"{root}/{row['parent']}".rstrip("/"), allow_not_found=True)
+        for info in system.get_file_info(selector):
+            is_folder = info.type == FileType.Directory
+            yield {"path": row["parent"] + info.base_name, "is_folder": is_folder}
+
+    parents, files = spark.range(0, 1, 1, 1).select(F.lit("").alias("parent")), None
+    while files is None or not parents.isEmpty():
+        level = checkpoint(visit(parents, folder, "path string, is_folder boolean", look))
+        found = level.where(~F.col("is_folder")).select("path")
+        files = found if files is None else files.union(found)
+        deeper = level.where(F.col("is_folder") & ~F.col("path").rlike(_BOOKKEEPING))
+        parents = deeper.select(F.concat("path", F.lit("/")).alias("parent"))
+    return files
+
+
+def read_file(system: FileSystem, path: str) -> bytes | None:
+    """The bytes of a file, or None if there is no file at that path."""
+    if not system.get_file_info(path).is_file:
+        return None
+    with system.open_input_file(path) as source:
+        return source.readall()
 
 
 class _Staging:
     """A hidden folder for one write's unfinished files, removed when that write ends."""
 
-    def __init__(self, folder: str):
-        self._folder = storage.absolute(folder)
+    def __init__(self, files: FileSet):
+        self._folder, self._manifest = storage.absolute(files.folder), files.manifest_path
         self._name = f"_staging-{uuid.uuid4().hex}"
         self._known_folders: set[str] = set()
+        self._published: list[str] = []
 
     def __enter__(self) -> "_Staging":
         return self
@@ -174,9 +247,23 @@ class _Staging:
                 yield source.read_at(min(_COPY_BYTES, end - start), start)
 
     def publish(self, staged: str, target: str) -> None:
-        """Give a staged file its final name."""
-        system, _ = self._target
-        system.move(staged, self._prepare(target))
+        """Give a staged file its final name, unless an earlier attempt of the task has."""
+        system, destination = self._target[0], self._prepare(target)
+        try:
+            system.move(staged, destination)
+        except OSError:
+            source, published = system.get_file_info([staged, destination])
+            if source.is_file or not published.is_file:
+                raise
+        self._published.append(target)
+
+    def record_published(self) -> None:
+        """Add the files that this task has published to the manifest."""
+        if self._published:
+            table = pa.BufferOutputStream()
+            pq.write_table(pa.table({"path": self._published}), table)
+            name = f"{self._manifest}/{uuid.uuid4().hex}.parquet"
+            self.publish(self.write([table.getvalue()]), name)
 
     @cached_property
     def _target(self) -> tuple[FileSystem, str]:
@@ -192,12 +279,8 @@ class _Staging:
         return path
 
 
-def _read(system: FileSystem, path: str) -> bytes | None:
-    try:
-        with system.open_input_file(path) as source:
-            return source.readall()
-    except FileNotFoundError:
-        return None
+def _entries(rows: DataFrame, path: Column, text: Column) -> DataFrame:
+    return rows.select(path.alias("path"), text.cast("binary").alias("content"))
 
 
 def _join_per_file(entries: pa.RecordBatch, separator: bytes) -> pa.RecordBatch:

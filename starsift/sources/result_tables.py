@@ -2,13 +2,13 @@
 
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starsift.operators.skew import latest
+from starsift.operators.skew import latest, only_matching
 from starsift.sources import storage
 
 
@@ -19,11 +19,14 @@ def write_committed(rows: DataFrame, location: str) -> None:
 
 
 def append_new(rows: DataFrame, location: str, keys: Sequence[str]) -> None:
-    """Append the rows whose ``keys`` the table at ``location`` doesn't hold yet."""
+    """Append the rows whose ``keys`` the table at ``location`` doesn't hold yet.
+
+    A few rows are only looked for in the parts of the table that can hold their first key.
+    """
     location = storage.absolute(location)
     if storage.exists(location):
         reader = rows.sparkSession.read.schema(rows.select(*keys).schema)
-        known = reader.parquet(storage.literal(location))
+        known = only_matching(reader.parquet(storage.literal(location)), rows, keys[0])
         rows = rows.join(known, list(keys), "left_anti").select(*rows.columns)
     rows.write.mode("append").parquet(location)
 
@@ -33,9 +36,9 @@ def quarantine_location(output: str, name: str) -> str:
     return f"{storage.absolute(output)}/_quarantine/{name}"
 
 
-def quarantine(rows: DataFrame, output: str, name: str, key: str) -> None:
-    """Set bad rows aside for inspection, once per ``key``."""
-    append_new(rows, quarantine_location(output, name), [key])
+def quarantine(rows: DataFrame, output: str, name: str, *keys: str) -> None:
+    """Set bad rows aside for inspection, once per ``keys``."""
+    append_new(rows, quarantine_location(output, name), keys)
 
 
 @dataclass(frozen=True)
@@ -45,7 +48,10 @@ class UpsertTable:
     Each micro-batch writes its changed rows to a folder of its own, which counts only once it
     is complete, and readers take the greatest ``newest`` of every key. So a write costs only as
     much as its changes. To keep reads cheap too, every ``batches_per_generation`` batches the
-    current rows start a new numbered generation. Lower numbers can be expired at leisure.
+    current rows start a new numbered generation. The one before stays for running readers; what
+    this object wrote to older ones is removed. Those of earlier runs can be expired at leisure.
+
+    With a ``lookup_key``, rows are stored in its order, so that :meth:`find` skips most of them.
     """
 
     location: str
@@ -53,6 +59,8 @@ class UpsertTable:
     keys: tuple[str, ...]
     newest: tuple[str, ...] = ("batch_id",)
     batches_per_generation: int = 50
+    lookup_key: str | None = None
+    _own_folders: list[tuple[int, str]] = field(default_factory=list, init=False, compare=False)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current row of every key."""
@@ -60,6 +68,18 @@ class UpsertTable:
         rows = self._scan(spark, batches)
         return (self._merge(rows) if len(batches) > 1 else rows).drop("batch_id")
 
+    def find(self, wanted: DataFrame) -> DataFrame:
+        """The current rows whose ``lookup_key`` is in ``wanted``."""
+        _, batches = self._newest_generation()
+        rows = self._scan(wanted.sparkSession, batches)
+        if batches:
+            rows = self._merge(only_matching(rows, wanted, self.lookup_key))
+        return rows.drop("batch_id")
+
+    def next_batch_id(self) -> int:
+        """The number for a further batch, where no stream gives one."""
+        return max(self._newest_generation()[1], default=-1) + 1
+
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Record a micro-batch with at most one row per key. It fits ``foreachBatch`` as it is."""
         generation, batches = self._newest_generation()
@@ -77,8 +97,21 @@ class UpsertTable:
         if len(batches) >= self.batches_per_generation:
             generation += 1
             rows = self._merge(rows.union(self._scan(changes.sparkSession, batches)))
+            if self.lookup_key:
+                rows = rows.repartitionByRange(self.lookup_key)
+        if self.lookup_key:
+            rows = rows.sortWithinPartitions(self.lookup_key)
         folder = f"{self._folder(generation)}/{batch_id}-{uuid.uuid4().hex}"
         write_committed(rows, folder)
+        self._own_folders.append((generation, folder))
+        self._remove_own_folders_before(generation - 1)
+
+    def _remove_own_folders_before(self, generation: int) -> None:
+        while self._own_folders[0][0] < generation:
+            _, folder = self._own_folders.pop(0)
+            if storage.exists(folder):
+                system, path = storage.resolve(folder)
+                system.delete_dir(path)
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         return latest(rows, self.keys, self.newest)

@@ -1,16 +1,21 @@
 """Review files: one JSON array per product, at ``raw-reviews/PRODUCT.json``."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
-from starsift.functions import json_text, paths
+from starsift.functions import json_text, paths, ratings
 from starsift.functions.json_text import INDENT
-from starsift.operators.columns import with_elements
-from starsift.operators.skew import number_as_stored
+from starsift.operators.columns import with_costly, with_elements
+from starsift.scratch import checkpoint
 from starsift.sources import named_files, storage
+from starsift.sources.named_files import FileSet
 
 # Ratings are read as text, because files hold numbers, strings and worse in that field.
 RECORD = StructType().add("star_rating", StringType()).add("review_text", StringType())
@@ -19,27 +24,59 @@ MAX_WHOLE_FILE_BYTES = 8 << 20
 
 _WRITTEN_RECORD = StructType().add("star_rating", IntegerType()).add("review_text", StringType())
 _ARRAY = named_files.Framing(f"[\n{INDENT}".encode(), f",\n{INDENT}".encode(), b"\n]")
-_RECORD_START = f"\n{INDENT}{{"
+_BETWEEN_RECORDS = _ARRAY.separator + b"{"
+_SEARCH_BYTES = 1 << 16
+
+# No shorter text can reach a limit of Spark's JSON parser.
+_BYTES_WITHIN_LIMITS = 1000
+
+# The markers and checksums that Hadoop leaves beside files.
+_HADOOP_FILES = r"(\A|/)(_SUCCESS|\.[^/]*\.crc)\z"
+
+
+def written_files(folder: str) -> FileSet:
+    """The review files that the library has written in a folder. Only their names are escaped."""
+    return FileSet(folder, "reviews")
 
 
 def records(body: Column | str) -> Column:
-    """The records of a file; null unless it is one complete JSON array of objects."""
+    """The records of a file; null unless Spark finds it one complete JSON array of objects."""
     parsed = json_text.parse_complete(json_text.quote_numbers(body), ArrayType(RECORD))
     all_objects = F.filter(F.array(parsed), lambda found: F.forall(found, F.isnotnull))
     return F.get(all_objects, 0)
 
 
+def with_records(files: DataFrame) -> DataFrame:
+    """Add the :func:`records` of each ``body``, also where it exceeds the limits of Spark's parser.
+
+    Only the few bodies that Spark rejects although they look like arrays are sent to Python.
+    """
+    body = F.col("body")
+    is_doubtful = (
+        F.col("records").isNull()
+        & (F.octet_length(body) > _BYTES_WITHIN_LIMITS)
+        & F.btrim(body, F.lit(" \t\n\r")).endswith("]")
+    )
+    second_opinion = F.arrow_udf(_parse_again, ArrayType(RECORD))(F.when(is_doubtful, body))
+    parsed = with_costly(files, records=records(body))
+    settled = with_costly(parsed, settled=F.coalesce("records", second_opinion))
+    return settled.drop("records").withColumnRenamed("settled", "records")
+
+
 def write(reviews: DataFrame, folder: str, order: Sequence[str]) -> None:
     """Replace the files of the products in ``reviews``, with records sorted by ``order``.
 
     ``reviews`` needs a non-empty ``product_name``, an integer ``star_rating`` and ``review_text``.
     """
+    order = ["product_name", *order]
+    write_sorted(reviews.repartitionByRange(*order).sortWithinPartitions(*order), folder)
+
+
+def write_sorted(reviews: DataFrame, folder: str) -> None:
+    """As :func:`write`, for reviews that already lie in ranges sorted by product and order."""
     record = F.struct(*_WRITTEN_RECORD.names)
-    named_files.write_grouped(
+    written_files(folder).write_sorted(
         reviews,
-        folder,
-        key="product_name",
-        order=order,
         path=paths.product_file(paths.REVIEW_FOLDER, "product_name"),
         text=json_text.indented(record, _WRITTEN_RECORD, ascii_only=False, depth=1),
         framing=_ARRAY,
@@ -47,55 +84,136 @@ def write(reviews: DataFrame, folder: str, order: Sequence[str]) -> None:
 
 
 def read_written(
-    spark: SparkSession, folder: str, max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES
+    spark: SparkSession,
+    folder: str,
+    max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES,
+    products: DataFrame | None = None,
 ) -> DataFrame:
     """The records of the files that :func:`write` left in ``folder``, numbered by ``record_no``.
 
-    A small file is parsed in one piece. A large one is shared among many tasks.
+    With ``products``, no other product's file is opened. A large file is cut between its records
+    and shared among many tasks. It is readable if all its pieces are; if one isn't, it is read in
+    one piece after all, so its size never changes the answer.
     """
-    location = f"{storage.absolute(folder)}/{paths.REVIEW_FOLDER}"
-    is_large = F.col("_metadata.file_size") > max_whole_file_bytes
-    files = named_files.scan(spark, location, "binaryFile")
-    parsed = F.from_json(F.col("content").cast("string"), ArrayType(_WRITTEN_RECORD))
-    small = files.where(~is_large).select(_product_name(), parsed.alias("records"))
-    found = with_elements(small, "records", "record_no", "record").drop("records")
-    if not files.where(is_large).isEmpty():
-        pieces = named_files.scan(spark, location, "text", lineSep=_RECORD_START)
-        found = found.unionByName(_records_of_split_files(pieces.where(is_large)))
-    return found.select("product_name", F.col("record_no").cast("long"), "record.*")
+    if products is None:
+        files = written_files(folder).manifest(spark)
+    else:
+        path = paths.product_file(paths.REVIEW_FOLDER, "product_name")
+        files = products.select(path.alias("path"))
+    files = checkpoint(named_files.with_status(files, folder).select("path", "size"))
+    large = files.where(F.col("size") > max_whole_file_bytes)
+    if large.isEmpty():
+        pieces = _whole_files(files, folder)
+    else:
+        sound = _sound_pieces(large, folder, max(max_whole_file_bytes, 1))
+        others = files.join(sound.select("path").distinct(), "path", "left_anti")
+        pieces = sound.unionByName(_whole_files(others, folder))
+    named = with_costly(pieces, product_name=paths.product_from_file("path"))
+    return with_elements(named, "records", "place", "record").select(
+        "product_name",
+        (F.col("n_before") + F.col("place")).alias("record_no"),
+        ratings.rating(F.col("record.star_rating")).alias("star_rating"),
+        "record.review_text",
+    )
 
 
 def read_as_uploads(spark: SparkSession, location: str, bucket_name: str = "local") -> DataFrame:
     """A review file, or a folder of them in any layout, as rows of the upload table.
 
-    Each file becomes an upload to the review folder of ``bucket_name`` at the time it was
-    last changed. Its content isn't looked at yet, so an unreadable file stops nothing.
+    Each file becomes an upload to the review folder of ``bucket_name`` at the time it was last
+    changed, under its own name or, if the library wrote it, under the name that this stands for.
+    Its content isn't looked at yet, so an unreadable file stops nothing.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    name = F.substring_index(paths.escaped_path("_metadata.file_path"), "/", -1)
-    return reader.load(storage.literal(location)).select(
-        F.xxhash64("path", "modificationTime").alias("upload_id"),
+    folder = storage.absolute(location)
+    if not storage.exists(folder):
+        raise FileNotFoundError(f"There is no file or folder {folder}.")
+    if storage.is_file(folder):
+        folder, _, name = folder.rpartition("/")
+        files = spark.range(0, 1, 1, 1).select(F.lit(name).alias("path"))
+    else:
+        files = named_files.listing(spark, folder).where(~F.col("path").rlike(_HADOOP_FILES))
+    files = named_files.with_status(_with_names(files, folder), folder)
+    return named_files.with_content(files, folder).select(
+        F.xxhash64(F.lit(folder), "path", "changed_at").alias("upload_id"),
         F.lit(bucket_name).alias("bucket_name"),
-        F.concat(F.lit(paths.REVIEW_FOLDER), paths.percent_decode(name)).alias("object_key"),
-        F.col("modificationTime").alias("uploaded_at"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
+        F.concat(F.lit(paths.REVIEW_FOLDER), "name").alias("object_key"),
+        F.col("changed_at").alias("uploaded_at"),
+        body_of("content").alias("body"),
     )
 
 
-def _records_of_split_files(pieces: DataFrame) -> DataFrame:
-    """Each ``record`` with its ``record_no``, given files cut at the start of every record.
+def body_of(content: str) -> Column:
+    """A column of bytes as text; null unless they are UTF-8."""
+    return F.try_validate_utf8(F.col(content).cast("string"))
 
-    Spark's JSON reader gives a multi-line file to a single task. In our own files every
-    record starts a line in the same way, so the text reader can split them at any size.
-    """
-    rows = pieces.where(F.col("value") != "[").select(
-        _product_name(),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.from_json(F.concat(F.lit("{"), "value"), _WRITTEN_RECORD).alias("record"),
+
+def _with_names(files: DataFrame, folder: str) -> DataFrame:
+    """Add each file's ``name``, unescaped if a manifest lists the file."""
+    root, within = folder, ""
+    if f"/{paths.REVIEW_FOLDER}" in f"{folder}/":
+        root = f"{folder}/".rpartition(f"/{paths.REVIEW_FOLDER}")[0]
+        within = f"{folder}/".removeprefix(f"{root}/")
+    ours = written_files(root).manifest(files.sparkSession).withColumnRenamed("path", "listed")
+    unescaped = F.concat(paths.product_from_file("listed"), F.lit(paths.EXTENSION))
+    return files.join(ours, F.concat(F.lit(within), "path") == F.col("listed"), "left").select(
+        "path", F.coalesce(unescaped, F.substring_index("path", "/", -1)).alias("name")
     )
-    return number_as_stored(rows, ["product_name"], "block", "record_no").drop("block")
 
 
-def _product_name() -> Column:
-    file = F.substring_index("_metadata.file_path", f"/{paths.REVIEW_FOLDER}", -1)
-    return paths.product_from_file(file).alias("product_name")
+def _whole_files(files: DataFrame, folder: str) -> DataFrame:
+    bodies = named_files.with_content(files, folder).withColumn("body", body_of("content"))
+    return with_records(bodies).select("path", F.lit(0).cast("long").alias("n_before"), "records")
+
+
+def _sound_pieces(files: DataFrame, folder: str, piece_bytes: int) -> DataFrame:
+    """The ``records`` of each piece and the ``n_before`` them, of the files that cut well."""
+
+    def read_piece(system: FileSystem, root: str, row: dict) -> Iterator[dict]:
+        start, end, size = row["start"], row["start"] + piece_bytes, row["size"]
+        with system.open_input_file(f"{root}/{row['path']}") as file:
+            before = _comma_between_records(file, start, end) if start else -1
+            if before is not None:
+                after = _comma_between_records(file, end, size)
+                inside = file.read_at((after or size) - before - 1, before + 1)
+                yield {"content": b"[" * bool(start) + inside + b"]" * bool(after)}
+
+    starts = F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(piece_bytes))
+    ranges = files.withColumn("start", F.explode(starts))
+    read = named_files.visit(ranges, folder, "content binary", read_piece)
+    parsed = with_records(read.withColumn("body", body_of("content")))
+    pieces = checkpoint(parsed.select("path", "start", "records"))
+    file, n = Window.partitionBy("path"), F.col("n")
+    places = (
+        pieces.select("path", "start", F.zeroifnull(F.array_size("records")).alias("n"))
+        .withColumn("n_before", F.sum(n).over(file.orderBy("start")) - n)
+        .withColumn("is_sound", F.min(n).over(file) > 0)
+        .where("is_sound")
+    )
+    return pieces.join(places, ["path", "start"]).select("path", "n_before", "records")
+
+
+def _comma_between_records(file: pa.NativeFile, start: int, end: int) -> int | None:
+    """The first such comma in a range. No JSON string holds a line feed, so none can look alike."""
+    for offset in range(start, min(end, file.size()), _SEARCH_BYTES):
+        length = min(_SEARCH_BYTES, end - offset) + len(_BETWEEN_RECORDS) - 1
+        if (found := file.read_at(length, offset).find(_BETWEEN_RECORDS)) >= 0:
+            return offset + found
+    return None
+
+
+def _parse_again(bodies: pa.Array) -> pa.Array:
+    def as_text(value: object) -> bytes | None:
+        if value is None:
+            return None
+        return (value if isinstance(value, str) else json.dumps(value)).encode(errors="replace")
+
+    def parse(body: str | None) -> list[dict] | None:
+        try:
+            found = body and json_text.load_without_limits(body)
+        except ValueError:
+            return None
+        if not isinstance(found, list) or not all(isinstance(record, dict) for record in found):
+            return None
+        return [{name: as_text(record.get(name)) for name in RECORD.names} for record in found]
+
+    return pa.array(map(parse, bodies.to_pylist()), to_arrow_type(ArrayType(RECORD)))

@@ -37,6 +37,12 @@ def exists(location: str) -> bool:
     return system.get_file_info(path).type != FileType.NotFound
 
 
+def is_file(location: str) -> bool:
+    """Whether there is a file, and not a folder, at a location."""
+    system, path = resolve(location)
+    return system.get_file_info(path).is_file
+
+
 def is_committed(location: str) -> bool:
     """Whether a Spark write to this folder has finished."""
     return exists(f"{location}/_SUCCESS")
@@ -51,15 +57,16 @@ def touch(location: str) -> None:
 
 def numbered_folders(location: str) -> list[int]:
     """The numbers that name subfolders of a location, highest first."""
-    return sorted((int(name) for name in _names_in(location) if name.isdigit()), reverse=True)
+    return sorted((int(name) for name in names_in(location) if name.isdigit()), reverse=True)
 
 
 def committed_folders(location: str) -> list[str]:
     """The names of the subfolders of a location that hold a finished Spark write."""
-    return [name for name in _names_in(location) if is_committed(f"{location}/{name}")]
+    return [name for name in names_in(location) if is_committed(f"{location}/{name}")]
 
 
-def _names_in(location: str) -> list[str]:
+def names_in(location: str) -> list[str]:
+    """The names directly in a folder that is known to have few."""
     system, path = resolve(location)
     entries = system.get_file_info(FileSelector(path, allow_not_found=True))
     return [entry.base_name for entry in entries]

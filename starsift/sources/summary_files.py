@@ -27,6 +27,7 @@ DOCUMENT = StructType(
 _USUAL_PATH = (
     rf"\A{paths.SCHEME}([^/]+)/{paths.SUMMARY_FOLDER}([^/]+){re.escape(paths.EXTENSION)}\z"
 )
+_DOCUMENT_FILE = rf"(?s)\A([^/]+/)?{paths.SUMMARY_FOLDER}.+{re.escape(paths.EXTENSION)}\z"
 # Holds the documents whose path has another form. No bucket's escaped name contains an "@".
 _OTHER_PATHS = "@other"
 _SEEDED = "_seeded"
@@ -51,14 +52,23 @@ def with_document(summaries: DataFrame) -> DataFrame:
 
 def write_by_product(summaries: DataFrame, folder: str) -> None:
     """Write flat summaries to ``summaries/`` in a folder that stands for one bucket."""
-    path = paths.product_file(paths.SUMMARY_FOLDER, "product_name")
-    named_files.write_documents(with_document(summaries), folder, path, F.col("document"))
+    write_files(summaries, folder, paths.product_file(paths.SUMMARY_FOLDER, "product_name"))
 
 
 def write_to_store(summaries: DataFrame, store: str) -> None:
     """Write flat summaries to the places in ``store`` that their ``summary_path`` names."""
-    path = _file_of(F.col("summary_path"))
-    named_files.write_documents(with_document(summaries), store, path, F.col("document"))
+    write_files(summaries, store, _file_of(F.col("summary_path")))
+
+
+def write_files(summaries: DataFrame, folder: str, path: Column) -> None:
+    """Write flat summaries to the files ``path`` below ``folder``, and note them in its manifest.
+
+    Documents that were there before the manifest are noted along with the first write.
+    """
+    files = _written_files(folder)
+    if not files.has_manifest() and _has_summary_folder(folder):
+        files.adopt(_listed_documents(summaries.sparkSession, folder))
+    files.write_documents(with_document(summaries), path, F.col("document"))
 
 
 def seed_store(summaries: DataFrame, store: str) -> None:
@@ -68,26 +78,48 @@ def seed_store(summaries: DataFrame, store: str) -> None:
         storage.touch(f"{store}/{_SEEDED}")
 
 
+def read_files(spark: SparkSession, folder: str, rescan: bool = False) -> DataFrame:
+    """All documents of a store, or of one bucket's folder, each with the ``path`` of its file.
+
+    They are found by the manifest. Without one, or with ``rescan``, the folder is listed.
+    """
+    written = _written_files(folder)
+    if rescan or not written.has_manifest():
+        return _read(_listed_documents(spark, folder), folder)
+    return _read(written.manifest(spark), folder)
+
+
 def read_store(spark: SparkSession, store: str) -> DataFrame:
     """All documents of a store, as rows of the table of stored summaries."""
-    return _parsed(
-        named_files.scan(spark, store, "binaryFile")
-        .withColumn("file", F.substring_index(paths.escaped_path("_metadata.file_path"), "/", -3))
-        .where(F.col("file").contains(f"/{paths.SUMMARY_FOLDER}"))
-        .withColumn("summary_path", _summary_path_of(F.col("file")))
-    )
+    summary_path = _summary_path_of(paths.joined_names("path")).alias("summary_path")
+    return read_files(spark, store).select(summary_path, *DOCUMENT.names)
 
 
 def fetch(wanted: DataFrame, store: str) -> DataFrame:
     """As :func:`read_store`, but only the documents with a ``summary_path`` in ``wanted``."""
-    path = F.col("summary_path")
-    files = named_files.with_content(wanted.select(path), store, _file_of(path))
-    return _parsed(files.where(F.col("content").isNotNull()))
+    files = wanted.select("summary_path", _file_of(F.col("summary_path")).alias("path"))
+    return _read(files, store).drop("path")
 
 
-def _parsed(files: DataFrame) -> DataFrame:
+def _written_files(folder: str) -> named_files.FileSet:
+    return named_files.FileSet(folder, "summaries")
+
+
+def _has_summary_folder(folder: str) -> bool:
+    buckets = [name for name in storage.names_in(folder) if not name.startswith("_")]
+    return any(storage.exists(f"{folder}/{name}/{paths.SUMMARY_FOLDER}") for name in buckets) or (
+        paths.SUMMARY_FOLDER.rstrip("/") in buckets
+    )
+
+
+def _listed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return named_files.listing(spark, folder).where(F.col("path").rlike(_DOCUMENT_FILE))
+
+
+def _read(files: DataFrame, folder: str) -> DataFrame:
     document = F.from_json(F.col("content").cast("string"), DOCUMENT)
-    return files.withColumn("document", document).select("summary_path", "document.*")
+    found = named_files.with_content(files, folder).where(F.col("content").isNotNull())
+    return found.withColumn("document", document).select(*files.columns, "document.*")
 
 
 def _file_of(summary_path: Column) -> Column:
@@ -100,6 +132,11 @@ def _file_of(summary_path: Column) -> Column:
 
 
 def _summary_path_of(file: Column) -> Column:
+    """The inverse of :func:`_file_of`. A document outside any bucket has only its key."""
     other = F.substr(paths.percent_decode(paths.product_from_path(file)), F.lit(2))
     usual = F.concat(F.lit(paths.SCHEME), paths.percent_decode(file))
-    return F.when(file.startswith(f"{_OTHER_PATHS}/"), other).otherwise(usual)
+    return (
+        F.when(file.startswith(f"{_OTHER_PATHS}/"), other)
+        .when(file.rlike("/.*/"), usual)
+        .otherwise(paths.percent_decode(file))
+    )

@@ -1,6 +1,7 @@
 """Streams over pages, uploads and archived reviews."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +44,7 @@ class CurrentReviews(LiveView):
     )
     keys = OBJECT
 
-    @property
+    @cached_property
     def table(self) -> UpsertTable:
         return UpsertTable(f"{self.output}/table", self.schema, self.keys, newest=UPLOAD_ORDER)
 
@@ -68,7 +69,7 @@ class CurrentKeywords(LiveView):
     schema = "product_name string, sentiment string, word string, n bigint"
     keys = (*PRODUCT_SENTIMENT, "word")
 
-    @property
+    @cached_property
     def table(self) -> TotalsTable:
         return TotalsTable(f"{self.output}/table", self.schema, self.keys)
 

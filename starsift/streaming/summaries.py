@@ -1,60 +1,89 @@
-"""The stream that rewrites a product's summary whenever its review file is announced."""
+"""The streams that rewrite a product's summary whenever its review file is announced.
+
+The notifications are streamed, not the files, since a file stream would not deliver an overwritten
+file again. A batch looks up only what it announces: in the uploads, in the stream's own table, in
+the dead letters and in a log of replies.
+"""
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsift.operators import notifications as notification_ops
 from starsift.operators import uploads as upload_ops
 from starsift.operators.notifications import DELIVERY_ORDER, OUTCOMES
-from starsift.operators.skew import latest, look_up
-from starsift.operators.uploads import OBJECT
+from starsift.operators.skew import latest, look_up, only_matching
+from starsift.operators.uploads import MISSING, OBJECT, OK
 from starsift.plans.summarize import Summarizer
 from starsift.scratch import checkpoint
 from starsift.sources import result_tables, summary_files
 from starsift.streaming.views import LiveView
 
-MISSING = "missing"
+_SUMMARY = (
+    "summary_path string, product_name string, received_at timestamp, delivery_id bigint,"
+    " n_reviews bigint, positive_keywords array<string>, negative_keywords array<string>,"
+    " neutral_keywords array<string>, pros array<string>, cons array<string>"
+)
+
+
+class _AnnouncedSummaries(LiveView):
+    """Each progress report counts its batch's rows by outcome, as the metric ``deliveries``."""
+
+    @cached_property
+    def table(self) -> result_tables.UpsertTable:
+        return result_tables.UpsertTable(
+            f"{self.output}/_written", self.schema, self.keys, lookup_key="summary_path"
+        )
+
+    def changes(self, notifications: DataFrame) -> DataFrame:
+        counters = [F.count_if(F.col("outcome") == o).alias(f"n_{o}") for o in OUTCOMES]
+        return notification_ops.route(notifications).observe("deliveries", *counters)
+
+    def _quarantine(self, routed: DataFrame, statuses: DataFrame) -> None:
+        """Keep the rejected deliveries, and those whose object's ``status`` is a fault."""
+        failures = (
+            statuses.where((F.col("status") == MISSING) | upload_ops.is_faulty())
+            .select("delivery_id", F.col("status").alias("reason"))
+            .join(routed.select(*DELIVERY_ORDER, "payload"), "delivery_id")
+        )
+        dead_letters = notification_ops.rejects(routed).unionByName(failures)
+        result_tables.quarantine(dead_letters, self.output, "deliveries", "delivery_id")
+
+    def _not_superseded(self, candidates: DataFrame, written: DataFrame) -> DataFrame:
+        """Drop the deliveries that come late, after a newer one has been dealt with."""
+        written = written.select(*self.keys, F.struct(*DELIVERY_ORDER).alias("written_for"))
+        is_newer = F.coalesce(F.struct(*DELIVERY_ORDER) > F.col("written_for"), F.lit(True))
+        return candidates.join(written, list(self.keys), "left").where(is_newer).drop("written_for")
 
 
 @dataclass
-class LiveSummaries(LiveView):
-    """Keeps the summary store ``output`` current, and a table of what each summary was made from.
+class LiveSummaries(_AnnouncedSummaries):
+    """Keeps the summary store ``output`` current from a table that holds every upload's body.
 
-    The notifications are streamed, not the files, since a file stream would not deliver an
-    overwritten file again. ``read_uploads`` is called for every batch to see the newest uploads.
-    Each progress report counts its batch's rows by outcome, as the observed metric ``deliveries``.
+    A delivery reads its object as it stood when the delivery came. ``read_uploads`` is called for
+    every batch to see the newest uploads.
     """
 
-    schema = (
-        "summary_path string, product_name string, received_at timestamp, delivery_id bigint,"
-        " upload_id bigint, n_reviews bigint, positive_keywords array<string>,"
-        " negative_keywords array<string>, neutral_keywords array<string>, pros array<string>,"
-        " cons array<string>"
-    )
+    schema = f"{_SUMMARY}, upload_id bigint"
     keys = ("summary_path",)
 
     read_uploads: Callable[[SparkSession], DataFrame]
     summarizer: Summarizer
 
-    @property
-    def table(self) -> result_tables.UpsertTable:
-        return result_tables.UpsertTable(f"{self.output}/_written", self.schema, self.keys)
-
-    def changes(self, notifications: DataFrame) -> DataFrame:
-        counters = [F.count_if(F.col("outcome") == o).alias(f"n_{o}") for o in OUTCOMES]
-        return notification_ops.route(notifications).observe("deliveries", *counters)
-
     def store(self, batch: DataFrame, batch_id: int) -> None:
         routed = checkpoint(batch.distinct())
         reads, inspected = self._read_objects(notification_ops.started(routed))
-        self._quarantine(routed, reads, inspected)
+        statuses = look_up(reads, inspected.select("upload_id", "status"), ["upload_id"])
+        self._quarantine(routed, statuses.fillna({"status": MISSING}))
         files = upload_ops.usable(inspected)
         usable = look_up(reads, files.select("upload_id", *self.keys), ["upload_id"], "inner")
-        winners = checkpoint(self._not_superseded(latest(usable, self.keys, DELIVERY_ORDER)))
-        summaries = self.summarizer.of_uploads(winners.drop(*self.keys).join(files, "upload_id"))
+        newest = latest(usable, self.keys, DELIVERY_ORDER)
+        winners = checkpoint(self._not_superseded(newest, self.table.find(files)))
+        due = winners.drop(*self.keys).join(files, "upload_id")
+        summaries = self.summarizer.for_products(files).of_uploads(due)
         # Documents first: if the table isn't reached, the replayed batch writes them again.
         summary_files.write_to_store(summaries, self.output)
         self.table.upsert(summaries, batch_id)
@@ -62,29 +91,52 @@ class LiveSummaries(LiveView):
     def _read_objects(self, deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The upload that each delivery finds, and those uploads parsed; no others are parsed."""
         uploads = self.read_uploads(deliveries.sparkSession)
-        announced = look_up(uploads, deliveries.select(*OBJECT).distinct(), OBJECT, "left_semi")
+        announced = only_matching(uploads, deliveries, "object_key")
         events = notification_ops.timeline(announced, deliveries)
         reads = checkpoint(notification_ops.upload_at_delivery(events).drop(*OBJECT))
-        # Ids grow with time, so this range lets the scan skip the bodies of older uploads.
-        first, last = reads.agg(F.min("upload_id"), F.max("upload_id")).first()
-        recent = uploads.where(F.col("upload_id").between(first, last))
-        found = recent.join(reads.select("upload_id").distinct(), "upload_id", "left_semi")
-        return reads, checkpoint(upload_ops.inspect(found))
+        return reads, checkpoint(upload_ops.inspect(only_matching(uploads, reads, "upload_id")))
 
-    def _quarantine(self, routed: DataFrame, reads: DataFrame, inspected: DataFrame) -> None:
-        failures = (
-            look_up(reads, inspected.select("upload_id", "status"), ["upload_id"])
-            .where(F.col("upload_id").isNull() | upload_ops.is_faulty())
-            .select("delivery_id", F.coalesce("status", F.lit(MISSING)).alias("reason"))
-            .join(routed.select(*DELIVERY_ORDER, "payload"), "delivery_id")
-        )
-        dead_letters = notification_ops.rejects(routed).unionByName(failures)
-        result_tables.quarantine(dead_letters, self.output, "deliveries", "delivery_id")
 
-    def _not_superseded(self, candidates: DataFrame) -> DataFrame:
-        """Drop the deliveries that come late, after a newer one has written their summary."""
-        written = self.table.read(candidates.sparkSession).select(
-            *self.keys, F.struct(*DELIVERY_ORDER).alias("written_for")
-        )
-        is_newer = F.coalesce(F.struct(*DELIVERY_ORDER) > F.col("written_for"), F.lit(True))
-        return candidates.join(written, list(self.keys), "left").where(is_newer).drop("written_for")
+@dataclass
+class StoredFileSummaries(_AnnouncedSummaries):
+    """Reads each announced file from the storage ``output``, and publishes its summary there.
+
+    The result has one row per announced object, with its latest delivery and its ``status``. Where
+    several usable objects share a summary, the one announced last is ``published``.
+    """
+
+    schema = (
+        f"bucket_name string, object_key string, status string, {_SUMMARY}, last_updated_utc string"
+    )
+    keys = OBJECT
+
+    summarizer: Summarizer
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        routed = checkpoint(batch.distinct())
+        deliveries = notification_ops.started(routed).select(*OBJECT, *DELIVERY_ORDER)
+        announced = latest(deliveries, OBJECT, DELIVERY_ORDER)
+        inspected = checkpoint(upload_ops.inspect_stored(announced, self.output))
+        self._quarantine(routed, look_up(deliveries, inspected.select(*OBJECT, "status"), OBJECT))
+
+        written = self.table.find(inspected)
+        due = self._not_superseded(inspected, written).drop("body")
+        is_usable = F.col("status") == OK
+        summaries = self.summarizer.for_products(inspected).of_uploads(due.where(is_usable))
+        changes = summaries.unionByName(due.where(~is_usable), allowMissingColumns=True)
+        changes = changes.select(*written.columns)
+        current = latest(changes.union(written), OBJECT, DELIVERY_ORDER)
+        # Documents first: if the table isn't reached, the replayed batch writes them again.
+        summary_files.write_to_store(_with_published(current).where("published"), self.output)
+        self.table.upsert(changes, batch_id)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        summary_path = F.when(F.col("status") == OK, F.col("summary_path"))
+        return _with_published(self.table.read(spark)).withColumn("summary_path", summary_path)
+
+
+def _with_published(objects: DataFrame) -> DataFrame:
+    is_usable = F.col("status") == OK
+    last_first = [is_usable.desc(), *map(F.desc, DELIVERY_ORDER)]
+    place = F.row_number().over(Window.partitionBy("summary_path").orderBy(*last_first))
+    return objects.withColumn("published", is_usable & (place == 1))

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from functools import cached_property
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,7 @@ class LiveView(ABC):
     def __post_init__(self) -> None:
         self.output = storage.absolute(self.output)
 
-    @property
+    @cached_property
     def table(self) -> UpsertTable:
         """The stored table, in which a key's row from the latest batch is the current one."""
         return UpsertTable(f"{self.output}/table", self.schema, self.keys)

@@ -6,7 +6,7 @@ import json
 import math
 import os
 import re
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 import duckdb
 import pyarrow as pa
@@ -14,15 +14,31 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starsift.functions.text import STOP_WORDS
 from starsift.sources.tables import ALL_TABLES, RAW_REVIEWS
 
+# The built-in stop words, stated again so that a change to the library's list is noticed.
+STOP_WORDS = (
+    "a an and the is it in on for with to of dan di ini itu yg yang ke dari dengan saya ga gak"
+    " tidak tapi sudah belum juga sangat sekali banget untuk"
+).split()
+
 
 def rows(frame):
     """A frame's rows as tuples, in a fixed order."""
     return in_order(tuple(row) for row in frame.collect())
 
 
+def timed_rows(frame):
+    """As :func:`rows`, with instants as the seconds that :func:`at` takes, and dates as text."""
+
+    def plain(value):
+        if isinstance(value, datetime):
+            return round(value.timestamp() - at(0).timestamp())
+        return value.isoformat() if isinstance(value, date) else value
+
+    return in_order(tuple(map(plain, row)) for row in frame.collect())
+
+
 def in_order(tuples):
     def key(row):
         return [(v is not None, 0 if v is None or isinstance(v, float) else v) for v in row]
@@ -59,6 +75,14 @@ def final_plan(frame):
     return printed.getvalue().partition("== Initial Plan ==")[0]
 
 
+def rows_scanned(frame):
+    """How many rows the files gave to a collected frame whose plan is a single chain."""
+    node = frame._jdf.queryExecution().executedPlan().executedPlan()
+    while not node.nodeName().startswith("Scan"):
+        node = node.plan() if node.nodeName().endswith("QueryStage") else node.children().head()
+    return node.metrics().apply("numOutputRows").value()
+
+
 def apply(spark, function, values, kind="string"):
     """The result of a column expression for each of the values, in order."""
     frame = spark.createDataFrame([(value,) for value in values], f"value {kind}")

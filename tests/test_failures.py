@@ -2,11 +2,14 @@
 
 import json
 import os
+from collections import Counter
 
+import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from starsift.operators.generation import LiveModel
+from starsift.operators.skew import sorted_pieces
 from starsift.sources import named_files
 from starsift.sources.result_tables import TotalsTable
 from tests.helpers import rows
@@ -38,9 +41,12 @@ def test_files_are_whole_after_writers_die_in_both_stages(
 
     numbers = spark.range(900).selectExpr("id", "IF(id < 800, 'hot', concat('n', id % 10)) AS key")
     text, framing = F.col("id").cast("string"), DyingFraming(b"[", b",", b"]")
-    named_files.write_grouped(numbers, str(tmp_path), "key", ["id"], F.col("key"), text, framing)
+    files = named_files.FileSet(str(tmp_path), "numbers")
+    files.write_sorted(sorted_pieces(numbers, ["key"], ["id"]), F.col("key"), text, framing)
     expected = {"hot": [*range(800)]} | {f"n{n}": [*range(800 + n, 900, 10)] for n in range(10)}
-    assert {path.name: json.loads(path.read_bytes()) for path in tmp_path.iterdir()} == expected
+    written = [path for path in tmp_path.iterdir() if path.name != named_files.MANIFESTS]
+    assert {path.name: json.loads(path.read_bytes()) for path in written} == expected
+    assert rows(files.manifest(spark)) == [(name,) for name in sorted(expected)]
     assert len(failed_stages(deaths)) == 2
 
 
@@ -68,3 +74,23 @@ def test_a_batch_that_was_never_finished_is_ignored_and_can_be_written_again(spa
     assert rows(table.read(spark)) == [("a", 1)]
     table.upsert(changes, 1)
     assert rows(table.read(spark)) == [("a", 2)]
+
+
+@pytest.mark.parametrize("tasks", [None, 2])
+def test_a_dying_task_repeats_only_its_own_few_calls(spark, tmp_path_factory, tasks):
+    calls, deaths = (tmp_path_factory.mktemp(name) for name in ("calls", "deaths"))
+
+    def generate(prompt):
+        task = TaskContext.get()
+        (calls / f"{task.stageId()} {task.partitionId()} {task.attemptNumber()} {prompt}").touch()
+        if prompt == "99":
+            die_on_first_attempt(deaths)
+        return prompt
+
+    requests = spark.range(0, 100, 1, 1).selectExpr("id", "CAST(id AS STRING) AS prompt")
+    answers = LiveModel(generate, tasks, calls_per_task=10).answer(requests)
+    assert rows(answers.select("id", "response_text")) == [(n, str(n)) for n in range(100)]
+    made = [tuple(path.name.split()[:2]) for path in calls.iterdir()]
+    assert 100 < len(made) <= 110
+    if tasks:
+        assert max(Counter(stage for stage, _ in set(made)).values()) == tasks

@@ -1,10 +1,12 @@
 """Calling a caller's text generator, directly and in layers."""
 
 import re
+import threading
 
 from starsift.functions.prompts import ERROR_PREFIX
 from starsift.operators import layering
 from starsift.operators.generation import LiveModel
+from starsift.operators.offline_model import list_keywords
 from starsift.queries import summaries
 from tests.helpers import rows
 
@@ -19,10 +21,10 @@ def keep_everything(prompt):
     return " ".join(re.findall(r"\w+", material))
 
 
-def layered(spark, lists):
+def layered(spark, lists, generate=keep_everything):
     keywords = [(name, "positive", word, 1) for name, words in lists.items() for word in words]
     keywords = spark.createDataFrame(keywords + [("calm", "neutral", "biasa", 1)], KEYWORDS)
-    model = LiveModel(keep_everything)
+    model = LiveModel(generate)
     found = layering.summarize_in_layers(keywords, model, batch_size=2, fan_in=3)
     return {row[0]: row[2:] for row in rows(found)}
 
@@ -64,3 +66,26 @@ def test_the_offline_generator_answers_every_request(spark, odd_dir):
         assert not any(row[-2] for row in found)
         assert found[-1][-1].startswith("Buyers mention: ")
         assert "wangi" in found[-1][-1]
+
+
+def test_the_offline_text_depends_on_every_keyword_of_every_batch(spark):
+    words = [f"w{n:03}" for n in range(54)]
+    lists = {f"changed{n}": [*words[:n], words[n] + "x", *words[n + 1 :]] for n in range(54)}
+    texts = [row[-1] for row in layered(spark, lists | {"plain": words}, list_keywords).values()]
+    assert len(set(texts)) == 55
+    assert all("And 34 more" in text and text.count("\n") == 5 for text in texts)
+
+
+def test_a_call_that_hangs_becomes_an_error_line(spark):
+    def generate(prompt):
+        if prompt == "1":
+            threading.Event().wait()
+        return prompt
+
+    requests = spark.range(3).selectExpr("id", "CAST(id AS STRING) AS prompt")
+    answers = LiveModel(generate, tasks=1, timeout_seconds=1).answer(requests)
+    assert rows(answers.drop("call_id")) == [
+        (0, "0", None),
+        (1, None, "no reply within 1 seconds"),
+        (2, "2", None),
+    ]

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.operators import pages, uploads
-from starsift.queries import keywords, products, summaries
+from starsift.operators.keywords import keywords_by_sentiment
+from starsift.operators.summaries import with_pros_and_cons
+from starsift.queries import inputs, keywords, products, summaries
 from starsift.queries.uploads import upload_reconciliation
 from starsift.sources.tables import RAW_FILES, RAW_REVIEWS, REVIEW_PAGES, spread
 from tests.helpers import final_plan, review_rows, rows, write_table
@@ -47,10 +49,28 @@ def test_top_words_are_chosen_before_a_product_comes_together(spark, data_dir, q
 
 def test_all_three_keyword_lists_come_from_one_pass_over_the_texts(spark, data_dir):
     plan = final_plan(keywords.keywords_wide(spark, data_dir))
-    assert shuffle_keys(plan) == ["product_name", "product_name", "product_name, sentiment, word"]
+    *whole, pieces, counts = shuffle_keys(plan)
+    assert (whole, counts) == (["product_name"] * 2, "product_name, sentiment, word")
+    assert pieces.startswith("product_name, ")
     assert plan.count("review_text:string>") == 1
 
 
+def test_words_are_sorted_in_pieces_before_their_product_comes_together(spark, data_dir):
+    plan = final_plan(keywords.keyword_sets(spark, data_dir))
+    by_product, by_piece, _ = (found.start() for found in re.finditer("Exchange hash", plan))
+    assert by_product < plan.index("[collect_list(word") < by_piece
+
+
+def test_pros_and_cons_come_from_one_scan_of_the_replies(spark, data_dir):
+    subjects = keywords_by_sentiment(
+        spark.createDataFrame([("soap",)], "product_name string"),
+        RAW_REVIEWS.load(spark, data_dir),
+        "product_name",
+    )
+    plan = final_plan(with_pros_and_cons(subjects, inputs.recorded_model(spark, data_dir)))
+    assert plan.count("response_text:string") == 1
+
+
 def test_recorded_replies_need_no_prompt(spark, data_dir):
     assert "collect_list" not in final_plan(summaries.enrich_requests(spark, data_dir))
 

@@ -1,5 +1,6 @@
 """Streams give the same result whatever the order, the batches, the restarts and the crashes."""
 
+import json
 import random
 from pathlib import Path
 
@@ -15,7 +16,7 @@ from starsift.sources import summary_files
 from starsift.sources.result_tables import quarantine_location
 from starsift.sources.tables import NOTIFICATIONS, RAW_FILES, RAW_REVIEWS, REVIEW_PAGES
 from starsift.streaming import reviews, triggers
-from starsift.streaming.summaries import LiveSummaries
+from starsift.streaming.summaries import LiveSummaries, StoredFileSummaries
 from tests.helpers import assert_matches_sql, at, file_body, payload, rows, write_table
 from tests.odd_tables import ODD_TABLES
 
@@ -122,6 +123,40 @@ def test_a_running_stream_reads_an_overwritten_file_again(spark, tmp_path):
     assert (folder / "tea.json").read_text() == tea
 
 
+def test_announced_files_are_read_from_storage_in_any_order(spark, tmp_path):
+    folder = tmp_path / "storage/lake"
+    (folder / "raw-reviews/old").mkdir(parents=True)
+    view = StoredFileSummaries(str(folder.parent), Summarizer(LiveModel(list_keywords)))
+
+    def announce(files, *deliveries):
+        for name, body in files.items():
+            (folder / "raw-reviews" / name).write_text(body)
+        announced = [(n, at(n), payload(f"raw-reviews/{name}")) for n, name in deliveries]
+        deliver(tmp_path, NOTIFICATIONS, announced * 2)
+        found = view.catch_up(NOTIFICATIONS.load_stream(spark, str(tmp_path)))
+        document = json.loads((folder / "summaries/soap.json").read_text())
+        keywords = document["generation_inputs"]["positive_keywords"]
+        return rows(found.select("delivery_id", "status", "published")), keywords
+
+    files = {"soap.json": file_body((5, "wangi")), "old/soap.json": file_body((5, "lama"))}
+    assert announce(files, (5, "soap.json"), (1, "tea.json")) == (
+        [(1, "missing", False), (5, "ok", True)],
+        ["wangi"],
+    )
+    assert announce({}, (3, "old/soap.json"), (2, "soap.json")) == (
+        [(1, "missing", False), (3, "ok", False), (5, "ok", True)],
+        ["wangi"],
+    )
+    assert announce({"soap.json": file_body((5, "lembut"))}, (6, "soap.json"))[1] == ["lembut"]
+    # Broken on purpose.
+    assert announce({"soap.json": "[{"}, (7, "soap.json")) == (
+        [(1, "missing", False), (3, "ok", True), (7, "corrupt", False)],
+        ["lama"],
+    )
+    dead_letters = spark.read.parquet(quarantine_location(view.output, "deliveries"))
+    assert rows(dead_letters.select("delivery_id", "reason")) == [(1, "missing"), (7, "corrupt")]
+
+
 def test_later_reviews_withdraw_an_alert_and_a_keyword(spark, tmp_path):
     alerts = reviews.NegativeAlerts(str(tmp_path / "alerts"))
     keywords = reviews.CurrentKeywords(str(tmp_path / "keywords"))
