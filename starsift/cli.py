@@ -4,24 +4,25 @@ import argparse
 import inspect
 import logging
 import pkgutil
+import re
 from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.functions import prompts
+from starsift.functions import paths, prompts
 from starsift.functions.text import STOP_WORDS
 from starsift.operators.generation import LiveModel, Model, RecordedModel
 from starsift.operators.keywords import MAX_COUNT, KeywordRules
 from starsift.operators.words import WordRules
-from starsift.plans import collect, dispatch, maintain, summarize
+from starsift.plans import collect, consolidate, dispatch, maintain, summarize
 from starsift.queries.catalog import Query, all_queries
 from starsift.session import build_session
 from starsift.sources import review_files, summary_files, tables
 from starsift.streaming import reviews as review_streams
 from starsift.streaming import triggers
-from starsift.streaming.summaries import LiveSummaries
+from starsift.streaming.summaries import LiveSummaries, StoredFileSummaries
 from starsift.streaming.views import LiveView
 
 logger = logging.getLogger(__name__)
@@ -92,10 +93,18 @@ def _add_jobs(add: AddCommand) -> None:
     source = command.add_mutually_exclusive_group(required=True)
     source.add_argument("--uploads", help="location of raw_files")
     source.add_argument("--files", help="a JSON review file, or a folder of them")
-    command.add_argument("--input-path", help="only this object, as s3://BUCKET/KEY")
-    command.add_argument("--dispatched", help="only the objects requested in this dispatch output")
+    command.add_argument("--bucket", help="the bucket of --files, if the requests name several")
+    _add_request_options(command)
     _add_summary_options(command)
 
+    about = "Summarise requested files in the storage --output, which has a folder per bucket."
+    command = add("summarize-stored", _summarize_stored, about)
+    _add_request_options(command.add_mutually_exclusive_group(required=True))
+    _add_summary_options(command)
+
+    about = "Merge the reviews of all sources into one table."
+    add("consolidate", _consolidate, about, "reviews", "uploads", "runs", "pages")
+
     command = add("backfill", _backfill, "Summarise every product of the archive.", "reviews")
     _add_summary_options(command)
 
@@ -106,12 +115,17 @@ def _add_jobs(add: AddCommand) -> None:
     command.add_argument("--seed", help="location of stored_summaries, to start a new store from")
     _add_summary_options(command)
 
-    _add_model_options(add("repair", _repair, "Ask again for pros and cons whose call failed."))
+    command = add("repair", _repair, "Ask again for pros and cons whose call failed.")
+    command.add_argument("--rescan", action="store_true", help="also find others' documents")
+    _add_model_options(command)
 
 
 def _add_streams(add: AddCommand) -> None:
     about = "Rewrite a summary whenever its file is announced."
-    command = add("watch-summaries", _watch_summaries, about, "notifications", "uploads")
+    command = add("watch-summaries", _watch_summaries, about, "notifications")
+    command.add_argument(
+        "--uploads", help="location of raw_files; without it, files are read from OUTPUT/BUCKET/KEY"
+    )
     _add_summary_options(command)
     _add_stream_options(command)
     for name, (view, content, *inputs) in VIEWS.items():
@@ -129,6 +143,11 @@ def _add_queries(parent: Parser) -> None:
         command.set_defaults(run=partial(_query, query))
 
 
+def _add_request_options(command: Parser) -> None:
+    command.add_argument("--input-path", type=_input_path, help="one object, as s3://BUCKET/KEY")
+    command.add_argument("--dispatched", help="the objects requested in this dispatch output")
+
+
 def _add_model_options(command: Parser) -> None:
     source = command.add_mutually_exclusive_group(required=True)
     source.add_argument(
@@ -137,6 +156,9 @@ def _add_model_options(command: Parser) -> None:
     source.add_argument("--replies", help="location of model_replies, to answer from the log")
     command.add_argument("--tasks", type=int, help="tasks that call the generator at once")
     command.add_argument("--threads", type=int, default=1, help="calls under way in each task")
+    command.add_argument(
+        "--timeout", type=float, default=LiveModel.timeout_seconds, help="seconds for each call"
+    )
 
 
 def _add_summary_options(command: Parser) -> None:
@@ -161,6 +183,12 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _input_path(text: str) -> str:
+    if not re.match(f"{paths.SCHEME}[^/]+/.", text):
+        raise argparse.ArgumentTypeError(f"expected {paths.SCHEME}BUCKET/KEY, not {text!r}")
+    return text
+
+
 def _generator(name: str) -> Callable[[str], str]:
     try:
         generate = pkgutil.resolve_name(name)
@@ -182,7 +210,7 @@ def _stream(spark: SparkSession, args: Args, option: str) -> DataFrame:
 
 def _model(spark: SparkSession, args: Args, skip_failures: bool = False) -> Model:
     if args.generator:
-        return LiveModel(args.generator, args.tasks, args.threads)
+        return LiveModel(args.generator, args.tasks, args.threads, timeout_seconds=args.timeout)
     return RecordedModel(tables.MODEL_REPLIES.read(spark, args.replies), skip_failures)
 
 
@@ -224,7 +252,7 @@ def _dispatch(spark: SparkSession, args: Args) -> None:
 
 def _summarize(spark: SparkSession, args: Args) -> None:
     if args.files:
-        uploads = review_files.read_as_uploads(spark, args.files)
+        uploads = review_files.read_as_uploads(spark, args.files, _bucket_of_files(spark, args))
     else:
         uploads = _read(spark, args, "uploads")
     if args.dispatched:
@@ -233,6 +261,35 @@ def _summarize(spark: SparkSession, args: Args) -> None:
     _log_summaries(summarize.summarize_files(uploads, summarizer, args.output, args.input_path))
 
 
+def _bucket_of_files(spark: SparkSession, args: Args) -> str:
+    """Loose files belong to the bucket that is asked for."""
+    if args.bucket:
+        return args.bucket
+    if args.input_path:
+        return args.input_path.split("/")[2]
+    buckets = []
+    if args.dispatched:
+        requests = dispatch.read_requests(spark, args.dispatched)
+        buckets = requests.select(paths.bucket_of("input_path")).distinct().take(2)
+    if len(buckets) > 1:
+        raise SystemExit("The requests name several buckets. Say with --bucket which has --files.")
+    return buckets[0][0] if buckets else "local"
+
+
+def _summarize_stored(spark: SparkSession, args: Args) -> None:
+    if args.dispatched:
+        requests = dispatch.read_requests(spark, args.dispatched)
+    else:
+        requests = spark.range(1).select(F.lit(args.input_path), F.current_timestamp(), "id")
+        requests = requests.toDF("input_path", "received_at", "delivery_id")
+    _log_summaries(summarize.summarize_stored(requests, _summarizer(spark, args), args.output))
+
+
+def _consolidate(spark: SparkSession, args: Args) -> None:
+    sources = (_read(spark, args, option) for option in ("reviews", "uploads", "runs", "pages"))
+    logger.info("%d unique reviews", consolidate.consolidate_reviews(*sources, args.output).count())
+
+
 def _backfill(spark: SparkSession, args: Args) -> None:
     reviews = _read(spark, args, "reviews")
     _log_summaries(summarize.summarize_archive(reviews, _summarizer(spark, args), args.output))
@@ -254,15 +311,19 @@ def _refresh(spark: SparkSession, args: Args) -> None:
 
 
 def _repair(spark: SparkSession, args: Args) -> None:
-    retries = maintain.repair_store(spark, _model(spark, args, skip_failures=True), args.output)
+    model = _model(spark, args, skip_failures=True)
+    retries = maintain.repair_store(spark, model, args.output, args.rescan)
     _log_counts(retries, "Failed lists", "repaired")
 
 
 def _watch_summaries(spark: SparkSession, args: Args) -> None:
-    read_uploads = partial(_read, args=args, option="uploads")
-    view = LiveSummaries(args.output, read_uploads, _summarizer(spark, args))
+    if args.uploads:
+        read_uploads = partial(_read, args=args, option="uploads")
+        view = LiveSummaries(args.output, read_uploads, _summarizer(spark, args))
+    else:
+        view = StoredFileSummaries(args.output, _summarizer(spark, args))
     view.start(_stream(spark, args, "notifications"), every=args.every).awaitTermination()
-    _log_summaries(view.read(spark))
+    _log_summaries(view.read(spark) if args.uploads else view.read(spark).where("published"))
 
 
 def _watch(kind: type[LiveView], inputs: Sequence[str], spark: SparkSession, args: Args) -> None:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.operators import pages, runs
-from starsift.plans import collect
+from starsift.plans import collect, consolidate
 from starsift.queries import inputs
-from starsift.queries.sql_parts import COLLECTED, PAGES, RUNS, rated, utc
+from starsift.queries.sql_parts import COLLECTED, PAGES, RUNS, UPLOADS, rated, stripped, utc
 from starsift.scratch import new_folder
 from starsift.sources import review_files
 from starsift.sources.tables import RAW_REVIEWS, SCRAPE_RUNS
@@ -115,6 +115,37 @@ def collect_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
 COLLECT_REVIEWS_JOB_SQL = f"WITH {COLLECTED} SELECT * FROM collected"
 
 
+def consolidate_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the archive, all uploads and all pages into one table of unique reviews; return it."""
+    return consolidate.consolidate_reviews(
+        RAW_REVIEWS.load(spark, data_dir),
+        inputs.uploads(spark, data_dir),
+        SCRAPE_RUNS.load(spark, data_dir),
+        inputs.pages(spark, data_dir),
+        new_folder(spark, "consolidated"),
+    )
+
+
+CONSOLIDATE_REVIEWS_JOB_SQL = f"""
+WITH {RUNS}, {PAGES}, {UPLOADS},
+sightings(source, place, seen_at, product_name, star_rating, review_text) AS (
+    SELECT DISTINCT 1, [review_id], collected_at, product_name, star_rating, review_text
+    FROM raw_reviews
+    UNION ALL
+    SELECT 2, [upload_id, record_no], uploaded_at, product_name, star_rating, review_text
+    FROM usable_records
+    UNION ALL
+    SELECT 3, [run_id, page_no, position], fetched_at, product_name, star_rating, review_text
+    FROM shown JOIN seen_pages USING (run_id, page_no) JOIN runs USING (run_id)),
+{rated("sightings")}
+SELECT product_name, {stripped("review_text")} AS review_text,
+    first(rating ORDER BY seen_at, source, place) AS rating,
+    min(seen_at) AS first_seen, max(seen_at) AS last_seen,
+    count(*) FILTER (source = 1) AS n_archive, count(*) FILTER (source = 2) AS n_files,
+    count(*) FILTER (source = 3) AS n_pages
+FROM rated WHERE product_name <> '' AND review_text IS NOT NULL GROUP BY 1, 2"""
+
+
 def write_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the review archive as one JSON file per product; return what is read back."""
     output = new_folder(spark, "exported")

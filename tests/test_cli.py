@@ -23,6 +23,7 @@ COMMANDS = {
     f"export {REVIEWS}": "raw-reviews/a%20b%2Bc.json",
     f"dispatch {NOTIFICATIONS}": "requests/_SUCCESS",
     f"backfill {REVIEWS} {RECORDED} {STOP_LIST}": "summaries/soap.json",
+    f"consolidate {REVIEWS} {UPLOADS} {PAGES}": "reviews/0/0-*/_SUCCESS",
     f"chain {PAGES} {OFFLINE}": "summaries/soap.json",
     f"refresh {UPLOADS} {RECORDED} {SEED}": "lake/summaries/empty.json",
     f"watch-summaries {NOTIFICATIONS} {UPLOADS} {RECORDED}": "stage/summaries/soap.json",
@@ -52,6 +53,30 @@ def test_one_file_is_summarised_with_keyword_options(spark, tmp_path):
     assert document["summary"] == {"pros": ["Buyers mention: wangi"], "cons": []}
 
 
+def test_collected_files_are_summarised_without_a_table_of_uploads(spark, tmp_path, odd_dir):
+    def run(command, data=tmp_path):
+        cli.main(command.format(data=data).split(), spark)
+
+    storage, key = tmp_path / "storage", "raw-reviews/soap.json"
+    deliveries = [(1, at(1), payload(key)), (2, at(1), payload("raw-reviews/absent.json"))]
+    write_table(tables.NOTIFICATIONS, deliveries, tables.NOTIFICATIONS.location(str(tmp_path)))
+    run(f"collect {PAGES} --output {storage}/lake", odd_dir)
+    run(f"dispatch {NOTIFICATIONS} --output {tmp_path}/queue")
+    for number, command in enumerate(
+        [
+            f"watch-summaries {NOTIFICATIONS}",
+            f"summarize --files {storage}/lake/raw-reviews --dispatched {tmp_path}/queue",
+            f"summarize-stored --dispatched {tmp_path}/queue",
+            f"summarize-stored --input-path s3://lake/{key}",
+        ]
+    ):
+        run(f"{command} {OFFLINE} --output {storage}")
+        [document] = storage.glob("*/summaries/*.json")
+        assert document == storage / "lake/summaries/soap.json"
+        assert "z" * number in document.read_text()
+        (storage / "lake" / key).write_text(file_body((5, "z" * (number + 1))))
+
+
 def test_a_query_is_shown(spark, odd_dir, capsys):
     cli.main(["query", "url_product", "--data", odd_dir], spark)
     assert "unknown-product-20250303000003" in capsys.readouterr().out

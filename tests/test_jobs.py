@@ -1,20 +1,21 @@
 """What the batch jobs write, set aside and leave alone, and how they behave when run again."""
 
 import json
+import os
 import uuid
 from functools import partial
 
 import pytest
 
 from starsift.functions.prompts import ERROR_PREFIX
-from starsift.operators.generation import LiveModel
+from starsift.operators.generation import LiveModel, Model
 from starsift.operators.keywords import KeywordRules
 from starsift.operators.words import WordRules
-from starsift.plans import collect, dispatch, maintain, summarize
+from starsift.plans import collect, consolidate, dispatch, maintain, summarize
 from starsift.plans.summarize import Summarizer
 from starsift.sources import summary_files, tables
 from starsift.sources.result_tables import quarantine_location
-from tests.helpers import at, file_body, frame_of, page, payload, reviews_of, rows
+from tests.helpers import at, file_body, frame_of, page, payload, reviews_of, rows, timed_rows
 
 NOW = at(9000.25)
 
@@ -166,17 +167,54 @@ def test_chain_goes_on_from_the_written_files_after_a_stop(spark, tmp_path, call
     class Stopped(Exception):
         pass
 
-    class StoppingModel:
+    class StoppingModel(Model):
         def answer(self, requests):
             raise Stopped
 
-    before, after = (collected(spark, ("soap", [page((5, text))])) for text in ("first", "second"))
+    runs = [("soap", [page((5, "first"))]), ("oil", [page((5, "older"))])]
     with pytest.raises(Stopped):
-        summarize.summarize_pages(*before, Summarizer(StoppingModel()), str(tmp_path))
-    assert list(documents(tmp_path)) == ["raw-reviews/soap.json"]
-    for expected in ("first", "second"):
-        summarize.summarize_pages(*after, calls.summarizer, str(tmp_path))
-        assert documents(tmp_path)["summaries/soap.json"]["summary"]["pros"] == [expected]
+        stopping = Summarizer(StoppingModel())
+        summarize.summarize_pages(*collected(spark, *runs), stopping, str(tmp_path))
+    assert sorted(documents(tmp_path)) == ["raw-reviews/oil.json", "raw-reviews/soap.json"]
+    soap = inodes(tmp_path / "raw-reviews")["soap.json"]
+    runs += [("tea", [page((5, "second"))]), ("oil", [page((5, "newer"))])]
+    summarize.summarize_pages(*collected(spark, *runs), calls.summarizer, str(tmp_path))
+    pros = {name: d["summary"]["pros"] for name, d in documents(tmp_path / "summaries").items()}
+    assert pros == {"soap.json": ["first"], "tea.json": ["second"], "oil.json": ["newer"]}
+    assert calls.made() == ["first", "newer", "second"]
+    assert inodes(tmp_path / "raw-reviews")["soap.json"] == soap
+
+
+def test_chain_opens_no_file_outside_its_manifest(spark, tmp_path, calls):
+    collect.collect_reviews(*collected(spark, ("other", [page((5, "a"))])), str(tmp_path))
+    other = tmp_path / "raw-reviews/other.json"
+    os.utime(other, (0, other.stat().st_mtime))
+    inputs = collected(spark, ("soap", [page((5, "wangi"))]))
+    summarize.summarize_pages(*inputs, calls.summarizer, str(tmp_path))
+    assert (other.stat().st_atime, calls.made()) == (0, ["wangi"])
+
+
+def test_consolidation_keeps_every_review_once_and_sets_strays_aside(spark, tmp_path):
+    archive = reviews_of(spark, [("soap", None, " a\xa0"), ("soap", "5", None), ("", "5", "x")])
+    uploads = uploads_of(
+        spark,
+        ("soap.json", file_body((4, "a"), (2, "b"), (3, "b"))),
+        ("soap.json", file_body((1, "B"))),
+        ("soap.json", "[{"),
+    )
+    runs, pages = collected(spark, ("soap", [page((5, "b"), (1, "c"))]), ("gone", [page((5, "d"))]))
+    expected = [
+        ("soap", "B", 1, 2, 2, 0, 1, 0),
+        ("soap", "a", None, 1, 1, 1, 1, 0),
+        ("soap", "b", 2, 1, 1, 0, 2, 1),
+        ("soap", "c", 1, 1, 1, 0, 0, 1),
+    ]
+    for files in (uploads, uploads.where("upload_id <> 2")):
+        sources = (archive.union(archive), files, runs.where("run_id = 1"), pages.union(pages))
+        assert timed_rows(consolidate.consolidate_reviews(*sources, str(tmp_path))) == expected
+    assert quarantined(spark, tmp_path, "uploads", "upload_id") == [(3,)]
+    assert quarantined(spark, tmp_path, "pages", "run_id", "page_no") == [(2, 1)]
+    assert quarantined(spark, tmp_path, "sightings", "source", "id") == [("archive", 3)]
 
 
 def seed(spark, store, *summaries):
@@ -221,3 +259,24 @@ def test_repair_renews_only_what_it_could_repair(spark, tmp_path, calls):
     assert repaired["last_updated_utc"] != "then"
     assert repaired["generation_inputs"] == before["lake/summaries/both.json"]["generation_inputs"]
     assert after["lake/summaries/cons.json"] == before["lake/summaries/cons.json"]
+
+
+def test_repair_after_a_backfill_rewrites_the_document_that_it_read(spark, tmp_path, calls):
+    out, working = tmp_path / "out", LiveModel(lambda prompt: "* mended")
+    reviews = reviews_of(spark, [("a b", "5", "outage")])
+    summarize.summarize_archive(reviews, calls.summarizer, str(out))
+    (out / "summaries/by hand.json").write_bytes((out / "summaries/a%20b.json").read_bytes())
+    for rescan, by_hand in ((False, ERROR_PREFIX + "503 busy"), (True, "mended")):
+        maintain.repair_store(spark, working, str(out), rescan)
+        assert {name: found["summary"]["pros"] for name, found in documents(tmp_path).items()} == {
+            "out/summaries/a%20b.json": ["mended"],
+            "out/summaries/by hand.json": [by_hand],
+        }
+
+
+def test_documents_that_were_there_first_enter_the_manifest(spark, tmp_path):
+    (tmp_path / "old/summaries").mkdir(parents=True)
+    (tmp_path / "old/summaries/tea.json").write_text('{"product_name": "tea"}')
+    seed(spark, tmp_path, ("soap", "then", [], []))
+    found = summary_files.read_store(spark, str(tmp_path)).select("summary_path")
+    assert rows(found) == [("s3://lake/summaries/soap.json",), ("s3://old/summaries/tea.json",)]
