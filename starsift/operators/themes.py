@@ -1,93 +1,143 @@
 """Recurring themes in complaints, by a biterm topic model (Yan, Guo, Lan and Cheng, 2013).
 
 Reviews are too short to be documents of a topic model, so themes are learned from which words
-stand close together. Spark counts those pairs over all complaints. Their table has a fixed
-size, the vocabulary squared, and is fitted from several random starts in parallel tasks.
+stand close together. All words take part. The model is a table with one row per word, and each
+step of expectation maximisation is a join of that table with the sparse table of pairs. It starts
+from seed words that keep different company, so a few steps are enough.
 """
 
+import operator
+from collections import defaultdict
 from dataclasses import dataclass
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from starsift.functions import prompts, text
-from starsift.functions.ratings import NEGATIVE, has_sentiment
-from starsift.operators.skew import top_rows
-from starsift.operators.words import each_once, nearby_words, with_sentiment
+from starsift.functions import prompts
+from starsift.functions.ratings import NEGATIVE, POSITIVE, has_sentiment
+from starsift.operators.columns import sum_if
+from starsift.operators.skew import MAX_BROADCAST_BYTES, look_up, top_rows
+from starsift.operators.words import WordRules, count_words, each_once, nearby_words, with_sentiment
 from starsift.scratch import checkpoint
 
 WORDS_PER_LABEL = 8
 
-_FIT = "start int, likelihood double, theme_no int, word string, weight double, affinity double"
+_RATED_WORDS = WordRules(split_on_any_space=True, drop_unrated=True)
+
+# What a word counts for if it is at least as common in praise as in complaints.
+_NEUTRAL_WEIGHT = 0.05
+
+# English negations. They abound in complaints, but aren't about anything.
+_NEGATIONS = ("no", "not", "never", "hardly")
+
+# A pair counts by what it has beyond so many times its chance uses, and else hardly at all.
+_MIN_LIFT, _CHANCE_WEIGHT = 2, 0.001
+
+# Seeds are chosen among so many words per theme, and this much of every word starts in each theme.
+_SEED_CANDIDATES_PER_THEME = 20
+_TRACE = 1e-9
 
 
 @dataclass(frozen=True)
 class ThemeModel:
-    """The size of the model, and the effort spent on fitting it."""
+    """The greatest number of themes, and the effort spent on fitting them."""
 
-    n_themes: int = 8
-    vocabulary_size: int = 1000
-    starts: int = 8
-    iterations: int = 100
+    n_themes: int = 12
+    iterations: int = 8
 
-    def fit(self, nearby: DataFrame) -> DataFrame:
+    def fit(self, nearby: DataFrame, words: DataFrame) -> DataFrame:
         """Learn themes from the uses of a ``word`` shortly before a ``later`` one.
 
-        Returns one row per ``theme_no`` and ``word``: the word's ``weight`` in the theme, and
-        its ``affinity``, the share of the word's uses that belong to the theme.
+        ``words`` has each word's ``id`` and its ``lean`` to complaints. A pair weighs by its uses
+        beyond chance and by the greater lean. Returns the words with the ``weight`` of their pairs,
+        and its shares by theme as ``affinities``. A word without pairs is shared out as all are.
         """
-        pairs = checkpoint(nearby.groupBy("word", "later").agg(F.count("*").alias("n")))
-        commonest = (
-            pairs.select(F.explode(F.array("word", "later")).alias("word"), "n")
-            .groupBy("word")
-            .agg(F.sum("n").alias("n"))
-            .orderBy(F.desc("n"), "word")
-            .limit(self.vocabulary_size)
-        )
-        for end in ("word", "later"):
-            known = F.broadcast(commonest.select(F.col("word").alias(end)))
-            pairs = pairs.join(known, end, "left_semi")
-        fits = checkpoint(
-            pairs.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(self.starts - 1))))
-            .repartitionById(self.starts, "start")
-            .groupBy("start")
-            .applyInArrow(lambda table: self._fit_once(table), _FIT)
+        row_bytes = 8 * (self.n_themes + 6)
+        is_small = words.count() * row_bytes <= MAX_BROADCAST_BYTES
+
+        def attach(pairs: DataFrame, table: DataFrame) -> DataFrame:
+            """Add a table's numbers about both words of each pair, prefixed ``a_`` and ``b_``."""
+            for end in "ab":
+                side = table.toDF(end, *(f"{end}_{name}" for name in table.columns[1:]))
+                if is_small:
+                    pairs = pairs.join(F.broadcast(side), end)
+                else:
+                    pairs = look_up(pairs, side, [end])
+            return pairs
+
+        first, second = F.xxhash64("word"), F.xxhash64("later")
+        both_ways = nearby.select(F.stack(F.lit(2), first, second, second, first).alias("a", "b"))
+        counted = checkpoint(both_ways.groupBy("a", "b").count())
+        totals = counted.groupBy(F.col("a").alias("id")).agg(F.sum("count").alias("count"))
+        count = F.col("count")
+        by_chance = F.col("a_count") * (F.col("b_count") / counted.agg(F.sum(count)).scalar())
+        surplus = F.greatest(count - _MIN_LIFT * by_chance, _CHANCE_WEIGHT * count)
+        pairs = checkpoint(
+            attach(counted, totals.join(words.select("id", "lean"), "id")).select(
+                "a",
+                "b",
+                (surplus * F.greatest("a_lean", "b_lean") ** 2).alias("weight"),
+                (count * F.log(count / by_chance)).alias("association"),
+            )
         )
-        best = fits.agg(F.max_by("start", F.struct("likelihood", "start"))).first()[0]
-        return fits.where(F.col("start") == best).select("theme_no", "word", "weight", "affinity")
-
-    def _fit_once(self, pairs: pa.Table) -> pa.Table:
-        """Expectation maximisation. ``factors @ factors.T`` are the counts the model expects."""
-        start = pairs["start"][0].as_py()
-        words = pa.chunked_array(pairs["word"].chunks + pairs["later"].chunks).unique().sort()
-        first, second = (pc.index_in(pairs[end], words).to_numpy() for end in ("word", "later"))
-        counts = np.zeros((len(words), len(words)), np.float32)
-        counts[first, second] = pairs["n"].to_numpy()
-        counts = counts + counts.T
-        factors = np.random.default_rng(start).uniform(0.5, 1.5, (len(words), self.n_themes))
-        ratios = np.empty_like(counts)
+        degrees = pairs.groupBy(F.col("a").alias("id")).agg(F.sum("weight").alias("weight"))
+        words = checkpoint(words.join(degrees, "id", "left").fillna({"weight": 0.0}))
+        seeds = self._seeds(pairs, words)
+        if not seeds:
+            return words.withColumn("affinities", F.array(F.lit(1.0)))
+
+        themes = [f"theme{number}" for number in range(len(seeds))]
+        starts = (F.when(F.col("id") == seed, 1.0).otherwise(_TRACE) for seed in seeds)
+        uses, sizes = words.select("id", *starts).toDF("id", *themes), dict.fromkeys(themes, 1.0)
         for _ in range(self.iterations):
-            compact = factors.astype(np.float32)
-            np.divide(counts, np.matmul(compact, compact.T.copy(), out=ratios), out=ratios)
-            factors = factors * (ratios @ compact) + 1e-6
-            factors /= np.sqrt(factors.sum(axis=0))
-        uses = factors * factors.sum(axis=0)
-        uses = uses[:, np.argsort(-uses.sum(axis=0), kind="stable")]
-        word, theme_no = np.indices(uses.shape, np.int32).reshape(2, -1)
-        return pa.table(
-            {
-                "start": np.full(uses.size, start, np.int32),
-                "likelihood": np.full(uses.size, (counts * np.log(factors @ factors.T)).sum()),
-                "theme_no": theme_no,
-                "word": words.take(word),
-                "weight": (uses / uses.sum(axis=0)).ravel(),
-                "affinity": (uses / uses.sum(axis=1, keepdims=True)).ravel(),
-            }
+            expected = {t: F.col(f"a_{t}") * F.col(f"b_{t}") / sizes[t] for t in themes}
+            per_unit = F.col("weight") / reduce(operator.add, expected.values())
+            sums = ((F.sum(F.col("per_unit") * expected[t]) + _TRACE).alias(t) for t in themes)
+            observed = Observation()
+            uses = checkpoint(
+                attach(pairs, uses)
+                .withColumn("per_unit", per_unit)
+                .groupBy(F.col("a").alias("id"))
+                .agg(*sums)
+                .observe(observed, *(F.sum(theme).alias(theme) for theme in themes))
+            )
+            sizes = observed.get
+
+        themes.sort(key=sizes.get, reverse=True)
+        all_uses, overall = reduce(operator.add, map(F.col, themes)), sum(sizes.values())
+        shares = (F.coalesce(F.col(t) / all_uses, F.lit(sizes[t] / overall)) for t in themes)
+        return words.join(uses, "id", "left").select(
+            *words.columns, F.array(*shares).alias("affinities")
         )
 
+    def _seeds(self, pairs: DataFrame, words: DataFrame) -> list[int]:
+        """Weighty words, each as unlike the earlier ones as can be in the company that it keeps."""
+        ranked = words.select("id", (F.col("weight") * F.col("lean")).alias("merit"))
+        ranked = ranked.where(F.col("merit") > 0).orderBy(F.desc("merit"), "id")
+        merits = dict(ranked.take(_SEED_CANDIDATES_PER_THEME * self.n_themes))
+        others = pairs.where(F.col("a").isin(*merits) & (F.col("association") > 0))
+        others = others.selectExpr("a", "b", "association AS x")
+        # Half of a word's company is itself, so that it also resembles its own neighbours.
+        itself = others.groupBy("a").agg(F.col("a").alias("b"), F.sqrt(F.sum(F.col("x") ** 2)))
+        company = others.union(itself)
+        products = (
+            company.join(company.toDF("other", "b", "y"), "b")
+            .groupBy("a", "other")
+            .agg(F.sum(F.col("x") * F.col("y")))
+        )
+        dots = defaultdict(float, {(a, other): dot for a, other, dot in products.collect()})
+        seeds = []
+        while merits and len(seeds) < self.n_themes:
+            seed = max(merits, key=merits.get)
+            seeds.append(seed)
+            del merits[seed]
+            for word in merits:
+                if dots[seed, word]:
+                    cosine = dots[seed, word] / (dots[seed, seed] * dots[word, word]) ** 0.5
+                    merits[word] *= max(1 - 2 * cosine, 0.1) ** 4
+        return seeds
+
 
 DEFAULT_MODEL = ThemeModel()
 
@@ -96,25 +146,46 @@ def complaint_themes(reviews: DataFrame, model: ThemeModel = DEFAULT_MODEL) -> D
     """Each theme's ``top_words``, and its ``share`` of every product's complaints.
 
     Themes are numbered from the largest. Unrated reviews are left out: most aren't complaints.
+    Every product with a word in a complaint has shares, and they add up to 1.
     """
     rated = with_sentiment(reviews).where(F.col("rating").isNotNull())
     negative = rated.where(has_sentiment(NEGATIVE))
-    complaints = checkpoint(each_once(negative, "product_name", "review_text"))
-    themes = model.fit(nearby_words(complaints))
+    complaints = checkpoint(each_once(negative, "product_name", "star_rating", "review_text"))
+    words = checkpoint(model.fit(nearby_words(complaints), _complaint_words(reviews)))
+    by_theme = F.posexplode("affinities").alias("theme_no", "affinity")
+    # Squaring the affinity keeps the words that are spread over all themes out of the labels.
+    telling = F.col("weight") * F.col("affinity") ** 2
+    members = words.select("*", by_theme)
     labels = (
-        top_rows(themes, ["theme_no"], [F.desc("weight"), "word"], WORDS_PER_LABEL)
+        top_rows(members, ["theme_no"], [telling.desc(), "word"], WORDS_PER_LABEL)
         .groupBy("theme_no")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "word"))).word.alias("words"))
         .select("theme_no", prompts.join_keywords("words").alias("top_words"))
     )
-    tokens = text.tokens("review_text", split_on_any_space=True)
+    counts = count_words(complaints, ["product_name"], _RATED_WORDS)
     share = F.col("uses") / F.sum("uses").over(Window.partitionBy("product_name"))
-    # The model's size is fixed, so it and its labels can be broadcast.
     return (
-        complaints.select("product_name", F.explode(tokens).alias("word"))
-        .join(F.broadcast(themes), "word")
+        look_up(counts, words.select("word", "affinities"), ["word"], "inner")
+        .select("product_name", "n", by_theme)
         .groupBy("product_name", "theme_no")
-        .agg(F.sum("affinity").alias("uses"))
+        .agg(F.sum(F.col("n") * F.col("affinity")).alias("uses"))
         .join(F.broadcast(labels), "theme_no")
         .select("product_name", "theme_no", "top_words", share.alias("share"))
     )
+
+
+def _complaint_words(reviews: DataFrame) -> DataFrame:
+    """Each word of the complaints and its ``lean``: the share of its uses beyond praise's."""
+    sides = checkpoint(
+        count_words(reviews, ["sentiment"], _RATED_WORDS)
+        .groupBy("word")
+        .agg(*(sum_if(has_sentiment(side), "n").alias(side) for side in (NEGATIVE, POSITIVE)))
+    )
+    in_complaints, in_praise = (
+        F.col(side) / F.greatest(sides.agg(F.sum(side)).scalar(), F.lit(1))
+        for side in (NEGATIVE, POSITIVE)
+    )
+    beyond_praise = F.when(~F.col("word").isin(*_NEGATIONS), 1 - in_praise / in_complaints)
+    lean = F.greatest(beyond_praise, F.lit(_NEUTRAL_WEIGHT)).alias("lean")
+    used = sides.where(F.col(NEGATIVE) > 0)
+    return checkpoint(used.select(F.xxhash64("word").alias("id"), "word", lean))
