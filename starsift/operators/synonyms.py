@@ -4,47 +4,73 @@ A word is described by its neighbours, weighted by local mutual information (Eve
 Opposites such as "cheap" and "costly" have the same neighbours, so a neighbour in a positive
 review and the same one in a negative review count as different company. Company that a word
 keeps under a single product says nothing, since it is often just that product's name.
+
+Every word takes part, weighted by its evidence: the less that is known about a word, the shorter
+its vector, so two rare words that were once seen beside the same word don't match.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators import neighbours
-from starsift.operators.neighbours import Search
-from starsift.operators.skew import look_up
+from starsift.operators import listings, neighbours
+from starsift.operators.columns import rounded_order
+from starsift.operators.skew import look_up, top_rows
 from starsift.operators.words import nearby_words, with_sentiment
 from starsift.scratch import checkpoint
 
-# Synonyms agree on their heaviest contexts, so a narrow search finds them. Few words have
-# any, so it takes a large sample to check that.
-_SEARCH = Search(probes=8, leaders=16, shortlist=12, audited_items=200)
+# So many uses in telling contexts, besides its commonest one, give a word half the full weight.
+_HALF_EVIDENCE = 5
 
-# Rare words that were each seen twice beside the same word would otherwise match perfectly.
-_FEWEST_TELLING_CONTEXTS = 5
+# Particles and stray words keep any company a little more often than by chance; that isn't meaning.
+_MIN_LIFT = 2
 
 
-def find_synonyms(
-    reviews: DataFrame, k: int = 5, min_similarity: float = 0.8, min_contexts: int = 20
-) -> DataFrame:
-    """Up to ``k`` synonyms per word, and ``merge_into``: the commonest of them and the word.
+def find_synonyms(reviews: DataFrame, k: int = 5, min_similarity: float = 0.8) -> DataFrame:
+    """The words that are among each other's ``k`` nearest, with at least ``min_similarity``.
 
-    A word takes part once it has been seen beside other words ``min_contexts`` times.
+    All words that such pairs connect have the same ``merge_into``: the commonest of them.
     """
-    counts = _context_counts(reviews)
-    totals = counts.groupBy("item").agg(F.sum("n").alias("n_item"))
-    words = checkpoint(totals.where(F.col("n_item") >= min_contexts))
-    found = neighbours.nearest(_profiles(counts, words), k, min_similarity, _SEARCH)
-    standing = F.struct((-F.col("n_item")).alias("rarity"), F.col("item").alias("word"))
-    for end in ("item", "neighbour"):
-        ranked = words.select(F.col("item").alias(end), standing.alias(f"{end}_standing"))
-        found = look_up(found, ranked, [end])
-    commonest = F.min(F.least("item_standing", "neighbour_standing"))
-    return found.select(
-        F.col("item").alias("word"),
-        "rank",
-        F.col("neighbour").alias("synonym"),
-        "similarity",
-        commonest.over(Window.partitionBy("item")).word.alias("merge_into"),
+    vectors = checkpoint(word_vectors(reviews))
+    nearest_first = [rounded_order(F.col("similarity")).desc(), "synonym"]
+    close = neighbours.all_within(vectors, min_similarity).toDF("word", "synonym", "similarity")
+    nearest = checkpoint(top_rows(close, ["word"], nearest_first, k).drop("rank"))
+    mirrored = nearest.selectExpr("synonym AS word", "word AS synonym")
+    mutual = checkpoint(nearest.join(mirrored, ["word", "synonym"], "left_semi"))
+
+    links = mutual.selectExpr("word AS a", "synonym AS b")
+    groups = listings.components(links).toDF("word", "group")
+    uses = vectors.selectExpr("item AS word", "n_item").distinct()
+    commonest = F.min(F.struct(-F.col("n_item"), "word")).word.alias("merge_into")
+    targets = look_up(groups, groups.join(uses, "word").groupBy("group").agg(commonest), ["group"])
+    return (
+        top_rows(mutual, ["word"], nearest_first, k)
+        .join(targets, "word")
+        .select("word", "rank", "synonym", "similarity", "merge_into")
+    )
+
+
+def word_vectors(reviews: DataFrame) -> DataFrame:
+    """The value ``x`` of each word (``item``) for each telling context (``feature``).
+
+    A context is telling if the word has it under several products, and far beyond chance.
+    The dot product of two words is their cosine times the geometric mean of their evidence.
+    """
+    counts, n = _context_counts(reviews), F.col("n")
+    general = counts.where("is_general")
+    words = counts.groupBy("item").agg(F.sum(n).alias("n_item"))
+    contexts = general.groupBy("feature").agg(F.sum(n).alias("n_feature"))
+    by_chance = F.col("n_item") * (F.col("n_feature") / general.agg(F.sum(n)).scalar())
+    telling = checkpoint(
+        look_up(look_up(general, words, ["item"]), contexts, ["feature"])
+        .withColumn("weight", n * F.log(n / by_chance / _MIN_LIFT))
+        .where(F.col("weight") > 0)
+    )
+    further_uses = F.sum(n) - F.max(n)
+    evidence = further_uses / (further_uses + _HALF_EVIDENCE)
+    scale = F.sqrt(evidence / F.sum(F.col("weight") ** 2)).alias("scale")
+    scaled = look_up(telling, telling.groupBy("item").agg(scale), ["item"])
+    return scaled.where(F.col("scale") > 0).select(
+        "item", "feature", (F.col("weight") * F.col("scale")).alias("x"), "n_item", "n_feature"
     )
 
 
@@ -61,19 +87,3 @@ def _context_counts(reviews: DataFrame) -> DataFrame:
     follows = F.concat_ws(" after ", "sentiment", "word")
     both_ends = F.stack(F.lit(2), "word", precedes, "later", follows)
     return pairs.select(both_ends.alias("item", "feature"), "n", "is_general")
-
-
-def _profiles(counts: DataFrame, words: DataFrame) -> DataFrame:
-    """The contexts that each word has under several products, and more often than by chance."""
-    n, n_feature = F.col("n"), F.col("n_feature")
-    general = counts.where("is_general")
-    contexts = general.groupBy("feature").agg(F.sum(n).alias("n_feature"))
-    by_chance = F.col("n_item") * (n_feature / general.agg(F.sum(n)).scalar())
-    telling = checkpoint(
-        look_up(look_up(general, words, ["item"], "inner"), contexts, ["feature"])
-        .withColumns({"weight": n * F.log(n / by_chance), "n_elsewhere": n_feature - n})
-        .where(F.col("weight") > 0)
-        .select("item", "feature", "weight", "n_elsewhere")
-    )
-    well_known = telling.groupBy("item").count().where(F.col("count") >= _FEWEST_TELLING_CONTEXTS)
-    return look_up(telling, well_known, ["item"], "left_semi")
