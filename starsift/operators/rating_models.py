@@ -5,6 +5,7 @@ scoring is one join, so the model is a table and its vocabulary needs no limit.
 id is divisible by five are held out for testing.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 
@@ -23,6 +24,9 @@ from starsift.operators.columns import with_costly
 from starsift.operators.skew import look_up_by_weight
 from starsift.operators.words import each_once, with_sentiment
 from starsift.scratch import checkpoint
+from starsift.sources import storage
+
+logger = logging.getLogger(__name__)
 
 TRAIN, TEST, UNRATED = "train", "test", "unrated"
 HELD_OUT_ONE_IN = 5
@@ -80,6 +84,13 @@ def star_quality(predictions: DataFrame) -> DataFrame:
     )
 
 
+def store_report(quality: DataFrame, location: str) -> None:
+    """Write a model's held-out quality as a new table of one row, and log it."""
+    quality.write.parquet(storage.absolute(location))
+    stored = quality.sparkSession.read.parquet(storage.literal(location))
+    logger.info("Held-out quality, stored in %s: %s", location, stored.first())
+
+
 def _has_role(role: str) -> Column:
     return F.col("role") == role
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.operators import rating_models, synonyms, themes
+from starsift.operators import neighbours, rating_models, synonyms, themes
 from starsift.queries import products
 from starsift.sources.tables import RAW_REVIEWS
 from tests.helpers import reviews_of, rows
@@ -27,10 +27,11 @@ def remark(pick, theme, is_praise):
     return " ".join(pick.sample([pick.choice(things), verdict], 2))
 
 
-def test_sentiment_beats_guessing_on_held_out_reviews(spark, data_root):
-    predictions = products.sentiment_classifier(spark, f"{data_root}/sf0.01")
+def test_sentiment_beats_guessing_on_held_out_reviews(spark, data_root, tmp_path):
+    report = str(tmp_path / "quality")
+    predictions = products.sentiment_classifier(spark, f"{data_root}/sf0.01", report)
     held_out = [row for row in predictions.collect() if row.role == "test"]
-    quality = rating_models.sentiment_quality(predictions).first()
+    quality = spark.read.parquet(report).first()
     n_correct = sum(row.label == row.predicted for row in held_out)
     assert quality.accuracy == pytest.approx(n_correct / len(held_out))
     assert quality.accuracy > sum(row.label == "positive" for row in held_out) / len(held_out)
@@ -91,6 +92,39 @@ def test_planted_themes_and_their_shares_are_found(spark):
     assert shares == {p: pytest.approx(dict(zip(THEMES, m)), abs=0.01) for p, m in mixes.items()}
 
 
+def test_themes_cover_thousands_of_words_and_products_with_only_rare_ones(spark):
+    pick, letters = random.Random(6), str.maketrans("0123456789", "bcdfghjklm")
+    reviews = [("all", "1", remark(pick, theme, False)) for theme in THEMES for _ in range(300)]
+    reviews += [
+        ("all", "1", f"{remark(pick, theme, False)} {theme}{str(n).translate(letters)}")
+        for theme in THEMES
+        for n in range(700)
+    ]
+    reviews += [("rare", "2", "pricecb. pricedfg. pricejmm"), ("lone", "1", "unheard")]
+    found = themes.complaint_themes(reviews_of(spark, reviews), themes.ThemeModel(n_themes=3))
+    shares = defaultdict(dict)
+    for product, _, top_words, share in rows(found):
+        shares[product][top_words] = share
+    totals = {product: sum(own.values()) for product, own in shares.items()}
+    assert totals == pytest.approx({"all": 1, "rare": 1, "lone": 1})
+    assert [share for label, share in shares["rare"].items() if "costly" in label][0] > 0.75
+
+
+def test_synonyms_equal_brute_force_and_merge_in_one_step(spark, data_root):
+    reviews = RAW_REVIEWS.load(spark, f"{data_root}/sf0.01")
+    vectors = synonyms.word_vectors(reviews)
+    table = vectors.toPandas().pivot(index="item", columns="feature", values="x").fillna(0)
+    similarities = table.to_numpy() @ table.to_numpy().T
+    np.fill_diagonal(similarities, 0)
+    expected = [(table.index[a], table.index[b]) for a, b in np.argwhere(similarities >= 0.6)]
+    assert [row[:2] for row in rows(neighbours.all_within(vectors, 0.6))] == sorted(expected)
+    found = rows(synonyms.find_synonyms(reviews))
+    targets = {row[0]: row[4] for row in found}
+    assert len(expected) > len(found) > 0
+    assert {(row[2], row[0]) for row in found} == {(row[0], row[2]) for row in found}
+    assert all(targets[row[2]] == row[4] == targets[row[4]] for row in found)
+
+
 def test_planted_synonyms_are_found_and_opposites_kept_apart(spark):
     pick = random.Random(5)
     reviews = [
