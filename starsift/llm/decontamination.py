@@ -148,7 +148,10 @@ class ItemIndex:
             if not len(starts):
                 continue
             windows, items = self._index.search(_signs(votes[ends[starts]] - votes[starts]), size)
-            starts = starts[windows]
+            # A hit shows where an item lies; the windows that overlap it may fit better still.
+            low, high = np.searchsorted(places[starts], places[starts[windows]] + [[-size], [size]])
+            around = starts[ranges(low, high - low)] << 32 | np.repeat(items, high - low)
+            starts, items = np.divmod(np.unique(around), 1 << 32)
             for part in frames.bounded_slices(ends[starts] - starts, _SHINGLES_AT_ONCE):
                 first, end = starts[part], ends[starts[part]]
                 similarity = self._similarity(shingles, first, end - first, items[part])
