@@ -194,10 +194,14 @@ def _nested_classes(tokens: list[TokenCensus]) -> list[list[TokenCensus]]:
     """
     numbers: dict[tuple, int] = {}
     homes: dict[int, tuple[tuple, int]] = {}
+    parents = {token.id: token.parent for token in tokens}
     classes = defaultdict(list)
     for token in tokens:
         vector = (token.vector, token.n_pages, token.count)
         outer_vector, number = homes.get(token.parent, (None, -1))
+        # A fixed text may sit in one of many paragraphs; it then belongs with the box around them.
+        if token.kind == TEXT and homes[parents[token.parent]][0] == vector:
+            outer_vector, number = homes[parents[token.parent]]
         if vector != outer_vector:
             number = numbers.setdefault((vector, number), len(numbers))
         homes[token.id] = vector, number
