@@ -124,25 +124,22 @@ class JaccardJoin:
         )
 
     def _central_candidates(self) -> DataFrame:
-        """Pairs each set with its group's head, and that with the most central head per shingle.
+        """Pairs each group's members with the most central set under each shingle of its prefix.
 
         Central is the set with the fewest rarer shingles, such as an original among edited copies.
         """
         members = self._prefixes.withColumn("group", F.xxhash64("size", "prefix"))
-        heads = members.groupBy("group").agg(F.min("set_id").alias("head"))
-        members = checkpoint(look_up(members, heads, ["group"], "inner"))
-        entries = _entries(members.where(F.col("set_id") == F.col("head")), "head")
+        groups = members.groupBy("group", "size", "n_unique", "prefix")
+        entries = _entries(groups.agg(F.min("set_id").alias("head")), "group", "head")
         centre = F.min(F.struct(F.col("size") - F.col("rest"), "head", "size", "rest"))
-        centres = entries.groupBy("key").agg(centre.alias("b"))
-        across = (
-            look_up(entries.select("key", F.struct("*").alias("a")), centres, ["key"], "inner")
-            .where(self._may_link("a.size", "a.rest", "b.size", "b.rest"))
-            .select("a.head", "b.head")
-        )
-        within = members.withColumn("rest", F.col("size") - F.col("n_unique")).where(
-            self._may_link("size", "rest", "size", "rest")
+        centres = (
+            look_up(entries, entries.groupBy("key").agg(centre.alias("centre")), ["key"], "inner")
+            .where(self._may_link("size", "rest", "centre.size", "centre.rest"))
+            .select("group", "centre.head")
+            .distinct()
         )
-        return _distinct_pairs(across.union(within.select("head", "set_id")))
+        expanded = look_up(members.select("group", "set_id"), centres, ["group"], "inner")
+        return _distinct_pairs(expanded.select("set_id", "head"))
 
     def _candidates(self, labelled: DataFrame) -> DataFrame:
         """All pairs of sets that pass the filters, except those that have the same ``label``."""
