@@ -16,11 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.frames import Columns, doc_id, map_partitions, text_of
-from starsift.llm.tokenizing import Vocabulary
+from starsift.llm.tokenizing import ID_BYTES, Vocabulary
 from starsift.scratch import scratch_table
 
-ID_BYTES = 4
-
 # A merging task holds the open windows of this many partitions.
 _PARTITIONS_PER_MERGE = 32
 

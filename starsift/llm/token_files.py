@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm.frames import Columns, bounded_slices, doc_id, map_partitions, text_of
 from starsift.llm.token_shards import LANES, ShardReader, ShardWriter
-from starsift.llm.tokenizing import Vocabulary
+from starsift.llm.tokenizing import Vocabulary, as_binary
 from starsift.operators.skew import with_running_total
 from starsift.scratch import checkpoint
 from starsift.sources import storage
@@ -124,12 +124,9 @@ def _documents(
     doc_ids, doc_bounds = shard.doc_ids[first:end], shard.doc_bounds[first : end + 1]
     for part in bounded_slices(np.diff(doc_bounds), _IDS_READ_AT_ONCE):
         bounds = doc_bounds[part.start : part.stop + 1]
-        ids = shard.read(bounds[0], bounds[-1])
-        offsets = ((bounds - bounds[0]) * ids.itemsize).astype(np.int32)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
         yield {
             "doc_id": doc_ids[part],
             "start": shard_start + bounds[:-1],
             "n_tokens": np.diff(bounds),
-            "ids": pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers),
+            "ids": as_binary(shard.read(bounds[0], bounds[-1]), bounds - bounds[0]),
         }

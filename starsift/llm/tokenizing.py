@@ -14,18 +14,21 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from starsift.llm.arrays import bounds_of, ranges, run_sums
 from starsift.llm.frames import small_batches
-from starsift.llm.words import between, utf8_bytes
+from starsift.llm.words import between, raw_bytes
 
+ID_BYTES = 4
 MAX_CACHED_WORDS = 400_000
 _BATCH_BYTES = 4 << 20
 
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _PLAIN_WORD = f"^ ?[{_LETTERS}]+$"
 
+# The bytes that begin a character, and never one that is white space.
+_STARTS_VISIBLE = np.isin(range(256), np.r_[0x21:0x7F, 0xC3:0xE1, 0xE4:0xF5])
+
 # Every kind of neighbour that a cut can have.
-_PROBE = "It's  a test, Été  x.\n\n 12345 camelCase,and... \t(é ́) 日本 ΟΔΟΣ. end  "
+_PROBE = "It's  a test, Été.\xa0 x.\nY\n\nz \n 12345 camelCase,and... \t(e ́) 日本 ΟΔΟΣ. end  "
 
 # The rows of a batch, all their ids, and the bounds of each row's ids.
 EncodedBatch = tuple[pa.RecordBatch, np.ndarray, np.ndarray]
@@ -73,7 +76,7 @@ class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
     A byte-level tokenizer never merges across words. So texts are cut into words, each distinct
-    word is encoded once, and NumPy copies its ids to every use. Any other tokenizer, and one that
+    word is encoded once, and Arrow copies its ids to every use. Any other tokenizer, and one that
     encodes a probe text differently when it is cut, gets whole texts.
     """
 
@@ -81,53 +84,47 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
         self._max_cached_words = max_cached_words
         self._spelling = self._letter_spelling()
-        self._words = pa.array([], pa.large_string())
-        self._ids, self._bounds = _flattened([])
         self.by_words = self._spelling is not None and self._passes_probe()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts as little-endian 32-bit values, and the bounds of each text's."""
         if self.by_words:
             return self._encode_by_words(texts)
-        return _flattened([self._encode_whole(text) for text in texts.to_pylist()])
+        ids = [np.array(self._encode_whole(text), "<u4").tobytes() for text in texts.to_pylist()]
+        return _as_ids(pa.array(ids, pa.binary()))
 
     def _encode_whole(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _encode_by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        # Frequent words are met early, so the oldest entries are the ones worth keeping.
         if len(self._words) > self._max_cached_words:
-            self._keep_first(self._max_cached_words // 2)
+            oldest = slice(self._max_cached_words // 2)
+            self._words, self._ids = self._words[oldest], self._ids[oldest]
         words, word_bounds = _cut_into_words(texts)
         n_known = len(self._words)
         numbered = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
-        self._learn(numbered.dictionary[n_known:])
-        numbers = numbered.indices.to_numpy()[n_known:]
-        lengths = np.diff(self._bounds)[numbers]
-        ids = self._ids[ranges(self._bounds[numbers], lengths)]
-        return ids, bounds_of(run_sums(lengths, word_bounds))
+        self._words = numbered.dictionary
+        self._ids = pa.concat_arrays([self._ids, self._encode_each(self._words[n_known:])])
+        ids, bounds = _as_ids(self._ids.take(numbered.indices[n_known:]))
+        return ids, bounds[word_bounds]
 
-    def _learn(self, words: pa.Array) -> None:
+    def _encode_each(self, words: pa.Array) -> pa.Array:
         merge, spelling = self._tokenizer.model.tokenize, self._spelling
         plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
-        ids, ends = [], []
+        ids, bounds = [], [0]
         for word, is_plain in zip(words.to_numpy(zero_copy_only=False), plain.tolist()):
             if is_plain:
                 ids += [token.id for token in merge(word.translate(spelling))]
             else:
                 ids += self._encode_whole(word)
-            ends.append(len(ids))
-        self._words = pa.concat_arrays([self._words, words])
-        self._bounds = np.concatenate([self._bounds, len(self._ids) + np.array(ends, np.int64)])
-        self._ids = np.concatenate([self._ids, np.array(ids, "<u4")])
-
-    def _keep_first(self, n_words: int) -> None:
-        """Frequent words are met early, so the oldest entries are the ones worth keeping."""
-        self._words, self._bounds = self._words[:n_words], self._bounds[: n_words + 1]
-        self._ids = self._ids[: self._bounds[-1]]
+            bounds.append(len(ids))
+        return as_binary(np.array(ids, "<u4"), np.array(bounds))
 
-    def _letter_spelling(self) -> dict[int, str] | None:
+    def _letter_spelling(self) -> list[str] | None:
         """What Latin letters and a leading space have become when they reach the merge rules.
 
         Normalising and splitting cost more than merging, and plain words can skip them this way.
@@ -143,8 +140,9 @@ class Encoder:
             normal = text if normalizer is None else normalizer.normalize_str(text)
             return "".join(piece for piece, _ in splitter.pre_tokenize_str(normal))
 
-        space = spell(" a").removesuffix(spell("a"))
-        return {ord(" "): space} | {ord(letter): spell(letter) for letter in _LETTERS}
+        by_code_point = [spell(chr(code)) for code in range(0x100)]
+        by_code_point[ord(" ")] = spell(" a").removesuffix(spell("a"))
+        return by_code_point
 
     def _passes_probe(self) -> bool:
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
@@ -152,22 +150,34 @@ class Encoder:
         return self._encode_by_words(pa.array([probe]))[0].tolist() == self._encode_whole(probe)
 
 
+def as_binary(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Runs of little-endian 32-bit ids as a column of bytes, without copying them."""
+    offsets = (bounds * ID_BYTES).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut before a space next to visible ASCII, and between a letter and a full stop or comma."""
-    data, text_bounds = utf8_bytes(texts)
-    visible = np.append(between(data, "!", "~"), False)
-    visible_after = visible.copy()
-    visible_after[text_bounds] = False
-    at_space = (data[1:] == ord(" ")) & (visible[:-2] | visible_after[2:])
-    at_mark = ((data[1:] == ord(".")) | (data[1:] == ord(","))) & between(data[:-1], "a", "z")
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = at_space | at_mark
-    is_cut[text_bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    """Cut texts where the tokenizer is sure to, into pieces that are mostly plain words.
+
+    That is before a space and around a line feed if something visible follows, and between a
+    Latin letter and a full stop or comma.
+    """
+    data, text_bounds = raw_bytes(texts)
+    visible = np.append(_STARTS_VISIBLE[data], False)
+    visible[text_bounds] = False
+    is_cut = np.append((data == ord(" ")) & visible[1:], False)
+    line_feeds = np.flatnonzero((data == ord("\n")) & visible[1:])
+    marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    last, second_last = (data.take(marks - back, mode="clip") for back in (1, 2))
+    accented = (second_last == 0xC3) & (last & 0xDF != 0x97)
+    after_letter = marks[between(last | 32, "a", "z") | accented]
+    is_cut[np.concatenate([line_feeds, line_feeds + 1, after_letter, text_bounds])] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     return words, np.searchsorted(cuts, text_bounds)
 
 
-def _flattened(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    ids = np.fromiter(itertools.chain.from_iterable(lists), "<u4")
-    return ids, bounds_of(np.array([len(each) for each in lists], np.int64))
+def _as_ids(encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, bounds = raw_bytes(encoded)
+    return data.view("<u4"), bounds // ID_BYTES

@@ -12,9 +12,9 @@ from starsift.llm.arrays import STEP, bounds_of, mix, ranges, run_hashes
 _FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
-def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, and the bounds of each text within them."""
-    texts = texts.cast(pa.large_string())
+    texts = texts.cast(pa.large_binary())
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
@@ -57,7 +57,7 @@ class Words:
         self, texts: pa.Array, in_word: Callable[[np.ndarray], np.ndarray] = not_space
     ) -> None:
         ended = pc.binary_join_element_wise(texts.cast(pa.string()), "", "\n")
-        self.data, self.text_bounds = utf8_bytes(ended)
+        self.data, self.text_bounds = raw_bytes(ended)
         edges = np.flatnonzero(np.diff(in_word(self.data), prepend=False))
         self.starts, self.ends = edges[0::2].copy(), edges[1::2].copy()
         self.bounds = np.searchsorted(self.starts, self.text_bounds)
