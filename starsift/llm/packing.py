@@ -7,6 +7,7 @@ partitions end are merged in a second, much smaller step. Only those leftovers a
 
 import bisect
 import itertools
+import math
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -19,8 +20,8 @@ from starsift.llm.frames import Columns, doc_id, map_partitions, text_of
 from starsift.llm.tokenizing import ID_BYTES, Vocabulary
 from starsift.scratch import scratch_table
 
-# A merging task holds the open windows of this many partitions.
-_PARTITIONS_PER_MERGE = 32
+# Leftovers are merged in even groups of about this many pieces. Each leaves one sequence unfilled.
+_PIECES_PER_MERGE = 512
 
 _PLACED_PIECES = (
     "doc_id long, start long, doc_tokens long, ids binary, sequence_id long, offset long,"
@@ -126,7 +127,7 @@ def pack(
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         for merge, group in itertools.groupby(rows, key=lambda row: row[0]):
             sequence_ids = itertools.count(_MERGED | merge << 32)
-            packer = BestFit(capacity, open_windows * _PARTITIONS_PER_MERGE, capacity, sequence_ids)
+            packer = BestFit(capacity, 2 * _PIECES_PER_MERGE, capacity, sequence_ids)
             yield _columns(packer.place(Piece(*row[1:]) for row in group))
             yield _columns(window for window in packer.windows if window.room <= max_padding)
             loose = [window for window in packer.windows if window.room > max_padding]
@@ -136,10 +137,11 @@ def pack(
 
     texts = docs.select(doc_id(), text_of())
     placed = scratch_table(map_partitions(texts, _PLACED_PIECES, pack_partition))
-    partition = F.shiftright("sequence_id", 32)
+    leftovers = placed.where("leftover")
+    n_merges = max(1, math.ceil(leftovers.count() / _PIECES_PER_MERGE))
+    merge = F.pmod(F.xxhash64("sequence_id"), F.lit(n_merges))
     longest_first = (
-        placed.where("leftover")
-        .select(F.floor(partition / _PARTITIONS_PER_MERGE).alias("merge"), *Piece._fields)
+        leftovers.select(merge.alias("merge"), *Piece._fields)
         .repartition("merge")
         .sortWithinPartitions("merge", F.length("ids").desc(), *Piece._fields)
     )
