@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm import frames, html_templates
 from starsift.llm.html_templates import Template, TokenCensus
-from starsift.llm.html_tokens import ROOT, TEXT, Scanner
+from starsift.llm.html_tokens import ROOT, Scanner
 from starsift.llm.url_rules import host_of
 from starsift.operators.skew import look_up, look_up_by_weight
 from starsift.scratch import checkpoint
@@ -70,6 +70,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = 5, min_share: float = 0.
             F.sum(F.hash("page", "count")).alias("vector"),
             F.count("*").alias("n_pages"),
             *(F.sum(name).alias(name) for name in _TOTALS),
+            (F.min("count") == F.max("count")).alias("has_fixed_count"),
         )
         .where(F.col("n_pages") >= min_pages)
     )

@@ -6,10 +6,12 @@ The valid classes nest into the template; any other text is data, and fills the
 template element around it. The article is the part of the template whose slots hold the most.
 """
 
+import heapq
 import json
 from collections import defaultdict
-from collections.abc import Hashable, Iterable
+from collections.abc import Container, Hashable, Iterable
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from starsift.llm import html_tokens as kinds
 from starsift.llm.html_tokens import ROOT, TEXT, Token
@@ -19,6 +21,10 @@ from starsift.llm.html_tokens import ROOT, TEXT, Token
 _FURNITURE_WEIGHT, _ARTICLE_WEIGHT = 0.02, 3.0
 _EMPTY_ARTICLE_CHARS, _EMPTY_PAGE_CHARS = 20, 5
 
+# A site may have several layouts, whose bodies hold at least this share of what the fullest does.
+# Pages of any further one are judged on their own.
+_MAX_LAYOUTS, _MIN_RIVAL_SHARE = 12, 0.2
+
 # A part of the article is left out if more than this share of it is links, or recurring text.
 _MAX_LINK_SHARE, _MAX_STOCK_SHARE = 0.5, 0.8
 
@@ -44,6 +50,7 @@ class TokenCensus:
     place: int = 0
     chars: int = 0
     link_chars: int = 0
+    has_fixed_count: bool = False
 
 
 @dataclass
@@ -73,43 +80,29 @@ class _Part:
         return parts
 
 
-@dataclass(frozen=True)
-class Template:
-    """The token ids of each class in order, the slots of the article, and its ``body`` element.
+class Layout(NamedTuple):
+    """Where one kind of page has its article: the ``body`` element, and all its ``slots``.
 
     If the body is ``ambiguous``, look-alike boxes share its id, and only the fullest is meant.
     """
 
-    classes: list[list[int]]
-    article_slots: frozenset[int]
     body: int
+    slots: list[int]
     ambiguous: bool
 
-    def to_json(self) -> str:
-        """The template as it is stored in a table."""
-        return json.dumps([self.classes, sorted(self.article_slots), self.body, self.ambiguous])
-
-    @classmethod
-    def from_json(cls, text: str) -> "Template":
-        """The inverse of ``to_json``."""
-        classes, slots, body, ambiguous = json.loads(text)
-        return cls(classes, frozenset(slots), body, ambiguous)
-
-    def extract(self, tokens: list[Token]) -> list[str] | None:
-        """The blocks of text in the article's slots, or None for a page of another layout."""
-        fixed = self._valid_tokens(tokens)
-        wanted, bodies = [ROOT in self.article_slots], [0]
+    def fill(self, tokens: list[Token], fixed: Container[int]) -> list[str]:
+        """The texts in the slots. A token that isn't ``fixed`` is data of the element around it."""
+        slots = set(self.slots)
+        wanted, bodies = [ROOT in slots], [0]
         blocks: list[tuple[int, Token]] = []
         for place, token in enumerate(tokens[1:], 1):
             if token.id in fixed:
-                wanted.append(token.id in self.article_slots)
+                wanted.append(token.id in slots)
             else:
                 wanted.append(wanted[token.owner] and token.hint != kinds.FURNITURE)
             bodies.append(place if token.id == self.body else bodies[token.owner])
             if token.kind == TEXT and wanted[place]:
                 blocks.append((bodies[place], token))
-        if self.body not in fixed:
-            return None
         if self.ambiguous and blocks:
             sizes = defaultdict(int)
             for body, token in blocks:
@@ -118,19 +111,51 @@ class Template:
             blocks = [(body, token) for body, token in blocks if body in (0, fullest)]
         return [token.text for _, token in blocks]
 
-    def _valid_tokens(self, tokens: list[Token]) -> set[int]:
-        """The tokens of the classes that the page prints in whole rounds and in order."""
+
+@dataclass(frozen=True)
+class Template:
+    """The token ids of each class in order, and a site's layouts from the likeliest on."""
+
+    classes: list[list[int]]
+    layouts: list[Layout]
+
+    def to_json(self) -> str:
+        """The template as it is stored in a table."""
+        return json.dumps([self.classes, self.layouts])
+
+    @classmethod
+    def from_json(cls, text: str) -> "Template":
+        """The inverse of ``to_json``."""
+        classes, layouts = json.loads(text)
+        return cls(classes, [Layout(*layout) for layout in layouts])
+
+    def extract(self, tokens: list[Token]) -> list[str]:
+        """The blocks of a page's article; none if most of its text lies in unknown markup."""
+        fixed = self._fixed_tokens(tokens)
+        chars = {True: 0, False: 0}
+        for token in tokens:
+            if token.text:
+                chars[tokens[token.owner].id in fixed] += len(token.text) - token.link_chars
+        layout = next((layout for layout in self.layouts if layout.body in fixed), None)
+        return layout.fill(tokens, fixed) if layout and chars[True] >= chars[False] else []
+
+    def _fixed_tokens(self, tokens: list[Token]) -> set[int]:
+        """The tokens of the classes that the page prints in whole rounds and in order.
+
+        A class that is out of order falls apart: its elements stand alone, and its texts are data.
+        """
         class_of = {token: n for n, members in enumerate(self.classes) for token in members}
-        printed = defaultdict(list)
+        printed, fixed = defaultdict(list), set()
         for token in tokens:
             if token.id in class_of:
                 printed[class_of[token.id]].append(token.id)
-        valid = set()
+                if token.kind != TEXT:
+                    fixed.add(token.id)
         for number, sequence in printed.items():
             members = self.classes[number]
             if sequence == members * (len(sequence) // len(members)):
-                valid.update(members)
-        return valid
+                fixed.update(members)
+        return fixed
 
 
 def page_census(tokens: list[Token]) -> list[TokenCensus]:
@@ -155,26 +180,22 @@ def deduce(census: Iterable[TokenCensus]) -> Template:
     tokens = _outside_in(census)
     classes = _nested_classes(tokens)
     parts = _parts(tokens)
-    body = _body(parts)
-    n_elements = {
-        token.id: sum(member.kind != TEXT for member in members)
-        for members in classes
-        for token in members[:1]
-    }
-    return Template(
-        [[token.id for token in members] for members in classes],
-        frozenset(_article_slots(body, parts, n_elements)),
-        body.token.id,
-        body.token.kind == kinds.PLAIN_BOX and _region(body) is body,
-    )
+    n_elements = {group[0].id: sum(token.kind != TEXT for token in group) for group in classes}
+    layouts = [
+        Layout(
+            body.token.id,
+            sorted(_article_slots(body, parts, n_elements)),
+            body.token.kind == kinds.PLAIN_BOX and _region(body) is body,
+        )
+        for body in _bodies(parts)
+    ]
+    return Template([[token.id for token in members] for members in classes], layouts)
 
 
 def extract_alone(tokens: list[Token]) -> list[str]:
-    """The article of a page without peers. Nothing can be known of its classes or fixed texts."""
+    """The article of a page without peers, of whose texts none can be known to be fixed."""
     elements = [entry for entry in page_census(tokens) if entry.kind != TEXT]
-    found = deduce(elements)
-    singly = [[entry.id] for entry in elements]
-    return Template(singly, found.article_slots, found.body, found.ambiguous).extract(tokens)
+    return deduce(elements).layouts[0].fill(tokens, {entry.id for entry in elements})
 
 
 def _outside_in(census: Iterable[TokenCensus]) -> list[TokenCensus]:
@@ -243,8 +264,8 @@ def _parts(tokens: list[TokenCensus]) -> list[_Part]:
     return list(parts.values())
 
 
-def _body(parts: list[_Part]) -> _Part:
-    """The box with the most prose each time it occurs; many short comments don't add up."""
+def _bodies(parts: list[_Part]) -> list[_Part]:
+    """The boxes with the most prose each time they occur; many short comments don't add up."""
     furniture, in_article, scores = set(), set(), []
     for part in parts:
         token = part.token
@@ -253,13 +274,18 @@ def _body(parts: list[_Part]) -> _Part:
         is_article = token.hint in (kinds.MAIN, kinds.ARTICLE)
         if token.parent in in_article or is_article:
             in_article.add(token.id)
-        score = part.prose_chars / token.count + _EMPTY_ARTICLE_CHARS * is_article
-        score *= token.n_pages / parts[0].token.n_pages
+        # Plain boxes that every page has equally often are no list, but parts that look alike.
+        look_alike = token.kind == kinds.PLAIN_BOX and token.has_fixed_count
+        score = part.prose_chars / (token.n_pages if look_alike else token.count)
+        score += _EMPTY_ARTICLE_CHARS * is_article
+        score *= min(token.n_pages / parts[0].token.n_pages * _MAX_LAYOUTS, 1)
         score *= _ARTICLE_WEIGHT if token.id in in_article else 1
         if token.id in furniture:
             score = score * _FURNITURE_WEIGHT - _EMPTY_PAGE_CHARS
         scores.append(score)
-    return parts[scores.index(max(scores))]
+    best, *others = heapq.nlargest(_MAX_LAYOUTS, range(len(parts)), key=scores.__getitem__)
+    rivals = [place for place in others if scores[place] > _MIN_RIVAL_SHARE * scores[best]]
+    return [parts[place] for place in (best, *rivals)]
 
 
 def _region(body: _Part) -> _Part:

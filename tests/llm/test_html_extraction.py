@@ -84,17 +84,27 @@ def alone(html):
     return "\n".join(extract_alone(Scanner().tokens(html)))
 
 
-def test_every_layout_gives_back_its_articles(spark, many_partitions):
+@pytest.mark.parametrize("host", ["{}.test", "all-in-one.test"])
+def test_every_layout_gives_back_its_articles(spark, many_partitions, host):
     pick = random.Random(1)
     sites = [site for site in LAYOUTS for _ in range(40)] + ["nameless"] * 100
     made = [site_page(pick, site, number) for number, site in enumerate(sites)]
-    pages = [(n, f"https://{sites[n]}.test/{n}", html) for n, (html, _) in enumerate(made)]
+    pages = [(n, f"https://{host.format(sites[n])}/{n}", html) for n, (html, _) in enumerate(made)]
     found = html_extraction.extract(spark.createDataFrame(pages, PAGES).repartition(3))
     texts = rows(found.where("by_template").select("page_id", "text"))
     assert len(texts) == len(sites)
     assert {sites[n]: text for n, text in texts if text != made[n][1]} == {}
 
 
+def test_pages_whose_class_names_never_recur_are_judged_on_their_own(spark):
+    pick = random.Random(2)
+    names, texts = invent_words(pick, 9), invent_sentences(pick, 9)
+    html = "<div class=m{0}><a href=/>Home</a></div><div class=t{0}><p>{1}</div><hr>Bye"
+    pages = [(n, "x://a/", html.format(names[n], texts[n] * 3)) for n in range(9)]
+    found = rows(html_extraction.extract(spark.createDataFrame(pages, PAGES)))
+    assert [row[3:] for row in found] == [(text * 3, False) for text in texts]
+
+
 def test_tokens_that_always_come_together_form_a_class(spark):
     def page(n):
         entries = "".join(f"<dt>Term:</dt><dd>meaning {n} {k}</dd>" for k in range(n % 3 + 1))
