@@ -37,7 +37,7 @@ class SpanRules:
 
     min_sentences: int = 3
     min_words: int = 20
-    long_words: int = 40
+    long_words: int = 25
 
     def __post_init__(self) -> None:
         if min(self.min_sentences, self.min_words, self.long_words) < 1:
