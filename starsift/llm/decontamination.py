@@ -97,6 +97,16 @@ def decontaminate(
     return frames.join_numbers(keyed, leaks, key, "left_anti").drop(key)
 
 
+def with_long_sentences(benchmark: DataFrame, min_words: int = 13) -> DataFrame:
+    """The items, and under the same id each of their sentences that has ``min_words`` words.
+
+    This finds what is left of an item after other sentences of it were cut from a document.
+    """
+    sentences = F.split("text", r"(?<=[.!?])\s+|\s*\n\s*")
+    long = F.filter(sentences, lambda text: F.regexp_count(text, F.lit(r"\S+")) >= min_words)
+    return benchmark.select("item_id", F.explode(F.array_append(long, F.col("text"))).alias("text"))
+
+
 class ItemIndex:
     """One block of the benchmark: its weighted shingles and the fingerprints of its items."""
 

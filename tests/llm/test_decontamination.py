@@ -78,6 +78,15 @@ def test_case_and_punctuation_hide_nothing_even_deep_in_a_long_text(spark):
     assert rows(leaks) == [(0, 0, 1.0, 360_000, 9)]
 
 
+def test_a_long_sentence_of_an_item_can_count_on_its_own(spark):
+    pick = random.Random(2)
+    sentences = [" ".join(invent_words(pick, count)) + "." for count in (13, 12, 20)]
+    docs, benchmark = docs_of(spark, sentences), benchmark_of(spark, [" ".join(sentences), None])
+    assert decontamination.find_leaks(docs, benchmark).isEmpty()
+    found = decontamination.find_leaks(docs, decontamination.with_long_sentences(benchmark))
+    assert [leak[:2] for leak in rows(found)] == [(0, 0), (2, 0)]
+
+
 def test_odd_rows_items_and_columns(spark):
     item = "one two three four five six"
     leaky = [(None, item), (3, f"so {item}"), (3, f"so {item}")]
