@@ -38,8 +38,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
-    return decontamination.decontaminate(docs, queries.load(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold an item of the folder's benchmark, or a long sentence of one.
+
+    Of an item that leaked more than once, the stage before may have left only a sentence.
+    """
+    benchmark = decontamination.with_long_sentences(queries.load(spark, sf_dir, "benchmark"))
+    return decontamination.decontaminate(docs, benchmark)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
