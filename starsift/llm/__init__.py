@@ -2,4 +2,8 @@
 
 Operators take documents as a DataFrame with an integer ``doc_id`` and a ``text``. Nothing outside
 this subpackage depends on it.
+
+All of them process a very long text whole, as a batch of its own, and give an empty result with the
+usual columns for an empty table. Their working columns never clash with the caller's. Each says
+what it makes of nulls, ties and repeated rows.
 """

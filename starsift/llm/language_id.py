@@ -84,7 +84,7 @@ class LanguageModel:
     def keep_identified(
         self, docs: DataFrame, min_score: float = 0.5, languages: Sequence[str] | None = None
     ) -> DataFrame:
-        """The rows, unchanged, whose language is clear enough and, if given, among ``languages``."""
+        """The rows, unchanged, whose language is clear and, if given, among ``languages``."""
         name, score = (frames.unused_name(docs, label) for label in ("lang", "score"))
         wanted = F.col(name) != UNDETERMINED if languages is None else F.col(name).isin(*languages)
         judged = self._identify(docs, name, score)
@@ -122,7 +122,8 @@ def fit(
     members: dict[str, list[str]] = {}
     for language in bags:
         code = re.split("[-_]", language.lower())[0]
-        members.setdefault(family_of.get(language) or family_of.get(code, code), []).append(language)
+        family = family_of.get(language) or family_of.get(code, code)
+        members.setdefault(family, []).append(language)
 
     def machine(positive: Sequence[str], negative: Sequence[str]) -> np.ndarray:
         sides = ([bag for name in side for bag in bags[name]] for side in (positive, negative))

@@ -61,10 +61,8 @@ TOO_LONG = Rule(9, "too_long", "n_words > 100000")
 SOME_REPETITION = Rule(10, "some_repetition", "100 * n_repeat_words > 20 * n_words")
 
 BASE = Policy("base-1", (TOO_SHORT, REPEATED_PHRASES))
-STANDARD = Policy(
-    "standard-1",
-    (*BASE.rules, SYMBOLS, REPEATED_LINES, WORD_LENGTH, FEW_LETTERS, SHOUTING, BULLET_LIST, TEASERS),
-)
+_NOT_PROSE = (SYMBOLS, REPEATED_LINES, WORD_LENGTH, FEW_LETTERS, SHOUTING, BULLET_LIST, TEASERS)
+STANDARD = Policy("standard-1", (*BASE.rules, *_NOT_PROSE))
 STRICT = Policy("strict-1", (*STANDARD.rules, TOO_LONG, SOME_REPETITION))
 
 RULES = STRICT.rules
@@ -97,8 +95,8 @@ def apply_policy(entries: DataFrame, policy: Policy = STANDARD) -> DataFrame:
 def ablations(entries: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """One row per rule of a policy, with what leaving it out would bring back.
 
-    ``n_failed`` documents fail the rule. ``n_regained`` of them, with ``words_regained`` words, fail
-    no other, so that ``n_kept_without`` would be kept. An empty ledger gives zeros.
+    ``n_failed`` documents fail the rule. ``n_regained`` of them, with ``words_regained`` words,
+    fail no other, so that ``n_kept_without`` would be kept. An empty ledger gives zeros.
     """
     failed = _failed(policy.mask)
     reports = [

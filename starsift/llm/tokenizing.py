@@ -1,6 +1,5 @@
 """Token ids for batches of texts, from a vocabulary file of the ``tokenizers`` library."""
 
-import itertools
 import json
 import os
 import string

@@ -40,8 +40,8 @@ def judge(
     equally long ones a block, and then the longer host. Where none fits, ``rule`` is null and the
     verdict is ``default``. Rules without a host or a verdict are ignored.
 
-    A URL that is null or has no ``://`` has an empty host and path. Every row is kept with its other
-    columns, also if repeated, and columns of those four names are replaced.
+    A URL that is null or has no ``://`` has an empty host and path. Every row is kept with its
+    other columns, also if repeated, and columns of those four names are replaced.
     """
     if default not in (ALLOW, BLOCK) or not 1 <= prefix_bytes <= 7:
         raise ValueError("The default is allow or block, and a hash prefix has 1 to 7 bytes.")
@@ -84,7 +84,8 @@ def _normalised(rules: DataFrame) -> DataFrame:
     host, path, verdict = (F.col(name).cast("string") for name in ("host", "path", "verdict"))
     return (
         rules.where((host != "") & verdict.isNotNull())
-        .select(_ascii_lower(host).alias("host"), F.coalesce(path, F.lit("")).alias("path"), verdict)
+        .select(_ascii_lower(host), F.coalesce(path, F.lit("")), verdict)
+        .toDF("host", "path", "verdict")
         .distinct()
         .withColumn("rule", F.concat("host", "path"))
         .withColumn("digest", _digest(F.col("rule")))
