@@ -14,7 +14,13 @@ from starsift.plans.summarize import Summarizer
 from starsift.queries import inputs, streams
 from starsift.sources import summary_files
 from starsift.sources.result_tables import quarantine_location
-from starsift.sources.tables import NOTIFICATIONS, RAW_FILES, RAW_REVIEWS, REVIEW_PAGES
+from starsift.sources.tables import (
+    MODEL_REPLIES,
+    NOTIFICATIONS,
+    RAW_FILES,
+    RAW_REVIEWS,
+    REVIEW_PAGES,
+)
 from starsift.streaming import reviews, triggers
 from starsift.streaming.summaries import LiveSummaries, StoredFileSummaries
 from tests.helpers import assert_matches_sql, at, file_body, payload, rows, write_table
@@ -123,6 +129,29 @@ def test_a_running_stream_reads_an_overwritten_file_again(spark, tmp_path):
     assert (folder / "tea.json").read_text() == tea
 
 
+def test_one_delivery_reads_none_of_the_history_of_other_products(spark, tmp_path):
+    def history(number, name):
+        upload = (number, "lake", f"raw-reviews/{name}.json", at(0), file_body((5, name)))
+        return {RAW_FILES: upload, MODEL_REPLIES: (number, name, "Pros", at(0), 1, name, None)}
+
+    for table in (RAW_FILES, MODEL_REPLIES):
+        deliver(tmp_path, table, [history(n, f"other{n}")[table] for n in range(5000)])
+        # The old rows are spoilt on purpose: only the file's footer can still be read.
+        [old] = Path(table.location(str(tmp_path))).iterdir()
+        content = old.read_bytes()
+        footer = content[-int.from_bytes(content[-8:-4], "little") - 8 :]
+        old.write_bytes(content[:4] + footer.rjust(len(content) - 4, b"\xff"))
+        deliver(tmp_path, table, [history(5000, "soap")[table]])
+    deliver(tmp_path, NOTIFICATIONS, [(1, at(1), payload("raw-reviews/soap.json"))])
+    view = LiveSummaries(
+        str(tmp_path / "store"),
+        lambda session: RAW_FILES.load(session, str(tmp_path)),
+        Summarizer(inputs.recorded_model(spark, str(tmp_path))),
+    )
+    written = view.catch_up(NOTIFICATIONS.load_stream(spark, str(tmp_path)))
+    assert rows(written.select("upload_id", "pros")) == [(5000, ["soap"])]
+
+
 def test_announced_files_are_read_from_storage_in_any_order(spark, tmp_path):
     folder = tmp_path / "storage/lake"
     (folder / "raw-reviews/old").mkdir(parents=True)
