@@ -53,9 +53,9 @@ class JaccardJoin:
             .select("set_id", "size", "first.doc_id", "first.row_key")
         )
         prefixes = shingle_prefixes.shared_prefixes(
-            docs, self._rows, self._sets, shingle_words, min_percent, sizing
+            docs, self._rows, shingle_words, min_percent, sizing
         )
-        self._prefixes = checkpoint(prefixes)
+        self._prefixes = checkpoint(_meeting_another(checkpoint(prefixes)))
         keyed = docs.select(frames.row_key().alias("row_key"), "text")
         needed = frames.join_numbers(keyed, self._prefixes.select("row_key"), "row_key", "semi")
         self._contents = checkpoint(shingle_prefixes.contents(needed, shingle_words))
@@ -69,7 +69,7 @@ class JaccardJoin:
         unlabelled = self._prefixes.withColumn("label", F.lit(None).cast("long"))
         links = self._verified(self._candidates(unlabelled))
         for end in "ab":
-            names = self._sets.select(F.col("set_id").alias(end), F.col("doc_id").alias(f"{end}_id"))
+            names = self._sets.select("set_id", "doc_id").toDF(end, f"{end}_id")
             links = look_up(links, names, [end])
         return links.select(
             F.least("a_id", "b_id").alias("doc_a"),
@@ -147,7 +147,7 @@ class JaccardJoin:
         groups = members.drop("set_id", "row_key").dropDuplicates(["group"])
         pairs = self._group_pairs(_entries(groups, "group", "label"))
         for end in "ab":
-            expansion = members.select(F.col("group").alias(end), F.col("set_id").alias(f"{end}_id"))
+            expansion = members.select("group", "set_id").toDF(end, f"{end}_id")
             pairs = look_up(pairs, expansion, [end], "inner")
         return _distinct_pairs(pairs.select("a_id", "b_id"))
 
@@ -170,10 +170,10 @@ class JaccardJoin:
         entry = F.struct("group", "label", "size", "rest")
         outsiders = entries.where(F.col("label").isNull() | (F.col("label") != F.col("largest")))
         every_slice = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_slices") - 1))
-        own_slice = F.pmod("group", "n_slices")
+        sliced = entries.select("key", F.pmod("group", "n_slices").alias("slice"), entry.alias("b"))
         return (
             outsiders.select("key", every_slice.alias("slice"), entry.alias("a"))
-            .join(entries.select("key", own_slice.alias("slice"), entry.alias("b")), ["key", "slice"])
+            .join(sliced, ["key", "slice"])
             .where(F.coalesce(F.col("a.label") != F.col("b.label"), F.lit(True)))
             .where(self._may_link("a.size", "a.rest", "b.size", "b.rest"))
             .select(
@@ -208,6 +208,14 @@ def _precedence() -> Column:
     return F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
 
 
+def _meeting_another(prefixes: DataFrame) -> DataFrame:
+    """The sets whose prefix has a key in common with that of another."""
+    uses = prefixes.select("set_id", F.explode("prefix").alias("key"))
+    shared = uses.groupBy("key").count().where(F.col("count") > 1)
+    meeting = look_up(uses, shared, ["key"], "semi").select("set_id").distinct()
+    return prefixes.join(meeting, "set_id", "semi")
+
+
 def _entries(groups: DataFrame, *columns: str) -> DataFrame:
     """One row per ``key`` of a prefix, with the ``rest`` of the set from that shingle on."""
     exploded = groups.select("*", F.posexplode("prefix").alias("place", "key"))

@@ -1,8 +1,9 @@
 """The shingle sets of a corpus, and each set's prefix when the rarest shingles come first.
 
-Frequencies are counted over all documents. Shingles travel to the task that counts them and back,
-packed as one row per batch and destination. Most occur in one set only; those aren't sent back, and
-a set whose prefix holds nothing else has no partner and is done.
+Frequencies are counted over all documents. The shingles of a block of texts travel to the buckets
+that count them and back, as one row per block and bucket: four bytes for a shingle, and two for its
+set's place in the block. Most occur in one set only. Those aren't sent back, and a set whose prefix
+holds nothing else has no partner and is done.
 """
 
 import math
@@ -12,6 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,15 +21,21 @@ from starsift.llm import arrays, frames
 from starsift.llm.words import Words
 
 _PROFILES = "doc_id long, row_key long, set_id long, size long, repeated array<long>, n array<int>"
-_PARCELS = "bucket long, set_ids array<long>, lengths array<int>, keys array<{}>"
-_BATCH_BYTES = 2 << 20
+_PARCELS = (
+    "block long, bucket long, owners array<short>, names array<int>, classes array<short>,"
+    " sets array<struct<set_id: long, row_key: long, size: long>>"
+)
+_PREFIXES = "set_id long, row_key long, size long, n_unique long, prefix array<long>"
+
+# A text counts as at least so many bytes, so that a place in a block fits in 15 bits.
+_BLOCK_BYTES, _MIN_TEXT_BYTES = 2 << 20, 64
 
 # A key holds a shingle's frequency class above so many bits that tell shingles apart.
 _NAME_BITS = 52
 _CLASSES_PER_DOUBLING = 32
 
-# A batch reports a shingle as possibly hot if so many of its sets have it.
-_MIN_SETS_IN_BATCH = 3
+# A block reports a shingle as possibly hot if so many of its sets have it.
+_MIN_SETS_IN_BLOCK = 3
 _MAX_HOT_SHINGLES = 1 << 18
 
 
@@ -52,29 +60,29 @@ class ShingleSets:
         self.bounds = arrays.bounds_of(self.sizes)
         self.set_ids = arrays.mix(arrays.run_sums(self.hashes, self.bounds)).view(np.int64)
 
-    def unseen(self, seen: set[int]) -> tuple[np.ndarray, np.ndarray]:
-        """The shingles of the sets not yet ``seen``, each with its set's id. Updates ``seen``."""
+    def unseen(self, seen: set[int]) -> np.ndarray:
+        """Which sets are met for the first time. They are added to ``seen``."""
         new = np.zeros(len(self.sizes), bool)
         for place, set_id in enumerate(self.set_ids.tolist()):
             new[place] = set_id not in seen
             seen.add(set_id)
-        owners = np.repeat(self.set_ids[new], self.sizes[new])
-        return self.hashes[np.repeat(new, self.sizes)], owners
+        return new & (self.sizes > 0)
 
 
 def profiles(docs: DataFrame, width: int) -> DataFrame:
     """Every row's ``set_id`` and ``size``.
 
-    The first row of each batch also lists the shingles that are ``repeated`` in the batch and in
+    The first row of each block also lists the shingles that are ``repeated`` in the block and in
     how many sets, so that finding the hot ones takes no pass of its own.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[frames.Columns]:
         seen: set[int] = set()
-        for batch in frames.small_batches(batches, max_bytes=_BATCH_BYTES):
+        for batch in _blocks(batches):
             sets = ShingleSets(batch["text"], width)
-            shingles, counts = np.unique(sets.unseen(seen)[0].view(np.int64), return_counts=True)
-            repeated = counts >= _MIN_SETS_IN_BATCH
+            hashes = sets.hashes[np.repeat(sets.unseen(seen), sets.sizes)]
+            shingles, counts = np.unique(hashes.view(np.int64), return_counts=True)
+            repeated = counts >= _MIN_SETS_IN_BLOCK
             in_first_row = np.append(0, np.full(len(batch), repeated.sum()))
             yield {
                 "doc_id": batch["doc_id"],
@@ -104,74 +112,53 @@ def contents(docs: DataFrame, width: int) -> DataFrame:
 
 
 def shared_prefixes(
-    docs: DataFrame, profiled: DataFrame, sets: DataFrame, width: int, percent: int, sizing: Sizing
+    docs: DataFrame, profiled: DataFrame, width: int, percent: int, sizing: Sizing
 ) -> DataFrame:
-    """The ``sets`` that may have a partner, each with the keys of its ``prefix`` in order.
+    """The distinct sets that may have a partner, each with the keys of its ``prefix`` in order.
 
     A set's prefix is its ``size - ceil(size * percent / 100) + 1`` rarest shingles; similar sets
     always share one of them. The first ``n_unique`` occur nowhere else and are left out. Different
     shingles may get one key, which can only add candidates.
     """
-    n_shingles = sets.agg(F.zeroifnull(F.sum("size"))).first()[0]
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    n_buckets = max(cores, math.ceil(n_shingles / sizing.shingles_per_task))
-    hot = docs.sparkSession.sparkContext.broadcast(_hot_shingles(profiled, sizing.hot_sets))
+    context = docs.sparkSession.sparkContext
+    n_shingles = profiled.agg(F.zeroifnull(F.sum("size"))).first()[0]
+    n_buckets = max(context.defaultParallelism, math.ceil(n_shingles / sizing.shingles_per_task))
+    hot = context.broadcast(_hot_shingles(profiled, sizing.hot_sets))
 
     def deal_out(batches: Iterator[pa.RecordBatch]) -> Iterator[frames.Columns]:
-        """Hot shingles go to a second range of buckets, salted by their set."""
         lookup, seen = arrays.HashLookup(hot.value[0]), set()
-        for batch in frames.small_batches(batches, max_bytes=_BATCH_BYTES):
-            hashes, owners = ShingleSets(batch["text"], width).unseen(seen)
-            names = hashes.astype(np.uint32).view(np.int32)
-            buckets = _bucket_of(hashes, n_buckets)
-            at, hot_names = lookup.find(hashes)
-            names[at] = hot_names
-            buckets[at] = n_buckets + _bucket_of(hashes[at] ^ owners[at].view(np.uint64), n_buckets)
-            yield _parcels(buckets, owners, names)
-
-    def count(key: tuple[pa.Scalar, ...], parcels: pa.Table) -> pa.Table:
-        bucket, (set_ids, lengths, names) = key[0].as_py(), _opened(parcels)
-        # Copies of a set that lay in other partitions sent the same shingles again.
-        set_ids, once = np.unique(set_ids, return_index=True)
-        names = names[arrays.ranges(arrays.bounds_of(lengths)[once], lengths[once])]
+        for batch in _blocks(batches):
+            sets = ShingleSets(batch["text"], width)
+            if (new := sets.unseen(seen)).any():
+                yield _parcels(sets, new, batch["row_key"].to_numpy(), lookup, n_buckets)
+
+    def count(parcels: pa.Table) -> pa.Table:
+        bucket, names = parcels["bucket"][0].as_py(), _values(parcels["names"])
         counts = _frequencies(names) if bucket < n_buckets else hot.value[1][names]
-        shared = np.flatnonzero(counts > 1)
-        owners = np.repeat(set_ids, lengths[once])[shared]
-        classes = (np.log2(counts[shared]) * _CLASSES_PER_DOUBLING).astype(np.int64)
-        origin = (min(bucket, n_buckets) << 32) % (1 << _NAME_BITS)
-        keys = classes << _NAME_BITS | origin | names[shared].view(np.uint32)
-        return pa.table(_parcels(owners % n_buckets, owners, keys))
-
-    def cut(parcels: pa.Table, own_sets: pa.Table) -> pa.Table:
-        own_sets = own_sets.sort_by("set_id")
-        sizes = own_sets["size"].to_numpy()
-        set_ids, lengths, keys = _opened(parcels)
-        places = np.searchsorted(own_sets["set_id"].to_numpy(), set_ids)
-        n_shared = np.bincount(places, lengths, len(sizes)).astype(np.int64)
-        n_kept = n_shared - (sizes * percent + 99) // 100 + 1
-        alive = n_kept > 0
-        keys = keys[np.repeat(alive[places], lengths)]
-        keys = keys[np.lexsort([keys, np.repeat(places, lengths * alive[places])])]
-        kept = arrays.ranges(arrays.bounds_of(n_shared[alive])[:-1], n_kept[alive])
-        return (
-            own_sets.select(["set_id", "row_key", "size"])
-            .append_column("n_unique", pa.array(sizes - n_shared))
-            .filter(alive)
-            .append_column("prefix", arrays.list_array(keys[kept], arrays.bounds_of(n_kept[alive])))
-        )
-
-    dealt = frames.map_partitions(docs.select(frames.text_of()), _PARCELS.format("int"), deal_out)
-    ranked = dealt.groupBy("bucket").applyInArrow(count, _PARCELS.format("long"))
-    homes = sets.withColumn("bucket", F.pmod("set_id", F.lit(n_buckets).cast("long")))
+        return _with_classes(parcels, counts)
+
+    def cut(parcels: pa.Table) -> pa.Table:
+        return _prefixes_of_block(parcels, percent, n_buckets)
+
+    # In a fixed order, a task that is run again forms the very same blocks.
+    texts = docs.select(frames.row_key().alias("row_key"), frames.text_of())
     return (
-        ranked.groupBy("bucket")
-        .cogroup(homes.groupBy("bucket"))
-        .applyInArrow(
-            cut, "set_id long, row_key long, size long, n_unique long, prefix array<long>"
-        )
+        frames.map_partitions(texts.sortWithinPartitions("row_key"), _PARCELS, deal_out)
+        .groupBy("bucket")
+        .applyInArrow(count, _PARCELS)
+        .groupBy("block")
+        .applyInArrow(cut, _PREFIXES)
+        .groupBy("set_id", "size", "n_unique", "prefix")
+        .agg(F.min("row_key").alias("row_key"))
     )
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sizes = np.maximum(pc.binary_length(batch["text"]).to_numpy(), _MIN_TEXT_BYTES)
+        yield from (batch[part] for part in frames.bounded_slices(sizes, _BLOCK_BYTES))
+
+
 def _distinct(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     hashes, bounds = Words(pc.ascii_lower(texts)).shingles(width)
     for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
@@ -212,20 +199,71 @@ def _frequencies(names: np.ndarray) -> np.ndarray:
     return counts
 
 
-def _parcels(buckets: np.ndarray, owners: np.ndarray, keys: np.ndarray) -> frames.Columns:
-    """One row per bucket, with its keys in runs by set. A set's keys must follow each other."""
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    buckets, owners = buckets[order], owners[order]
-    runs = np.flatnonzero(arrays.differs_from_previous(buckets, owners))
-    rows = np.flatnonzero(arrays.differs_from_previous(buckets[runs]))
-    run_bounds, key_bounds = np.append(rows, len(runs)), np.append(runs, len(keys))
+def _parcels(
+    sets: ShingleSets, new: np.ndarray, row_keys: np.ndarray, hot: arrays.HashLookup, n_buckets: int
+) -> frames.Columns:
+    """The shingles of a block's ``new`` sets, in one row per bucket. One row also lists the sets.
+
+    Hot shingles go to a second range of buckets, salted by their set.
+    """
+    set_ids, sizes = sets.set_ids[new], sets.sizes[new]
+    hashes, owners = sets.hashes[np.repeat(new, sets.sizes)], arrays.owners_of(sizes)
+    names, buckets = hashes.astype(np.uint32).view(np.int32), _bucket_of(hashes, n_buckets)
+    at, hot_names = hot.find(hashes)
+    names[at] = hot_names
+    salted = hashes[at] ^ set_ids[owners[at]].view(np.uint64)
+    buckets[at] = n_buckets + _bucket_of(salted, n_buckets)
+
+    order = np.argsort(buckets.astype(np.min_scalar_type(2 * n_buckets)), kind="stable")
+    starts = np.flatnonzero(arrays.differs_from_previous(buckets[order]))
+    bounds = np.append(starts, len(order))
+    # No set is new in two blocks of one partition.
+    block = int(set_ids[0]) ^ TaskContext.get().partitionId()
+    listed = pa.record_batch({"set_id": set_ids, "row_key": row_keys[new], "size": sizes})
+    in_one_row = len(listed) * (np.arange(len(bounds)) > block % len(starts))
     return {
-        "bucket": buckets[runs[rows]],
-        "set_ids": arrays.list_array(owners[runs], run_bounds),
-        "lengths": arrays.list_array(np.diff(key_bounds).astype(np.int32), run_bounds),
-        "keys": arrays.list_array(keys[order], key_bounds[run_bounds]),
+        "block": np.full(len(starts), block),
+        "bucket": buckets[order[starts]],
+        "owners": arrays.list_array(owners.astype(np.int16)[order], bounds),
+        "names": arrays.list_array(names[order], bounds),
+        "classes": pa.nulls(len(starts)),
+        "sets": arrays.list_array(listed.to_struct_array(), in_one_row),
     }
 
 
-def _opened(parcels: pa.Table) -> list[np.ndarray]:
-    return [pc.list_flatten(parcels[name]).to_numpy() for name in ("set_ids", "lengths", "keys")]
+def _with_classes(parcels: pa.Table, counts: np.ndarray) -> pa.Table:
+    """The parcels with only their shared shingles, and the frequency class of each."""
+    shared = np.flatnonzero(counts > 1)
+    bounds = np.searchsorted(shared, arrays.bounds_of(_lengths(parcels["names"])))
+    kept = {name: _values(parcels[name])[shared] for name in ("owners", "names")}
+    kept["classes"] = (np.log2(counts[shared]) * _CLASSES_PER_DOUBLING).astype(np.int16)
+    lists = {name: arrays.list_array(values, bounds) for name, values in kept.items()}
+    return pa.table({name: lists.get(name, parcels[name]) for name in parcels.column_names})
+
+
+def _prefixes_of_block(parcels: pa.Table, percent: int, n_buckets: int) -> pa.Table:
+    sets = pa.Table.from_struct_array(pc.list_flatten(parcels["sets"]))
+    owners, names, classes = (_values(parcels[name]) for name in ("owners", "names", "classes"))
+    origins = (np.minimum(parcels["bucket"].to_numpy(), n_buckets) << 32) % (1 << _NAME_BITS)
+    keys = np.repeat(origins, _lengths(parcels["names"])) | names.view(np.uint32)
+    keys |= classes.astype(np.int64) << _NAME_BITS
+
+    sizes, n_shared = sets["size"].to_numpy(), np.bincount(owners, minlength=len(sets))
+    n_kept = n_shared - (sizes * percent + 99) // 100 + 1
+    alive = n_kept > 0
+    keys, owners = keys[alive[owners]], owners[alive[owners]]
+    rarest = arrays.ranges(arrays.bounds_of(n_shared[alive])[:-1], n_kept[alive])
+    prefixes = keys[np.lexsort([keys, owners])[rarest]]
+    return (
+        sets.append_column("n_unique", pa.array(sizes - n_shared))
+        .filter(alive)
+        .append_column("prefix", arrays.list_array(prefixes, arrays.bounds_of(n_kept[alive])))
+    )
+
+
+def _values(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy()
+
+
+def _lengths(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_value_length(lists).to_numpy()
