@@ -16,8 +16,8 @@ from typing import NamedTuple
 from starsift.llm import html_tokens as kinds
 from starsift.llm.html_tokens import ROOT, TEXT, Token
 
-# Text in what calls itself a menu, advert or the like counts for this much, and in an article or
-# main element for this much. Those hold their own against stray text even when they are empty.
+# Text in what calls itself a menu, advert or the like counts for this much, and under a headline
+# or in an article or main element for this much. Even an empty article outweighs stray text.
 _FURNITURE_WEIGHT, _ARTICLE_WEIGHT = 0.02, 3.0
 _EMPTY_ARTICLE_CHARS, _EMPTY_PAGE_CHARS = 20, 5
 
@@ -55,11 +55,15 @@ class TokenCensus:
 
 @dataclass
 class _Part:
-    """An element of the template, with the totals of everything below it."""
+    """An element of the template, with the totals of everything below it.
+
+    Its fields are the children of its own class, which are printed whenever it is.
+    """
 
     token: TokenCensus
     parent: "_Part | None"
     children: list["_Part"] = field(default_factory=list)
+    n_fields: int = 0
     stock_chars: int = 0
     all_chars: int = 0
     all_link_chars: int = 0
@@ -72,6 +76,14 @@ class _Part:
         own, outer = self.token, (self.parent or self).token
         return own.count / own.n_pages >= 1.5 * outer.count / outer.n_pages
 
+    @property
+    def is_paragraph(self) -> bool:
+        """Whether it sets text for the box around it, by its tag or as one of many simple boxes."""
+        wraps_one = self.token.kind == kinds.PLAIN_BOX and self.n_fields == len(self.children) == 1
+        is_simple = wraps_one or not self.children
+        acts_as_one = is_simple and self.repeats and self.token.parent != ROOT
+        return self.token.hint == kinds.NO_HINT and (self.token.kind in _FLOW or acts_as_one)
+
     def lineage(self) -> list["_Part"]:
         """Itself and the elements around it, from the inside out."""
         parts = [self]
@@ -179,12 +191,11 @@ def deduce(census: Iterable[TokenCensus]) -> Template:
     """The template that the recurring tokens of a site, or the elements of one page, imply."""
     tokens = _outside_in(census)
     classes = _nested_classes(tokens)
-    parts = _parts(tokens)
-    n_elements = {group[0].id: sum(token.kind != TEXT for token in group) for group in classes}
+    parts = _parts(tokens, {token.id: n for n, members in enumerate(classes) for token in members})
     layouts = [
         Layout(
             body.token.id,
-            sorted(_article_slots(body, parts, n_elements)),
+            sorted(_article_slots(body, parts)),
             body.token.kind == kinds.PLAIN_BOX and _region(body) is body,
         )
         for body in _bodies(parts)
@@ -234,7 +245,7 @@ def _nested_classes(tokens: list[TokenCensus]) -> list[list[TokenCensus]]:
     ]
 
 
-def _parts(tokens: list[TokenCensus]) -> list[_Part]:
+def _parts(tokens: list[TokenCensus], class_of: dict[int, int]) -> list[_Part]:
     """The tree of elements. Each box is credited with the paragraphs directly in it."""
     parts: dict[int, _Part] = {}
     for token in tokens:
@@ -245,6 +256,7 @@ def _parts(tokens: list[TokenCensus]) -> list[_Part]:
             parts[token.id] = _Part(token, around)
             if around:
                 around.children.append(parts[token.id])
+                around.n_fields += class_of[token.id] == class_of[token.parent]
     for part in reversed(parts.values()):
         token, outer = part.token, part.parent
         part.all_chars += token.chars
@@ -257,8 +269,7 @@ def _parts(tokens: list[TokenCensus]) -> list[_Part]:
             outer.all_chars += part.all_chars
             outer.all_link_chars += part.all_link_chars
             outer.all_stock_chars += part.all_stock_chars
-        serves_as_paragraph = part.repeats and not part.children and outer.parent is not None
-        if (token.kind in _FLOW or serves_as_paragraph) and token.hint == kinds.NO_HINT:
+        if part.is_paragraph:
             outer.prose_chars += part.prose_chars
             part.prose_chars = 0
     return list(parts.values())
@@ -279,7 +290,8 @@ def _bodies(parts: list[_Part]) -> list[_Part]:
         score = part.prose_chars / (token.n_pages if look_alike else token.count)
         score += _EMPTY_ARTICLE_CHARS * is_article
         score *= min(token.n_pages / parts[0].token.n_pages * _MAX_LAYOUTS, 1)
-        score *= _ARTICLE_WEIGHT if token.id in in_article else 1
+        has_headline = any(child.token.kind == kinds.HEADLINE for child in part.children)
+        score *= _ARTICLE_WEIGHT if has_headline or token.id in in_article else 1
         if token.id in furniture:
             score = score * _FURNITURE_WEIGHT - _EMPTY_PAGE_CHARS
         scores.append(score)
@@ -297,17 +309,17 @@ def _region(body: _Part) -> _Part:
     return body.parent if sectioned and body.parent.parent else body
 
 
-def _article_slots(body: _Part, parts: list[_Part], n_elements: dict[int, int]) -> set[int]:
+def _article_slots(body: _Part, parts: list[_Part]) -> set[int]:
     """The region's elements without furniture, link lists, stock notices and lists of records."""
     spine = {part.token.id for part in body.lineage()}
-    if paragraphs := [child for child in body.children if child.token.hint == kinds.NO_HINT]:
-        spine.add(max(paragraphs, key=lambda c: (c.token.kind in _FLOW, c.all_chars)).token.id)
+    if paragraphs := [child for child in body.children if child.is_paragraph]:
+        spine.add(max(paragraphs, key=lambda child: child.all_chars).token.id)
 
     def belongs(part: _Part) -> bool:
         token = part.token
-        is_box = token.kind in (kinds.NAMED_BOX, kinds.PLAIN_BOX)
+        is_box = token.kind in (kinds.NAMED_BOX, kinds.PLAIN_BOX) and not part.is_paragraph
         in_flow = part.parent.token.kind in _FLOW
-        is_record = is_box and not in_flow and part.repeats and n_elements.get(token.id, 1) > 1
+        is_record = is_box and not in_flow and part.repeats and part.n_fields > 0
         return token.id in spine or not (
             token.hint in (kinds.FURNITURE, kinds.HEADER)
             or is_record

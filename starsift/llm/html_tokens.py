@@ -7,7 +7,9 @@ page are another token. Inline markup isn't a token; it stays within its run of
 import html
 import re
 from collections import Counter
+from collections.abc import Callable
 from functools import lru_cache
+from itertools import zip_longest
 from typing import NamedTuple
 
 import xxhash
@@ -81,69 +83,86 @@ class Scanner:
 
     def tokens(self, page: str) -> list[Token]:
         """The root, and then the page's tokens in order."""
-        tokens = [Token(ROOT, 0, NAMED_BOX)]
-        stack, depths = [("", 0)], Counter()
-        run: list[str] = []
-        link_chars, in_link, n_silent = 0, False, 0
-
-        def end_run() -> None:
-            nonlocal link_chars
-            if text := " ".join("".join(run).split()):
-                owner = stack[-1][1]
-                token_id = _child_id(tokens[owner].id, text)
-                linked = min(link_chars, len(text))
-                tokens.append(Token(token_id, owner, TEXT, NO_HINT, text, linked))
-            run.clear()
-            link_chars = 0
-
-        def leave() -> str:
-            nonlocal n_silent
-            tag = stack.pop()[0]
-            depths[tag] -= 1
-            n_silent -= tag in _SILENT
-            return tag
-
-        parts = [*_MARKUP.split(page), None, "/", "html", ""]
-        for text, closing, tag, attributes in zip(*(parts[n::5] for n in (0, 2, 3, 4))):
-            if text and not n_silent:
-                run.append(_decoded(text) if "&" in text else text)
-                if in_link:
-                    link_chars += len(run[-1])
-            if not tag:
-                continue
-            tag = tag.lower()
-            if tag == "a":
-                in_link = not closing and "href" in attributes.lower()
-                continue
-            is_block = tag in _BLOCKS
-            if run and not n_silent and (is_block or tag in _BREAKS):
-                end_run()
-            if not is_block and tag not in _SILENT:
-                continue
+        reader, parts = _PageReader(self._describe), _MARKUP.split(page)
+        for text, closing, tag, attributes in zip_longest(*(parts[n::5] for n in (0, 2, 3, 4))):
+            if text:
+                reader.add_text(text)
             if closing:
-                if tag in _HEADINGS and stack[-1][0] in _HEADINGS:
-                    tag = stack[-1][0]
-                if depths[tag]:
-                    if is_block:
-                        in_link = False
-                        if run and not n_silent - (stack[-1][0] in _SILENT):
-                            end_run()
-                    while leave() != tag:
-                        pass
-            elif is_block and not n_silent:
-                while stack[-1][0] == "p" or stack[-1][0] in _IMPLIED_ENDS.get(tag, ()):
-                    leave()
-                owner = stack[-1][1]
-                token_id, kind, hint = self._describe(tokens[owner].id, tag, attributes)
-                stack.append((tag, len(tokens)))
-                depths[tag] += 1
-                tokens.append(Token(token_id, owner, kind, hint))
-            elif not attributes.endswith("/"):
-                stack.append((tag, stack[-1][1]))
-                depths[tag] += 1
-                n_silent += not is_block
-        end_run()
-        return tokens
+                reader.close(tag.lower())
+            elif tag:
+                reader.open(tag.lower(), attributes)
+        reader.end_run()
+        return reader.tokens
+
+
+class _PageReader:
+    """Follows the open elements of one page, and gathers text into the current run."""
+
+    def __init__(self, describe: Callable[[int, str, str], tuple[int, int, int]]) -> None:
+        self.tokens = [Token(ROOT, 0, NAMED_BOX)]
+        self._describe = describe
+        # The open elements' tags, each with the place of the token that owns its text.
+        self._stack, self._n_open = [("", 0)], Counter()
+        self._run: list[str] = []
+        self._link_chars, self._in_link, self._n_silent = 0, False, 0
+
+    def add_text(self, text: str) -> None:
+        """Take in the text between two tags, unless it isn't shown as text."""
+        if not self._n_silent:
+            self._run.append(_decoded(text) if "&" in text else text)
+            if self._in_link:
+                self._link_chars += len(self._run[-1])
+
+    def open(self, tag: str, attributes: str) -> None:
+        """Take in a start tag."""
+        if tag in _BLOCKS and not self._n_silent:
+            self.end_run()
+            while self._stack[-1][0] == "p" or self._stack[-1][0] in _IMPLIED_ENDS.get(tag, ()):
+                self._leave()
+            owner = self._stack[-1][1]
+            token_id, kind, hint = self._describe(self.tokens[owner].id, tag, attributes)
+            self._enter(tag, len(self.tokens))
+            self.tokens.append(Token(token_id, owner, kind, hint))
+        elif tag == "a":
+            self._in_link = "href" in attributes.lower()
+        elif tag in _BREAKS:
+            self.end_run()
+        elif (tag in _SILENT or tag in _BLOCKS) and not attributes.endswith("/"):
+            self._enter(tag, self._stack[-1][1])
+
+    def close(self, tag: str) -> None:
+        """Take in an end tag. It also closes all that was left open inside its element."""
+        if tag in _HEADINGS and self._stack[-1][0] in _HEADINGS:
+            tag = self._stack[-1][0]
+        if tag == "a" or tag in _BLOCKS:
+            self._in_link = False
+        if self._n_open[tag]:
+            while self._leave() != tag:
+                pass
+        elif tag in _BLOCKS or tag in _BREAKS:
+            self.end_run()
+
+    def end_run(self) -> None:
+        """Make a token of the text gathered so far."""
+        if self._run:
+            if text := " ".join("".join(self._run).split()):
+                owner, linked = self._stack[-1][1], min(self._link_chars, len(text))
+                token_id = _child_id(self.tokens[owner].id, text)
+                self.tokens.append(Token(token_id, owner, TEXT, NO_HINT, text, linked))
+            self._run, self._link_chars = [], 0
+
+    def _enter(self, tag: str, owner: int) -> None:
+        self._stack.append((tag, owner))
+        self._n_open[tag] += 1
+        self._n_silent += tag in _SILENT
+
+    def _leave(self) -> str:
+        if not self._n_silent:
+            self.end_run()
+        tag, _ = self._stack.pop()
+        self._n_open[tag] -= 1
+        self._n_silent -= tag in _SILENT
+        return tag
 
 
 def _decoded(text: str) -> str:

@@ -50,6 +50,12 @@ LAYOUTS = {
         "<section><p>{}</p></section>",
         "<div class='comment'><h4>{}</h4><p>{}</p></div>",
     ),
+    "wrapped": (
+        "<div class=m>{links}</div><div class=n><h1>{title}</h1>{body}</div>"
+        "<div class=o><ol>{comments}</ol></div>",
+        "<div><p>{}</p></div>",
+        "<li><b>{}</b> {}",
+    ),
     "inline-comments": (
         "<div>{links}</div><div class=a><h1>{title}</h1>{body}{comments}</div><div>{notice}</div>",
         "<p><span>{}</span></p>",
