@@ -26,6 +26,10 @@ _BATCH_BYTES = 2 << 20
 # Two features are not hashed: the end of a text, and a word that repeats the one before it.
 _END_OF_TEXT, _SAME_WORD_AGAIN = 0, 1
 
+# Among n examples, a squared correlation of up to so many n-ths is put down to chance. Features
+# without any still learn at the base rate, and those rarer than the share below count as that rare.
+_CHANCE, _BASE_RATE, _RARE_SHARE = 12, 1e-3, 1e-4
+
 
 @dataclass(frozen=True)
 class Training:
@@ -132,13 +136,14 @@ def _descend(
     """Minimise the cross-entropy, one random document at a time, with a falling learning rate.
 
     A mean over thousands of features passes on a tiny gradient to each. So the step of the
-    embeddings is divided by the squared shares, which moves the mean as far for any length.
+    embeddings is normalised, and moves a document's mean equally far whatever its length.
     """
     random = np.random.default_rng(training.seed)
     embeddings = np.zeros((1 << training.bits, training.dimensions), np.float32)
     output = random.normal(0, training.dimensions**-0.5, (training.dimensions, len(LABELS)))
     if not bags:
         return embeddings, output.astype(np.float32)
+    rates = _feature_rates(bags, targets, len(embeddings))
     for step, example in enumerate(random.integers(len(bags), size=training.steps)):
         features, weights = bags[example]
         rows = embeddings.take(features, axis=0)
@@ -149,7 +154,25 @@ def _descend(
         if abs(error[0]) < 1e-3:
             continue
         error *= training.learning_rate * (1 - step / training.steps)
-        gradient = (output @ error / (weights @ weights)).astype(np.float32)
-        embeddings[features] = rows - weights[:, None] * gradient
+        pulls = weights * rates.take(features)
+        gradient = (output @ error / (pulls @ weights)).astype(np.float32)
+        embeddings[features] = rows - pulls[:, None] * gradient
         output -= np.outer(hidden, error) / (1 + hidden @ hidden) / 10
     return embeddings, output.astype(np.float32)
+
+
+def _feature_rates(
+    bags: list[tuple[np.ndarray, np.ndarray]], targets: np.ndarray, n_features: int
+) -> np.ndarray:
+    """A learning rate for each feature: high for those that are rare and go with the label.
+
+    With one rate for all, the commonest letters would take nearly all of every step.
+    """
+    centred = (targets - targets.mean()) / (targets.std() or 1)
+    share, root, covariance = np.zeros((3, n_features))
+    for (features, weights), target in zip(bags, centred):
+        share[features] += weights / len(bags)
+        root[features] += np.sqrt(weights) / len(bags)
+        covariance[features] += np.sqrt(weights) * target / len(bags)
+    explained = covariance**2 / np.maximum(share - root**2, 1e-12) - _CHANCE / len(bags)
+    return ((explained.clip(0, 1) + _BASE_RATE) / (share + _RARE_SHARE)).astype(np.float32)

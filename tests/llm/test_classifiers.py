@@ -91,6 +91,18 @@ def test_quality_of_held_out_sample_documents_whose_labels_have_no_influence(
     assert [row[2] for row in again] == pytest.approx([row[2] for row in scores])
 
 
+def test_a_few_telling_words_in_long_texts_are_learned(spark):
+    pick = random.Random(5)
+    common, telling = invent_words(pick, 2000), invent_words(pick, 4)
+    texts = [
+        " ".join(pick.choices(common, k=300) + pick.choices(telling, k=4 * (n % 2)))
+        for n in range(700)
+    ]
+    docs, labels = docs_of(spark, texts), spark.range(600).selectExpr("id doc_id", "id % 2 label")
+    scored = quality_model.fit(docs, labels).score(docs.where("doc_id >= 600"))
+    assert scored.where("predicted = doc_id % 2").count() >= 97
+
+
 def test_quality_of_odd_rows_and_without_examples(spark):
     pick = random.Random(4)
     texts = [("!!! " if n % 2 else " ").join(invent_words(pick, 30)) for n in range(40)]
