@@ -22,6 +22,7 @@ from starsift.llm.subwords import Subwords, shares
 from starsift.llm.words import Words, letter
 
 UNDETERMINED = "und"
+MAX_MODEL_BYTES = 256 << 20
 
 # ISO 639-1 codes by language family. Any other language is a family of its own.
 FAMILIES = {
@@ -131,6 +132,8 @@ def fit(
 
     groups = list(members.values())
     pairs = [pair for group in groups for pair in itertools.combinations(group, 2)]
+    if (len(groups) + len(pairs)) * 4 << training.bits > MAX_MODEL_BYTES:
+        raise ValueError(f"{len(pairs)} pairs of languages are too many to broadcast; lower bits.")
     return LanguageModel(
         groups,
         [machine(group, [name for name in bags if name not in group]) for group in groups],
