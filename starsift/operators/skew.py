@@ -48,8 +48,11 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     not. It refuses to split when an aggregation before or after the join shares the join's
     partitioning. Joining on a hash of the keys as well gives the join a shuffle of its own.
     """
-    rows, table = (side.withColumn("_route", F.xxhash64(*keys)) for side in (rows, table))
-    return rows.join(table, ["_route", *keys], how).drop("_route")
+    route, taken = "_route", {name.lower() for name in rows.columns + table.columns}
+    while route in taken:
+        route += "_"
+    rows, table = (side.withColumn(route, F.xxhash64(*keys)) for side in (rows, table))
+    return rows.join(table, [route, *keys], how).drop(route)
 
 
 def only_matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
