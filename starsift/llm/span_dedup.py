@@ -5,7 +5,7 @@ first occurrence stays: the one in the document with the smallest id, and there
 sentence that a later occurrence covers is cut out.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -78,10 +78,7 @@ def remove_repeats(
 
 def _repeats(docs: DataFrame, rules: SpanRules) -> DataFrame:
     def hash_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[frames.Columns]:
-        for batch in batches:
-            parts = [_spans(small, rules) for small in frames.small_batches([batch])]
-            if parts:
-                yield _settle({name: np.concatenate([p[name] for p in parts]) for name in parts[0]})
+        return _settled(_spans(batch, rules) for batch in frames.small_batches(batches))
 
     texts = docs.select(
         F.coalesce(frames.doc_id(), F.lit(_LAST_ID)).alias("rank_id"),
@@ -148,17 +145,25 @@ def _spans(batch: pa.RecordBatch, rules: SpanRules) -> dict[str, np.ndarray]:
     }
 
 
-def _settle(spans: dict[str, np.ndarray]) -> frames.Columns:
-    """Decide what a batch can on its own, so that a hot run leaves it once under its hash.
+def _settled(batches: Iterable[dict[str, np.ndarray]]) -> Iterator[frames.Columns]:
+    """Decide what a task can on its own, so that a hot run leaves it about once under its hash.
 
-    The later occurrences are ``known`` repeats, and travel under the key of their row.
+    The later occurrences are ``known`` repeats, and travel under the key of their row. The first
+    occurrence of each run that recurs in a batch is remembered for the next.
     """
-    order = np.lexsort([spans[name] for name in ("start", "row_key", "rank_id", "check", "hash")])
-    identity = (spans[name][order] for name in ("hash", "check", "row_key", "start"))
-    order = order[differs_from_previous(*identity)]
-    spans = {name: column[order] for name, column in spans.items()}
-    known = ~differs_from_previous(spans["hash"], spans["check"])
-    return spans | {"known": known, "hash": np.where(known, spans["row_key"], spans["hash"])}
+    remembered: dict[str, np.ndarray] = {}
+    for batch in batches:
+        batch["is_new"] = np.ones(len(batch["hash"]), bool)
+        spans = {name: np.append(remembered.get(name, new[:0]), new) for name, new in batch.items()}
+        order = np.lexsort([spans[key] for key in ("start", "row_key", "rank_id", "check", "hash")])
+        identity = (spans[name][order] for name in ("hash", "check", "row_key", "start"))
+        order = order[differs_from_previous(*identity)]
+        spans = {name: column[order] for name, column in spans.items()}
+        known = ~differs_from_previous(spans["hash"], spans["check"])
+        remembered = {name: column[~known & np.roll(known, -1)] for name, column in spans.items()}
+        remembered["is_new"][:] = False
+        spans |= {"known": known, "hash": np.where(known, spans["row_key"], spans["hash"])}
+        yield {name: column[spans["is_new"]] for name, column in spans.items()}
 
 
 def _cut_all(texts: pa.Array, cuts: pa.Array) -> pa.Array:

@@ -41,7 +41,8 @@ def edited(pick, words, vocabulary):
 
 
 @pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80), (1, 60)])
-def test_links_and_components_equal_brute_force(spark, many_partitions, width, percent):
+def test_links_and_components_equal_brute_force(spark, many_partitions, configure, width, percent):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "25"})
     pick = random.Random(width)
     vocabulary, notice = invent_words(pick, 150), invent_words(pick, 25)
     corpus = [

@@ -65,7 +65,8 @@ def test_the_text_around_a_cut_keeps_its_shape(spark):
     assert rows(spans) == [(1, 4, 9)]
 
 
-def test_a_passage_in_a_third_of_all_documents_stays_once(spark):
+def test_a_passage_in_a_third_of_all_documents_stays_once(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
     pick = random.Random(2)
     passage = " ".join(invent_sentences(pick, 9))
     own = [" ".join(invent_words(pick, 30)) + "." for _ in range(900)]
