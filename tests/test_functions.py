@@ -3,7 +3,7 @@
 import json
 import posixpath
 from datetime import UTC, datetime
-from urllib.parse import quote, unquote_plus
+from urllib.parse import unquote_plus
 
 import pytest
 from hypothesis import Phase, given, settings
@@ -104,7 +104,7 @@ def test_any_name_gives_a_safe_file_name_and_comes_back(spark):
     parts = [part for file in files for part in file.split("/")]
     assert all(0 < len(part) <= 255 and part[0] not in "._" and part.isascii() for part in parts)
     assert not any(set(part) & set("*?[]{}\\: ") for part in parts)
-    assert apply(spark, paths.product_from_file, [quote(file) for file in files]) == names
+    assert apply(spark, paths.product_from_file, files) == names
 
 
 def test_times_are_written_and_read_in_utc(spark):
