@@ -30,6 +30,9 @@ _END_OF_TEXT, _SAME_WORD_AGAIN = 0, 1
 # without any still learn at the base rate, and those rarer than the share below count as that rare.
 _CHANCE, _BASE_RATE, _RARE_SHARE = 12, 1e-3, 1e-4
 
+# The output vectors of the two labels stay at least so far apart.
+_MIN_SEPARATION = 2.5
+
 
 @dataclass(frozen=True)
 class Training:
@@ -44,7 +47,7 @@ class Training:
     bits: int = 19
     dimensions: int = 8
     steps: int = 10_000
-    learning_rate: float = 0.5
+    learning_rate: float = 1.0
     seed: int = 1
 
 
@@ -136,7 +139,9 @@ def _descend(
     """Minimise the cross-entropy, one random document at a time, with a falling learning rate.
 
     A mean over thousands of features passes on a tiny gradient to each. So the step of the
-    embeddings is normalised, and moves a document's mean equally far whatever its length.
+    embeddings is normalised, and moves a document's mean equally far whatever its length. A few
+    texts that are far off would shrink the output layer until nothing more is learned, so its
+    size has a floor.
     """
     random = np.random.default_rng(training.seed)
     embeddings = np.zeros((1 << training.bits, training.dimensions), np.float32)
@@ -158,6 +163,7 @@ def _descend(
         gradient = (output @ error / (pulls @ weights)).astype(np.float32)
         embeddings[features] = rows - pulls[:, None] * gradient
         output -= np.outer(hidden, error) / (1 + hidden @ hidden) / 10
+        output *= max(1, _MIN_SEPARATION / np.linalg.norm(output[:, 1] - output[:, 0]))
     return embeddings, output.astype(np.float32)
 
 

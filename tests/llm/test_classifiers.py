@@ -103,6 +103,25 @@ def test_a_few_telling_words_in_long_texts_are_learned(spark):
     assert scored.where("predicted = doc_id % 2").count() >= 97
 
 
+def test_texts_that_repeat_one_common_word_do_not_stop_the_learning(spark):
+    pick = random.Random(6)
+    vocabulary, frequencies = invent_words(pick, 500), [1 / rank for rank in range(1, 501)]
+    # Made-up kinds of junk. The stutter is so extreme that it throws a young model far off.
+    spoilers = [
+        lambda words: [word for word in words[:2] for _ in range(30)],
+        lambda words: [f"{word.upper()}!!" for word in words],
+        lambda words: [f"{word} |" for word in words],
+    ]
+    content = []
+    for n in range(4000):
+        words = pick.choices(vocabulary, frequencies, k=60)
+        text = " ".join(words if n % 8 else pick.choice(spoilers)(words))
+        content.append((n, text, int(n % 8 > 0), int((n % 8 > 0) != (n % 101 == 0))))
+    docs = spark.createDataFrame(content, "doc_id long, text string, truth int, label int")
+    model = quality_model.fit(docs, docs.where("doc_id < 3200"))
+    assert model.score(docs).where("doc_id >= 3200 AND predicted != truth").count() <= 4
+
+
 def test_quality_of_odd_rows_and_without_examples(spark):
     pick = random.Random(4)
     texts = [("!!! " if n % 2 else " ").join(invent_words(pick, 30)) for n in range(40)]
