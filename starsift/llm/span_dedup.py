@@ -63,7 +63,8 @@ def remove_repeats(
     passed on, except one that is named like ``count_column``.
     """
     key, cuts, kept = (frames.unused_name(docs, name) for name in ("key", "cuts", "kept"))
-    span = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
+    # A set hashes a long by the XOR of its halves, so starts beside ends would nearly all collide.
+    span = F.shiftleft(F.col("start").cast("long"), 32) + (F.col("end") - F.col("start"))
     by_row = _repeats(docs, rules).groupBy(F.col("row_key").alias(key))
     table = by_row.agg(F.sort_array(F.collect_set(span)).alias(cuts))
     touched = F.when(F.col(cuts).isNotNull(), frames.text_of())
@@ -169,8 +170,9 @@ def _settled(batches: Iterable[dict[str, np.ndarray]]) -> Iterator[frames.Column
 def _cut_all(texts: pa.Array, cuts: pa.Array) -> pa.Array:
     kept = [None] * len(texts)
     for row in pc.indices_nonzero(texts.is_valid()).to_pylist():
-        starts, ends = np.divmod(cuts[row].values.to_numpy(), 1 << 32)
-        kept[row] = _cut(texts[row].as_py().encode(), starts, np.maximum.accumulate(ends))
+        starts, lengths = np.divmod(cuts[row].values.to_numpy(), 1 << 32)
+        ends = np.maximum.accumulate(starts + lengths)
+        kept[row] = _cut(texts[row].as_py().encode(), starts, ends)
     return pa.array(kept, pa.string())
 
 
