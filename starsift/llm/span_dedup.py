@@ -3,6 +3,9 @@
 Every run of consecutive sentences is hashed, and equal hashes meet in one global shuffle. A run's
 first occurrence stays: the one in the document with the smallest id, and there the earliest. Every
 sentence that a later occurrence covers is cut out.
+
+A passage that was pasted into the middle of a sentence may hold hardly a whole one. So long runs
+are also hashed without their far end, and any 50 words with a sentence end among them are found.
 """
 
 from collections.abc import Iterable, Iterator
@@ -19,7 +22,7 @@ from starsift.llm.arrays import differs_from_previous, ranges, run_hashes
 from starsift.llm.words import Words
 from starsift.operators.skew import look_up
 
-_SPANS = "hash long, check long, rank_id long, row_key long, start int, end int, known boolean"
+_SPANS = "hash long, check int, rank_id long, row_key long, start int, end int, known boolean"
 _LAST_ID = (1 << 63) - 1
 
 # The marks that end a sentence, and those that may follow them.
@@ -33,6 +36,9 @@ class SpanRules:
     It needs ``min_sentences`` sentences and ``min_words`` words, or else ``long_words`` words.
     A sentence ends at a line break, or with a word that ends in ``.``, ``!`` or ``?``. Runs are
     equal if their sentences have the same words; other white space doesn't matter.
+
+    The first ``long_words`` words of a longer run count as a run too, and so do its last. They
+    cover the sentence in which they break off if most of them lie in it.
     """
 
     min_sentences: int = 3
@@ -104,13 +110,11 @@ def _sentence_bounds(words: Words) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
-def _spans(batch: pa.RecordBatch, rules: SpanRules) -> dict[str, np.ndarray]:
-    """The shortest run that begins with each sentence, and the shortest that ends with it.
+def _whole_runs(edges: np.ndarray, rules: SpanRules) -> tuple[np.ndarray, np.ndarray]:
+    """The edge where the shortest run from each edge ends, and where the one up to it begins.
 
     Together they cover every sentence of a repeated passage that is long enough.
     """
-    words = Words(batch["text"])
-    edges = _sentence_bounds(words)
     number = np.arange(len(edges))
 
     def after(n_words: int) -> np.ndarray:
@@ -120,29 +124,46 @@ def _spans(batch: pa.RecordBatch, rules: SpanRules) -> dict[str, np.ndarray]:
         return np.searchsorted(edges, edges - n_words, "right") - 1
 
     forward = np.maximum(number + rules.min_sentences, after(rules.min_words))
-    forward = np.minimum(forward, after(rules.long_words))
     backward = np.minimum(number - rules.min_sentences, before(rules.min_words))
-    backward = np.maximum(backward, before(rules.long_words))
-    other = (backward >= 0) & (forward[backward] != number)
-    firsts, ends = np.append(number, backward[other]), np.append(forward, number[other])
-    firsts, ends = firsts[ends < len(edges)], ends[ends < len(edges)]
-    owners = np.searchsorted(words.bounds, edges[firsts], "right") - 1
-    within = edges[ends] <= words.bounds[owners + 1]
-    firsts, ends, owners = firsts[within], ends[within], owners[within]
+    long = rules.long_words
+    return np.minimum(forward, after(long)), np.maximum(backward, before(long))
+
 
-    word_hashes, members = words.hashes(), ranges(firsts, ends - firsts)
+def _runs(edges: np.ndarray, rules: SpanRules) -> np.ndarray:
+    """Four rows of word numbers: from where to where each run is hashed, and what it covers."""
+    forward, backward = _whole_runs(edges, rules)
+    long, number = rules.long_words, np.arange(len(edges))
+    firsts, lasts = number[forward < len(edges)], number[backward >= 0]
+    others = lasts[forward[backward[lasts]] != lasts]
+    whole = edges[[np.append(firsts, backward[others]), np.append(forward[firsts], others)]]
 
-    def digest(seed: int) -> np.ndarray:
-        sentences = run_hashes(word_hashes, np.diff(edges), seed)
-        return run_hashes(sentences[members], ends - firsts, seed).view(np.int64)
+    firsts = firsts[edges[forward[firsts]] > edges[firsts] + long]
+    start, breaks_off = edges[firsts], edges[firsts] + long
+    barely = 2 * (breaks_off - edges[forward[firsts] - 1]) <= long
+    heads = [start, breaks_off, start, edges[forward[firsts] - barely]]
 
+    lasts = lasts[edges[backward[lasts]] < edges[lasts] - long]
+    breaks_off, end = edges[lasts] - long, edges[lasts]
+    barely = 2 * (edges[backward[lasts] + 1] - breaks_off) <= long
+    tails = [breaks_off, end, edges[backward[lasts] + barely], end]
+    return np.hstack([[*whole, *whole], heads, tails])
+
+
+def _spans(batch: pa.RecordBatch, rules: SpanRules) -> dict[str, np.ndarray]:
+    """A 96-bit hash of each run of a batch, and the bytes of its text that it covers."""
+    words = Words(batch["text"])
+    runs = _runs(_sentence_bounds(words), rules)
+    owners = np.searchsorted(words.bounds, runs[0], "right") - 1
+    within = runs[1] <= words.bounds[owners + 1]
+    (firsts, ends, first_covered, end_covered), owners = runs[:, within], owners[within]
+    members = words.hashes()[ranges(firsts, ends - firsts)]
     return {
-        "hash": digest(1),
-        "check": digest(2),
+        "hash": run_hashes(members, ends - firsts, seed=1).view(np.int64),
+        "check": run_hashes(members, ends - firsts, seed=2).astype(np.int32),
         "rank_id": batch["rank_id"].to_numpy()[owners],
         "row_key": batch["row_key"].to_numpy()[owners],
-        "start": words.starts[edges[firsts]] - words.text_bounds[owners],
-        "end": words.ends[edges[ends] - 1] - words.text_bounds[owners],
+        "start": words.starts[first_covered] - words.text_bounds[owners],
+        "end": words.ends[end_covered - 1] - words.text_bounds[owners],
     }
 
 

@@ -1,6 +1,8 @@
 """Repeated passages against a plain scan of the corpus in order."""
 
+import itertools
 import random
+from collections import Counter
 
 from starsift.llm import span_dedup
 from starsift.llm.span_dedup import SpanRules
@@ -10,20 +12,30 @@ from tests.llm.corpus import ODD_TEXTS, docs_of, invent_sentences, invent_words
 PAIRS = SpanRules(min_sentences=2, min_words=2)
 
 
+def all_runs(sentences, rules):
+    """The place and words of every long enough run, of any length, and the sentences it covers."""
+    owners = [n for n, sentence in enumerate(sentences) for _ in sentence.split()]
+    edges = [*map(owners.index, range(len(sentences))), len(owners)]
+    words, long = " ".join(sentences).split(), rules.long_words
+    for (a, start), (b, end) in itertools.combinations(enumerate(edges), 2):
+        if end - start >= (rules.min_words if b - a >= rules.min_sentences else long):
+            yield start, tuple(words[start:end]), set(range(a, b))
+    for start in {edge - shift for edge in edges for shift in (0, long)}:
+        if 0 <= start <= len(words) - long:
+            held = Counter(owners[start : start + long])
+            covered = {n for n in held if held[n] == owners.count(n) or 2 * held[n] > long}
+            yield start, tuple(words[start : start + long]), covered
+
+
 def brute_force(corpus, rules):
-    """The sentences that no long enough run covers that has occurred before, of any length."""
-    seen, result = set(), []
-    for sentences in corpus:
-        covered = set()
-        for start in range(len(sentences)):
-            for end in range(start + 1, len(sentences) + 1):
-                run = tuple(sentences[start:end])
-                n_words = len(" ".join(run).split())
-                several = len(run) >= rules.min_sentences and n_words >= rules.min_words
-                if (several or n_words >= rules.long_words) and run in seen:
-                    covered.update(range(start, end))
-                seen.add(run)
-        result.append([sentence for n, sentence in enumerate(sentences) if n not in covered])
+    """The sentences that no run covers that has occurred before."""
+    first_seen, result = {}, []
+    for doc, sentences in enumerate(corpus):
+        cut = set()
+        for start, run, covered in sorted(all_runs(sentences, rules)):
+            if first_seen.setdefault(run, (doc, start)) != (doc, start):
+                cut |= covered
+        result.append([sentence for n, sentence in enumerate(sentences) if n not in cut])
     return result
 
 
@@ -49,6 +61,23 @@ def test_removal_equals_brute_force(spark, many_partitions):
     assert all(found[n] == texts[n] for n in untouched)
 
 
+def test_fifty_words_are_found_wherever_their_only_sentence_end_lies(spark):
+    pick = random.Random(3)
+    texts, passages = [], []
+    for stop in range(49):
+        passage = invent_words(pick, 50)
+        passage[stop] += "."
+        passages.append(" ".join(passage))
+        for _ in range(2):
+            before, after = invent_words(pick, 5), invent_words(pick, 5)
+            texts.append(" ".join(["Start.", *before, *passage, *after]) + ". End.")
+    found = trimmed(spark, texts, SpanRules())
+    assert found[::2] == texts[::2]
+    for passage, text, kept in zip(passages, texts[1::2], found[1::2]):
+        assert passage not in kept and kept.startswith("Start. ") and kept.endswith(" End.")
+        assert set(kept.split(". ")) < set(text.split(". "))
+
+
 def test_the_text_around_a_cut_keeps_its_shape(spark):
     cases = {
         "A a. B b.": "A a. B b.",
