@@ -86,6 +86,11 @@ class Encoder:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
         self._max_cached_words = max_cached_words
         self._spelling = self._letter_spelling()
+        added_tokens = self._tokenizer.get_added_tokens_decoder().values()
+        self._added = [token.content for token in added_tokens]
+        # To the white space before it, an added token is the end of the text.
+        self._starts_word = _STARTS_VISIBLE.copy()
+        self._starts_word[[token.encode()[0] for token in self._added]] = False
         self.by_words = self._spelling is not None and self._passes_probe()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -103,7 +108,7 @@ class Encoder:
         if len(self._words) > self._max_cached_words:
             oldest = slice(self._max_cached_words // 2)
             self._words, self._ids = self._words[oldest], self._ids[oldest]
-        words, word_bounds = _cut_into_words(texts)
+        words, word_bounds = _cut_into_words(texts, self._starts_word)
         n_known = len(self._words)
         numbered = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
         self._words = numbered.dictionary
@@ -144,8 +149,7 @@ class Encoder:
         return by_code_point
 
     def _passes_probe(self) -> bool:
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probe = " ".join([_PROBE, _LETTERS, *(f"{token} a{token}b" for token in added)])
+        probe = " ".join([_PROBE, _LETTERS, *(f"{token} a{token}b" for token in self._added)])
         return self._encode_by_words(pa.array([probe]))[0].tolist() == self._encode_whole(probe)
 
 
@@ -156,14 +160,14 @@ def as_binary(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
-def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _cut_into_words(texts: pa.Array, starts_word: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """Cut texts where the tokenizer is sure to, into pieces that are mostly plain words.
 
-    That is before a space and around a line feed if something visible follows, and between a
+    That is before a space and around a line feed if the next byte ``starts_word``, and between a
     Latin letter and a full stop or comma.
     """
     data, text_bounds = raw_bytes(texts)
-    visible = np.append(_STARTS_VISIBLE[data], False)
+    visible = np.append(starts_word[data], False)
     visible[text_bounds] = False
     is_cut = np.append((data == ord(" ")) & visible[1:], False)
     line_feeds = np.flatnonzero((data == ord("\n")) & visible[1:])

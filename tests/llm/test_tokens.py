@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark import TaskContext
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -55,6 +55,7 @@ def test_encoding_by_words_gives_the_librarys_ids(name):
     encoder, plain = Encoder(vocabulary.definition, max_cached_words=50), plain_encoder(vocabulary)
     assert encoder.by_words
 
+    @example(["\n\n<|endoftext|>", "a \n<|endoftext|>\n\n b", "a\xa0 <|endoftext|>"])
     def compare(texts):
         ids, bounds = encoder.encode(pa.array(["skipped", *texts])[1:])
         found = [ids[start:end].tolist() for start, end in itertools.pairwise(bounds)]
