@@ -83,7 +83,13 @@ def remove_repeats(
     )
 
 
-def _repeats(docs: DataFrame, rules: SpanRules) -> DataFrame:
+def hashed_runs(docs: DataFrame, rules: SpanRules = SpanRules()) -> DataFrame:
+    """Every run with the ``hash`` and ``check`` that it is shuffled by.
+
+    These depend on the rows that a task has met before, so it takes them in a fixed order. Were a
+    lost task to key a run differently the second time, both of its readers could miss it.
+    """
+
     def hash_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[frames.Columns]:
         return _settled(_spans(batch, rules) for batch in frames.small_batches(batches))
 
@@ -92,9 +98,14 @@ def _repeats(docs: DataFrame, rules: SpanRules) -> DataFrame:
         frames.row_key().alias("row_key"),
         frames.text_of(),
     )
+    in_order = texts.sortWithinPartitions("rank_id", "row_key")
+    return frames.map_partitions(in_order, _SPANS, hash_runs)
+
+
+def _repeats(docs: DataFrame, rules: SpanRules) -> DataFrame:
     occurrences = Window.partitionBy("hash", "check").orderBy("rank_id", "row_key", "start")
     return (
-        frames.map_partitions(texts, _SPANS, hash_runs)
+        hashed_runs(docs, rules)
         .withColumn("place", F.rank().over(occurrences))
         .where(F.col("known") | (F.col("place") > 1))
         .select(F.nullif("rank_id", F.lit(_LAST_ID)).alias("doc_id"), "row_key", "start", "end")

@@ -6,6 +6,7 @@ from collections import Counter
 
 from starsift.llm import span_dedup
 from starsift.llm.span_dedup import SpanRules
+from starsift.scratch import checkpoint
 from tests.helpers import in_order, rows
 from tests.llm.corpus import ODD_TEXTS, docs_of, invent_sentences, invent_words
 
@@ -103,6 +104,15 @@ def test_a_passage_in_a_third_of_all_documents_stays_once(spark, configure):
     assert found == [own[0], f"{own[1]} {passage}", *own[2:]]
 
 
+def test_a_task_that_is_run_again_keys_its_runs_alike_in_any_order_of_rows(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    docs = docs_of(spark, [f"Own {n}. Said again. And again." for n in range(12)], 1)
+    orders = (checkpoint(docs.sortWithinPartitions("doc_id", ascending=up)) for up in (True, False))
+    first, second = (rows(span_dedup.hashed_runs(ordered, PAIRS)) for ordered in orders)
+    assert len(first) == 24
+    assert first == second
+
+
 def test_odd_rows_and_columns(spark):
     content = [*enumerate(ODD_TEXTS), (None, "P. Q."), (50, "P. Q. R."), (50, "P. Q. R.")]
     content += [(60, "Same again. " * 100_000)]
