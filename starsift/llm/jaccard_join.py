@@ -156,8 +156,10 @@ class JaccardJoin:
         tallies = entries.groupBy("key", "label").agg(
             F.count("*").alias("n"), F.min("size").alias("smallest")
         )
+        # The label breaks ties, so that a task that is run again names the same component.
+        largest = F.max(F.when(F.col("label").isNotNull(), F.struct("n", "label"))).label
         lists = tallies.groupBy("key").agg(
-            F.max_by("label", F.when(F.col("label").isNotNull(), F.col("n"))).alias("largest"),
+            largest.alias("largest"),
             F.min("smallest").alias("smallest"),
             F.ceil(F.sum("n") / _GROUPS_PER_SLICE).alias("n_slices"),
             ((F.count("*") > 1) | (F.count("label") == 0)).alias("unsettled"),
