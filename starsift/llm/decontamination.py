@@ -6,7 +6,9 @@ length slide over each document and get a 64-bit SimHash of their weighted shing
 returns every item of that length within a Hamming radius, and the exact similarity decides: the
 share of the item's weight that the window holds.
 
-The corpus is read in place, once for each block of the benchmark. Only matches are shuffled.
+The corpus is searched in place, in one pass, and only matches are shuffled. A benchmark that is too
+large for one index is cut into blocks; that pass then only sets aside the texts that may hold an
+item of any block, and each block searches those.
 """
 
 import math
@@ -17,6 +19,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +28,7 @@ from starsift.llm.arrays import HashLookup, bounds_of, mix, owners_of, ranges
 from starsift.llm.hamming import BITS, HammingIndex
 from starsift.llm.words import Words, letter_or_digit
 from starsift.operators.skew import with_running_total
-from starsift.scratch import checkpoint
+from starsift.scratch import checkpoint, scratch_table
 
 _MATCHES = (
     "row_key long, doc_id long, item_id long, similarity double, first_word long, n_words long"
@@ -37,6 +40,9 @@ _MIN_ITEM_BYTES = 400
 # So many shingles are fingerprinted, or verified, in one go.
 _SHINGLES_AT_ONCE = 1 << 15
 
+# The Bloom filter's 64-bit cells take 32 MB, and a shingle sets so many bits in one of them.
+_SCREEN_CELLS, _BITS_PER_SHINGLE = 1 << 22, 5
+
 
 @dataclass(frozen=True)
 class LeakRules:
@@ -115,14 +121,11 @@ class ItemIndex:
         texts = items["text"].combine_chunks()
         long_enough = _words(texts).counts >= rules.shingle_words
         self.item_ids = items["item_id"].combine_chunks().filter(long_enough)
-        words = _words(texts.filter(long_enough))
-        hashes, bounds = words.shingles(rules.shingle_words)
+        hashes, weights, bounds = _weighted_shingles(texts.filter(long_enough), rules)
         sizes = np.diff(bounds)
 
         vocabulary, first_use, shingles = np.unique(hashes, return_index=True, return_inverse=True)
-        first_word = ranges(words.bounds[:-1], sizes)[first_use]
-        bytes_before = bounds_of(words.ends - words.starts)
-        self._weights = bytes_before[first_word + rules.shingle_words] - bytes_before[first_word]
+        self._weights = weights[first_use]
         self._lookup, self._planes = HashLookup(vocabulary), mix(vocabulary)
         self._uses, self._n_uses = np.unique(owners_of(sizes) << 32 | shingles, return_counts=True)
         self._item_weights = np.diff(bounds_of(self._weights[shingles])[bounds])
@@ -195,9 +198,54 @@ class ItemIndex:
         return np.bincount(windows, shared, len(items)) / self._item_weights[items]
 
 
+class Screen:
+    """A Bloom filter of the shingles of any number of items, which rules most texts out.
+
+    It takes a few shingles too many for the items', and never too few. So no text with a leak is
+    ruled out; the larger the benchmark, the more others remain.
+    """
+
+    def __init__(self, rules: LeakRules, n_cells: int = _SCREEN_CELLS) -> None:
+        self._rules, self._cells = rules, np.zeros(n_cells, np.uint64)
+        self._lightest: dict[int, int] = {}
+
+    def add(self, items: pa.Array) -> None:
+        """Take in the texts of some items."""
+        items = items.filter(_words(items).counts >= self._rules.shingle_words)
+        hashes, weights, bounds = _weighted_shingles(items, self._rules)
+        np.bitwise_or.at(self._cells, *self._marks(hashes))
+        item_weights = np.diff(bounds_of(weights)[bounds])
+        for size, weight in zip(np.diff(bounds).tolist(), item_weights.tolist()):
+            self._lightest[size] = min(weight, self._lightest.get(size, weight))
+
+    def may_hold_item(self, texts: pa.Array) -> np.ndarray:
+        """Which texts have a window whose known shingles are heavy enough for an item that long."""
+        hashes, weights, bounds = _weighted_shingles(texts, self._rules)
+        cells, bits = self._marks(hashes)
+        at = np.flatnonzero(self._cells[cells] & bits == bits)
+        owners = np.searchsorted(bounds, at, "right") - 1
+        places, weight_before = owners << 32 | at - bounds[owners], bounds_of(weights[at])
+        suspect = np.zeros(len(texts), bool)
+        for size, lightest in self._lightest.items():
+            held = weight_before[np.searchsorted(places, places + size)] - weight_before[:-1]
+            suspect[owners[held / lightest >= self._rules.min_similarity]] = True
+        return suspect
+
+    def _marks(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cell of each shingle, and its bits there."""
+        bits = (np.uint64(1) << (hashes >> 6 * n & 63) for n in range(_BITS_PER_SHINGLE))
+        return (hashes >> 32).view(np.int64) % len(self._cells), reduce(np.bitwise_or, bits)
+
+
 def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     texts = docs.select(frames.row_key().alias("row_key"), frames.doc_id(), frames.text_of())
-    found = [_matches(texts, items, rules) for items in _blocks(benchmark, rules.block_bytes)]
+    context, screen, blocks = docs.sparkSession.sparkContext, Screen(rules), []
+    for items in _blocks(benchmark, rules.block_bytes):
+        screen.add(items["text"].combine_chunks())
+        blocks.append(context.broadcast(items))
+    if len(blocks) > 1:
+        texts = scratch_table(_suspects(texts, context.broadcast(screen)), "suspects")
+    found = [_matches(texts, block, rules) for block in blocks]
     best = F.min(F.struct(-F.col("similarity"), "first_word", "n_words", "similarity"))
     return (
         reduce(DataFrame.unionByName, found or [docs.sparkSession.createDataFrame([], _MATCHES)])
@@ -222,9 +270,15 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     return filter(len, (block.toArrow() for block in blocks))
 
 
-def _matches(texts: DataFrame, items: pa.Table, rules: LeakRules) -> DataFrame:
-    block = texts.sparkSession.sparkContext.broadcast(items)
+def _suspects(texts: DataFrame, screen: Broadcast) -> DataFrame:
+    def judge(batch: pa.Array) -> frames.Columns:
+        return {"suspect": screen.value.may_hold_item(batch)}
+
+    judged = frames.with_text_columns(texts, "suspect boolean", judge)
+    return judged.where("suspect").drop("suspect")
 
+
+def _matches(texts: DataFrame, block: Broadcast, rules: LeakRules) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[frames.Columns]:
         index = ItemIndex(block.value, rules)
         for batch in frames.small_batches(batches):
@@ -243,5 +297,17 @@ def _words(texts: pa.Array) -> Words:
     return Words(pc.utf8_lower(texts), letter_or_digit)
 
 
+def _weighted_shingles(
+    texts: pa.Array, rules: LeakRules
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash and the bytes of each shingle, and the bounds of each text's shingles."""
+    words = _words(texts)
+    hashes, bounds = words.shingles(rules.shingle_words)
+    sizes, bytes_before = np.diff(bounds), bounds_of(words.ends - words.starts)
+    first_word = ranges(words.bounds[:-1], sizes)
+    end_word = np.minimum(first_word + rules.shingle_words, np.repeat(words.bounds[1:], sizes))
+    return hashes, bytes_before[end_word] - bytes_before[first_word], bounds
+
+
 def _signs(votes: np.ndarray) -> np.ndarray:
     return np.packbits(votes > 0, axis=1).view(np.uint64).ravel()

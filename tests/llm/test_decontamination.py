@@ -4,10 +4,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from starsift.llm import decontamination
-from starsift.llm.decontamination import LeakRules
+from starsift.llm.decontamination import LeakRules, Screen
 from starsift.llm.hamming import HammingIndex
 from tests.helpers import in_order, rows
 from tests.llm.corpus import ODD_TEXTS, docs_of, invent_words
@@ -70,6 +72,38 @@ def test_leaks_have_their_true_similarity_and_hardly_any_is_missed(spark):
     assert rows(decontamination.find_leaks(docs, benchmark, LeakRules(block_bytes=5000))) == leaks
 
 
+def test_the_corpus_is_read_once_however_many_blocks_the_benchmark_has(spark):
+    pick = random.Random(3)
+    items = [" ".join(invent_words(pick, 30)) for _ in range(4)]
+    corpus = [*items, *ODD_TEXTS]
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(texts: pa.Array) -> pa.Array:
+        reads.add(len(texts))
+        return texts
+
+    text = F.arrow_udf(counted, "string").asNondeterministic()("text")
+    docs, benchmark = docs_of(spark, corpus).withColumn("text", text), [*items, None, "one"]
+    rules = LeakRules(block_bytes=400)
+    leaks = decontamination.find_leaks(docs, benchmark_of(spark, benchmark), rules)
+    assert [leak[:2] for leak in rows(leaks)] == [(n, n) for n in range(4)]
+    assert reads.value == len(corpus)
+
+
+@pytest.mark.parametrize(("n_cells", "most_others"), [(1 << 12, 0), (1, 200)])
+def test_even_an_overfull_screen_rules_out_no_leak(n_cells, most_others):
+    pick = random.Random(4)
+    items = [invent_words(pick, pick.randint(50, 90)) for _ in range(100)]
+    screen = Screen(LeakRules(), n_cells)
+    for part in (items[:50], items[50:], [["short"]]):
+        screen.add(pa.array(map(" ".join, part)))
+    edited = [[*invent_words(pick, 9), *item[:20], "edited", *item[21:]] for item in items]
+    assert all(best_similarity(words, item) >= 0.8 for words, item in zip(edited, items))
+    assert screen.may_hold_item(pa.array(map(" ".join, edited))).all()
+    others = [invent_words(pick, n) + pick.choice(items)[: n % 9] for n in range(200)]
+    assert screen.may_hold_item(pa.array(map(" ".join, others))).sum() <= most_others
+
+
 def test_case_and_punctuation_hide_nothing_even_deep_in_a_long_text(spark):
     item = "Which river flows through the old town of Ébène?"
     filler = "which river flows through the plain " * 60_000
