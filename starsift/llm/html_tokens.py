@@ -45,6 +45,9 @@ _PROSE_TAGS = _HEADINGS | set(
 _BOX_TAGS = {"div", "section", "article", "main", "header", "td", "center", "fieldset", "hgroup"}
 _BLOCKS = _PROSE_TAGS | _BOX_TAGS | _FURNITURE_TAGS
 
+# Inline elements that are followed only if they are hidden or an advert, and are silent then.
+_SPANS = {"span", "ins", "small"}
+
 # The open elements that a start tag ends, besides a paragraph.
 _IMPLIED_ENDS = {
     "li": {"li"},
@@ -56,11 +59,12 @@ _IMPLIED_ENDS = {
 }
 
 # Words in a class, id or ARIA role that name the parts around an article.
-_FURNITURE_WORDS = set(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies foot footer login masthead menu modal nav"
-    " navbar navigation newsletter notice pager pagination popup promo related replies reply share"
-    " sharing side sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+_ADVERT_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "promo", "sponsor", "sponsored"}
+_FURNITURE_WORDS = _ADVERT_WORDS | set(
+    "banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie"
+    " cookies foot footer login masthead menu modal nav navbar navigation newsletter notice pager"
+    " pagination popup related replies reply share sharing side sidebar signup social subscribe"
+    " toolbar widget".split()
 )
 
 
@@ -115,6 +119,8 @@ class _PageReader:
 
     def open(self, tag: str, attributes: str) -> None:
         """Take in a start tag."""
+        if self._stack[-1][0] in _SPANS and tag in _BLOCKS and self._n_open["p"]:
+            self.close("p")
         if tag in _BLOCKS and not self._n_silent:
             self.end_run()
             while self._stack[-1][0] == "p" or self._stack[-1][0] in _IMPLIED_ENDS.get(tag, ()):
@@ -127,7 +133,7 @@ class _PageReader:
             self._in_link = "href" in attributes.lower()
         elif tag in _BREAKS:
             self.end_run()
-        elif (tag in _SILENT or tag in _BLOCKS) and not attributes.endswith("/"):
+        elif self._is_followed(tag, attributes) and not attributes.endswith("/"):
             self._enter(tag, self._stack[-1][1])
 
     def close(self, tag: str) -> None:
@@ -151,17 +157,23 @@ class _PageReader:
                 self.tokens.append(Token(token_id, owner, TEXT, NO_HINT, text, linked))
             self._run, self._link_chars = [], 0
 
+    def _is_followed(self, tag: str, attributes: str) -> bool:
+        if tag not in _SPANS:
+            return tag in _SILENT or tag in _BLOCKS
+        _, _, hint = self._describe(ROOT, tag, attributes)
+        return hint == FURNITURE or self._n_open[tag] > 0
+
     def _enter(self, tag: str, owner: int) -> None:
         self._stack.append((tag, owner))
         self._n_open[tag] += 1
-        self._n_silent += tag in _SILENT
+        self._n_silent += tag in _SILENT or tag in _SPANS
 
     def _leave(self) -> str:
         if not self._n_silent:
             self.end_run()
         tag, _ = self._stack.pop()
         self._n_open[tag] -= 1
-        self._n_silent -= tag in _SILENT
+        self._n_silent -= tag in _SILENT or tag in _SPANS
         return tag
 
 
@@ -182,7 +194,9 @@ def _describe(parent: int, tag: str, attributes: str) -> tuple[int, int, int]:
     names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
     words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)}
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    if hidden or tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS:
+    # Within a line most such words mean something else, like the comment in a listing.
+    telling = _ADVERT_WORDS if tag in _SPANS else _FURNITURE_WORDS
+    if hidden or tag in _FURNITURE_TAGS or words & telling:
         hint = FURNITURE
     elif tag == "header" or "header" in words:
         hint = HEADER
