@@ -92,6 +92,7 @@ def extract(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
 
     A page whose host has no template, or that fills none of its slots, is judged by its own
     structure. Null or empty HTML gives an empty text, and pages without a host count as one site.
+    An article that many pages carry under one headline is extracted from each of them.
     Every row is kept with its other columns, and columns of those two names are replaced.
     """
 

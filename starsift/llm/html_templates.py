@@ -52,6 +52,11 @@ class TokenCensus:
     link_chars: int = 0
     has_fixed_count: bool = False
 
+    @property
+    def occurrences(self) -> tuple:
+        """Equal for tokens that occur equally often as each other on every page."""
+        return self.vector, self.n_pages, self.count
+
 
 @dataclass
 class _Part:
@@ -189,7 +194,7 @@ def page_census(tokens: list[Token]) -> list[TokenCensus]:
 
 def deduce(census: Iterable[TokenCensus]) -> Template:
     """The template that the recurring tokens of a site, or the elements of one page, imply."""
-    tokens = _outside_in(census)
+    tokens = _without_copied_articles(_outside_in(census))
     classes = _nested_classes(tokens)
     parts = _parts(tokens, {token.id: n for n, members in enumerate(classes) for token in members})
     layouts = [
@@ -219,6 +224,18 @@ def _outside_in(census: Iterable[TokenCensus]) -> list[TokenCensus]:
     return ordered
 
 
+def _without_copied_articles(tokens: list[TokenCensus]) -> list[TokenCensus]:
+    """Leave out the texts that come and go with one wording of a headline.
+
+    They recur because several pages carry the same article, and are data however many those are.
+    """
+    headlines = {token.id: token.occurrences for token in tokens if token.kind == kinds.HEADLINE}
+    wordings = (token for token in tokens if token.kind == TEXT and token.parent in headlines)
+    copied = {token.occurrences for token in wordings} - set(headlines.values())
+    copied -= {token.occurrences for token in tokens if token.id == ROOT}
+    return [token for token in tokens if token.kind != TEXT or token.occurrences not in copied]
+
+
 def _nested_classes(tokens: list[TokenCensus]) -> list[list[TokenCensus]]:
     """Group tokens by occurrence vector, and split the groups that lie in different classes.
 
@@ -229,7 +246,7 @@ def _nested_classes(tokens: list[TokenCensus]) -> list[list[TokenCensus]]:
     parents = {token.id: token.parent for token in tokens}
     classes = defaultdict(list)
     for token in tokens:
-        vector = (token.vector, token.n_pages, token.count)
+        vector = token.occurrences
         outer_vector, number = homes.get(token.parent, (None, -1))
         # A fixed text may sit in one of many paragraphs; it then belongs with the box around them.
         if token.kind == TEXT and homes[parents[token.parent]][0] == vector:

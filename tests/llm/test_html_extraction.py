@@ -102,6 +102,24 @@ def test_every_layout_gives_back_its_articles(spark, many_partitions, host):
     assert {sites[n]: text for n, text in texts if text != made[n][1]} == {}
 
 
+@pytest.mark.parametrize("n_copies", [20, 55])
+def test_an_article_that_many_pages_of_a_host_carry_is_no_template(spark, n_copies):
+    pick = random.Random(3)
+    page = (
+        "<div class=k><a href=/>Home</a></div><div class=q><h1>{}</h1><p>{}</p><p>{}</p>{quote}"
+        "<div class=n>Tell your friends what you have read here.</div></div><div class=t>{n}</div>"
+    )
+
+    def article(n_blocks):
+        return [" ".join(invent_sentences(pick, 1 + 2 * n)) for n in range(n_blocks)]
+
+    articles = [article(4)] * n_copies + [article(3) for _ in range(60 - n_copies)]
+    quotes = ["".join(map("<blockquote>{}</blockquote>".format, blocks[3:])) for blocks in articles]
+    pages = [(n, "x://a/", page.format(*articles[n], quote=quotes[n], n=n)) for n in range(60)]
+    found = rows(html_extraction.extract(spark.createDataFrame(pages, PAGES)))
+    assert [row[3:] for row in found] == [("\n".join(blocks), True) for blocks in articles]
+
+
 def test_pages_whose_class_names_never_recur_are_judged_on_their_own(spark):
     pick = random.Random(2)
     names, texts = invent_words(pick, 9), invent_sentences(pick, 9)
