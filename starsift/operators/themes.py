@@ -90,13 +90,15 @@ class ThemeModel:
         themes = [f"theme{number}" for number in range(len(seeds))]
         starts = (F.when(F.col("id") == seed, 1.0).otherwise(_TRACE) for seed in seeds)
         uses, sizes = words.select("id", *starts).toDF("id", *themes), dict.fromkeys(themes, 1.0)
+        expected = {t: F.col(f"a_{t}") * F.col(f"b_{t}") for t in themes}
+        per_unit = F.col("weight") / reduce(operator.add, expected.values())
+        sums = [(F.sum(F.col("per_unit") * expected[t]) + _TRACE).alias(t) for t in themes]
         for _ in range(self.iterations):
-            expected = {t: F.col(f"a_{t}") * F.col(f"b_{t}") / sizes[t] for t in themes}
-            per_unit = F.col("weight") / reduce(operator.add, expected.values())
-            sums = ((F.sum(F.col("per_unit") * expected[t]) + _TRACE).alias(t) for t in themes)
+            # Scaling the words, not the pairs, lets every step reuse the join's compiled code.
+            scaled = uses.select("id", *((F.col(t) / sizes[t] ** 0.5).alias(t) for t in themes))
             observed = Observation()
             uses = checkpoint(
-                attach(pairs, uses)
+                attach(pairs, scaled)
                 .withColumn("per_unit", per_unit)
                 .groupBy(F.col("a").alias("id"))
                 .agg(*sums)
