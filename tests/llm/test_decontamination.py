@@ -121,7 +121,7 @@ def test_a_long_sentence_of_an_item_can_count_on_its_own(spark):
     assert [leak[:2] for leak in rows(found)] == [(0, 0), (2, 0)]
 
 
-def test_odd_rows_items_and_columns(spark):
+def test_odd_rows_items_and_columns(spark, either_join):
     item = "one two three four five six"
     leaky = [(None, item), (3, f"so {item}"), (3, f"so {item}")]
     clean = [*enumerate(ODD_TEXTS), (None, "one two three"), (20, "four five six")]

@@ -15,7 +15,7 @@ from tests.llm.corpus import invent_sentences
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, score string"
 
 
-def test_every_stage_takes_effect(spark, tmp_path):
+def test_every_stage_takes_effect(spark, tmp_path, either_join):
     pick = random.Random(1)
     own = [" ".join(invent_sentences(pick, 30)) for _ in range(5)]
     passage, item = (" ".join(invent_sentences(pick, count)) for count in (10, 4))

@@ -20,7 +20,7 @@ def judged(spark, urls, rules, **options):
     return rows(url_rules.judge(pages, spark.createDataFrame(rules, RULES), **options).drop("url"))
 
 
-def test_hand_worked_urls(spark):
+def test_hand_worked_urls(spark, either_join):
     cases = {
         None: ("", "", None, "allow"),
         "example.org/es/": ("", "", None, "allow"),
