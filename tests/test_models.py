@@ -74,7 +74,9 @@ def test_without_training_rows_the_models_fall_back(spark):
     assert rows(rating_models.predict_stars(reviews)) == [(1, "unrated", None, 3.0)]
 
 
-def test_planted_themes_and_their_shares_are_found(spark):
+@pytest.mark.parametrize("broadcast_bytes", [themes.MAX_BROADCAST_BYTES, 0])
+def test_planted_themes_and_their_shares_are_found(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(themes, "MAX_BROADCAST_BYTES", broadcast_bytes)
     pick = random.Random(4)
     mixes = {"slow": [8, 1, 1], "dear": [0, 10, 0], "even": [3, 3, 4]}
     reviews = [
