@@ -16,7 +16,7 @@ from starsift.operators import listings, neighbours
 from starsift.operators.columns import rounded_order
 from starsift.operators.skew import look_up, top_rows
 from starsift.operators.words import nearby_words, with_sentiment
-from starsift.scratch import checkpoint
+from starsift.scratch import checkpoint, scratch_table
 
 # So many uses in telling contexts, besides its commonest one, give a word half the full weight.
 _HALF_EVIDENCE = 5
@@ -78,7 +78,7 @@ def _context_counts(reviews: DataFrame) -> DataFrame:
     """How often (``n``) a word, the ``item``, has a context, the ``feature``."""
     rated = with_sentiment(reviews).where(F.col("rating").isNotNull())
     texts = rated.select(F.xxhash64("product_name").alias("product"), "sentiment", "review_text")
-    pairs = checkpoint(
+    pairs = scratch_table(
         nearby_words(texts)
         .groupBy("sentiment", "word", "later")
         .agg(F.count("*").alias("n"), (F.min("product") < F.max("product")).alias("is_general"))
