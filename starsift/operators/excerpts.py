@@ -1,30 +1,93 @@
 """A summary without a language model: the few reviews that cover most of what buyers say."""
 
-from functools import reduce
+from functools import partial, reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions import text
 from starsift.operators.columns import with_costly
-from starsift.operators.skew import look_up, top_rows
+from starsift.operators.skew import look_up, per_group, per_task, top_rows
 from starsift.operators.words import PRODUCT_SENTIMENT, each_once, with_sentiment
-from starsift.scratch import checkpoint
+from starsift.scratch import checkpoint, scratch_table
 
 # Every review counts as so many words longer than it is, so that single words don't always win.
 _LENGTH_OFFSET = 10
 
+_PICKS = (
+    "product_name string, sentiment string, pick_no int, review_id bigint, review_text string,"
+    " gain bigint, coverage double"
+)
+
 
 def representative(reviews: DataFrame, n_picks: int = 5) -> DataFrame:
     """Up to ``n_picks`` reviews per product and sentiment, by greedy weighted coverage.
 
     A word weighs as many of the group's reviews as use it. Each pick is the review whose uncovered
     words weigh most for its length, the oldest among equals; that weight is its ``gain``, and
-    ``coverage`` is the share of all weight that is covered so far. Every pick is one pass over the
-    reviews where they lie, so a hot product is shared by all tasks.
+    ``coverage`` is the share of all weight that is covered so far. An ordinary group's reviews are
+    shuffled once and picked from in memory; a hot product is shared by all tasks.
     """
+    named = with_sentiment(reviews).where(F.col("product_name").isNotNull())
+    return per_group(
+        named.select(*PRODUCT_SENTIMENT, F.col("review_id").cast("long"), "review_text"),
+        PRODUCT_SENTIMENT,
+        "review_text",
+        partial(_pick_with_joins, n_picks=n_picks),
+        partial(_pick_in_tasks, n_picks=n_picks),
+    )
+
+
+def _pick_in_tasks(reviews: DataFrame, n_picks: int) -> DataFrame:
+    distinct = each_once(reviews, *PRODUCT_SENTIMENT, "review_text")
+    worded = with_costly(distinct, words=text.words("review_text")).withColumns(
+        {"length": F.array_size("words"), "words": F.array_distinct("words")}
+    )
+    return per_task(worded.where(F.col("length") > 0), partial(_pick, n_picks=n_picks), _PICKS)
+
+
+def _pick(reviews: pa.Table, n_picks: int) -> pa.Table:
+    """Make each pick for all groups of a task at once."""
+    group = np.zeros(len(reviews), np.int64)
+    for name in PRODUCT_SENTIMENT:
+        group = _subdivided(group, reviews[name].combine_chunks())
+    words = reviews["words"].combine_chunks()
+    review = pc.list_parent_indices(words).to_numpy()
+    word = _subdivided(group[review], words.flatten())
+    weight, total = np.bincount(word), np.bincount(group[review])
+    cost = reviews["length"].to_numpy() + _LENGTH_OFFSET
+    arrival = pc.rank(reviews["review_id"]).to_numpy()
+    covered, picks = np.zeros(len(total)), []
+    for pick_no in range(1, n_picks + 1):
+        gain = np.bincount(review, weight[word]).astype(np.int64)
+        order = np.lexsort((arrival, -gain / cost, group))
+        best = order[(np.diff(group[order], prepend=-1) > 0) & (gain[order] > 0)]
+        covered[group[best]] += gain[best]
+        weight[word[np.isin(review, best)]] = 0
+        picks.append(
+            reviews.select([*PRODUCT_SENTIMENT, "review_id", "review_text"])
+            .take(best)
+            .add_column(len(PRODUCT_SENTIMENT), "pick_no", [np.full(len(best), pick_no, np.int32)])
+            .append_column("gain", [gain[best]])
+            .append_column("coverage", [(covered / total)[group[best]]])
+        )
+    return pa.concat_tables(picks)
+
+
+def _subdivided(classes: np.ndarray, values: pa.Array) -> np.ndarray:
+    """Number the distinct pairs of a class and a value from 0."""
+    coded = values.dictionary_encode()
+    pairs = classes * len(coded.dictionary) + coded.indices.to_numpy()
+    return np.unique(pairs, return_inverse=True)[1]
+
+
+def _pick_with_joins(reviews: DataFrame, n_picks: int) -> DataFrame:
+    """For a few large groups: every pick is one pass over the reviews where they lie."""
     group = list(PRODUCT_SENTIMENT)
-    distinct = checkpoint(each_once(with_sentiment(reviews), *group, "review_text"))
+    distinct = checkpoint(each_once(reviews, *group, "review_text"))
     worded = with_costly(distinct, words=text.words("review_text"))
     uses = worded.select(
         *group,
@@ -33,7 +96,7 @@ def representative(reviews: DataFrame, n_picks: int = 5) -> DataFrame:
         F.explode(F.array_distinct("words")).alias("word"),
     )
     weights = checkpoint(uses.groupBy(*group, "word").agg(F.count("*").alias("weight")))
-    candidates = checkpoint(
+    candidates = scratch_table(
         look_up(uses, weights, [*group, "word"], "inner")
         .groupBy(*group, "review_id", "length")
         .agg(F.collect_list(F.struct("weight", "word")).alias("words"))
@@ -47,7 +110,7 @@ def representative(reviews: DataFrame, n_picks: int = 5) -> DataFrame:
     picks = []
     for pick_no in range(1, n_picks + 1):
         gaining = with_costly(
-            look_up(candidates, progress, group, "inner"),
+            candidates.join(F.broadcast(progress), group),
             gain=_weight_of(F.array_except("words", "covered")),
         ).where(F.col("gain") > 0)
         best = top_rows(gaining, group, [merit.desc(), "review_id"], 1)

@@ -3,6 +3,7 @@
 A plain window sends a whole group to one task. These helpers are the replacements.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -13,10 +14,14 @@ from pyspark.sql.types import NumericType
 from starsift.scratch import checkpoint
 
 Order = Sequence[Column | str]
+Job = Callable[[DataFrame], DataFrame]
 
 MAX_BROADCAST_BYTES = 32 << 20
 MAX_LISTED_KEYS = 200
 
+# A text's counted words take about ten times its size in memory.
+TEXT_BYTES_PER_TASK = 16 << 20
+
 # Hot rows are sent out twice, and a few ten thousand of them already match most rows.
 _HOT_ROW_BYTES = 4 << 20
 
@@ -92,6 +97,40 @@ def look_up_by_weight(
     return rows.join(hot, list(keys)).unionByName(cold_rows.join(table, list(keys), "left"))
 
 
+def per_group(
+    rows: DataFrame, keys: Sequence[str], text: str, job: Job, job_if_together: Job | None = None
+) -> DataFrame:
+    """Run a ``job`` that treats each group by itself, in tasks with a bounded amount of ``text``.
+
+    The groups are measured at once. Ordinary ones go to one task each, so that no aggregation or
+    window within them needs another shuffle; ``job_if_together`` may rely on that. The rows of hot
+    groups are dealt out evenly, and are always left to ``job``.
+    """
+    group, size = F.xxhash64(*keys), F.col("size")
+    row_bytes = F.zeroifnull(F.octet_length(text)) + _BYTES_PER_ROW
+    sizes = rows.groupBy(group.alias("group")).agg(F.sum(row_bytes).alias("size"))
+    is_hot = size > TEXT_BYTES_PER_TASK / 4
+    all_bytes, hot_bytes, hot_groups = sizes.agg(
+        F.zeroifnull(F.sum(size)),
+        F.zeroifnull(F.sum(F.when(is_hot, size))),
+        F.collect_list(F.when(is_hot, F.col("group"))),
+    ).first()
+    if all_bytes <= TEXT_BYTES_PER_TASK and job_if_together is None:
+        return job(rows)
+    in_hot_group = group.isin(hot_groups)
+    n_tasks = tasks_for(rows, (all_bytes - hot_bytes) / TEXT_BYTES_PER_TASK)
+    done = (job_if_together or job)(rows.where(~in_hot_group).repartition(n_tasks, *keys))
+    if not hot_groups:
+        return done
+    n_tasks = tasks_for(rows, hot_bytes / TEXT_BYTES_PER_TASK)
+    return done.unionByName(job(rows.where(in_hot_group).repartition(n_tasks)))
+
+
+def tasks_for(rows: DataFrame, loads: float) -> int:
+    """How many tasks share so many full ``loads`` of the rows, leaving no core idle."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(loads))
+
+
 def per_task(rows: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Apply a function to all rows of each partition at once. The caller bounds their size."""
 

@@ -1,12 +1,46 @@
 """What keeps shuffles and tasks small as the input grows, and that no result depends on it."""
 
+import itertools
 import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from starsift.operators import neighbours, vector_blocks
-from tests.helpers import assert_same_rows, final_plan, rows
+from starsift.operators import excerpts, neighbours, skew, vector_blocks
+from starsift.sources.tables import RAW_REVIEWS
+from tests.helpers import (
+    assert_same_rows,
+    final_plan,
+    plain_words,
+    review_rows,
+    rows,
+    write_table,
+)
+
+TEXT_BYTES_PER_TASK = 6000
+SENTIMENTS = {"5": "positive", "3": "neutral", "1": "negative", None: "negative"}
+
+
+def made_up_reviews():
+    """Random reviews: a third of them for one product, some without words and some twice."""
+    random = np.random.default_rng(0)
+    words = ["".join(letters) for letters in itertools.product("bcdfgh", repeat=3)] + ["dan"] * 9
+    reviews = [
+        (f"p{n % 100}" if n % 3 else "hit", rating, " ".join(random.choice(words, n % 13)))
+        for n in range(450)
+        for rating in SENTIMENTS
+    ]
+    numbered = review_rows([*reviews, ("hit", "5", None), ("quiet", "5", None)])
+    return numbered + numbered[::9]
+
+
+@pytest.fixture
+def large_dir(tmp_path, monkeypatch, no_broadcasts):
+    """Tables whose reviews are a dozen times what one task may take."""
+    monkeypatch.setattr(skew, "TEXT_BYTES_PER_TASK", TEXT_BYTES_PER_TASK)
+    write_table(RAW_REVIEWS, made_up_reviews(), RAW_REVIEWS.location(str(tmp_path)))
+    return str(tmp_path)
 
 
 @pytest.fixture
@@ -36,3 +70,27 @@ def test_close_vectors_are_not_shuffled_once_per_pair(
     dots = np.ndenumerate(matrix @ matrix.T - np.eye(20))
     assert_same_rows(rows(found), [(a, b, float(dot)) for (a, b), dot in dots if dot >= 0.5])
     assert ("b, f" in dict(shuffles(final_plan(found)))) == with_huge_vectors
+
+
+def greedy_picks(reviews):
+    groups = defaultdict(dict)
+    for review_id, product, _, rating, text in reviews:
+        groups[product, SENTIMENTS[rating]][review_id] = text
+    for group, texts in groups.items():
+        words = {review_id: plain_words(text) for review_id, text in texts.items()}
+        weights = Counter(word for own in words.values() for word in set(own))
+        total = weights.total()
+        for pick_no in range(1, 6):
+            gains = {n: sum(weights[word] for word in set(own)) for n, own in words.items()}
+            _, best = min((-gain / (len(words[n]) + 10), n) for n, gain in gains.items())
+            for word in words[best]:
+                weights[word] = 0
+            if gains[best]:
+                yield *group, pick_no, best, texts[best], gains[best], 1 - weights.total() / total
+
+
+def test_picks_take_one_shuffle_unless_the_product_is_hot(spark, large_dir):
+    reviews = RAW_REVIEWS.load(spark, large_dir)
+    assert_same_rows(rows(excerpts.representative(reviews)), list(greedy_picks(made_up_reviews())))
+    plan = final_plan(excerpts.representative(reviews.where("product_name <> 'hit'")))
+    assert [keys for keys, _ in shuffles(plan)] == ["product_name, sentiment"]
