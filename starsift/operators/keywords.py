@@ -92,7 +92,8 @@ def keywords_by_sentiment(
     """
     members = {f"{s}_keywords": F.when(has_sentiment(s), F.col("word")) for s in SENTIMENTS}
     lists = _sorted_lists(select_keywords(reviews, key, rules), [key], members, may_be_hot)
-    found = subjects.join(lists, key, "left")
+    # Lists that come from files look no larger to Spark than the files' names.
+    found = subjects.join(lists.hint("merge"), key, "left")
     return found.withColumns({name: F.coalesce(name, F.array()) for name in members})
 
 

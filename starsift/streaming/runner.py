@@ -17,6 +17,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_ESTIMATED_BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+_MEASURED_BROADCAST_LIMIT = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+
 
 def start(
     changes: DataFrame, handle: Callable[[DataFrame, int], None], output: str, every: str | None
@@ -27,16 +30,33 @@ def start(
     the backlog and ends. ``handle`` may see a batch again after a crash.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
+
+    def handle_batch(batch: DataFrame, batch_id: int) -> None:
+        _broadcast_only_measured(batch.sparkSession)
+        handle(batch, batch_id)
+
     with _default_settings(changes.sparkSession, _STATE_SETTINGS):
         return (
             changes.writeStream.outputMode("update")
             .option("checkpointLocation", f"{storage.absolute(output)}/_progress")
             .trigger(**trigger)
-            .foreachBatch(handle)
+            .foreachBatch(handle_batch)
             .start()
         )
 
 
+def _broadcast_only_measured(stream_session: SparkSession) -> None:
+    """Stop the stream's own copy of the session from broadcasting on the strength of estimates.
+
+    Spark estimates every table from the size of the batch, yet a few bytes of notifications
+    can announce any amount of files.
+    """
+    settings = stream_session.conf
+    if settings.get(_MEASURED_BROADCAST_LIMIT, None) is None:
+        settings.set(_MEASURED_BROADCAST_LIMIT, settings.get(_ESTIMATED_BROADCAST_LIMIT))
+    settings.set(_ESTIMATED_BROADCAST_LIMIT, "-1")
+
+
 @contextmanager
 def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Set what the session hasn't chosen, just long enough for a starting stream to copy it."""

@@ -6,9 +6,13 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starsift.operators import excerpts, neighbours, skew, vector_blocks
+from starsift.operators.keywords import keywords_by_sentiment
+from starsift.scratch import checkpoint
 from starsift.sources.tables import RAW_REVIEWS
+from starsift.streaming import runner
 from tests.helpers import (
     assert_same_rows,
     final_plan,
@@ -94,3 +98,26 @@ def test_picks_take_one_shuffle_unless_the_product_is_hot(spark, large_dir):
     assert_same_rows(rows(excerpts.representative(reviews)), list(greedy_picks(made_up_reviews())))
     plan = final_plan(excerpts.representative(reviews.where("product_name <> 'hit'")))
     assert [keys for keys, _ in shuffles(plan)] == ["product_name, sentiment"]
+
+
+def test_what_a_small_batch_leads_to_is_not_taken_for_small(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    write_table(RAW_REVIEWS, made_up_reviews()[:10], RAW_REVIEWS.location(str(tmp_path)))
+    plans = []
+
+    def handle(batch, _):
+        many = F.explode(F.sequence(F.lit(1), F.lit(10_000))).alias("n")
+        large = checkpoint(batch.select("review_id", many).select(F.xxhash64("*").alias("key")))
+        plans.append(final_plan(large.join(large.alias("other"), "key").agg(F.count("*"))))
+
+    stream = RAW_REVIEWS.load_stream(spark, str(tmp_path))
+    runner.start(stream, handle, str(tmp_path / "out"), None).awaitTermination()
+    assert ["Broadcast" in plan for plan in plans] == [False]
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == "100k"
+
+
+def test_keyword_lists_are_never_broadcast(spark, tmp_path):
+    write_table(RAW_REVIEWS, made_up_reviews()[:10], RAW_REVIEWS.location(str(tmp_path)))
+    reviews = RAW_REVIEWS.load(spark, str(tmp_path))
+    found = keywords_by_sentiment(reviews.select("review_id"), reviews, "review_id")
+    assert "Broadcast" not in final_plan(found)
