@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.operators import excerpts, neighbours, skew, vector_blocks
+from starsift.operators import excerpts, neighbours, products, skew, vector_blocks
 from starsift.operators.keywords import keywords_by_sentiment
 from starsift.scratch import checkpoint
 from starsift.sources.tables import RAW_REVIEWS
@@ -121,3 +121,17 @@ def test_keyword_lists_are_never_broadcast(spark, tmp_path):
     reviews = RAW_REVIEWS.load(spark, str(tmp_path))
     found = keywords_by_sentiment(reviews.select("review_id"), reviews, "review_id")
     assert "Broadcast" not in final_plan(found)
+
+
+def test_the_search_for_similar_products_shuffles_no_partial_sums(spark, large_dir, monkeypatch):
+    keys = []
+
+    def recording(frame):
+        keys.extend(name for name, _ in shuffles(final_plan(frame)))
+        return checkpoint(frame)
+
+    monkeypatch.setattr(neighbours, "checkpoint", recording)
+    search = neighbours.Search(min_quality=0)
+    found = products.similar(RAW_REVIEWS.load(spark, large_dir), search=search)
+    assert set(Counter(row[0] for row in rows(found)).values()) == {5}
+    assert (keys.count("a, b"), keys.count("b, f")) == (1, 0)
