@@ -4,6 +4,8 @@ Reviews are too short to be documents of a topic model, so themes are learned fr
 stand close together. All words take part. The model is a table with one row per word, and each
 step of expectation maximisation is a join of that table with the sparse table of pairs. It starts
 from seed words that keep different company, so a few steps are enough.
+
+As many of the commonest words as fit are broadcast, so only pairs with a rare word are shuffled.
 """
 
 import operator
@@ -38,6 +40,8 @@ _MIN_LIFT, _CHANCE_WEIGHT = 2, 0.001
 _SEED_CANDIDATES_PER_THEME = 20
 _TRACE = 1e-9
 
+_QUANTILE_ERROR = 1e-4
+
 
 @dataclass(frozen=True)
 class ThemeModel:
@@ -53,30 +57,23 @@ class ThemeModel:
         beyond chance and by the greater lean. Returns the words with the ``weight`` of their pairs,
         and its shares by theme as ``affinities``. A word without pairs is shared out as all are.
         """
-        row_bytes = 8 * (self.n_themes + 6)
-        is_small = words.count() * row_bytes <= MAX_BROADCAST_BYTES
-
-        def attach(pairs: DataFrame, table: DataFrame) -> DataFrame:
-            """Add a table's numbers about both words of each pair, prefixed ``a_`` and ``b_``."""
-            for end in "ab":
-                side = table.toDF(end, *(f"{end}_{name}" for name in table.columns[1:]))
-                if is_small:
-                    pairs = pairs.join(F.broadcast(side), end)
-                else:
-                    pairs = look_up(pairs, side, [end])
-            return pairs
-
-        first, second = F.xxhash64("word"), F.xxhash64("later")
-        both_ways = nearby.select(F.stack(F.lit(2), first, second, second, first).alias("a", "b"))
-        counted = checkpoint(both_ways.groupBy("a", "b").count())
-        totals = counted.groupBy(F.col("a").alias("id")).agg(F.sum("count").alias("count"))
+        ends = F.xxhash64("word"), F.xxhash64("later")
+        one_way = nearby.groupBy(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).count()
+        both_ways = one_way.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b"), "count")
+        # With a word's pairs together, a step shuffles one sum per word, not one per word and task.
+        counted = checkpoint(both_ways.hint("rebalance", "a"))
+        by_word = counted.groupBy(F.col("a").alias("id"))
+        totals = checkpoint(by_word.agg(F.sum("count").alias("count")))
+        common = _common_ids(totals, "count", self.n_themes)
         count = F.col("count")
         by_chance = F.col("a_count") * (F.col("b_count") / counted.agg(F.sum(count)).scalar())
         surplus = F.greatest(count - _MIN_LIFT * by_chance, _CHANCE_WEIGHT * count)
+        leaning = totals.join(words.select("id", "lean"), "id")
         pairs = checkpoint(
-            attach(counted, totals.join(words.select("id", "lean"), "id")).select(
+            _attach(_with_rare_ends(counted, common), leaning, common).select(
                 "a",
                 "b",
+                "rare_ends",
                 (surplus * F.greatest("a_lean", "b_lean") ** 2).alias("weight"),
                 (count * F.log(count / by_chance)).alias("association"),
             )
@@ -98,7 +95,7 @@ class ThemeModel:
             scaled = uses.select("id", *((F.col(t) / sizes[t] ** 0.5).alias(t) for t in themes))
             observed = Observation()
             uses = checkpoint(
-                attach(pairs, scaled)
+                _attach(pairs, scaled, common)
                 .withColumn("per_unit", per_unit)
                 .groupBy(F.col("a").alias("id"))
                 .agg(*sums)
@@ -166,16 +163,68 @@ def complaint_themes(reviews: DataFrame, model: ThemeModel = DEFAULT_MODEL) -> D
     )
     counts = count_words(complaints, ["product_name"], _RATED_WORDS)
     share = F.col("uses") / F.sum("uses").over(Window.partitionBy("product_name"))
+    uses = (F.sum(F.col("n") * F.get("affinities", theme)) for theme in range(model.n_themes))
     return (
-        look_up(counts, words.select("word", "affinities"), ["word"], "inner")
-        .select("product_name", "n", by_theme)
-        .groupBy("product_name", "theme_no")
-        .agg(F.sum(F.col("n") * F.col("affinity")).alias("uses"))
+        _with_affinities(counts, words, _common_ids(words, "weight", model.n_themes))
+        .groupBy("product_name")
+        .agg(F.array(*uses).alias("uses"))
+        .select("product_name", F.posexplode("uses").alias("theme_no", "uses"))
         .join(F.broadcast(labels), "theme_no")
         .select("product_name", "theme_no", "top_words", share.alias("share"))
     )
 
 
+def _common_ids(words: DataFrame, measure: str, n_themes: int) -> DataFrame | None:
+    """The ``id`` of the greatest words by ``measure`` that fit a broadcast; None if all fit."""
+    room, n_words = MAX_BROADCAST_BYTES // (8 * (n_themes + 6)), words.count()
+    if n_words <= room:
+        return None
+    [limit] = words.approxQuantile(measure, [1 - room / n_words], _QUANTILE_ERROR)
+    return F.broadcast(checkpoint(words.where(F.col(measure) > limit).select("id")))
+
+
+def _with_rare_ends(pairs: DataFrame, common: DataFrame | None) -> DataFrame:
+    """Add ``rare_ends``, which spells out those of ``a`` and ``b`` that aren't ``common``."""
+    pairs = pairs.withColumn("rare_ends", F.lit(""))
+    if common is None:
+        return pairs
+    for end in "ab":
+        marks = common.select(F.col("id").alias(end), F.lit("").alias("mark"))
+        marked = F.concat("rare_ends", F.coalesce("mark", F.lit(end)))
+        pairs = pairs.join(marks, end, "left").withColumn("rare_ends", marked).drop("mark")
+    return pairs
+
+
+def _attach(pairs: DataFrame, table: DataFrame, common: DataFrame | None) -> DataFrame:
+    """Add a table's numbers about both words of each pair, prefixed ``a_`` and ``b_``."""
+
+    def side(end: str, how: str) -> DataFrame:
+        chosen = table if common is None else table.join(common, "id", how)
+        return chosen.toDF(end, *(f"{end}_{name}" for name in table.columns[1:]))
+
+    def attached(rare_ends: str) -> DataFrame:
+        part = pairs.where(F.col("rare_ends") == rare_ends)
+        # Rare ends come first, while the rows that have to be shuffled are still narrow.
+        for end in rare_ends:
+            part = look_up(part, side(end, "left_anti").hint("merge"), [end], "inner")
+        for end in (end for end in "ab" if end not in rare_ends):
+            part = part.join(F.broadcast(side(end, "left_semi")), end)
+        return part
+
+    kinds = [""] if common is None else ["", "a", "b", "ab"]
+    return reduce(DataFrame.unionByName, map(attached, kinds))
+
+
+def _with_affinities(counts: DataFrame, words: DataFrame, common: DataFrame | None) -> DataFrame:
+    """Add each counted word's ``affinities``. Only the counts of rare words are shuffled."""
+    counts = counts.withColumn("id", F.xxhash64("word")).drop("word")
+    table = words.select("id", "affinities")
+    if common is None:
+        return counts.join(F.broadcast(table), "id")
+    rare = look_up(counts.join(common, "id", "left_anti"), table.hint("merge"), ["id"], "inner")
+    return counts.join(F.broadcast(table.join(common, "id", "left_semi")), "id").unionByName(rare)
+
+
 def _complaint_words(reviews: DataFrame) -> DataFrame:
     """Each word of the complaints and its ``lean``: the share of its uses beyond praise's."""
     sides = checkpoint(

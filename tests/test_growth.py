@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.operators import excerpts, neighbours, products, skew, vector_blocks
+from starsift.operators import excerpts, neighbours, products, skew, themes, vector_blocks
 from starsift.operators.keywords import keywords_by_sentiment
 from starsift.scratch import checkpoint
 from starsift.sources.tables import RAW_REVIEWS
@@ -18,6 +18,7 @@ from tests.helpers import (
     final_plan,
     plain_words,
     review_rows,
+    reviews_of,
     rows,
     write_table,
 )
@@ -135,3 +136,14 @@ def test_the_search_for_similar_products_shuffles_no_partial_sums(spark, large_d
     found = products.similar(RAW_REVIEWS.load(spark, large_dir), search=search)
     assert set(Counter(row[0] for row in rows(found)).values()) == {5}
     assert (keys.count("a, b"), keys.count("b, f")) == (1, 0)
+
+
+def test_themes_are_the_same_when_only_the_common_words_are_broadcast(spark, monkeypatch):
+    texts = [(product, rating, text) for _, product, _, rating, text in made_up_reviews()]
+    reviews = reviews_of(spark, texts + [("hit", "1", "bbb glued.together bbc")] * 20)
+    model = themes.ThemeModel(n_themes=3, iterations=2)
+    expected = rows(themes.complaint_themes(reviews, model))
+    monkeypatch.setattr(themes, "MAX_BROADCAST_BYTES", 8000)
+    found = themes.complaint_themes(reviews, model)
+    assert_same_rows(rows(found), expected)
+    assert "product_name, theme_no" not in dict(shuffles(final_plan(found)))
