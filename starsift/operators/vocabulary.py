@@ -1,5 +1,7 @@
 """What the words of reviews say beyond their counts, and where keyword lists mislead."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from starsift.functions import text
 from starsift.functions.ratings import NEGATIVE, POSITIVE, has_sentiment
 from starsift.operators.columns import rounded_order, with_costly
 from starsift.operators.keywords import MAX_COUNT, TOP_K
-from starsift.operators.skew import look_up_by_weight, top_rows
+from starsift.operators.skew import look_up_by_weight, per_group, top_rows
 from starsift.operators.words import PRODUCT_SENTIMENT, each_once, occurrences, with_sentiment
 from starsift.scratch import checkpoint
 
@@ -123,17 +125,28 @@ def contested(reviews: DataFrame, max_count: int = MAX_COUNT) -> DataFrame:
 
 
 def evidence(keywords: DataFrame, reviews: DataFrame, per_keyword: int = 3) -> DataFrame:
-    """The newest reviews that use each keyword. ``keywords`` must be a top-k selection."""
-    wanted = keywords.groupBy(*PRODUCT_SENTIMENT).agg(
-        F.collect_list("word").alias("wanted"), F.sum("n").alias("n")
-    )
-    distinct = each_once(with_sentiment(reviews), *PRODUCT_SENTIMENT, "collected_at", "review_text")
-    uses = look_up_by_weight(distinct, wanted, PRODUCT_SENTIMENT, "n").withColumn(
-        "word", F.explode(F.array_intersect(text.tokens("review_text"), "wanted"))
+    """The newest reviews that use each keyword. ``keywords`` must be a top-k selection.
+
+    The reviews of an ordinary product are shuffled once, not once for each keyword that they use.
+    """
+    group, keyword = list(PRODUCT_SENTIMENT), [*PRODUCT_SENTIMENT, "word"]
+    wanted = checkpoint(
+        keywords.groupBy(*group).agg(F.collect_list("word").alias("wanted"), F.sum("n").alias("n"))
     )
-    keyword = [*PRODUCT_SENTIMENT, "word"]
-    newest = top_rows(uses, keyword, [F.desc("collected_at"), F.desc("review_id")], per_keyword)
-    return newest.selectExpr(*keyword, "rank AS example_no", "review_id", "review_text")
+
+    def examples(part: DataFrame, together: bool = False) -> DataFrame:
+        distinct = each_once(part, *group, "collected_at", "review_text")
+        if together:
+            joined = distinct.join(wanted.hint("shuffle_hash"), group)
+        else:
+            joined = look_up_by_weight(distinct, wanted, group, "n")
+        used = F.array_intersect(text.tokens("review_text"), "wanted")
+        uses = joined.withColumn("word", F.explode(used))
+        newest = top_rows(uses, keyword, [F.desc("collected_at"), F.desc("review_id")], per_keyword)
+        return newest.selectExpr(*keyword, "rank AS example_no", "review_id", "review_text")
+
+    labelled = with_sentiment(reviews)
+    return per_group(labelled, group, "review_text", examples, partial(examples, together=True))
 
 
 def stop_word_candidates(

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from starsift.operators import excerpts, neighbours, products, skew, themes, vector_blocks
 from starsift.operators.keywords import keywords_by_sentiment
+from starsift.queries import vocabulary
+from starsift.queries.catalog import sql_of
 from starsift.scratch import checkpoint
 from starsift.sources.tables import RAW_REVIEWS
 from starsift.streaming import runner
 from tests.helpers import (
+    assert_matches_sql,
     assert_same_rows,
     final_plan,
     plain_words,
@@ -147,3 +150,21 @@ def test_themes_are_the_same_when_only_the_common_words_are_broadcast(spark, mon
     found = themes.complaint_themes(reviews, model)
     assert_same_rows(rows(found), expected)
     assert "product_name, theme_no" not in dict(shuffles(final_plan(found)))
+
+
+def assert_dealt_by(keys, frame):
+    """The ordinary products are shared among more tasks than the session has partitions."""
+    usual = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    assert any(found == keys and n > usual for found, n in shuffles(final_plan(frame)))
+
+
+def checked(query, spark, data_dir):
+    """A query's result, which must be what its SQL states."""
+    frame = query(spark, data_dir)
+    assert_matches_sql(frame, sql_of(query), data_dir)
+    return frame
+
+
+def test_examples_are_chosen_where_their_product_lies(spark, large_dir):
+    found = checked(vocabulary.keyword_evidence, spark, large_dir)
+    assert_dealt_by("product_name, sentiment", found)
