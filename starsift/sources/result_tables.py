@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starsift.operators.skew import latest, only_matching
+from starsift.operators.skew import Job, latest, only_matching, per_group
 from starsift.sources import storage
 
 
@@ -138,6 +138,14 @@ class UpsertTable:
 class TotalsTable(UpsertTable):
     """A table of running sums: each micro-batch writes what it adds to every key."""
 
+    def report(self, spark: SparkSession, group: Sequence[str], text: str, job: Job) -> DataFrame:
+        """Run a ``job`` on the sums of each ``group``, which is named by some of the keys.
+
+        Summing and the job share one shuffle; see :func:`starsift.operators.skew.per_group`.
+        """
+        rows = self._scan(spark, self._newest_generation()[1])
+        return per_group(rows, group, text, lambda part: job(self._merge(part).drop("batch_id")))
+
     def _merge(self, rows: DataFrame) -> DataFrame:
         summed = [name for name in rows.columns if name not in (*self.keys, "batch_id")]
         totals = rows.groupBy(*self.keys).agg(

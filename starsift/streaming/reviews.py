@@ -77,10 +77,14 @@ class CurrentKeywords(LiveView):
         return reviews.select("product_name", "star_rating", "review_text")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(count_words(batch), batch_id)
+        # Sorted counts take far less room, both in the table and when they are shuffled.
+        self.table.upsert(count_words(batch).sortWithinPartitions(*self.keys), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return keyword_ops.joined_lists(keyword_ops.capped(self.table.read(spark)))
+        def lists(counts: DataFrame) -> DataFrame:
+            return keyword_ops.joined_lists(keyword_ops.capped(counts))
+
+        return self.table.report(spark, PRODUCT_SENTIMENT, "word", lists)
 
 
 @dataclass

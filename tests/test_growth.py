@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators import excerpts, neighbours, products, skew, themes, vector_blocks
 from starsift.operators.keywords import keywords_by_sentiment
-from starsift.queries import vocabulary
+from starsift.queries import streams, vocabulary
 from starsift.queries.catalog import sql_of
 from starsift.scratch import checkpoint
 from starsift.sources.tables import RAW_REVIEWS
@@ -168,3 +168,7 @@ def checked(query, spark, data_dir):
 def test_examples_are_chosen_where_their_product_lies(spark, large_dir):
     found = checked(vocabulary.keyword_evidence, spark, large_dir)
     assert_dealt_by("product_name, sentiment", found)
+
+
+def test_stored_counts_become_lists_where_their_product_lies(spark, large_dir):
+    assert_dealt_by("product_name, sentiment", checked(streams.stream_keywords, spark, large_dir))
