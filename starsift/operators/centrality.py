@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.skew import look_up
+from starsift.operators.skew import look_up, per_task
 from starsift.operators.words import PRODUCT_SENTIMENT as GRAPH
 from starsift.scratch import checkpoint
 
@@ -24,8 +24,16 @@ _ITERATIONS_PER_CHECKPOINT = 5
 _SCORES = "product_name string, sentiment string, word string, n_neighbours bigint, score double"
 
 
-def word_scores(edges: DataFrame, max_edges_in_memory: int = MAX_EDGES_IN_MEMORY) -> DataFrame:
-    """Score the words of undirected ``edges`` (``a``, ``b``, ``weight``), graph by graph."""
+def word_scores(
+    edges: DataFrame, max_edges_in_memory: int = MAX_EDGES_IN_MEMORY, together: bool = False
+) -> DataFrame:
+    """Score the words of undirected ``edges`` (``a``, ``b``, ``weight``), graph by graph.
+
+    ``together`` promises that each graph lies in one partition, and that every partition fits in
+    memory. The partitions then serve as buckets, and no edge is stored or shuffled.
+    """
+    if together:
+        return per_task(edges, _score_bucket, _SCORES)
     edges = checkpoint(edges)
     sizes = edges.groupBy(*GRAPH).count()
     is_large = F.col("count") > max_edges_in_memory

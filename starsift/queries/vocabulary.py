@@ -1,5 +1,7 @@
 """What the words of reviews say, and where keyword lists mislead."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.operators import (
@@ -184,7 +186,12 @@ FROM found GROUP BY sentiment, words, size, total HAVING n_reviews >= greatest(5
 
 def keyword_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each word is among the words used next to it, per product and sentiment."""
-    return centrality.word_scores(vocabulary.neighbour_counts(inputs.reviews(spark, data_dir)))
+
+    def scores(reviews: DataFrame, together: bool = False) -> DataFrame:
+        return centrality.word_scores(vocabulary.neighbour_counts(reviews), together=together)
+
+    reviews = inputs.reviews(spark, data_dir)
+    return words.per_product(reviews, scores, partial(scores, together=True))
 
 
 KEYWORD_CENTRALITY_SQL = f"""

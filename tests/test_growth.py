@@ -172,3 +172,7 @@ def test_examples_are_chosen_where_their_product_lies(spark, large_dir):
 
 def test_stored_counts_become_lists_where_their_product_lies(spark, large_dir):
     assert_dealt_by("product_name, sentiment", checked(streams.stream_keywords, spark, large_dir))
+
+
+def test_graphs_are_built_and_scored_where_their_product_lies(spark, large_dir):
+    assert_dealt_by("product_name", checked(vocabulary.keyword_centrality, spark, large_dir))
