@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from starsift.functions import prompts
 from starsift.functions.ratings import SENTIMENTS, has_sentiment
 from starsift.operators.columns import sum_if
-from starsift.operators.skew import top_rows, with_position
+from starsift.operators.skew import per_group, top_rows, with_position
 from starsift.operators.words import DEFAULT_WORDS, PRODUCT_SENTIMENT, WordRules, count_words
+from starsift.scratch import scratch_table
 
 MAX_COUNT = 10
 TOP_K = 10
@@ -105,13 +106,22 @@ def with_category(rows: DataFrame) -> DataFrame:
 
 def batches(keywords: DataFrame, size: int = KEYWORDS_PER_BATCH) -> DataFrame:
     """Cut each product's Pros and Cons keywords, most frequent first, into lists of ``size``."""
-    keys = ["product_name", "category"]
-    ranked = with_category(keywords).select(*keys, "word", "n")
-    placed = with_position(ranked, keys, [F.desc("n"), "word"], "place")
-    in_order = F.sort_array(F.collect_list(F.struct("place", "word"))).word
-    return placed.groupBy(*keys, batch_number(F.col("place"), size).alias("batch_no")).agg(
-        F.count("*").cast("int").alias("n_keywords"),
-        prompts.join_keywords(in_order).alias("keywords"),
+    keys, order = ["product_name", "category"], [F.desc("n"), "word"]
+
+    def cut(placed: DataFrame) -> DataFrame:
+        in_order = F.sort_array(F.collect_list(F.struct("place", "word"))).word
+        return placed.groupBy(*keys, batch_number(F.col("place"), size).alias("batch_no")).agg(
+            F.count("*").cast("int").alias("n_keywords"),
+            prompts.join_keywords(in_order).alias("keywords"),
+        )
+
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return per_group(
+        scratch_table(with_category(keywords).select(*keys, "word", "n")),
+        keys,
+        "word",
+        lambda hot: cut(with_position(hot, keys, order, "place")),
+        lambda together: cut(together.withColumn("place", place)),
     )
 
 

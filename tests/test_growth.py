@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators import excerpts, neighbours, products, skew, themes, vector_blocks
 from starsift.operators.keywords import keywords_by_sentiment
-from starsift.queries import streams, vocabulary
+from starsift.queries import keywords, streams, vocabulary
 from starsift.queries.catalog import sql_of
 from starsift.scratch import checkpoint
 from starsift.sources.tables import RAW_REVIEWS
@@ -176,3 +176,7 @@ def test_stored_counts_become_lists_where_their_product_lies(spark, large_dir):
 
 def test_graphs_are_built_and_scored_where_their_product_lies(spark, large_dir):
     assert_dealt_by("product_name", checked(vocabulary.keyword_centrality, spark, large_dir))
+
+
+def test_batches_are_cut_in_tasks_of_bounded_size(spark, large_dir):
+    assert_dealt_by("product_name, category", checked(keywords.keyword_batches, spark, large_dir))
