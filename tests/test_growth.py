@@ -180,3 +180,11 @@ def test_graphs_are_built_and_scored_where_their_product_lies(spark, large_dir):
 
 def test_batches_are_cut_in_tasks_of_bounded_size(spark, large_dir):
     assert_dealt_by("product_name, category", checked(keywords.keyword_batches, spark, large_dir))
+
+
+def test_prompt_sizes_are_measured_in_tasks_of_bounded_size(spark, large_dir, monkeypatch):
+    found = vocabulary.approx_prompt_sizes(spark, large_dir)
+    assert_dealt_by("product_name", found)
+    monkeypatch.undo()
+    in_one_task = vocabulary.approx_prompt_sizes(spark, large_dir)
+    assert rows(found.where("pct = 100")) == rows(in_one_task.where("pct = 100"))
