@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators import excerpts, neighbours, products, skew, themes, vector_blocks
 from starsift.operators.keywords import keywords_by_sentiment
-from starsift.queries import keywords, streams, vocabulary
+from starsift.queries import keywords, streams, summaries, vocabulary
 from starsift.queries.catalog import sql_of
 from starsift.scratch import checkpoint
 from starsift.sources.tables import RAW_REVIEWS
@@ -188,3 +188,23 @@ def test_prompt_sizes_are_measured_in_tasks_of_bounded_size(spark, large_dir, mo
     monkeypatch.undo()
     in_one_task = vocabulary.approx_prompt_sizes(spark, large_dir)
     assert rows(found.where("pct = 100")) == rows(in_one_task.where("pct = 100"))
+
+
+def stored_by(monkeypatch, name):
+    """The frames that the function with this full name is asked to store from now on."""
+    frames = []
+
+    def recording(frame):
+        frames.append(frame)
+        return checkpoint(frame)
+
+    monkeypatch.setattr(name, recording)
+    return frames
+
+
+def test_the_first_layer_is_made_in_tasks_of_bounded_size(spark, large_dir, monkeypatch):
+    stored = stored_by(monkeypatch, "starsift.operators.layering.checkpoint")
+    found = summaries.layered_summaries(spark, large_dir)
+    expected = summaries.summary_prompts(spark, large_dir).drop("prompt")
+    assert rows(found.select("product_name", "category", "n_covered")) == rows(expected)
+    assert_dealt_by("product_name, category", stored[0])
