@@ -10,7 +10,13 @@ from starsift.functions.ratings import NEGATIVE, POSITIVE, has_sentiment
 from starsift.operators.columns import rounded_order, with_costly
 from starsift.operators.keywords import MAX_COUNT, TOP_K
 from starsift.operators.skew import look_up_by_weight, per_group, top_rows
-from starsift.operators.words import PRODUCT_SENTIMENT, each_once, occurrences, with_sentiment
+from starsift.operators.words import (
+    PRODUCT_SENTIMENT,
+    each_once,
+    occurrences,
+    per_product,
+    with_sentiment,
+)
 from starsift.scratch import checkpoint
 
 
@@ -153,14 +159,15 @@ def stop_word_candidates(
     reviews: DataFrame, stop_lists: DataFrame, one_product_in: int = 10, max_ratio: int = 2
 ) -> DataFrame:
     """Words that many products use, at much the same rate in praise and in complaints."""
+
+    def count_uses(part: DataFrame) -> DataFrame:
+        sides = (F.count_if(has_sentiment(s)).alias(f"n_{s}") for s in (POSITIVE, NEGATIVE))
+        uses = occurrences(part).groupBy("word", "product_name")
+        return uses.agg(F.count("*").alias("n"), *sides)
+
     counted = ("n", "n_positive", "n_negative")
     words = checkpoint(
-        occurrences(reviews)
-        .groupBy("word", "product_name")
-        .agg(
-            F.count("*").alias("n"),
-            *(F.count_if(has_sentiment(s)).alias(f"n_{s}") for s in (POSITIVE, NEGATIVE)),
-        )
+        per_product(reviews, count_uses)
         .groupBy("word")
         .agg(F.count("*").alias("n_products"), *(F.sum(name).alias(name) for name in counted))
     )

@@ -13,7 +13,7 @@ from starsift.operators.keywords import keywords_by_sentiment
 from starsift.queries import keywords, streams, summaries, vocabulary
 from starsift.queries.catalog import sql_of
 from starsift.scratch import checkpoint
-from starsift.sources.tables import RAW_REVIEWS
+from starsift.sources.tables import RAW_REVIEWS, STOP_LISTS
 from starsift.streaming import runner
 from tests.helpers import (
     assert_matches_sql,
@@ -208,3 +208,10 @@ def test_the_first_layer_is_made_in_tasks_of_bounded_size(spark, large_dir, monk
     expected = summaries.summary_prompts(spark, large_dir).drop("prompt")
     assert rows(found.select("product_name", "category", "n_covered")) == rows(expected)
     assert_dealt_by("product_name, category", stored[0])
+
+
+def test_stop_word_candidates_are_counted_in_tasks_of_bounded_size(spark, large_dir, monkeypatch):
+    write_table(STOP_LISTS, [("wide", "bbb")], STOP_LISTS.location(large_dir))
+    stored = stored_by(monkeypatch, "starsift.operators.vocabulary.checkpoint")
+    assert not checked(vocabulary.stopword_candidates, spark, large_dir).isEmpty()
+    assert_dealt_by("product_name", stored[0])
