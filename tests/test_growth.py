@@ -13,11 +13,12 @@ from starsift.operators.keywords import keywords_by_sentiment
 from starsift.queries import keywords, streams, summaries, vocabulary
 from starsift.queries.catalog import sql_of
 from starsift.scratch import checkpoint
-from starsift.sources.tables import RAW_REVIEWS, STOP_LISTS
+from starsift.sources.tables import MODEL_REPLIES, RAW_REVIEWS, STOP_LISTS
 from starsift.streaming import runner
 from tests.helpers import (
     assert_matches_sql,
     assert_same_rows,
+    at,
     final_plan,
     plain_words,
     review_rows,
@@ -215,3 +216,10 @@ def test_stop_word_candidates_are_counted_in_tasks_of_bounded_size(spark, large_
     stored = stored_by(monkeypatch, "starsift.operators.vocabulary.checkpoint")
     assert not checked(vocabulary.stopword_candidates, spark, large_dir).isEmpty()
     assert_dealt_by("product_name", stored[0])
+
+
+def test_requests_are_found_in_tasks_of_bounded_size(spark, large_dir):
+    # Replies made up for this test.
+    replies = [(n, name, "Pros", at(n), 1, "- fine", None) for n, name in enumerate(["hit", "p1"])]
+    write_table(MODEL_REPLIES, replies, MODEL_REPLIES.location(large_dir))
+    assert_dealt_by("product_name", checked(summaries.enrich_requests, spark, large_dir))
