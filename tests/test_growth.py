@@ -223,3 +223,7 @@ def test_requests_are_found_in_tasks_of_bounded_size(spark, large_dir):
     replies = [(n, name, "Pros", at(n), 1, "- fine", None) for n, name in enumerate(["hit", "p1"])]
     write_table(MODEL_REPLIES, replies, MODEL_REPLIES.location(large_dir))
     assert_dealt_by("product_name", checked(summaries.enrich_requests, spark, large_dir))
+
+
+def test_prompts_are_built_from_tasks_of_bounded_size(spark, large_dir):
+    assert_dealt_by("product_name", checked(summaries.summary_prompts, spark, large_dir))
