@@ -116,15 +116,21 @@ def neighbour_counts(reviews: DataFrame) -> DataFrame:
 
 def contested(reviews: DataFrame, max_count: int = MAX_COUNT) -> DataFrame:
     """Words that are keywords of both the Pros and the Cons of one product."""
-    return (
-        occurrences(reviews)
-        .where(has_sentiment(POSITIVE, NEGATIVE))
-        .groupBy("product_name", "word")
-        .agg(
-            F.count_if(has_sentiment(POSITIVE)).alias("n_positive"),
-            F.count_if(has_sentiment(NEGATIVE)).alias("n_negative"),
-            F.count_if(F.col("rating").isNull()).alias("n_unrated"),
+
+    def count_sides(part: DataFrame) -> DataFrame:
+        return (
+            occurrences(part)
+            .where(has_sentiment(POSITIVE, NEGATIVE))
+            .groupBy("product_name", "word")
+            .agg(
+                F.count_if(has_sentiment(POSITIVE)).alias("n_positive"),
+                F.count_if(has_sentiment(NEGATIVE)).alias("n_negative"),
+                F.count_if(F.col("rating").isNull()).alias("n_unrated"),
+            )
         )
+
+    return (
+        per_product(reviews, count_sides)
         .where(F.col("n_positive").between(1, max_count))
         .where(F.col("n_negative").between(1, max_count))
     )

@@ -227,3 +227,7 @@ def test_requests_are_found_in_tasks_of_bounded_size(spark, large_dir):
 
 def test_prompts_are_built_from_tasks_of_bounded_size(spark, large_dir):
     assert_dealt_by("product_name", checked(summaries.summary_prompts, spark, large_dir))
+
+
+def test_contested_words_are_counted_in_tasks_of_bounded_size(spark, large_dir):
+    assert_dealt_by("product_name", checked(vocabulary.contested_keywords, spark, large_dir))
