@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starsift.llm import worker_memory
 from starsift.llm.arrays import bounds_of
 from starsift.operators.skew import look_up
 from starsift.scratch import checkpoint
@@ -77,7 +78,9 @@ def map_partitions(
     def as_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        worker_memory.release()
 
+    worker_memory.bound_batches(rows.sparkSession)
     return rows.mapInArrow(as_batches, schema)
 
 
@@ -94,13 +97,16 @@ def with_text_columns(
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
-    def from_texts(texts: pa.Array) -> pa.Array:
-        parts = [
-            pa.RecordBatch.from_pydict(compute(texts[part]), arrow_schema).to_struct_array()
-            for part in text_slices(texts, max_bytes)
-        ]
-        return pa.chunked_array(parts, pa.struct(arrow_schema)).combine_chunks()
+    def from_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            parts = [
+                pa.RecordBatch.from_pydict(compute(texts[part]), arrow_schema).to_struct_array()
+                for part in text_slices(texts, max_bytes)
+            ]
+            yield pa.chunked_array(parts, pa.struct(arrow_schema)).combine_chunks()
+        worker_memory.release()
 
+    worker_memory.bound_batches(rows.sparkSession)
     # Marked so that Spark doesn't copy the call into a later filter and run it twice.
     once = F.arrow_udf(from_texts, fields).asNondeterministic()
     result = unused_name(rows, "result")

@@ -83,6 +83,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # The model's own cache outlives the tokenizer, so every task would leave one in its worker.
+        if resize_cache := getattr(self._tokenizer.model, "_resize_cache", None):
+            resize_cache(0)
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
         self._max_cached_words = max_cached_words
         self._spelling = self._letter_spelling()
