top_phrases: count phrases per product in small tasks

Symptom: On a large archive the scan tasks of top_phrases filled their memory and spilled to disk.
Evidence: A product's phrases hardly repeat within a split, so the partial count held nearly all of them: 1.2 million reviews gave 7.8 million partial rows, and 151 MB in a task that read one 8 MB file.
Fix: Bring each product's texts together and count and rank them there, in tasks of about 4 MB of text whose number follows the input. Hot products are still dealt out evenly.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 593 -> 401 s, shuffle 2.65 -> 1.12 GB, spill 1.55 -> 0.00 GB, read 0.50 -> 1.49 GB, longest task 45 -> 4 s, peak JVM execution memory of a task 638 -> 185 MB; at 6 GB of input CPU 2343 -> 1480 s, shuffle 16.02 -> 6.66 GB, spill 9.34 -> 0.00 GB, read 2.99 -> 8.93 GB, longest task 55 -> 5 s, peak JVM execution memory of a task 638 -> 302 MB; with hot keys, at 1 GB of input CPU 504 -> 411 s, shuffle 2.38 -> 1.40 GB, spill 1.43 -> 0.00 GB, read 0.50 -> 1.49 GB, longest task 33 -> 3 s, peak JVM execution memory of a task 638 -> 172 MB.

@@ -98,18 +98,25 @@ def look_up_by_weight(
 
 
 def per_group(
-    rows: DataFrame, keys: Sequence[str], text: str, job: Job, job_if_together: Job | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    text: str,
+    job: Job,
+    job_if_together: Job | None = None,
+    task_share: float = 1.0,
 ) -> DataFrame:
     """Run a ``job`` that treats each group by itself, in tasks with a bounded amount of ``text``.
 
     The groups are measured at once. Ordinary ones go to one task each, so that no aggregation or
     window within them needs another shuffle; ``job_if_together`` may rely on that. The rows of hot
-    groups are dealt out evenly, and are always left to ``job``.
+    groups are dealt out evenly, and are always left to ``job``. Each of these tasks gets
+    ``task_share`` of the usual amount of text.
     """
+    task_bytes = TEXT_BYTES_PER_TASK * task_share
     group, size = F.xxhash64(*keys), F.col("size")
     row_bytes = F.zeroifnull(F.octet_length(text)) + _BYTES_PER_ROW
     sizes = rows.groupBy(group.alias("group")).agg(F.sum(row_bytes).alias("size"))
-    is_hot = size > TEXT_BYTES_PER_TASK / 4
+    is_hot = size > task_bytes / 4
     all_bytes, hot_bytes, hot_groups = sizes.agg(
         F.zeroifnull(F.sum(size)),
         F.zeroifnull(F.sum(F.when(is_hot, size))),
@@ -118,11 +125,11 @@ def per_group(
     if all_bytes <= TEXT_BYTES_PER_TASK and job_if_together is None:
         return job(rows)
     in_hot_group = group.isin(hot_groups)
-    n_tasks = tasks_for(rows, (all_bytes - hot_bytes) / TEXT_BYTES_PER_TASK)
+    n_tasks = tasks_for(rows, (all_bytes - hot_bytes) / task_bytes)
     done = (job_if_together or job)(rows.where(~in_hot_group).repartition(n_tasks, *keys))
     if not hot_groups:
         return done
-    n_tasks = tasks_for(rows, hot_bytes / TEXT_BYTES_PER_TASK)
+    n_tasks = tasks_for(rows, hot_bytes / task_bytes)
     return done.unionByName(job(rows.where(in_hot_group).repartition(n_tasks)))
 
 

@@ -19,6 +19,9 @@ from starsift.operators.words import (
 )
 from starsift.scratch import checkpoint
 
+# A count of adjacent words holds an entry for most words of its text, so its tasks get less text.
+_COUNTING_TASK_SHARE = 0.25
+
 
 def distinctive(counts: DataFrame, k: int = TOP_K) -> DataFrame:
     """The ``k`` words with the highest TF-IDF ``score`` per product, within each sentiment."""
@@ -77,15 +80,23 @@ def mismatches(reviews: DataFrame, threshold: float = 3.0) -> DataFrame:
 
 
 def phrases(reviews: DataFrame, k: int = TOP_K, min_count: int = 2) -> DataFrame:
-    """The ``k`` most used pairs of directly adjacent words per product and sentiment."""
-    counts = (
-        _adjacent(reviews, text.tokens("review_text"))
-        .where(text.is_word(F.col("before")) & text.is_word(F.col("word")))
-        .groupBy(*PRODUCT_SENTIMENT, F.concat_ws(" ", "before", "word").alias("phrase"))
-        .agg(F.count("*").alias("n"))
-        .where(F.col("n") >= min_count)
-    )
-    top = top_rows(counts, PRODUCT_SENTIMENT, [F.desc("n"), "phrase"], k)
+    """The ``k`` most used pairs of directly adjacent words per product and sentiment.
+
+    A product's phrases hardly repeat within a split of a large archive, so there the texts are
+    brought together first, and counted in tasks of bounded size.
+    """
+
+    def most_used(part: DataFrame) -> DataFrame:
+        counts = (
+            _adjacent(part, text.tokens("review_text"))
+            .where(text.is_word(F.col("before")) & text.is_word(F.col("word")))
+            .groupBy(*PRODUCT_SENTIMENT, F.concat_ws(" ", "before", "word").alias("phrase"))
+            .agg(F.count("*").alias("n"))
+            .where(F.col("n") >= min_count)
+        )
+        return top_rows(counts, PRODUCT_SENTIMENT, [F.desc("n"), "phrase"], k)
+
+    top = per_product(reviews, most_used, task_share=_COUNTING_TASK_SHARE)
     return top.select(*PRODUCT_SENTIMENT, "rank", "phrase", "n")
 
 

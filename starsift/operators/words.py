@@ -41,9 +41,11 @@ def each_once(reviews: DataFrame, *columns: str) -> DataFrame:
     return reviews.select("review_id", *columns).distinct()
 
 
-def per_product(reviews: DataFrame, job: Job, job_if_together: Job | None = None) -> DataFrame:
+def per_product(
+    reviews: DataFrame, job: Job, job_if_together: Job | None = None, task_share: float = 1.0
+) -> DataFrame:
     """Run a job on the reviews of each product; see :func:`starsift.operators.skew.per_group`."""
-    return per_group(reviews, ["product_name"], "review_text", job, job_if_together)
+    return per_group(reviews, ["product_name"], "review_text", job, job_if_together, task_share)
 
 
 def occurrences(reviews: DataFrame, rules: WordRules = DEFAULT_WORDS) -> DataFrame:

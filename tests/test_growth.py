@@ -231,3 +231,50 @@ def test_prompts_are_built_from_tasks_of_bounded_size(spark, large_dir):
 
 def test_contested_words_are_counted_in_tasks_of_bounded_size(spark, large_dir):
     assert_dealt_by("product_name", checked(vocabulary.contested_keywords, spark, large_dir))
+
+
+@pytest.fixture
+def odd_large_dir(large_dir):
+    """The large tables with made-up odd rows for the hot product, an ordinary one and none.
+
+    Each gets a copied row, an id with two texts, null ids, times and texts, and wordless texts.
+    """
+    said = [
+        *[(9001, at(9001), "tidak awet, kuat")] * 2,
+        (9001, at(9002), "Awet kuat"),
+        (None, None, "GAK  awet kuat"),
+        *((9003, at(9003), text) for text in (None, "", " ", "123", "tidak")),
+    ]
+    odd = [
+        (review_id, product, time, "5", text)
+        for product in ("hit", "odd", None)
+        for review_id, time, text in said
+    ]
+    others = [row for row in made_up_reviews() if (row[1], row[3]) != ("hit", "5")]
+    write_table(RAW_REVIEWS, others + odd, RAW_REVIEWS.location(large_dir))
+    return large_dir
+
+
+def rows_of_odd_reviews(frame):
+    odd_products = "product_name IS NULL OR product_name IN ('hit', 'odd')"
+    return rows(frame.where(odd_products).where("sentiment = 'positive'").drop("sentiment"))
+
+
+def assert_counted_in_small_tasks(query, spark, data_dir):
+    """Only the texts of ordinary products are shuffled, and to more tasks than word counts take."""
+    # Reviews made up for this test.
+    reviews = review_rows([(f"p{n % 300}", "5", "tidak awet kuat") for n in range(1200)])
+    write_table(RAW_REVIEWS, reviews, RAW_REVIEWS.location(data_dir))
+    found = dict(shuffles(final_plan(checked(query, spark, data_dir))))
+    usual = dict(shuffles(final_plan(keywords.word_counts(spark, data_dir))))
+    assert list(found) == ["product_name"]
+    assert found["product_name"] > usual["product_name"]
+
+
+def test_phrases_are_counted_in_tasks_of_bounded_size(spark, large_dir):
+    assert_counted_in_small_tasks(vocabulary.top_phrases, spark, large_dir)
+
+
+def test_phrases_count_every_odd_row(spark, odd_large_dir):
+    found = rows_of_odd_reviews(vocabulary.top_phrases(spark, odd_large_dir))
+    assert found == [(product, 1, "awet kuat", 4) for product in (None, "hit", "odd")]
