negated_words: count words per product in small tasks

Symptom: On a large archive the scan tasks of negated_words filled their memory and spilled to disk.
Evidence: The partial count held and shuffled every word of every product in a split, negated or not: 7.9 million partial rows for 154,228 result rows, and 151 MB in a task that read one 8 MB file.
Fix: Bring each product's texts together in tasks of about 4 MB of text, count there, and drop the words that are never negated without shuffling them. Hot products are still dealt out evenly.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 461 -> 359 s, shuffle 2.37 -> 0.99 GB, spill 1.31 -> 0.00 GB, read 0.50 -> 1.49 GB, longest task 31 -> 2 s, peak JVM execution memory of a task 638 -> 185 MB; at 6 GB of input CPU 2212 -> 1342 s, shuffle 14.55 -> 5.91 GB, spill 7.71 -> 0.00 GB, read 2.99 -> 8.93 GB, longest task 51 -> 4 s, peak JVM execution memory of a task 1778 -> 302 MB; with hot keys, at 1 GB of input CPU 483 -> 344 s, shuffle 2.06 -> 1.08 GB, spill 1.13 -> 0.00 GB, read 0.50 -> 1.49 GB, longest task 35 -> 2 s, peak JVM execution memory of a task 638 -> 151 MB.

@@ -101,17 +101,25 @@ def phrases(reviews: DataFrame, k: int = TOP_K, min_count: int = 2) -> DataFrame
 
 
 def negated(reviews: DataFrame) -> DataFrame:
-    """Words that follow a negation, which the stop list would drop, and how often they do."""
-    return (
-        _adjacent(reviews, F.array_remove(text.tokens("review_text"), ""))
-        .where(text.is_word(F.col("word")))
-        .groupBy(*PRODUCT_SENTIMENT, "word")
-        .agg(
-            F.count_if(F.col("before").isin(*text.NEGATIONS)).alias("n_negated"),
-            F.count("*").alias("n"),
+    """Words that follow a negation, which the stop list would drop, and how often they do.
+
+    In a large archive an ordinary product is counted in one task of bounded size, so the many words
+    that it never negates are dropped there and not shuffled.
+    """
+
+    def count_negated(part: DataFrame) -> DataFrame:
+        return (
+            _adjacent(part, F.array_remove(text.tokens("review_text"), ""))
+            .where(text.is_word(F.col("word")))
+            .groupBy(*PRODUCT_SENTIMENT, "word")
+            .agg(
+                F.count_if(F.col("before").isin(*text.NEGATIONS)).alias("n_negated"),
+                F.count("*").alias("n"),
+            )
+            .where(F.col("n_negated") > 0)
         )
-        .where(F.col("n_negated") > 0)
-    )
+
+    return per_product(reviews, count_negated, task_share=_COUNTING_TASK_SHARE)
 
 
 def neighbour_counts(reviews: DataFrame) -> DataFrame:

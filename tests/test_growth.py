@@ -278,3 +278,12 @@ def test_phrases_are_counted_in_tasks_of_bounded_size(spark, large_dir):
 def test_phrases_count_every_odd_row(spark, odd_large_dir):
     found = rows_of_odd_reviews(vocabulary.top_phrases(spark, odd_large_dir))
     assert found == [(product, 1, "awet kuat", 4) for product in (None, "hit", "odd")]
+
+
+def test_negated_words_are_counted_in_tasks_of_bounded_size(spark, large_dir):
+    assert_counted_in_small_tasks(vocabulary.negated_words, spark, large_dir)
+
+
+def test_negated_words_count_every_odd_row(spark, odd_large_dir):
+    found = rows_of_odd_reviews(vocabulary.negated_words(spark, odd_large_dir))
+    assert found == [(product, "awet", 3, 4) for product in (None, "hit", "odd")]
