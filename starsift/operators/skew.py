@@ -5,6 +5,7 @@ A plain window sends a whole group to one task. These helpers are the replacemen
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -97,6 +98,31 @@ def look_up_by_weight(
     return rows.join(hot, list(keys)).unionByName(cold_rows.join(table, list(keys), "left"))
 
 
+@dataclass(frozen=True)
+class GroupSizes:
+    """The bytes of text in all groups and in the hot ones, and the test for a hot group's keys."""
+
+    all_bytes: int
+    hot_bytes: int
+    in_hot_group: Column
+
+
+def group_sizes(
+    rows: DataFrame, keys: Sequence[str], text: str, task_share: float = 1.0
+) -> GroupSizes:
+    """Measure the groups' ``text`` for :func:`per_group`, at once and in one scan."""
+    group, size = F.xxhash64(*keys), F.col("size")
+    row_bytes = F.zeroifnull(F.octet_length(text)) + _BYTES_PER_ROW
+    sizes = rows.groupBy(group.alias("group")).agg(F.sum(row_bytes).alias("size"))
+    is_hot = size > TEXT_BYTES_PER_TASK * task_share / 4
+    all_bytes, hot_bytes, hot_groups = sizes.agg(
+        F.zeroifnull(F.sum(size)),
+        F.zeroifnull(F.sum(F.when(is_hot, size))),
+        F.collect_list(F.when(is_hot, F.col("group"))),
+    ).first()
+    return GroupSizes(all_bytes, hot_bytes, group.isin(hot_groups))
+
+
 def per_group(
     rows: DataFrame,
     keys: Sequence[str],
@@ -104,33 +130,26 @@ def per_group(
     job: Job,
     job_if_together: Job | None = None,
     task_share: float = 1.0,
+    sizes: GroupSizes | None = None,
 ) -> DataFrame:
     """Run a ``job`` that treats each group by itself, in tasks with a bounded amount of ``text``.
 
-    The groups are measured at once. Ordinary ones go to one task each, so that no aggregation or
-    window within them needs another shuffle; ``job_if_together`` may rely on that. The rows of hot
-    groups are dealt out evenly, and are always left to ``job``. Each of these tasks gets
-    ``task_share`` of the usual amount of text.
+    Ordinary groups go to one task each, so that no aggregation or window within them needs another
+    shuffle; ``job_if_together`` may rely on that. The rows of hot groups are dealt out evenly, and
+    are always left to ``job``. Each of these tasks gets ``task_share`` of the usual amount of text.
+
+    The groups are measured at once, unless their ``sizes`` by all or some of the keys are given.
     """
-    task_bytes = TEXT_BYTES_PER_TASK * task_share
-    group, size = F.xxhash64(*keys), F.col("size")
-    row_bytes = F.zeroifnull(F.octet_length(text)) + _BYTES_PER_ROW
-    sizes = rows.groupBy(group.alias("group")).agg(F.sum(row_bytes).alias("size"))
-    is_hot = size > task_bytes / 4
-    all_bytes, hot_bytes, hot_groups = sizes.agg(
-        F.zeroifnull(F.sum(size)),
-        F.zeroifnull(F.sum(F.when(is_hot, size))),
-        F.collect_list(F.when(is_hot, F.col("group"))),
-    ).first()
-    if all_bytes <= TEXT_BYTES_PER_TASK and job_if_together is None:
+    sizes = sizes or group_sizes(rows, keys, text, task_share)
+    if sizes.all_bytes <= TEXT_BYTES_PER_TASK and job_if_together is None:
         return job(rows)
-    in_hot_group = group.isin(hot_groups)
-    n_tasks = tasks_for(rows, (all_bytes - hot_bytes) / task_bytes)
-    done = (job_if_together or job)(rows.where(~in_hot_group).repartition(n_tasks, *keys))
-    if not hot_groups:
+    task_bytes = TEXT_BYTES_PER_TASK * task_share
+    n_tasks = tasks_for(rows, (sizes.all_bytes - sizes.hot_bytes) / task_bytes)
+    done = (job_if_together or job)(rows.where(~sizes.in_hot_group).repartition(n_tasks, *keys))
+    if not sizes.hot_bytes:
         return done
-    n_tasks = tasks_for(rows, hot_bytes / task_bytes)
-    return done.unionByName(job(rows.where(in_hot_group).repartition(n_tasks)))
+    n_tasks = tasks_for(rows, sizes.hot_bytes / task_bytes)
+    return done.unionByName(job(rows.where(sizes.in_hot_group).repartition(n_tasks)))
 
 
 def tasks_for(rows: DataFrame, loads: float) -> int:

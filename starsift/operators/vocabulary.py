@@ -9,12 +9,13 @@ from starsift.functions import text
 from starsift.functions.ratings import NEGATIVE, POSITIVE, has_sentiment
 from starsift.operators.columns import rounded_order, with_costly
 from starsift.operators.keywords import MAX_COUNT, TOP_K
-from starsift.operators.skew import look_up_by_weight, per_group, top_rows
+from starsift.operators.skew import GroupSizes, look_up_by_weight, per_group, top_rows
 from starsift.operators.words import (
     PRODUCT_SENTIMENT,
     each_once,
     occurrences,
     per_product,
+    product_sizes,
     with_sentiment,
 )
 from starsift.scratch import checkpoint
@@ -155,11 +156,15 @@ def contested(reviews: DataFrame, max_count: int = MAX_COUNT) -> DataFrame:
     )
 
 
-def evidence(keywords: DataFrame, reviews: DataFrame, per_keyword: int = 3) -> DataFrame:
+def evidence(
+    keywords: DataFrame, reviews: DataFrame, per_keyword: int = 3, sizes: GroupSizes | None = None
+) -> DataFrame:
     """The newest reviews that use each keyword. ``keywords`` must be a top-k selection.
 
     The reviews of an ordinary product are shuffled once, not once for each keyword that they use.
+    Passing the product ``sizes`` that the keywords were counted with saves a scan.
     """
+    sizes = sizes or product_sizes(reviews)
     group, keyword = list(PRODUCT_SENTIMENT), [*PRODUCT_SENTIMENT, "word"]
     wanted = checkpoint(
         keywords.groupBy(*group).agg(F.collect_list("word").alias("wanted"), F.sum("n").alias("n"))
@@ -170,14 +175,17 @@ def evidence(keywords: DataFrame, reviews: DataFrame, per_keyword: int = 3) -> D
         if together:
             joined = distinct.join(wanted.hint("shuffle_hash"), group)
         else:
-            joined = look_up_by_weight(distinct, wanted, group, "n")
+            # With the lists of all products, too large to broadcast, this would take two scans.
+            joined = look_up_by_weight(distinct, wanted.where(sizes.in_hot_group), group, "n")
         used = F.array_intersect(text.tokens("review_text"), "wanted")
         uses = joined.withColumn("word", F.explode(used))
         newest = top_rows(uses, keyword, [F.desc("collected_at"), F.desc("review_id")], per_keyword)
         return newest.selectExpr(*keyword, "rank AS example_no", "review_id", "review_text")
 
     labelled = with_sentiment(reviews)
-    return per_group(labelled, group, "review_text", examples, partial(examples, together=True))
+    return per_group(
+        labelled, group, "review_text", examples, partial(examples, together=True), sizes=sizes
+    )
 
 
 def stop_word_candidates(

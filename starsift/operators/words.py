@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions import ratings, text
 from starsift.operators.columns import with_costly, with_elements
-from starsift.operators.skew import Job, look_up, per_group
+from starsift.operators.skew import GroupSizes, Job, group_sizes, look_up, per_group
 
 PRODUCT_SENTIMENT = ("product_name", "sentiment")
 
@@ -41,11 +41,21 @@ def each_once(reviews: DataFrame, *columns: str) -> DataFrame:
     return reviews.select("review_id", *columns).distinct()
 
 
+def product_sizes(reviews: DataFrame) -> GroupSizes:
+    """Measure the products' texts once, for several jobs on the same reviews."""
+    return group_sizes(reviews, ["product_name"], "review_text")
+
+
 def per_product(
-    reviews: DataFrame, job: Job, job_if_together: Job | None = None, task_share: float = 1.0
+    reviews: DataFrame,
+    job: Job,
+    job_if_together: Job | None = None,
+    task_share: float = 1.0,
+    sizes: GroupSizes | None = None,
 ) -> DataFrame:
     """Run a job on the reviews of each product; see :func:`starsift.operators.skew.per_group`."""
-    return per_group(reviews, ["product_name"], "review_text", job, job_if_together, task_share)
+    keys = ["product_name"]
+    return per_group(reviews, keys, "review_text", job, job_if_together, task_share, sizes)
 
 
 def occurrences(reviews: DataFrame, rules: WordRules = DEFAULT_WORDS) -> DataFrame:
@@ -67,24 +77,29 @@ def without_stop_words(rows: DataFrame, stop_words: Collection[str] | DataFrame)
 
 
 def count_words(
-    reviews: DataFrame, keys: Sequence[str] = PRODUCT_SENTIMENT, rules: WordRules = DEFAULT_WORDS
+    reviews: DataFrame,
+    keys: Sequence[str] = PRODUCT_SENTIMENT,
+    rules: WordRules = DEFAULT_WORDS,
+    sizes: GroupSizes | None = None,
 ) -> DataFrame:
     """The number ``n`` of uses of each ``word`` per ``keys``.
 
     A product's words hardly repeat within a split of a large archive, so there the texts are
     brought together first, and counted in tasks of bounded size. Otherwise, and for hot products,
     tasks count their own rows before a shuffle that has the word in its key, so neither a hot
-    product nor a hot word loads any one task.
+    product nor a hot word loads any one task. ``sizes`` from :func:`product_sizes` save a scan.
     """
 
     def count(part: DataFrame) -> DataFrame:
         return occurrences(part, rules).groupBy(*keys, "word").agg(F.count("*").alias("n"))
 
     if not isinstance(rules.stop_words, DataFrame):
-        return per_product(reviews, count) if "product_name" in keys else count(reviews)
+        if "product_name" in keys:
+            return per_product(reviews, count, sizes=sizes)
+        return count(reviews)
     # A stop table is joined to the counts, which are far fewer than the uses.
     unfiltered = WordRules((), rules.split_on_any_space, rules.drop_unrated)
-    counts = count_words(reviews, keys, unfiltered)
+    counts = count_words(reviews, keys, unfiltered, sizes)
     return without_stop_words(counts, rules.stop_words).select(*counts.columns)
 
 

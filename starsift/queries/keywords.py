@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starsift.functions import prompts, text
 from starsift.operators import keywords, words
 from starsift.operators.reviews import count_per_product
+from starsift.operators.skew import GroupSizes
 from starsift.operators.words import WordRules
 from starsift.queries import inputs
 from starsift.queries.sql_parts import PROMPT_WORDS, RANKED, WORDS, counted, listed, rated
@@ -47,9 +48,9 @@ REVIEW_WORDS_SQL = f"""
 WITH {WORDS} SELECT review_id, product_name, sentiment, position, word FROM words"""
 
 
-def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_counts(spark: SparkSession, data_dir: str, sizes: GroupSizes | None = None) -> DataFrame:
     """How often each word is used per product and sentiment."""
-    return words.count_words(inputs.reviews(spark, data_dir))
+    return words.count_words(inputs.reviews(spark, data_dir), sizes=sizes)
 
 
 WORD_COUNTS_SQL = f"WITH {WORDS} SELECT * FROM counts"
@@ -102,9 +103,9 @@ KEYWORDS_WIDE_SQL = f"""
 WITH {listed("raw_reviews", "product_name")} SELECT * EXCLUDE (name) FROM subjects"""
 
 
-def keywords_topk(spark: SparkSession, data_dir: str) -> DataFrame:
+def keywords_topk(spark: SparkSession, data_dir: str, sizes: GroupSizes | None = None) -> DataFrame:
     """The ten most used words per product and sentiment."""
-    top = keywords.most_frequent(word_counts(spark, data_dir))
+    top = keywords.most_frequent(word_counts(spark, data_dir, sizes))
     return top.select("product_name", "sentiment", "rank", "word", "n")
 
 

@@ -118,7 +118,9 @@ WHERE p.sentiment = 'positive' AND c.sentiment = 'negative' AND p.n <= 10 AND c.
 
 def keyword_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three newest reviews behind each top keyword."""
-    return vocabulary.evidence(keywords_topk(spark, data_dir), inputs.reviews(spark, data_dir))
+    reviews = inputs.reviews(spark, data_dir)
+    sizes = words.product_sizes(reviews)
+    return vocabulary.evidence(keywords_topk(spark, data_dir, sizes), reviews, sizes=sizes)
 
 
 KEYWORD_EVIDENCE_SQL = f"""

@@ -3,6 +3,7 @@
 import itertools
 import re
 from collections import Counter, defaultdict
+from functools import partial
 
 import numpy as np
 import pytest
@@ -287,3 +288,30 @@ def test_negated_words_are_counted_in_tasks_of_bounded_size(spark, large_dir):
 def test_negated_words_count_every_odd_row(spark, odd_large_dir):
     found = rows_of_odd_reviews(vocabulary.negated_words(spark, odd_large_dir))
     assert found == [(product, "awet", 3, 4) for product in (None, "hit", "odd")]
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [skew.MAX_BROADCAST_BYTES, 2000])
+def test_examples_take_five_scans_whether_or_not_all_lists_fit_a_broadcast(
+    spark, large_dir, monkeypatch, max_broadcast_bytes
+):
+    """One measures; the keywords and the examples each read the ordinary and the hot products."""
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted():
+        n_read.add(1)
+        return True
+
+    reviews = RAW_REVIEWS.load(spark, large_dir)
+    watched = reviews.where(F.udf(counted, "boolean").asNondeterministic()())
+    look_up = partial(skew.look_up_by_weight, max_bytes=max_broadcast_bytes)
+    monkeypatch.setattr("starsift.queries.inputs.reviews", lambda *_: watched)
+    monkeypatch.setattr("starsift.operators.vocabulary.look_up_by_weight", look_up)
+    checked(vocabulary.keyword_evidence, spark, large_dir)
+    assert n_read.value == 5 * reviews.count()
+
+
+def test_examples_among_odd_rows_are_distinct_reviews_of_a_named_product(spark, odd_large_dir):
+    newest = [(1, 9001, "Awet kuat"), (2, 9001, "tidak awet, kuat"), (3, None, "GAK  awet kuat")]
+    examples = itertools.product(["hit", "odd"], ["awet", "kuat"], newest)
+    found = rows_of_odd_reviews(vocabulary.keyword_evidence(spark, odd_large_dir))
+    assert found == [(product, word, *review) for product, word, review in examples]
